@@ -4,8 +4,8 @@ A rule maps named column expressions to named column expressions. A list of rule
 compiles to a single projection, from which Spark prunes whatever a query does not use.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,20 +81,30 @@ SILVER_RULES = (
 )
 
 
-def compile_rules(rules: Iterable[Rule] = SILVER_RULES, names: Sequence[str] = RAW_COLUMNS) -> Columns:
-    """Each resulting column as one expression over the input columns ``names``."""
+def compile_rules(rules: Iterable[Rule], names: Iterable[str]) -> Columns:
+    """Each resulting column as one named expression over the input columns ``names``."""
     columns = {name: F.col(name) for name in names}
     for rule in rules:
         columns = rule(columns)
-    return columns
+    return {name: value.alias(name) for name, value in columns.items()}
 
 
 def apply_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Run any list of rules over any table. No row is added or dropped."""
-    return rows.select([value.alias(name) for name, value in compile_rules(rules, rows.columns).items()])
+    return rows.select(*compile_rules(rules, rows.columns).values())
 
 
-def clean(raw: DataFrame, rules: Iterable[Rule] = SILVER_RULES) -> DataFrame:
+@cache
+def _silver_columns() -> Columns:
+    return compile_rules(SILVER_RULES, RAW_COLUMNS)
+
+
+def cleaned(name: str) -> Column:
+    """One silver column as an expression over a raw record."""
+    return _silver_columns()[name]
+
+
+def clean(raw: DataFrame) -> DataFrame:
     """The 14 silver columns of raw records, followed by any other columns they carry."""
-    cleaned = apply_rules(raw, rules)
-    return cleaned.select(*SILVER_COLUMNS, *(c for c in cleaned.columns if c not in SILVER_COLUMNS))
+    others = (name for name in raw.columns if name not in RAW_COLUMNS)
+    return raw.select(*map(cleaned, SILVER_COLUMNS), *others)

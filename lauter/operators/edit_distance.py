@@ -8,7 +8,7 @@ ending, so those texts meet through their deletion neighbourhoods instead (Bocek
 its length and on how many texts are really close to it, but not on the size of its block.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import lookup, spread
@@ -76,8 +76,12 @@ def _pairs_by_deletions(entries: DataFrame, max_edits: int) -> DataFrame:
         # Deletions go from left to right, and one past the end deletes nothing.
         variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("text"))))
         variants = variants.withColumn("text", F.overlay("text", F.lit(""), F.col("at") + 1, 1))
-    keyed = variants.select(F.xxhash64("block", "text").alias("key"), "entry").repartition("key").distinct()
-    meetings = keyed.toDF("key", "a").join(keyed.toDF("key", "b").hint("merge"), "key")
+    # Nearly every variant is one text's own. One sort weeds those out, and the repeats too.
+    in_order, entry = Window.partitionBy("key").orderBy("entry"), F.col("entry")
+    is_shared = F.coalesce(F.lag(entry).over(in_order), F.max(entry).over(Window.partitionBy("key"))) != entry
+    keyed = variants.select(F.xxhash64("block", "text").alias("key"), entry)
+    shared = materialize(keyed.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared"))
+    meetings = lookup(shared.toDF("key", "a"), shared.toDF("key", "b"), ["key"])
     pairs = meetings.where(F.col("a") < F.col("b")).select("a", "b").distinct()
     named = entries.select("entry", "block", "text")
     with_first = lookup(pairs, named.toDF("a", "block", "text_a"), ["a"])

@@ -1,8 +1,10 @@
 """Pairs of texts whose sets of trigrams are nearly the same, by MinHash banding (Broder, 1997).
 
-Banding alone degrades to all pairs among texts that agree on a band only through boilerplate. Such
-crowded buckets are split further by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006),
-which loses no pair: two sets that are similar enough share one of their rarest few trigrams.
+Banding alone degrades to all pairs among texts that agree on a band only through boilerplate. Two
+filters that lose no pair deal with that. A crowded bucket is split by prefix filtering: sets that
+are similar enough share one of their rarest few trigrams (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+And before any text is fetched, a 128-bit summary of each set rules out most candidates (Sandes,
+Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 import math
@@ -17,7 +19,7 @@ from lauter.operators.joins import lookup, spread
 from lauter.sources.scratch import materialize
 
 HASHES_PER_BAND = 8
-CROWDED_BUCKET = 32
+CROWDED_BUCKET = 100
 
 
 def similar_texts(
@@ -31,63 +33,78 @@ def similar_texts(
     """
     agreement = threshold**HASHES_PER_BAND
     n_bands = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    entries = materialize(
-        spread(texts.select("text").distinct()).select(
-            F.monotonically_increasing_id().alias("entry"), "text", _band_keys("text", n_bands).alias("bands")
-        )
-    )
-    members = entries.select("entry", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = materialize(lookup(members, sizes, ["bucket"]))
+    signed = spread(texts.select("text").distinct()).withColumn("signature", _signature("text", n_bands))
+    # Storing the entries is what fixes their numbers.
+    entries = materialize(signed.select(F.monotonically_increasing_id().alias("entry"), "text", "signature.*"))
 
+    members = entries.select("entry", "bitmap", F.explode("bands").alias("bucket"))
+    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = materialize(lookup(members, sizes, ["bucket"]))
     is_crowded = F.col("count") > crowded_bucket
-    keyed = shared.where(~is_crowded).select("bucket", "entry")
-    if not shared.where(is_crowded).isEmpty():
-        keyed = materialize(keyed.union(_split_by_prefix(shared.where(is_crowded), entries, threshold)))
-    meetings = lookup(keyed.toDF("bucket", "a"), keyed.toDF("bucket", "b"), ["bucket"])
-    pairs = spread(meetings.where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    keyed = shared.where(~is_crowded).drop("count")
+    if not sizes.where(is_crowded).isEmpty():
+        keyed = keyed.union(materialize(_split_by_prefix(shared.where(is_crowded), entries, threshold)))
+
+    meetings = lookup(keyed.toDF("a", "of_a", "bucket"), keyed.toDF("b", "of_b", "bucket"), ["bucket"])
+    plausible = (F.col("a") < F.col("b")) & _may_be_similar(F.col("of_a"), F.col("of_b"), threshold)
+    pairs = meetings.where(plausible).select("a", "b").distinct()
     for end in ("a", "b"):
         pairs = lookup(pairs, entries.select("entry", "text").toDF(end, f"text_{end}"), [end])
-    scored = pairs.select("text_a", "text_b", jaccard(trigrams("text_a"), trigrams("text_b")).alias("similarity"))
+    similarity = jaccard(trigrams("text_a"), trigrams("text_b"))
+    # Filtering only after storing keeps Spark from computing the trigrams again in a join condition.
+    scored = materialize(pairs.select("text_a", "text_b", similarity.alias("similarity")))
     return scored.where(F.col("similarity") >= threshold)
 
 
+def _may_be_similar(one: Column, other: Column, threshold: float) -> Column:
+    """Every bit in which two bitmaps differ stands for a trigram that only one of the texts has."""
+    differing = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in ("low", "high"))
+    return differing <= F.ceil((one["size"] + other["size"]) * (1 - threshold) / (1 + threshold))
+
+
 def _split_by_prefix(members: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
     """Replace each membership by one per trigram in the entry's prefix of rarest trigrams."""
     grams = entries.join(members, "entry", "semi").select("entry", F.explode(trigrams("text")).alias("gram"))
     counted = lookup(grams, grams.groupBy("gram").count(), ["gram"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     # The margin keeps a product such as 0.8 * 35 from landing just above its whole number.
-    prefix_length = F.count("*") - F.ceil(F.count("*") * threshold - 1e-9) + 1
-    prefixes = counted.groupBy("entry").agg(F.slice(rarest_first, 1, prefix_length.cast("int")).alias("prefix"))
-    split = members.join(prefixes, "entry").select("bucket", "entry", F.explode("prefix").alias("gram"))
-    return split.select(F.xxhash64("bucket", "gram").alias("bucket"), "entry")
+    length = (F.count("*") - F.ceil(F.count("*") * threshold - 1e-9) + 1).cast("int")
+    prefixes = counted.groupBy("entry").agg(F.slice(rarest_first, 1, length).alias("prefix"))
+    split = members.join(prefixes, "entry").withColumn("gram", F.explode("prefix"))
+    return split.select("entry", "bitmap", F.xxhash64("bucket", "gram").alias("bucket"))
+
 
+def _signature(text: str, n_bands: int) -> Column:
+    """A key per band, and the bitmap with the number of trigrams, repeats included.
 
-def _band_keys(text: str, n_bands: int) -> Column:
-    """One key per band. NumPy hashes a whole batch at once, where Spark would interpret each hash."""
+    NumPy hashes a whole batch at once, where Spark would interpret every single hash.
+    """
     shape = (n_bands, HASHES_PER_BAND)
     multipliers = np.random.default_rng(0).integers(0, 2**64, shape, dtype=np.uint64) | np.uint64(1)
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(texts: pa.Array) -> pa.Array:
-        grams, starts = _hashed_trigrams(texts.to_pylist())
+    @F.arrow_udf("bands array<bigint>, bitmap struct<low bigint, high bigint, size bigint>")
+    def signature(texts: pa.Array) -> pa.Array:
+        grams, sizes = _hashed_trigrams(texts.to_pylist())
+        starts = sizes.cumsum() - sizes
         keys = np.zeros((n_bands, len(texts)), dtype=np.uint64)
         for band, band_multipliers in enumerate(multipliers):
             for multiplier in band_multipliers:
                 keys[band] = _mix(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_bands
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        bands = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        halves = [np.bitwise_or.reduceat((grams >> 6 & 1 ^ half) << (grams & 63), starts) for half in (0, 1)]
+        bitmap = pa.StructArray.from_arrays([*np.array(halves).view(np.int64), sizes], ["low", "high", "size"])
+        return pa.StructArray.from_arrays([bands, bitmap], ["bands", "bitmap"])
 
-    return band_keys(text)
+    return signature(text)
 
 
 def _hashed_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' trigrams in one array, and where each text's begin."""
+    """The hashes of all texts' trigrams in one array, and how many each text has."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    counts = np.array([len(text) - 2 for text in texts])
-    first = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-    return _mix(points[first] << 42 | points[first + 1] << 21 | points[first + 2]), counts.cumsum() - counts
+    sizes = np.array([len(text) - 2 for text in texts])
+    first = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(len(texts)), sizes)
+    return _mix(points[first] << 42 | points[first + 1] << 21 | points[first + 2]), sizes
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

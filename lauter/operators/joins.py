@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauter.session import task_count
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, with null matching null.
@@ -24,6 +26,4 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark sizes tasks by their input bytes, which would leave such a step on a few of them.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return rows.repartition(task_count(rows.sparkSession))

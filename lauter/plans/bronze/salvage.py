@@ -67,5 +67,6 @@ def _as_double(name: str) -> Column:
 
 def bronze_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records recovered from bronze, as read back from their table."""
-    recovered = store(salvage(read_input(spark, data_dir, "bronze_files")), work_folder(spark, "salvage"))
-    return recovered.select(*FILE_KEY, "position", "reason", "id", "name", *COORDINATES)
+    recovered = salvage(read_input(spark, data_dir, "bronze_files"))
+    stored = store(recovered.hint("rebalance"), work_folder(spark, "salvage"))
+    return stored.select(*FILE_KEY, "position", "reason", "id", "name", *COORDINATES)

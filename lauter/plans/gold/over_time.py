@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, TimestampType
+from pyspark.sql.types import DateType, LongType, TimestampType
 
 from lauter.functions.cleaning import clean
 from lauter.functions.dates import utc_date, within_dates
@@ -15,7 +15,7 @@ from lauter.schema import LOCATION, TYPE_AND_LOCATION, schema_of
 from lauter.sources.folders import Folder
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialized, work_folder
-from lauter.sources.tables import Table, with_bucket
+from lauter.sources.tables import Table
 
 _PUBLISHED = "_published"
 
@@ -64,10 +64,10 @@ def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None)
     spark = daily.sparkSession
     counts_schema = schema_of(*TYPE_AND_LOCATION, count=LongType(), as_of_date=DateType())
     current_schema = schema_of(
-        "id", *TYPE_AND_LOCATION, fetched_at=TimestampType(), record_id=LongType(), bucket=IntegerType()
+        "id", *TYPE_AND_LOCATION, fetched_at=TimestampType(), record_id=LongType(), as_of_date=DateType()
     )
     counts = Table(spark, f"{gold_dir}/counts", counts_schema, ["as_of_date"]).prepare()
-    current = Table(spark, f"{gold_dir}/current", current_schema, ["bucket"]).prepare()
+    current = Table(spark, f"{gold_dir}/current", current_schema, ["as_of_date"]).prepare()
     applied = current.mark
     pending = daily.where(within_dates("arrived_at", day_after(applied), through))
     dates = utc_dates(pending, "arrived_at")
@@ -82,26 +82,26 @@ def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None)
             .union(changes.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1), "as_of_date"))
         )
         counts.put_partitions(_running_counts(deltas, dates))
-        current.upsert(with_bucket(changes.where("is_last"), "id"), ["id"], mark=dates[-1].isoformat())
+        current.upsert(changes.where("is_last"), ["id"], mark=dates[-1].isoformat())
     return counts
 
 
 def _newer_records(arrivals: DataFrame, current: DataFrame) -> DataFrame:
     """Per id and arrival date, the record that beats all before it, with the group it ``replaced``."""
     dated = identified(arrivals).withColumn("as_of_date", utc_date("arrived_at"))
-    columns = ["id", *RECENCY, *TYPE_AND_LOCATION]
-    best_of_day = clean(latest(dated, ["id", "as_of_date"], RECENCY)).select(*columns, "as_of_date")
-    # Stored rows have no date, so they sort first. An id has at most one row per date after that.
-    timeline = best_of_day.unionByName(current.select(columns), allowMissingColumns=True)
-    by_date = Window.partitionBy("id").orderBy("as_of_date")
+    columns = ["id", "as_of_date", *RECENCY, *TYPE_AND_LOCATION]
+    best_of_day = clean(latest(dated, ["id", "as_of_date"], RECENCY)).select(columns)
     recency = F.struct(*RECENCY)
     state = F.struct(recency.alias("recency"), F.struct(*TYPE_AND_LOCATION).alias("group"))
-    held = F.max(state).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    # An id has at most one row per date by now, however many records it had.
+    by_date = Window.partitionBy("id").orderBy("as_of_date")
+    held = F.greatest("stored", F.max(state).over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
     return (
-        timeline.withColumn("held", held)
-        .where(F.col("as_of_date").isNotNull() & (F.col("held").isNull() | (recency > F.col("held.recency"))))
+        best_of_day.join(current.select("id", state.alias("stored")), "id", "left")
+        .withColumn("held", held)
+        .where(F.col("held").isNull() | (recency > F.col("held.recency")))
         .select(
-            *best_of_day.columns,
+            *columns,
             F.col("held.group").alias("replaced"),
             F.lead("as_of_date").over(by_date).isNull().alias("is_last"),
         )

@@ -68,11 +68,10 @@ def first_breaks(starts: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Da
     page, size = F.col("page").cast("bigint"), F.col("n_records")
     state = F.when(size > 0, "good").when(size == 0, "empty").otherwise("failed")
     unseen = F.lit(None).cast("string")
-    candidates = (
-        sizes.select(*keys, page.alias("stop_page"), state.alias("state"))
-        .union(sizes.where(size > 0).select(*keys, page + 1, unseen))
-        .union(starts.select(*keys, F.col("first_page").cast("bigint"), unseen))
-    )
+    steps = sizes.withColumn("step", F.explode(F.sequence(F.lit(0), F.when(size > 0, 1).otherwise(0))))
+    candidates = steps.select(
+        *keys, (page + F.col("step")).alias("stop_page"), F.when(F.col("step") == 0, state).alias("state")
+    ).union(starts.select(*keys, F.col("first_page").cast("bigint"), unseen))
     return (
         candidates.groupBy(*keys, "stop_page")
         .agg(F.coalesce(F.max("state"), F.lit("missing")).alias("stop_reason"))

@@ -8,7 +8,7 @@ its summed surprise in bits (as in Goldstein and Dengel, "Histogram-based outlie
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lauter.functions.cleaning import compile_rules
+from lauter.functions.cleaning import cleaned
 from lauter.functions.geo import HERE, valid_coordinates
 from lauter.functions.text import character_pattern, join_labels
 from lauter.operators.joins import lookup
@@ -35,7 +35,6 @@ TEXT_MARKS = {
 
 def record_traits() -> dict[str, Column]:
     """Each trait of a raw record as a short text, null where the field is."""
-    cleaned = compile_rules()
     has_position = F.col("latitude").isNotNull() | F.col("longitude").isNotNull()
     region = F.concat_ws(",", *(F.floor(F.col(axis) / 30) for axis in HERE))
     url = F.col("website_url")
@@ -44,9 +43,9 @@ def record_traits() -> dict[str, Column]:
         "street": _text_form(F.coalesce("street", "address_1")),
         "city": _text_form(F.col("city")),
         "state": _text_form(F.coalesce("state", "state_province")),
-        "brewery_type": cleaned["brewery_type"],
+        "brewery_type": cleaned("brewery_type"),
         "postal_code": character_pattern("postal_code"),
-        "phone": F.when(~is_real_phone(cleaned["phone"]), "junk").otherwise(character_pattern("phone")),
+        "phone": F.when(~is_real_phone(cleaned("phone")), "junk").otherwise(character_pattern("phone")),
         "website_url": F.when(url.rlike(r"\Ahttps?://[^\s/]+\.\S+\z"), "url")
         .when(url.contains("."), "loose")
         .when(url.isNotNull(), "junk"),
@@ -66,8 +65,7 @@ def anomaly_scores(raw: DataFrame) -> DataFrame:
     Records with equal traits are scored once, as one profile.
     """
     traits = record_traits()
-    country = compile_rules()["country"].alias("country")
-    records = materialize(raw.select("id", "name", country, F.array(*traits.values()).alias("traits")))
+    records = materialize(raw.select("id", "name", cleaned("country"), F.array(*traits.values()).alias("traits")))
     profile = ["country", "traits"]
     cells = records.groupBy(profile).count().select("*", F.posexplode("traits").alias("trait", "value"))
     cells = materialize(cells)

@@ -31,18 +31,19 @@ def location_clues(city: Column, postal_code: Column) -> Column:
 
     areas = [F.left(postal_code, F.lit(length)) for length in POSTAL_AREA_LENGTHS]
     cells = {size: [F.floor(F.col(axis) / size) for axis in HERE] for size in CELL_DEGREES}
-    return F.array(
+    clues = F.array(
         clue("city", city.isNotNull(), city),
         clue("city and area", city.isNotNull() & postal_code.isNotNull(), city, areas[0]),
         *(clue("area", postal_code.isNotNull(), area) for area in areas),
         *(clue(f"cell {size}", valid_coordinates(), *cell) for size, cell in cells.items()),
     )
+    return F.array_except(clues, F.array(F.lit(None)))
 
 
 def predict_locations(silver: DataFrame) -> DataFrame:
     """One row per id: its own location, whether it was ``held_out``, and the predicted location."""
     complete = F.col("country").isNotNull() & F.col("state").isNotNull()
-    records = materialize(
+    records = (
         identified(silver)
         .withColumns({name: empty_to_null(fold(name)) for name in ("city", "postal_code")})
         .select(
@@ -51,14 +52,16 @@ def predict_locations(silver: DataFrame) -> DataFrame:
             location_clues(F.col("city"), F.col("postal_code")).alias("clues"),
         )
     )
-    listings = materialize(records.groupBy("id").agg(F.min("location").alias("location"), is_held_out("id").alias("held_out")))
+    richest = F.max(F.struct(F.size("clues"), "clues"))["clues"]
+    listings = records.groupBy("id").agg(F.min("location").alias("location"), richest.alias("clues"))
+    listings = materialize(listings.withColumn("held_out", is_held_out("id")))
     training = listings.where(F.col("location").isNotNull() & ~F.col("held_out"))
-    clues = records.select("id", F.explode("clues").alias("clue")).dropna().distinct()
+    clues = listings.select("id", F.explode("clues").alias("clue"))
 
     # A vote weighs -log of the chance that it is wrong, in whole numbers so that sums are exact.
     chance_wrong = 1 - F.max("count") / (F.sum("count") + 1)
-    votes = (
-        lookup(clues, training, ["id"])
+    votes = materialize(
+        training.select(F.explode("clues").alias("clue"), "location")
         .groupBy("clue", "location")
         .count()
         .groupBy("clue")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.cleaning import compile_rules
+from lauter.functions.cleaning import cleaned
 from lauter.functions.text import empty_to_null, fold
 from lauter.operators.joins import lookup
 from lauter.operators.ranking import first_row
@@ -85,10 +85,10 @@ def split_addresses(raw: DataFrame) -> DataFrame:
     """Each record's address parts, with the street type and the number's place as written."""
     # Unlike cleaning, this passes over a street of nothing but punctuation.
     first = F.coalesce(*(F.when(F.col(c).rlike(r"[\p{L}\p{N}]"), F.col(c)) for c in ("street", "address_1")))
-    pieces = F.split(F.regexp_replace(first, r"^\s+", ""), r"[\r\n]+", 2)
+    pieces = F.split(F.regexp_replace(first, r"^\s+", ""), r"[\r\n]+| [-–—] (?=\p{L})", 2)
     lines = raw.select(
         "id",
-        compile_rules()["country"].alias("country"),
+        cleaned("country"),
         _tidy(F.get(pieces, 0)).alias("line"),
         _tidy(F.concat_ws(", ", F.get(pieces, 1), "address_2", "address_3")).alias("extra"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.cleaning import clean, compile_rules
+from lauter.functions.cleaning import clean, cleaned
 from lauter.functions.text import fold, is_filled
 from lauter.operators.joins import lookup
 from lauter.plans.daily import identified
@@ -19,9 +19,8 @@ MERGED_PAIRS = {"state": ("state", "state_province"), "address": ("street", "add
 
 def impact_of_cleaning(raw: DataFrame) -> DataFrame:
     """Per column, the values that cleaning changes, fills or wipes out, and how many it merges."""
-    cleaned = compile_rules()
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("before"), cleaned[name].alias("after"))
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("before"), cleaned(name).alias("after"))
         for name in CLEANED_COLUMNS
     ]
     before, after = F.col("before"), F.col("after")
@@ -48,7 +47,7 @@ def merge_conflicts(raw: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("pair_name"), _relation(*map(F.col, columns)).alias("relation"))
         for name, columns in MERGED_PAIRS.items()
     ]
-    related = raw.select(compile_rules()["country"].alias("country"), F.array(pairs).alias("pairs"))
+    related = raw.select(cleaned("country"), F.array(pairs).alias("pairs"))
     return (
         related.select("country", F.inline("pairs"))
         .groupBy("country", "pair_name", "relation")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.cleaning import clean, compile_rules
+from lauter.functions.cleaning import clean, cleaned
 from lauter.functions.geo import valid_coordinates
 from lauter.functions.text import is_filled, join_labels
 from lauter.operators.joins import lookup
@@ -19,14 +19,13 @@ def with_reasons(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the checks that a record fails, joined by commas; empty for a sound one."""
     copies = raw.where(is_filled("id")).groupBy("id").agg(F.count("*").alias("_copies"))
     repeated = materialize(copies.where(F.col("_copies") > 1))
-    cleaned = compile_rules()
     has_position = F.col("latitude").isNotNull() | F.col("longitude").isNotNull()
     failed = {
         "missing_id": ~is_filled("id"),
         "repeated_id": F.col("_copies").isNotNull(),
         "missing_name": ~is_filled("name"),
         "missing_type": ~is_filled("brewery_type"),
-        "missing_location": cleaned["country"].isNull() | cleaned["state"].isNull(),
+        "missing_location": cleaned("country").isNull() | cleaned("state").isNull(),
         "bad_coordinates": has_position & ~valid_coordinates(),
     }
     return lookup(raw, repeated, ["id"], "left").select(*raw.columns, join_labels(failed).alias("reasons"))
@@ -41,7 +40,7 @@ def publish_validated(raw: DataFrame, silver_dir: str, quarantine_dir: str) -> D
     checked = with_reasons(raw)
     sound = F.col("reasons") == ""
     accepted = replace_silver(checked.where(sound), silver_dir).read()
-    rejected = store(checked.where(~sound), quarantine_dir)
+    rejected = store(checked.where(~sound).hint("rebalance"), quarantine_dir)
     stored = accepted.withColumn("reasons", F.lit("")).unionByName(clean(rejected))
     if (n_stored := stored.count()) != (n_input := raw.count()):
         raise StageFailed(f"Silver and the quarantine hold {n_stored} rows, but the input has {n_input}")

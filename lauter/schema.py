@@ -44,4 +44,3 @@ def schema_of(*listing_columns: str, **other_columns: DataType) -> StructType:
 
 
 RAW_SCHEMA = schema_of(*RAW_COLUMNS)
-SILVER_SCHEMA = schema_of(*SILVER_COLUMNS)

@@ -26,3 +26,8 @@ def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core, where Spark would start one task per folder."""
     cores = spark.sparkContext.defaultParallelism
     return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to use every core, and as many as the session wants for a shuffle."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -14,12 +14,12 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.pages import STRICT_JSON, page_records
 from lauter.schema import RAW_COLUMNS, RAW_SCHEMA
-from lauter.session import listing_in_one_wave
+from lauter.session import listing_in_one_wave, task_count
 from lauter.sources.folders import Folder
 from lauter.sources.inputs import SCHEMAS
 
@@ -45,7 +45,7 @@ def write_files(files: DataFrame, bronze_dir: str) -> int:
         for batch in batches:
             for file in batch.to_pylist():
                 parent = root if file["feed_id"] is None else f"{root}/feed_id={file['feed_id']}"
-                _put_file(storage, parent, file["file_name"], file["content"])
+                _put_file(storage, parent, _stored_name(file["file_name"]), file["content"])
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     files = files.select("feed_id", "file_name", F.col("content").cast("binary"))
@@ -76,19 +76,23 @@ def read_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
                 texts = [_read_text(storage, root + path) for path in some["path"].to_pylist()]
                 yield some.drop_columns("path").append_column("content", pa.array(texts, pa.string()))
 
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     entries = spark.sql("SELECT '' AS path, true AS is_folder, CAST(NULL AS TIMESTAMP) AS modified_at")
     for _level in ("feeds", "files"):
-        entries = entries.mapInArrow(descend, _LISTING).repartition(tasks, "path")
-    files = entries.where(~F.col("is_folder")).select(
-        "path",
-        F.regexp_extract("path", r"^/feed_id=(-?\d+)/", 1).try_cast("bigint").alias("feed_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "modified_at",
-    )
+        entries = entries.mapInArrow(descend, _LISTING).repartition(task_count(spark), "path")
+    files = entries.where(~F.col("is_folder")).select("path", *_file_key("path"), "modified_at")
     return files.mapInArrow(load, SCHEMAS["bronze_files"])
 
 
+def stream_files(spark: SparkSession, bronze_dir: str, **options: object) -> DataFrame:
+    """The same rows as ``read_files``, as a stream of the files that appear under a new name."""
+    reader = spark.readStream.options(recursiveFileLookup=True, wholetext=True, **options)
+    return reader.format("text").load(str(bronze_dir)).select(
+        *_file_key(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def read_records(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The raw records of a bronze folder under the fixed schema, with their ``feed_id``.
 
@@ -108,6 +112,23 @@ def records_of(files: DataFrame) -> DataFrame:
     return records.select(*others, "position", "record.*")
 
 
+def _stored_name(file_name: str) -> str:
+    """A page's name as it is. Any other is percent-encoded throughout, so that it cannot lead out
+    of its folder, be taken for a hidden file, or announce a compression."""
+    if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_=-]*\.json", file_name):
+        return file_name
+    return re.sub(rb"[^A-Za-z0-9]", lambda found: b"%%%02X" % found[0][0], file_name.encode()).decode()
+
+
+def _file_key(path: Column | str) -> list[Column]:
+    """The ``feed_id`` and the original ``file_name`` of a stored file."""
+    name = F.substring_index(path, "/", -1)
+    return [
+        F.regexp_extract(path, r"/feed_id=(-?\d+)/[^/]*$", 1).try_cast("bigint").alias("feed_id"),
+        F.coalesce(F.when(name.contains("%"), F.try_url_decode(name)), name).alias("file_name"),
+    ]
+
+
 def _qualified(folder: Folder) -> str:
     return folder.file_system.makeQualified(folder.hadoop_path()).toString()
 
@@ -119,8 +140,6 @@ def _open_storage(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _put_file(storage: fs.FileSystem, parent: str, name: str, content: bytes) -> None:
-    if "/" in name or name in ("", ".", ".."):
-        raise ValueError(f"{name!r} is not a plain file name")
     target = f"{parent}/{name}"
     # An upload to an object store is atomic already; elsewhere a hidden draft is renamed.
     needs_draft = storage.type_name in ("local", "hdfs")

@@ -19,7 +19,7 @@ from lauter.operators.joins import lookup
 from lauter.schema import LOCATION, SILVER_COLUMNS, schema_of
 from lauter.session import listing_in_one_wave, settings
 from lauter.sources.folders import Folder
-from lauter.sources.scratch import OwnFolder
+from lauter.sources.scratch import OwnFolder, materialized
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -31,7 +31,7 @@ _STREAM_LOG = "_spark_metadata"
 _NOTE = "_note.json"
 _UPDATES = "_updates"
 
-Layout = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 Mark = str | int | dict | None
 
 
@@ -50,6 +50,11 @@ def sized_files(
     return settings(spark, sizing)
 
 
+def as_shuffled(rows: DataFrame) -> DataFrame:
+    """The layout for rows of a single partition that a shuffle has just spread and sized."""
+    return rows
+
+
 class Table:
     """A Parquet table with a fixed schema.
 
@@ -88,7 +93,7 @@ class Table:
         """The stored rows. The declared schema keeps key types and lets an empty table be read."""
         if not self.is_finished():
             raise UnfinishedTable(f"{self.path} is missing or only partly written")
-        return self._scan(self.path).select(*self.schema.names)
+        return self._scan(self.path).select(self.schema.names)
 
     def replace(self, rows: DataFrame, mark: Mark = None) -> Self:
         """Replace the whole table, so that vanished partitions go too."""
@@ -96,7 +101,7 @@ class Table:
         self._leave_note(mark)
         return self
 
-    def append(self, rows: DataFrame, layout: Layout | None = None) -> Self:
+    def append(self, rows: DataFrame, layout: Transform | None = None) -> Self:
         """Add rows in new files. Unlike the other writes, this one must not be repeated."""
         self._write(rows, "append", "static", layout)
         self._leave_note(self.mark)
@@ -110,9 +115,9 @@ class Table:
             self._apply(name, plan)
         return self
 
-    def put_partitions(self, rows: DataFrame, mark: Mark = None) -> Self:
+    def put_partitions(self, rows: DataFrame, mark: Mark = None, layout: Transform | None = None) -> Self:
         """Overwrite the partitions that ``rows`` has, for rows that a restart can compute again."""
-        self.prepare()._write(rows, "overwrite", "dynamic")
+        self.prepare()._write(rows, "overwrite", "dynamic", layout)
         self._leave_note(mark)
         return self
 
@@ -122,7 +127,7 @@ class Table:
         rows: DataFrame,
         mark: Mark = None,
         check: Callable[[DataFrame], None] | None = None,
-        layout: Layout | None = None,
+        layout: Transform | None = None,
     ) -> Self:
         """Make ``rows`` the content of ``partitions``, and leave all other files untouched.
 
@@ -132,7 +137,7 @@ class Table:
         """
         update = OwnFolder(self.spark, f"{self.path}/{_UPDATES}", "update")
         try:
-            rows.select(*self.schema.names).write.parquet(f"{update.path}/rows")
+            rows.select(self.schema.names).write.parquet(f"{update.path}/rows")
             staged = self._scan(f"{update.path}/rows")
             if check:
                 check(staged)
@@ -145,28 +150,27 @@ class Table:
         update.discard()
         return self
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        mark: Mark = None,
-    ) -> Self:
+    def upsert(self, rows: DataFrame, key: Sequence[str], mark: Mark = None) -> Self:
         """Let ``rows`` replace all stored rows with the same key, wherever those lie.
 
-        With ``resolve``, the new and the stored rows of those keys go through it together, and its
-        result is stored instead. Only partitions that hold one of these rows are rewritten.
-        ``rows`` is read several times, so it should be a stored result.
+        Only the partitions that lose or gain a row are rewritten. ``rows`` is read several times,
+        so it should be a stored result.
         """
-        stored = self.prepare().read()
-        rows = rows.select(*self.schema.names)
-        keys = rows.select(*key)
-        touched = self.partitions_of(lookup(stored, keys, key, "semi").unionByName(rows))
-        nearby = stored.where(self.in_partitions(touched))
-        if resolve:
-            rows = resolve(lookup(nearby, keys, key, "semi").unionByName(rows))
-        staying = lookup(nearby, keys, key, "anti")
-        return self.rewrite_partitions(touched, staying.unionByName(rows), mark)
+        stored, rows = self.prepare().read(), rows.select(self.schema.names)
+        replaced = lookup(stored, rows.select(*key), key, "semi")
+        return self._exchange(stored, rows, key, self.partitions_of(replaced.union(rows)), mark)
+
+    def merge(self, rows: DataFrame, key: Sequence[str], resolve: Transform, mark: Mark = None) -> Self:
+        """Like ``upsert``, but store what ``resolve`` makes of each key's stored and new rows.
+
+        A partition whose rows come out the same is not rewritten.
+        """
+        stored, rows = self.prepare().read(), rows.select(self.schema.names)
+        with materialized(lookup(stored, rows.select(*key), key, "semi")) as before:
+            after = resolve(before.union(rows)).select(self.schema.names)
+            signed = before.withColumn("_sign", F.lit(-1)).union(after.withColumn("_sign", F.lit(1)))
+            net = signed.groupBy(self.schema.names).agg(F.sum("_sign").alias("_net"))
+            return self._exchange(stored, after, key, self.partitions_of(net.where("_net != 0")), mark)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Labels of the partitions that ``rows`` falls in: one short text per folder."""
@@ -177,6 +181,17 @@ class Table:
         """A filter on partition keys alone, which Spark applies before it opens a file."""
         return self._partition_label().isin(sorted(partitions))
 
+    def _exchange(
+        self, stored: DataFrame, rows: DataFrame, key: Sequence[str], touched: set[str], mark: Mark
+    ) -> Self:
+        """Within the ``touched`` partitions, put ``rows`` in the place of their keys' stored rows."""
+        if not touched:
+            self._leave_note(mark)
+            return self
+        is_touched = self.in_partitions(touched)
+        staying = lookup(stored.where(is_touched), rows.select(*key), key, "anti")
+        return self.rewrite_partitions(touched, staying.union(rows.where(is_touched)), mark)
+
     def _partition_label(self) -> Column:
         return F.to_json(F.array(*(F.col(key).cast("string") for key in self.partition_by)))
 
@@ -184,10 +199,13 @@ class Table:
         with listing_in_one_wave(self.spark):
             return self.spark.read.schema(self.schema).parquet(path)
 
-    def _write(self, rows: DataFrame, mode: str, scope: str, layout: Layout | None = None) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
-        writer = rows.select(*self.schema.names).write.mode(mode).partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, mode: str, scope: str, layout: Transform | None = None) -> None:
+        if layout:
+            rows = layout(rows)
+        elif self.partition_by:
+            # This gives a small partition one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.select(self.schema.names).write.mode(mode).partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", scope)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with sized_files(rows.sparkSession, self.file_bytes, bool(self.partition_by)):
@@ -201,7 +219,7 @@ class Table:
         plans = [(name, self.folder.read_note(f"{_UPDATES}/{name}/plan.json")) for name in names]
         return [(name, plan) for name, plan in plans if plan]
 
-    def _apply(self, update: str, plan: dict, layout: Layout | None = None) -> None:
+    def _apply(self, update: str, plan: dict, layout: Transform | None = None) -> None:
         staged = self._scan(f"{self.path}/{_UPDATES}/{update}/rows")
         self._write(staged, "overwrite", "dynamic", layout)
         if plan["emptied"]:
@@ -235,8 +253,3 @@ def silver_at(spark: SparkSession, path: str, **extra_columns: DataType) -> Tabl
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""
     return Table(rows.sparkSession, path, rows.schema, partition_by).replace(rows).read()
-
-
-def with_bucket(rows: DataFrame, key: str, buckets: int = 16) -> DataFrame:
-    """Add ``bucket``, a partition key for tables that have no natural one."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))

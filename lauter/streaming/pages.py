@@ -10,13 +10,13 @@ from lauter.plans.ingest.paging import RESPONSE_KEY, first_breaks, is_in_range
 from lauter.sources.api import delivered_records, with_paging_defaults
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialized, work_folder
-from lauter.sources.tables import Table
+from lauter.sources.tables import Table, as_shuffled
 from lauter.streaming.running import replay
 
 ATTEMPT = ["run_id", "attempt"]
 
 _PAGE = "run_id bigint, attempt int, page int, n_records bigint, content string"
-_BREAK = "run_id bigint, attempt int, stop_page bigint, stop_reason string"
+_BREAK = "run_id bigint, attempt int, first_page bigint, last_page int, stop_page bigint, stop_reason string"
 
 
 class PageCommitter:
@@ -40,21 +40,19 @@ class PageCommitter:
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         old_breaks, old_held = (table.prepare().read() for table in self._handover(batch_id - 1))
         breaks, held = self._handover(batch_id)
-        page, stop = F.col("page"), F.col("stop_page")
-        with materialized(lookup(batch, self.ranges, ["run_id"]), self.spark) as arrived:
-            starts = (
-                arrived.select(*ATTEMPT, "first_page")
-                .union(old_breaks.select(*ATTEMPT, "stop_page"))
-                .groupBy(ATTEMPT)
-                .agg(F.max("first_page").alias("first_page"))
-            )
-            known = arrived.where(is_in_range()).select(old_held.columns).union(old_held)
-            waiting = lookup(known, starts, ATTEMPT).where(page >= F.col("first_page"))
-            breaks.replace(first_breaks(starts, waiting, ATTEMPT))
-            placed = lookup(waiting, breaks.read(), ATTEMPT).dropDuplicates(RESPONSE_KEY)
+        with materialized(batch, self.spark) as arrived:
+            known = arrived.union(old_held)
+            starts = self._starts(arrived, old_breaks)
+            sizes = lookup(known, starts, ATTEMPT).where(is_in_range())
+            breaks.replace(starts.join(first_breaks(starts, sizes, ATTEMPT), ATTEMPT))
+
+            waiting = lookup(known, breaks.read(), ATTEMPT).where(is_in_range())
+            page, stop = F.col("page"), F.col("stop_page")
             # An empty or failed page is held for good, so that the pages behind it need not be.
-            held.replace(placed.where((page == stop) | ((page > stop) & (F.col("stop_reason") == "missing"))))
-            self.pages.put_partitions(placed.where(page < stop).withColumn("batch", F.lit(batch_id)), mark=batch_id)
+            is_held = (page == stop) | ((page > stop) & (F.col("stop_reason") == "missing"))
+            held.replace(waiting.where(is_held).dropDuplicates(RESPONSE_KEY))
+            due = waiting.where(page < stop).dropDuplicates(RESPONSE_KEY)
+            self.pages.put_partitions(due.withColumn("batch", F.lit(batch_id)), batch_id, as_shuffled)
 
     def progress(self) -> DataFrame:
         """Per attempt seen so far, its last committed page and the records committed."""
@@ -64,6 +62,12 @@ class PageCommitter:
         )
         return breaks.prepare().read().select(ATTEMPT).join(totals, ATTEMPT, "left").fillna(0, "n_records")
 
+    def _starts(self, arrived: DataFrame, old_breaks: DataFrame) -> DataFrame:
+        """The page range that is still open for each attempt of a known run."""
+        fresh = arrived.select(ATTEMPT).distinct().join(self.ranges, "run_id")
+        ranges = fresh.union(old_breaks.select(*ATTEMPT, "stop_page", "last_page"))
+        return ranges.groupBy(*ATTEMPT, "last_page").agg(F.max("first_page").alias("first_page"))
+
     def _handover(self, batch_id: int) -> tuple[Table, Table]:
         side = f"{self.folder}/handover/{batch_id % 2}"
         return Table(self.spark, f"{side}/breaks", _BREAK), Table(self.spark, f"{side}/held", _PAGE)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lauter.functions.dates import utc_date
 from lauter.plans.daily import identified
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialized, work_folder
-from lauter.sources.tables import Table, with_bucket
+from lauter.sources.tables import Table
 from lauter.streaming.running import replay
 
-_SPELL = "id string, first_seen timestamp, last_seen timestamp, n_records bigint, bucket int"
+_SPELL = "id string, first_seen timestamp, last_seen timestamp, n_records bigint, last_date date"
 
 
 class PresenceTracker:
@@ -20,11 +21,12 @@ class PresenceTracker:
 
     Spark's session windows would have to drop late records or emit every spell again after each
     batch. Here a batch is merged into the stored spells of its own ids, so a late record can still
-    join two spells. The table's mark holds the last batch and the latest instant seen.
+    join two spells. The table is partitioned by a spell's last day, so spells that ended are not
+    written again. Its mark holds the last batch and the latest instant seen.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = timedelta(hours=36)):
-        self.table = Table(spark, path, _SPELL, ["bucket"]).prepare()
+        self.table = Table(spark, path, _SPELL, ["last_date"]).prepare()
         self.gap_micros = max_gap // timedelta(microseconds=1)
 
     def writer(self, fetched: DataFrame) -> DataStreamWriter:
@@ -46,12 +48,12 @@ class PresenceTracker:
         with materialized(_summed_up(sightings), self.table.spark) as pieces:
             clock = F.greatest(F.unix_micros(F.max("last_seen")), F.lit(mark.get("clock")))
             mark = {"batch": batch_id, "clock": pieces.agg(clock).first()[0]}
-            self.table.upsert(identified(pieces), ["id"], self._joined_up, mark)
+            self.table.merge(identified(pieces), ["id"], self._joined_up, mark)
 
     def spells(self) -> DataFrame:
         """All spells. One has ``ended`` once the stream has moved on by more than the gap."""
         silence = F.lit((self.table.mark or {}).get("clock")) - F.unix_micros("last_seen")
-        return self.table.read().drop("bucket").withColumn("ended", silence > self.gap_micros)
+        return self.table.read().drop("last_date").withColumn("ended", silence > self.gap_micros)
 
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("first_seen", "last_seen")
@@ -64,7 +66,7 @@ def _summed_up(pieces: DataFrame) -> DataFrame:
     spells = pieces.groupBy("id", "group").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("n_records").alias("n_records")
     )
-    return with_bucket(spells.drop("group"), "id")
+    return spells.drop("group").withColumn("last_date", utc_date("last_seen"))
 
 
 def stream_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from lauter.functions.cleaning import clean
+from lauter.functions.dates import utc_date
 from lauter.operators.joins import lookup
 from lauter.operators.ranking import first_row
 from lauter.plans.daily import RECENCY, identified
@@ -15,7 +16,7 @@ from lauter.schema import LOCATION, schema_of
 from lauter.sources.bronze import FILE_KEY, records_of
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialized, work_folder
-from lauter.sources.tables import Table, silver_at, with_bucket
+from lauter.sources.tables import Table, silver_at
 from lauter.streaming.running import replay
 
 
@@ -48,8 +49,9 @@ def keep_current(fetched: DataFrame, silver_dir: str) -> DataStreamWriter:
 
 
 def announcements_at(spark: SparkSession, path: str) -> Table:
-    schema = schema_of("id", "name", *LOCATION, fetched_at=TimestampType(), record_id=LongType(), bucket=IntegerType())
-    return Table(spark, path, schema, ["bucket"])
+    """Partitioned by the day of the first fetch, so that only a late record touches an old day."""
+    recency = {"fetched_at": TimestampType(), "record_id": LongType(), "fetch_date": DateType()}
+    return Table(spark, path, schema_of("id", "name", *LOCATION, **recency), ["fetch_date"])
 
 
 def announce_new(fetched: DataFrame, directory: DataFrame, path: str) -> DataStreamWriter:
@@ -58,7 +60,7 @@ def announce_new(fetched: DataFrame, directory: DataFrame, path: str) -> DataStr
     announcements = announcements_at(spark, path).prepare()
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        earliest = with_bucket(clean(first_row(batch, ["id"], RECENCY)), "id")
+        earliest = clean(first_row(batch, ["id"], RECENCY)).withColumn("fetch_date", utc_date("fetched_at"))
         with materialized(earliest.select(announcements.schema.names), spark) as candidates:
             # Narrowing the directory to the batch's ids first lets a small batch do without
             # shuffling the directory.
@@ -71,7 +73,7 @@ def announce_new(fetched: DataFrame, directory: DataFrame, path: str) -> DataStr
 
 def _merge_first(table: Table, candidates: DataFrame, order: Sequence[Column | str]) -> None:
     """Keep the stored row or the candidate, whichever comes first. Doing so twice changes nothing."""
-    table.upsert(candidates, ["id"], resolve=lambda rows: first_row(rows, ["id"], order))
+    table.merge(candidates, ["id"], lambda rows: first_row(rows, ["id"], order))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
