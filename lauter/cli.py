@@ -15,7 +15,7 @@ from lauter.plans.refresh.medallion import refresh, resume
 from lauter.plans.refresh.reconciliation import reconcile
 from lauter.plans.silver.build import build_silver
 from lauter.plans.silver.compaction import compact
-from lauter.sources.api import FIRST_PAGE, LAST_PAGE, PER_PAGE, HttpSource
+from lauter.sources.api import CONNECTIONS, FIRST_PAGE, LAST_PAGE, PER_PAGE, HttpSource
 from lauter.sources.inputs import read_input
 from lauter.sources.tables import silver_at
 
@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         fetching.add_argument("--first-page", type=int, default=FIRST_PAGE)
         fetching.add_argument("--per-page", type=int, default=PER_PAGE)
         fetching.add_argument("--last-page", type=int, default=LAST_PAGE, help="inclusive")
-        fetching.add_argument("--connections", type=int, default=HttpSource.connections)
+        fetching.add_argument("--connections", type=int, default=CONNECTIONS)
     command(_silver, "bronze_dir", "silver_dir")
     command(_gold, "silver_dir", "gold_dir")
     command(_resume, *layers)

@@ -59,7 +59,9 @@ def page_length(text: Column | str) -> Column:
 def page_variants(text: Column | str) -> Column:
     """A valid page's objects as maps from field name to a value that keeps its JSON type."""
     objects = F.try_parse_json(text).try_cast("array<map<string,variant>>")
-    return F.when(is_bracketed(text), objects)
+    # The cast turns an element that is no object into null. Wrapping names the array to check it.
+    all_objects = F.filter(F.array(objects), lambda page: F.forall(page, F.isnotnull))
+    return F.when(is_bracketed(text), F.get(all_objects, 0))
 
 
 def json_type(value: Column) -> Column:

@@ -22,6 +22,8 @@ PER_PAGE = 200
 LAST_PAGE = 50
 TIMEOUT_MS = 30_000
 
+CONNECTIONS = 8
+
 _ANSWER = pa.schema(
     [("run_id", pa.int64()), ("page", pa.int32()), ("status", pa.int32())]
     + [("elapsed_ms", pa.int32()), ("body", pa.string())]
@@ -92,7 +94,7 @@ class HttpSource:
     """
 
     url: str
-    connections: int = 8
+    connections: int = CONNECTIONS
     first_wave: int = 8
     get: Callable[[str], tuple[int | None, str | None]] = http_get
 

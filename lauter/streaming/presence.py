@@ -35,8 +35,6 @@ class PresenceTracker:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         mark = self.table.prepare().mark or {}
-        if mark.get("batch") == batch_id:
-            return
         # Records in one stretch of time as long as the gap belong to one spell. Summing those up
         # first leaves an id a few rows per week, however many records it has.
         sightings = batch.select(
@@ -46,6 +44,9 @@ class PresenceTracker:
             F.lit(1).alias("n_records"),
         )
         with materialized(_summed_up(sightings), self.table.spark) as pieces:
+            # A replayed batch is not merged twice, but must be read for Spark to commit its state.
+            if mark.get("batch") == batch_id:
+                return
             clock = F.greatest(F.unix_micros(F.max("last_seen")), F.lit(mark.get("clock")))
             mark = {"batch": batch_id, "clock": pieces.agg(clock).first()[0]}
             self.table.merge(identified(pieces), ["id"], self._joined_up, mark)

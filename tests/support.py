@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import json
+import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -44,7 +45,9 @@ def input_rows(data_dir, name):
 
 def bag(rows, *columns):
     """The rows of a DataFrame, or some of their columns, as a multiset of tuples."""
-    return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+    collected = (rows.select(*columns) if columns else rows).collect()
+    # Tuples with a NaN are equal only if it is the very same object.
+    return Counter(tuple(value if value == value else math.nan for value in row) for row in collected)
 
 
 def defined(data_dir, name):
