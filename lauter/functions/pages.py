@@ -83,13 +83,13 @@ def with_fractions_as_text(content: Column | str) -> Column:
 
 
 def page_records(content: Column | str) -> Column:
-    """A file's raw records as an array, just as Spark's JSON file reader gives them.
+    """A page's raw records as an array, just as Spark's JSON source gives them.
 
-    A blank file has none and a malformed file has one, which is null.
+    A blank page has none and a malformed page has one, which is null.
     """
     records = F.from_json(with_fractions_as_text(content), ArrayType(RAW_SCHEMA), STRICT_JSON)
     unreadable = F.array_repeat(F.lit(None).cast(RAW_SCHEMA), (~is_blank(content)).cast("int"))
-    return F.coalesce(records, unreadable)
+    return F.coalesce(F.when(is_bracketed(content), records), unreadable)
 
 
 def one_line(json_text: Column | str) -> Column:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.functions.pages import page_and_size
-from lauter.schema import RAW_COLUMNS
-from lauter.sources.bronze import FILE_KEY, read_files, read_records, records_of, write_files
+from lauter.sources.bronze import FILE_KEY, read_files, read_json, records_of, write_files
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import work_folder
 
@@ -34,4 +33,4 @@ def bronze_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the fixed schema reads from a folder of JSON files."""
-    return read_records(spark, restore_bronze(spark, data_dir)).select(*RAW_COLUMNS)
+    return read_json(spark, restore_bronze(spark, data_dir))

@@ -14,7 +14,7 @@ from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.daily import cleaned_once, fetched_on, identified, utc_dates
 from lauter.plans.stages import run_stage
 from lauter.schema import LOCATION, RAW_COLUMNS, SILVER_COLUMNS
-from lauter.sources.bronze import FILE_KEY, read_records, records_of
+from lauter.sources.bronze import FILE_KEY, read_files, records_of
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize, work_folder
 from lauter.sources.tables import Table, silver_at
@@ -38,10 +38,7 @@ def build_silver(
     """
 
     def build() -> Table:
-        raw = read_records(spark, bronze_dir)
-        if feeds is not None:
-            raw = lookup(raw, feeds.select("feed_id"), ["feed_id"], "semi")
-        return replace_silver(raw, silver_dir)
+        return replace_silver(records_of(read_files(spark, bronze_dir, feeds)), silver_dir)
 
     return run_stage("silver", build, attempts)
 

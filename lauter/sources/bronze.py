@@ -2,14 +2,16 @@
 
 A single feed can do without an id. Its files then lie directly in the bronze folder.
 
-Spark's writers choose file names themselves and its readers skip empty files. Here a page is
-replaced by its name and an empty file is a finding, so tasks handle whole files through Arrow's
-file systems. Records are read by Spark's own JSON reader.
+Pages are small, so a large bronze layer is a very large number of files. Spark's file sources keep
+the list of all files in one process, skip empty files and choose the names of the files they write.
+So here tasks list, read and write whole files through Arrow's file systems. Python only moves the
+bytes: all parsing is done by Spark.
 """
 
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.pages import STRICT_JSON, page_records
+from lauter.operators.joins import lookup
 from lauter.schema import RAW_COLUMNS, RAW_SCHEMA
 from lauter.session import listing_in_one_wave, task_count
 from lauter.sources.folders import Folder
@@ -25,9 +28,11 @@ from lauter.sources.inputs import SCHEMAS
 
 FILE_KEY = ["feed_id", "file_name"]
 
-_LISTING = "path string, is_folder boolean, modified_at timestamp"
-_LISTING_BATCH = 10_000
-_CONTENT_BATCH = 64
+_ENTRY = "path string, is_folder boolean, modified_at timestamp"
+_ENTRIES_PER_BATCH = 10_000
+_FILES_PER_BATCH = 64
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def write_files(files: DataFrame, bronze_dir: str) -> int:
@@ -38,99 +43,74 @@ def write_files(files: DataFrame, bronze_dir: str) -> int:
     """
     folder = Folder(files.sparkSession, bronze_dir)
     folder.create()
-    uri = _qualified(folder)
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _open_storage(uri)
-        for batch in batches:
-            for file in batch.to_pylist():
-                parent = root if file["feed_id"] is None else f"{root}/feed_id={file['feed_id']}"
-                _put_file(storage, parent, _stored_name(file["file_name"]), file["content"])
-            yield pa.record_batch({"n_files": [batch.num_rows]})
-
-    files = files.select("feed_id", "file_name", F.col("content").cast("binary"))
-    written = files.mapInArrow(write, "n_files bigint")
+    encoded = files.select(*FILE_KEY, F.col("content").cast("binary"))
+    written = encoded.mapInArrow(partial(_write, folder.uri), "n_files bigint")
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def read_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """One row (feed_id, file_name, modified_at, content) per file, empty files included.
+def read_files(spark: SparkSession, bronze_dir: str, feeds: DataFrame | None = None) -> DataFrame:
+    """One row (feed_id, file_name, modified_at, content) per file, of all feeds or of ``feeds``.
 
-    Tasks list the feeds' folders, and the files are dealt out anew before they are read, so a feed
-    with most of the files is shared by all tasks.
+    The files are dealt out anew between listing and reading, so a feed with most of them is shared
+    by all tasks.
     """
-    uri = _qualified(Folder(spark, bronze_dir))
-
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _open_storage(uri)
-        for batch in batches:
-            entries = (found for entry in batch.to_pylist() for found in _expand(storage, root, entry))
-            for some in batched(entries, _LISTING_BATCH):
-                yield pa.RecordBatch.from_pylist(list(some), batch.schema)
-
-    def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _open_storage(uri)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _CONTENT_BATCH):
-                some = batch.slice(start, _CONTENT_BATCH)
-                texts = [_read_text(storage, root + path) for path in some["path"].to_pylist()]
-                yield some.drop_columns("path").append_column("content", pa.array(texts, pa.string()))
-
-    entries = spark.sql("SELECT '' AS path, true AS is_folder, CAST(NULL AS TIMESTAMP) AS modified_at")
-    for _level in ("feeds", "files"):
-        entries = entries.mapInArrow(descend, _LISTING).repartition(task_count(spark), "path")
-    files = entries.where(~F.col("is_folder")).select("path", *_file_key("path"), "modified_at")
-    return files.mapInArrow(load, SCHEMAS["bronze_files"])
+    folder = Folder(spark, bronze_dir)
+    if not folder.has():
+        raise FileNotFoundError(f"There is no bronze folder at {folder.path}")
+    descend, tasks = partial(_descend, folder.uri), task_count(spark)
+    root = spark.sql("SELECT '' AS path, true AS is_folder, timestamp(NULL) AS modified_at")
+    top_level = root.mapInArrow(descend, _ENTRY).repartition(tasks, "path")
+    entries = top_level.mapInArrow(descend, _ENTRY).where(~F.col("is_folder"))
+    files = entries.select("path", *_file_key("path"), "modified_at")
+    if feeds is not None:
+        files = lookup(files, feeds.select("feed_id"), ["feed_id"], "semi")
+    load = partial(_load, folder.uri)
+    return files.repartition(tasks, "path").mapInArrow(load, SCHEMAS["bronze_files"])
 
 
 def stream_files(spark: SparkSession, bronze_dir: str, **options: object) -> DataFrame:
-    """The same rows as ``read_files``, as a stream of the files that appear under a new name."""
+    """Rows like those of ``read_files``, as a stream of the files that appear under a new name."""
     reader = spark.readStream.options(recursiveFileLookup=True, wholetext=True, **options)
-    return reader.format("text").load(str(bronze_dir)).select(
-        *_file_key(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    texts = reader.format("text").load(str(bronze_dir))
+    return texts.select(*_file_key(path), modified_at, F.col("value").alias("content"))
 
 
-def read_records(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The raw records of a bronze folder under the fixed schema, with their ``feed_id``.
+def records_of(files: DataFrame) -> DataFrame:
+    """The raw records in a table or stream of files, with their file and ``position`` from 0.
 
-    Missing and mistyped fields are null, unknown fields are ignored, and a malformed file gives
-    one record that is all null.
+    Under the fixed schema, missing and mistyped fields are null and unknown fields are ignored. A
+    malformed file gives one record that is all null.
     """
-    with listing_in_one_wave(spark):
-        records = spark.read.schema(RAW_SCHEMA).options(**STRICT_JSON).json(str(bronze_dir))
-    feed = F.col("feed_id") if "feed_id" in records.columns else F.lit(None)
-    return records.select(*RAW_COLUMNS, feed.cast("bigint").alias("feed_id"))
+    others = [name for name in files.columns if name != "content"]
+    records = F.posexplode(page_records("content")).alias("position", "record")
+    return files.select(*others, records).select(*others, "position", "record.*")
 
 
-def records_of(files: DataFrame) -> DataFrame:
-    """The same records from a table or stream of files, with their ``position`` from 0."""
-    others = [name for name in files.columns if name != "content"]
-    records = files.select(*others, F.posexplode(page_records("content")).alias("position", "record"))
-    return records.select(*others, "position", "record.*")
+def read_json(spark: SparkSession, path: str) -> DataFrame:
+    """The same records through Spark's JSON source, which also takes large JSON Lines exports."""
+    with listing_in_one_wave(spark):
+        records = spark.read.schema(RAW_SCHEMA).options(**STRICT_JSON).json(str(path))
+    return records.select(*RAW_COLUMNS)
 
 
 def _stored_name(file_name: str) -> str:
-    """A page's name as it is. Any other is percent-encoded throughout, so that it cannot lead out
-    of its folder, be taken for a hidden file, or announce a compression."""
+    """A plain JSON file name as it is, and any other name percent-encoded.
+
+    No name can then lead out of its folder, hide its file or announce a compression.
+    """
     if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_=-]*\.json", file_name):
         return file_name
-    return re.sub(rb"[^A-Za-z0-9]", lambda found: b"%%%02X" % found[0][0], file_name.encode()).decode()
+    return re.sub(r"[^A-Za-z0-9]", lambda found: "%" + found[0].encode().hex("%"), file_name)
 
 
 def _file_key(path: Column | str) -> list[Column]:
     """The ``feed_id`` and the original ``file_name`` of a stored file."""
+    feed_id = F.regexp_extract(path, r"/feed_id=(-?\d+)/[^/]*$", 1).try_cast("bigint")
     name = F.substring_index(path, "/", -1)
-    return [
-        F.regexp_extract(path, r"/feed_id=(-?\d+)/[^/]*$", 1).try_cast("bigint").alias("feed_id"),
-        F.coalesce(F.when(name.contains("%"), F.try_url_decode(name)), name).alias("file_name"),
-    ]
-
-
-def _qualified(folder: Folder) -> str:
-    return folder.file_system.makeQualified(folder.hadoop_path()).toString()
+    decoded = F.when(name.contains("%"), F.try_url_decode(name))
+    return [feed_id.alias("feed_id"), F.coalesce(decoded, name).alias("file_name")]
 
 
 def _open_storage(uri: str) -> tuple[fs.FileSystem, str]:
@@ -139,30 +119,53 @@ def _open_storage(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _put_file(storage: fs.FileSystem, parent: str, name: str, content: bytes) -> None:
-    target = f"{parent}/{name}"
+def _write(uri: str, files: Batches) -> Batches:
+    storage, root = _open_storage(uri)
     # An upload to an object store is atomic already; elsewhere a hidden draft is renamed.
     needs_draft = storage.type_name in ("local", "hdfs")
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft" if needs_draft else target
-    if needs_draft:
-        storage.create_dir(parent)
-    with storage.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if needs_draft:
-        storage.move(draft, target)
-
-
-def _expand(storage: fs.FileSystem, root: str, entry: dict) -> Iterator[dict]:
-    """A file as it is, or the visible children of a folder."""
-    if not entry["is_folder"]:
-        yield entry
-        return
-    for child in storage.get_file_info(fs.FileSelector(root + entry["path"])):
-        if not child.base_name.startswith((".", "_")):
-            path = f"{entry['path']}/{child.base_name}"
-            yield {"path": path, "is_folder": not child.is_file, "modified_at": child.mtime}
-
-
-def _read_text(storage: fs.FileSystem, path: str) -> str:
-    with storage.open_input_stream(path, compression=None) as stream:
-        return stream.read().decode(errors="replace")
+    for batch in files:
+        for file in batch.to_pylist():
+            parent = root if file["feed_id"] is None else f"{root}/feed_id={file['feed_id']}"
+            target = draft = f"{parent}/{_stored_name(file['file_name'])}"
+            if needs_draft:
+                storage.create_dir(parent)
+                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+            with storage.open_output_stream(draft, compression=None) as stream:
+                stream.write(file["content"])
+            if needs_draft:
+                storage.move(draft, target)
+        yield pa.record_batch({"n_files": [batch.num_rows]})
+
+
+def _descend(uri: str, entries: Batches) -> Batches:
+    """Replace each folder by its visible children, and pass files on."""
+    storage, root = _open_storage(uri)
+
+    def expand(entry: dict) -> Iterator[dict]:
+        if not entry["is_folder"]:
+            yield entry
+            return
+        for child in storage.get_file_info(fs.FileSelector(root + entry["path"])):
+            if not child.base_name.startswith((".", "_")):
+                path = f"{entry['path']}/{child.base_name}"
+                yield {"path": path, "is_folder": not child.is_file, "modified_at": child.mtime}
+
+    for batch in entries:
+        found = (child for entry in batch.to_pylist() for child in expand(entry))
+        for some in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), batch.schema)
+
+
+def _load(uri: str, files: Batches) -> Batches:
+    """Replace each file's ``path`` by its ``content``."""
+    storage, root = _open_storage(uri)
+
+    def read(path: str) -> str:
+        with storage.open_input_stream(root + path, compression=None) as stream:
+            return stream.read().decode(errors="replace")
+
+    for batch in files:
+        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+            some = batch.slice(start, _FILES_PER_BATCH)
+            contents = pa.array(map(read, some["path"].to_pylist()), pa.string())
+            yield some.drop_columns("path").append_column("content", contents)

@@ -14,6 +14,11 @@ class Folder:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self.file_system = self.hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same to every machine."""
+        return self.file_system.makeQualified(self.hadoop_path()).toString()
+
     def hadoop_path(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 

@@ -8,7 +8,7 @@ from lauter.plans.bronze.salvage import bronze_salvage, salvage
 from lauter.plans.bronze.upkeep import page_gaps, purge_stale_pages
 from lauter.plans.bronze.validation import quarantine_files
 from lauter.schema import RAW_COLUMNS
-from lauter.sources.bronze import read_files, read_records, records_of, write_files
+from lauter.sources.bronze import read_files, read_json, records_of, write_files
 from lauter.sources.inputs import read_input
 from tests.support import assert_as_defined, at, bag, bronze_file, frame, input_rows
 
@@ -33,10 +33,11 @@ def files_of(spark, *contents):
 
 
 @pytest.mark.parametrize(("content", "expected"), PAGES)
-def test_a_page_reads_the_same_from_a_file_and_from_a_column(spark, folder, content, expected):
+def test_both_readers_give_the_same_records(spark, folder, content, expected):
     files = files_of(spark, content)
     write_files(files, folder("bronze"))
-    for records in (read_records(spark, folder("bronze")), records_of(files)):
+    stored = read_files(spark, folder("bronze"))
+    for records in (read_json(spark, folder("bronze")), records_of(stored)):
         assert list(map(tuple, records.select("id", "phone", "longitude").collect())) == expected
 
 
@@ -54,7 +55,7 @@ def test_a_file_name_cannot_lead_out_of_its_folder(spark, folder):
     written = [file for file in Path(folder("")).rglob("*") if file.is_file()]
     assert {file.parent.name for file in written} == {"feed_id=1"}
     assert bag(read_files(spark, folder("bronze")), "file_name") == bag(files, "file_name")
-    assert read_records(spark, folder("bronze")).count() == len(names)
+    assert read_json(spark, folder("bronze")).count() == len(names)
 
 
 def test_quarantine_splits_the_files_without_changing_them(spark, folder):

@@ -9,7 +9,7 @@ from lauter.plans.ingest.landing import archive_runs, ingest, ingest_feed
 from lauter.plans.ingest.paging import recorded_runs
 from lauter.plans.stages import StageFailed
 from lauter.sources import api
-from lauter.sources.bronze import read_files, read_records
+from lauter.sources.bronze import read_files, read_json
 from tests.endpoints import URL, endpoint, requested_urls
 from tests.support import at, bag, frame
 
@@ -37,7 +37,7 @@ def test_which_pages_land(spark, folder, pages, paging, expected):
 def test_an_empty_range_asks_for_nothing(spark, folder):
     ingest_feed(spark, endpoint(folder("log"), 2), folder("bronze"), first_page=51)
     assert requested_urls(folder("log")) == []
-    assert read_records(spark, folder("bronze")).count() == 0
+    assert read_json(spark, folder("bronze")).count() == 0
 
 
 def test_waves_ask_for_each_page_once_and_end_soon_after_the_feed(spark, folder):
@@ -66,7 +66,7 @@ def test_pages_keep_all_fields_and_another_page_size_adds_files(spark, folder):
         ingest_feed(spark, endpoint(folder("log"), 1), folder("bronze"), per_page=per_page)
     (line,) = Path(folder("bronze/raw_page=1_items=2.json")).read_text().splitlines()
     assert json.loads(line) == [{"id": "1.0", "brewery_type": "Bar", "extra": [0]}]
-    assert read_records(spark, folder("bronze")).count() == 2
+    assert read_json(spark, folder("bronze")).count() == 2
 
 
 def test_each_feed_has_its_own_url_and_folder(spark, folder):
@@ -74,7 +74,7 @@ def test_each_feed_has_its_own_url_and_folder(spark, folder):
     ingest(runs, endpoint(folder("log"), 1, url=URL + "?feed={feed_id}"), folder("bronze"))
     expected = [f"{URL}?feed=7&page=1&per_page=5", f"{URL}?feed=8&page=1&per_page=200"]
     assert requested_urls(folder("log")) == expected
-    assert bag(read_records(spark, folder("bronze")), "feed_id") == {(7,): 1, (8,): 1}
+    assert bag(read_files(spark, folder("bronze")), "feed_id") == {(7,): 1, (8,): 1}
 
 
 def test_ingesting_the_same_runs_again_changes_nothing(spark, folder, awkward_dir):

@@ -10,7 +10,7 @@ from lauter.plans.silver import build
 from lauter.plans.silver.build import build_silver
 from lauter.plans.stages import StageFailed
 from lauter.sources.api import RecordedSource
-from lauter.sources.bronze import read_records, write_files
+from lauter.sources.bronze import read_json, write_files
 from tests.endpoints import endpoint
 from tests.support import at, bag, bronze_file, data_files, frame
 
@@ -47,7 +47,7 @@ def test_a_failed_run_lands_its_pages_but_publishes_nothing(spark, layers):
     outcomes = refresh(runs, RecordedSource(frame(spark, "api_responses", answers)), *layers)
     assert bag(outcomes, "outcome") == {("complete",): 1, ("failed",): 2}
     assert by_type(spark, layers[2]) == {"published": 1}
-    landed = bag(read_records(spark, layers[0]), "brewery_type")
+    landed = bag(read_json(spark, layers[0]), "brewery_type")
     assert set(landed) == {("after the last success",), ("never succeeded",)}
 
 
