@@ -26,4 +26,5 @@ def within_dates(instant: str, first: date | None, last: date | None) -> Column:
 
 
 def _midnight(day: date, days_later: int = 0) -> Column:
-    return F.timestamp_seconds(F.lit(((day - date(1970, 1, 1)).days + days_later) * SECONDS_PER_DAY))
+    days = (day - date(1970, 1, 1)).days + days_later
+    return F.timestamp_seconds(F.lit(days * SECONDS_PER_DAY))

@@ -15,19 +15,25 @@ AXES = ("x", "y", "z")
 
 Position = tuple[Column | str, Column | str]
 HERE: Position = ("latitude", "longitude")
+THERE: Position = ("other_latitude", "other_longitude")
+
+# A distance of n whole metres can really be a little longer, so a search looks this much further.
+SEARCH_MARGIN_M = 0.51
 
 
 def valid_coordinates(position: Position = HERE) -> Column:
     """Whether (latitude, longitude) is on the globe and not the placeholder (0, 0); never null."""
     latitude, longitude = map(F.abs, position)
-    return F.coalesce((latitude <= 90) & (longitude <= 180) & (latitude + longitude > 0), F.lit(False))
+    on_globe = (latitude <= 90) & (longitude <= 180)
+    return F.coalesce(on_globe & (latitude + longitude > 0), F.lit(False))
 
 
 def distance_m(one: Position, other: Position) -> Column:
     """The great-circle distance to the nearest metre, by the haversine formula."""
     lat_1, lon_1, lat_2, lon_2 = map(F.radians, (*one, *other))
-    haversine = F.sin((lat_2 - lat_1) / 2) ** 2 + F.cos(lat_1) * F.cos(lat_2) * F.sin((lon_2 - lon_1) / 2) ** 2
-    # Rounding errors can lift the haversine of opposite points above 1, where there is no arcsine.
+    north, east = F.sin((lat_2 - lat_1) / 2), F.sin((lon_2 - lon_1) / 2)
+    haversine = north**2 + F.cos(lat_1) * F.cos(lat_2) * east**2
+    # Floating point can lift the haversine of opposite points above 1, where there is no arcsine.
     half_angle = F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
     return F.floor(2 * EARTH_RADIUS_M * half_angle + 0.5)
 
@@ -52,10 +58,13 @@ def cube_key(edge: Column | float, point: Sequence[str] = AXES) -> Column:
     return F.xxhash64(F.lit(edge), *(F.floor(F.col(axis) / edge) for axis in point))
 
 
-def cube_keys_within(reach: Column | float, edge: Column | float, point: Sequence[str] = AXES) -> Column:
+def cube_keys_within(
+    reach: Column | float, edge: Column | float, point: Sequence[str] = AXES
+) -> Column:
     """The keys of the at most eight cubes within ``reach``, which must be under half the edge."""
     ends = [[F.floor((F.col(axis) + sign * reach) / edge) for sign in (-1, 1)] for axis in point]
-    return F.array_distinct(F.array(*(F.xxhash64(F.lit(edge), *corner) for corner in product(*ends))))
+    corners = [F.xxhash64(F.lit(edge), *corner) for corner in product(*ends)]
+    return F.array_distinct(F.array(corners))
 
 
 def z_order(position: Position = HERE) -> Column:

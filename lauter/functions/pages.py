@@ -36,7 +36,7 @@ def is_blank(text: Column | str) -> Column:
 
 
 def is_bracketed(text: Column | str) -> Column:
-    """Whether the text starts and ends like an array. Spark's parsers ignore what follows a value."""
+    """Whether the text starts and ends like an array. Spark's parsers ignore trailing text."""
     unpadded = F.startswith(text, F.lit("[")) & F.endswith(text, F.lit("]"))
     return unpadded | F.regexp_like(text, F.lit(r"(?s)\A\s*+\[.*\]\s*+\z"))
 

@@ -34,7 +34,7 @@ def character_pattern(text: Column | str) -> Column:
 
 
 def join_labels(conditions: dict[str, Column]) -> Column:
-    """The labels whose condition holds, in the given order, joined by commas; empty if none does."""
+    """The labels whose condition holds, in order and joined by commas; empty if none does."""
     return F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items()))
 
 

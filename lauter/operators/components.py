@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import lookup
@@ -38,19 +38,26 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         followed = lookup(leaders, labels.toDF("leader", "final"), ["leader"], "left")
         labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
     labels = materialize(labels)
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    components = labels.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(labels, components, ["leader"]).drop("leader")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
-    ordered = edges.select(F.least(*edges.columns).alias("a"), F.greatest(*edges.columns).alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    a, b = F.least(*edges.columns), F.greatest(*edges.columns)
+    return edges.where(a != b).select(a.alias("a"), b.alias("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    """Each node's ``leader``: the one with the smallest hash among itself and its neighbours."""
+
+    def hashed(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+
+    offer = F.least(hashed("a"), hashed("b")).alias("offer")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 

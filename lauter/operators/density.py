@@ -11,7 +11,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.geo import AXES, HERE, cartesian, cube, cube_key, cube_keys_within, distance_m
+from lauter.functions.geo import (
+    AXES,
+    HERE,
+    SEARCH_MARGIN_M,
+    THERE,
+    cartesian,
+    cube,
+    cube_key,
+    cube_keys_within,
+    distance_m,
+)
 from lauter.operators.components import connected_components
 from lauter.operators.joins import lookup
 from lauter.sources.scratch import materialize
@@ -19,11 +29,15 @@ from lauter.sources.scratch import materialize
 # Two cells are compared point by point only if one of them has at most this many.
 FEW_POINTS = 32
 
-_THERE = ("other_latitude", "other_longitude")
+# Cells this small hold a single position for all practical purposes, and are not cut again.
 _SMALLEST_EDGE_M = 1e-4
 
+_LINK = ["node", "other"]
 
-def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int, few_points: int = FEW_POINTS) -> DataFrame:
+
+def density_clusters(
+    points: DataFrame, radius_m: int, min_neighbours: int, few_points: int = FEW_POINTS
+) -> DataFrame:
     """One row (id, role, cluster) per row of ``points``, which has a unique ``id`` and a position.
 
     A ``core`` point has ``min_neighbours`` others within ``radius_m`` whole metres. Chains of
@@ -31,106 +45,117 @@ def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int, few_
     takes the smallest cluster among its core neighbours, and the rest are ``alone``.
     """
     edge = 0.99 * radius_m / math.sqrt(3)
-    placed = points.withColumns(cartesian()).withColumn("cell", cube(edge))
-    dense = materialize(_summaries(placed, ["cell"], F.min("id").alias("node")).where(F.col("n") > min_neighbours))
-    placed = materialize(
-        lookup(placed, dense.select("cell", "node"), ["cell"], "left").withColumns(
-            {"is_dense": F.col("node").isNotNull(), "node": F.coalesce("node", "id")}
-        )
-    )
-
-    contacts = materialize(_contacts(placed.where("NOT is_dense"), placed, radius_m))
-    busy = contacts.groupBy("node").agg(F.sum("count").alias("n")).where(F.col("n") >= min_neighbours)
-    core = materialize(dense.select("node").union(busy.select("node")))
-    to_core = lookup(contacts, core.toDF("other"), ["other"], "semi").select("node", "other")
-    links = to_core.join(core, "node", "semi").union(
-        _touching_cells(dense, placed.where("is_dense"), radius_m, edge, few_points)
-    )
-
-    clusters = core.join(connected_components(links), "node", "left")
-    clusters = clusters.select("node", F.coalesce("component", "node").alias("cluster"))
-    borders = lookup(to_core.join(core, "node", "anti"), clusters.toDF("other", "cluster"), ["other"])
-    roles = clusters.withColumn("role", F.lit("core")).union(
-        borders.groupBy("node").agg(F.min("cluster"), F.lit("border"))
-    )
-    labelled = lookup(placed.select("id", "node"), roles, ["node"], "left")
+    in_cells = points.withColumns(cartesian()).withColumn("cell", cube(edge))
+    cells = in_cells.groupBy("cell").agg(F.min("id").alias("node"), _summary())
+    dense = materialize(cells.where(F.col("summary.n") > min_neighbours))
+    own_node = {"is_dense": F.col("node").isNotNull(), "node": F.coalesce("node", "id")}
+    placed = lookup(in_cells, dense.drop("summary"), ["cell"], "left").withColumns(own_node)
+    placed = materialize(placed)
+
+    contacts = materialize(_contacts(placed.where(~F.col("is_dense")), placed, radius_m))
+    totals = contacts.groupBy("node").agg(F.sum("count").alias("n_neighbours"))
+    sparse_core = totals.where(F.col("n_neighbours") >= min_neighbours)
+    core = materialize(dense.select("node").union(sparse_core.select("node")))
+
+    to_core = lookup(contacts, core.toDF("other"), ["other"], "semi").select(_LINK)
+    between_cells = _touching_cells(dense, placed.where("is_dense"), radius_m, edge, few_points)
+    components = connected_components(to_core.join(core, "node", "semi").union(between_cells))
+
+    labelled = lookup(placed, _roles(core, to_core, components), ["node"], "left")
     return labelled.select("id", F.coalesce("role", F.lit("alone")).alias("role"), "cluster")
 
 
-def _summaries(placed: DataFrame, keys: list[str], *others: Column) -> DataFrame:
-    """Per cell: its number of points ``n``, one ``sample`` point, and the box ``low`` to ``high``."""
-    return placed.groupBy(keys).agg(
+def _summary() -> Column:
+    """An aggregate by ``cell``: its ``n`` points, a ``sample``, and the box ``low`` to ``high``."""
+    return F.struct(
+        "cell",
         F.count("*").alias("n"),
         F.min(F.struct(*HERE)).alias("sample"),
         F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
-        *others,
-    )
+    ).alias("summary")
 
 
 def _contacts(sparse: DataFrame, placed: DataFrame, radius_m: int) -> DataFrame:
     """For each sparse point's ``node``, the ``count`` of its neighbours in each ``other`` node."""
     edge = 2.0 * (radius_m + 1)
-    probes = sparse.select("node", *HERE, F.explode(cube_keys_within(radius_m + 0.51, edge)).alias("cube"))
-    targets = placed.select(cube_key(edge), "node", *HERE).toDF("cube", "other", *_THERE)
-    return (
-        lookup(probes, targets, ["cube"])
-        .where((F.col("node") != F.col("other")) & (distance_m(HERE, _THERE) <= radius_m))
-        .groupBy("node", "other")
-        .count()
+    cubes = cube_keys_within(radius_m + SEARCH_MARGIN_M, edge)
+    probes = sparse.select(F.explode(cubes).alias("cube"), "node", *HERE)
+    targets = placed.select(cube_key(edge), "node", *HERE).toDF("cube", "other", *THERE)
+    are_neighbours = (F.col("node") != F.col("other")) & (distance_m(HERE, THERE) <= radius_m)
+    return lookup(probes, targets, ["cube"]).where(are_neighbours).groupBy(_LINK).count()
+
+
+def _roles(core: DataFrame, to_core: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``cluster`` and ``role`` of every core node, and of every node next to one."""
+    cluster = F.coalesce("component", "node").alias("cluster")
+    clusters = core.join(components, "node", "left").select("node", cluster)
+    borders = (
+        lookup(to_core.join(core, "node", "anti"), clusters.toDF("other", "cluster"), ["other"])
+        .groupBy("node")
+        .agg(F.min("cluster"), F.lit("border"))
     )
+    return clusters.withColumn("role", F.lit("core")).union(borders)
 
 
-def _touching_cells(dense: DataFrame, members: DataFrame, radius_m: int, edge: float, few_points: int) -> DataFrame:
-    """The pairs (node, other) of dense cells that hold a pair of neighbours.
+def _touching_cells(
+    dense: DataFrame, members: DataFrame, radius_m: int, edge: float, few_points: int
+) -> DataFrame:
+    """The links (node, other) between dense cells that hold a pair of neighbours.
 
-    Samples within the radius settle a pair one way, and boxes beyond it the other. A pair that is
-    still open, with many points on both sides, is asked again of the cells' smaller parts.
+    A pair of cells has the summaries ``a`` and ``b``. Samples within the radius settle it one way,
+    and boxes beyond it the other. A pair that is still open, with many points on both sides, is
+    replaced by the pairs of its cells' smaller parts.
     """
-    ends = ["node", "other"]
-    samples = [tuple(f"{side}.sample.{name}" for name in HERE) for side in "ab"]
-    is_small = F.least("a.n", "b.n") <= few_points
-    pairs, links = _adjacent(dense, math.ceil((radius_m + 1) / edge)), []
+    samples = [tuple(f"{side}.sample.{name}" for name in HERE) for side in ("a", "b")]
+    pairs = _adjacent(dense, reach=math.ceil((radius_m + SEARCH_MARGIN_M) / edge))
+    links = []
     while True:
-        pairs = materialize(pairs.where(_box_gap() <= radius_m + 0.51))
-        settled = pairs.where(distance_m(*samples) <= radius_m).select(ends)
-        undecided = lookup(pairs, settled, ends, "anti")
-        compare_now = is_small | F.lit(edge < _SMALLEST_EDGE_M)
-        links += [settled, _compare_points(undecided.where(compare_now), members, radius_m)]
-        crowded = undecided.where(~compare_now).select(*ends, "a.cell", "b.cell").toDF(*ends, "in_a", "in_b")
+        pairs = materialize(pairs.where(_box_gap() <= radius_m + SEARCH_MARGIN_M))
+        settled = pairs.where(distance_m(*samples) <= radius_m).select(_LINK)
+        is_small = (F.least("a.n", "b.n") <= few_points) | F.lit(edge < _SMALLEST_EDGE_M)
+        cells = {"in_a": F.col("a.cell"), "in_b": F.col("b.cell"), "is_small": is_small}
+        undecided = lookup(pairs, settled, _LINK, "anti").withColumns(cells).select(*_LINK, *cells)
+        links += [settled, _compare_points(undecided.where("is_small"), members, radius_m)]
+
+        crowded = undecided.where(~F.col("is_small"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, links)
-
         edge /= 4
-        wanted = crowded.select(F.explode(F.array("in_a", "in_b")).alias("cell")).distinct()
-        members = lookup(members, wanted, ["cell"], "semi").select(F.col("cell").alias("parent"), *HERE, *AXES)
-        members = materialize(members.distinct().withColumn("cell", cube(edge)))
-        parts = _summaries(members, ["parent", "cell"]).select("parent", _as_side())
-        pairs = lookup(lookup(crowded, parts.toDF("in_a", "a"), ["in_a"]), parts.toDF("in_b", "b"), ["in_b"])
-
-
-def _as_side() -> Column:
-    return F.struct("cell", "n", "sample", "low", "high")
+        members = _in_smaller_cells(members, crowded, edge)
+        parts = members.groupBy("parent", "cell").agg(_summary()).drop("cell")
+        pairs = lookup(crowded, parts.toDF("in_a", "a"), ["in_a"])
+        pairs = lookup(pairs, parts.toDF("in_b", "b"), ["in_b"])
 
 
 def _adjacent(dense: DataFrame, reach: int) -> DataFrame:
     """Pairs of dense cells, among them all that are at most ``reach`` cells apart on every axis."""
     index, edge = [f"cell.{axis}" for axis in AXES], 2.0 * reach + 1
-    probes = dense.select("node", _as_side().alias("a"), F.explode(cube_keys_within(reach, edge, index)).alias("cube"))
-    targets = dense.select("node", _as_side(), cube_key(edge, index)).toDF("other", "b", "cube")
-    return probes.join(targets, "cube").where(F.col("node") < F.col("other")).drop("cube")
+    probes = dense.select(F.explode(cube_keys_within(reach, edge, index)), "node", "summary")
+    targets = dense.select(cube_key(edge, index), "node", "summary")
+    pairs = probes.toDF("cube", "node", "a").join(targets.toDF("cube", "other", "b"), "cube")
+    return pairs.where(F.col("node") < F.col("other"))
 
 
 def _box_gap() -> Column:
     def along(axis: str) -> Column:
-        beyond = (F.col(f"{one}.low.{axis}") - F.col(f"{other}.high.{axis}") for one, other in ("ab", "ba"))
-        return F.greatest(*beyond, F.lit(0.0))
+        a_beyond_b = F.col(f"a.low.{axis}") - F.col(f"b.high.{axis}")
+        b_beyond_a = F.col(f"b.low.{axis}") - F.col(f"a.high.{axis}")
+        return F.greatest(a_beyond_b, b_beyond_a, F.lit(0.0))
 
     return F.sqrt(sum(along(axis) ** 2 for axis in AXES))
 
 
 def _compare_points(pairs: DataFrame, members: DataFrame, radius_m: int) -> DataFrame:
-    cells = pairs.select("node", "other", "a.cell", "b.cell").toDF("node", "other", "in_a", "in_b")
     positions = members.select("cell", *HERE)
-    near = lookup(lookup(cells, positions.toDF("in_a", *HERE), ["in_a"]), positions.toDF("in_b", *_THERE), ["in_b"])
-    return near.where(distance_m(HERE, _THERE) <= radius_m).select("node", "other")
+    pairs = lookup(pairs, positions.toDF("in_a", *HERE), ["in_a"])
+    pairs = lookup(pairs, positions.toDF("in_b", *THERE), ["in_b"])
+    return pairs.where(distance_m(HERE, THERE) <= radius_m).select(_LINK)
+
+
+def _in_smaller_cells(members: DataFrame, pairs: DataFrame, edge: float) -> DataFrame:
+    """The distinct positions in the cells of ``pairs``, with those cells as ``parent``."""
+    wanted = pairs.select(F.explode(F.array("in_a", "in_b")).alias("parent")).distinct()
+    positions = members.select(F.col("cell").alias("parent"), *HERE, *AXES)
+    positions = lookup(positions, wanted, ["parent"], "semi").distinct()
+    return materialize(positions.withColumn("cell", cube(edge)))

@@ -8,12 +8,19 @@ ending, so those texts meet through their deletion neighbourhoods instead (Bocek
 its length and on how many texts are really close to it, but not on the size of its block.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import lookup, spread
 from lauter.sources.scratch import materialize
 
+# How much longer a text is than another, which of the other's segments it holds, and how far moved.
+Alignment = tuple[int, int, int]
+
+_CANDIDATE = ["block", "text_a", "text_b"]
+
 
 def close_texts(texts: DataFrame, max_edits: int, crowd_factor: float = 0.25) -> DataFrame:
     """From rows of (block, text), the pairs (block, text_a, text_b, edits) of different texts.
@@ -22,29 +29,27 @@ def close_texts(texts: DataFrame, max_edits: int, crowd_factor: float = 0.25) ->
     deletes or replaces one code point. A segment is crowded once the texts that share it outnumber
     ``crowd_factor`` times the deletion variants of one of them.
     """
-    entries = materialize(texts.select("block", "text").distinct().withColumn("entry", F.monotonically_increasing_id()))
-    segments = _segment_keys(entries, max_edits, [(0, part, 0) for part in range(max_edits + 1)])
+    # Storing the entries is what fixes their numbers.
+    distinct = texts.select("block", "text").distinct()
+    entries = materialize(distinct.withColumn("entry", F.monotonically_increasing_id()))
+    own_segments = [(0, part, 0) for part in range(max_edits + 1)]
+    segments = _segment_keys(entries, max_edits, own_segments)
     probes = _segment_keys(spread(entries), max_edits, _alignments(max_edits))
 
-    n_variants = F.pow(F.max(F.length("text")), max_edits) / F.factorial(F.lit(max_edits))
-    sharing = segments.groupBy("key").agg((F.count("*") > 1 + crowd_factor * n_variants).alias("crowded"))
-    crowded = materialize(sharing.where("crowded").select("key"))
+    n_variants = F.max(F.length("text")) ** max_edits / math.factorial(max_edits)
+    is_crowded = (F.count("*") > 1 + crowd_factor * n_variants).alias("is_crowded")
+    crowded = materialize(segments.groupBy("key").agg(is_crowded).where("is_crowded").select("key"))
 
-    quiet = segments.join(crowded, "key", "anti").select("key", "block", F.col("text").alias("text_a"))
-    candidates = lookup(probes.withColumnRenamed("text", "text_b"), quiet.hint("merge"), ["key", "block"])
-    candidates = candidates.where(_sort_key("text_a") < _sort_key("text_b")).select("block", "text_a", "text_b")
+    candidates = _pairs_by_segments(lookup(segments, crowded, ["key"], "anti"), probes)
     if not crowded.isEmpty():
         in_crowds = lookup(probes, crowded, ["key"], "semi").select(entries.columns).distinct()
         candidates = candidates.union(_pairs_by_deletions(materialize(in_crowds), max_edits))
-    return candidates.withColumn("edits", F.levenshtein("text_a", "text_b", max_edits)).where(F.col("edits") >= 0)
-
-
-def _sort_key(text: str) -> Column:
-    return F.struct(F.length(text).alias("length"), F.col(text).alias("text"))
+    measured = candidates.withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
+    return measured.where(F.col("edits") >= 0)
 
 
-def _alignments(max_edits: int) -> list[tuple[int, int, int]]:
-    """Each (surplus length, segment, shift) at which a text can hold a shorter one's whole segment.
+def _alignments(max_edits: int) -> list[Alignment]:
+    """Each way in which a text can hold a whole segment of one that is not longer.
 
     Some whole segment has at most as many edits before and after it as it has segments there.
     """
@@ -57,7 +62,8 @@ def _alignments(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _segment_keys(entries: DataFrame, max_edits: int, alignments: list[tuple[int, int, int]]) -> DataFrame:
+def _segment_keys(entries: DataFrame, max_edits: int, alignments: list[Alignment]) -> DataFrame:
+    """Each entry once per alignment, with the ``key`` of the segment that it has there."""
     surplus, part, shift = (F.col("alignment")[index] for index in range(3))
     length = F.length("text") - surplus
     start, end = (F.floor(cut * length / (max_edits + 1)).cast("int") for cut in (part, part + 1))
@@ -69,6 +75,15 @@ def _segment_keys(entries: DataFrame, max_edits: int, alignments: list[tuple[int
     )
 
 
+def _pairs_by_segments(segments: DataFrame, probes: DataFrame) -> DataFrame:
+    shorter = segments.select("key", "block", F.col("text").alias("text_a"))
+    longer = probes.select("key", "block", F.col("text").alias("text_b"))
+    # Texts of equal length find each other, and themselves.
+    once = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
+    # Spark's size estimate ignores the explode, so it must not decide on a broadcast.
+    return lookup(longer, shorter.hint("merge"), ["key", "block"]).where(once).select(_CANDIDATE)
+
+
 def _pairs_by_deletions(entries: DataFrame, max_edits: int) -> DataFrame:
     """Texts that become equal when up to ``max_edits`` code points are deleted from each."""
     variants = spread(entries).withColumn("at", F.lit(0))
@@ -76,13 +91,17 @@ def _pairs_by_deletions(entries: DataFrame, max_edits: int) -> DataFrame:
         # Deletions go from left to right, and one past the end deletes nothing.
         variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("text"))))
         variants = variants.withColumn("text", F.overlay("text", F.lit(""), F.col("at") + 1, 1))
-    # Nearly every variant is one text's own. One sort weeds those out, and the repeats too.
-    in_order, entry = Window.partitionBy("key").orderBy("entry"), F.col("entry")
-    is_shared = F.coalesce(F.lag(entry).over(in_order), F.max(entry).over(Window.partitionBy("key"))) != entry
-    keyed = variants.select(F.xxhash64("block", "text").alias("key"), entry)
-    shared = materialize(keyed.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared"))
+
+    # Nearly every variant belongs to one text alone. A single sort weeds those out, and repeats.
+    same_variant = Window.partitionBy("key")
+    previous = F.lag("entry").over(same_variant.orderBy("entry"))
+    shared = materialize(
+        variants.select(F.xxhash64("block", "text").alias("key"), "entry")
+        .withColumn("another", F.coalesce(previous, F.max("entry").over(same_variant)))
+        .where(F.col("another") != F.col("entry"))
+        .drop("another")
+    )
     meetings = lookup(shared.toDF("key", "a"), shared.toDF("key", "b"), ["key"])
     pairs = meetings.where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    named = entries.select("entry", "block", "text")
-    with_first = lookup(pairs, named.toDF("a", "block", "text_a"), ["a"])
-    return lookup(with_first, named.toDF("b", "block", "text_b"), ["b", "block"]).select("block", "text_a", "text_b")
+    pairs = lookup(pairs, entries.toDF("block", "text_a", "a"), ["a"])
+    return lookup(pairs, entries.toDF("block", "text_b", "b"), ["block", "b"]).select(_CANDIDATE)

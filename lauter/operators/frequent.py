@@ -6,37 +6,44 @@ counters per column, and only those are shuffled, however many distinct values t
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COUNTERS = "value string, n bigint, column_name string"
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], support: float, error: float) -> DataFrame:
+
+def frequent_values(
+    rows: DataFrame, columns: Sequence[str], support: float, error: float
+) -> DataFrame:
     """Rows of (column_name, value, estimated_rows) for the common non-null values of text columns.
 
     ``support`` and ``error`` are shares of all rows. Every value with that support is reported.
     An estimate is never too high, and too low by at most ``error``, which also limits how far below
     the support a reported value can be.
     """
-    capacity = math.ceil(1 / error)
-
-    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = {}
-        for batch in batches:
-            for name in columns:
-                values = batch[name].drop_null()
-                fresh = pa.table({"value": values, "n": np.ones(len(values), np.int64)})
-                summaries[name] = _shrink(pa.concat_tables([summaries.get(name, fresh[:0]), fresh]), capacity)
-        for name, summary in summaries.items():
-            yield from summary.append_column("column_name", pa.repeat(name, len(summary))).to_batches()
-
-    counters = rows.select(*columns).mapInArrow(summarize, "value string, n bigint, column_name string")
+    summarize = partial(_summarize, capacity=math.ceil(1 / error))
+    counters = rows.select(*columns).mapInArrow(summarize, _COUNTERS)
     estimates = counters.groupBy("column_name", "value").agg(F.sum("n").alias("estimated_rows"))
     return estimates.where(F.col("estimated_rows") >= (support - error) * rows.count())
 
 
+def _summarize(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    summaries = {}
+    for batch in batches:
+        for name in batch.column_names:
+            values = batch[name].drop_null()
+            counters = pa.table({"value": values, "n": np.ones(len(values), np.int64)})
+            if name in summaries:
+                counters = pa.concat_tables([summaries[name], counters])
+            summaries[name] = _shrink(counters, capacity)
+    for name, summary in summaries.items():
+        yield from summary.append_column("column_name", pa.repeat(name, len(summary))).to_batches()
+
+
 def _shrink(counters: pa.Table, capacity: int) -> pa.Table:
     """Add up equal values, then lower all counts until at most ``capacity`` stay positive."""
     totals = counters.group_by("value", use_threads=False).aggregate([("n", "sum")])

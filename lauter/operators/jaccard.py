@@ -23,7 +23,10 @@ CROWDED_BUCKET = 100
 
 
 def similar_texts(
-    texts: DataFrame, threshold: float, miss_rate: float = 0.005, crowded_bucket: int = CROWDED_BUCKET
+    texts: DataFrame,
+    threshold: float,
+    miss_rate: float = 0.005,
+    crowded_bucket: int = CROWDED_BUCKET,
 ) -> DataFrame:
     """From a column ``text``, the pairs (text_a, text_b, similarity) at or above ``threshold``.
 
@@ -33,29 +36,37 @@ def similar_texts(
     """
     agreement = threshold**HASHES_PER_BAND
     n_bands = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    signed = spread(texts.select("text").distinct()).withColumn("signature", _signature("text", n_bands))
     # Storing the entries is what fixes their numbers.
-    entries = materialize(signed.select(F.monotonically_increasing_id().alias("entry"), "text", "signature.*"))
-
-    members = entries.select("entry", "bitmap", F.explode("bands").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
-    shared = materialize(lookup(members, sizes, ["bucket"]))
-    is_crowded = F.col("count") > crowded_bucket
-    keyed = shared.where(~is_crowded).drop("count")
-    if not sizes.where(is_crowded).isEmpty():
-        keyed = keyed.union(materialize(_split_by_prefix(shared.where(is_crowded), entries, threshold)))
-
-    meetings = lookup(keyed.toDF("a", "of_a", "bucket"), keyed.toDF("b", "of_b", "bucket"), ["bucket"])
+    entries = materialize(
+        spread(texts.select("text").distinct())
+        .withColumn("signature", _signature("text", n_bands))
+        .select(F.monotonically_increasing_id().alias("entry"), "text", "signature.*")
+    )
+    members = _bucket_members(entries, threshold, crowded_bucket)
+    left, right = members.toDF("a", "of_a", "bucket"), members.toDF("b", "of_b", "bucket")
     plausible = (F.col("a") < F.col("b")) & _may_be_similar(F.col("of_a"), F.col("of_b"), threshold)
-    pairs = meetings.where(plausible).select("a", "b").distinct()
+    pairs = lookup(left, right, ["bucket"]).where(plausible).select("a", "b").distinct()
+
     for end in ("a", "b"):
         pairs = lookup(pairs, entries.select("entry", "text").toDF(end, f"text_{end}"), [end])
     similarity = jaccard(trigrams("text_a"), trigrams("text_b"))
-    # Filtering only after storing keeps Spark from computing the trigrams again in a join condition.
+    # Filtering after storing keeps Spark from computing the trigrams again as a join condition.
     scored = materialize(pairs.select("text_a", "text_b", similarity.alias("similarity")))
     return scored.where(F.col("similarity") >= threshold)
 
 
+def _bucket_members(entries: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
+    """Rows of (entry, bitmap, bucket) for the buckets that hold several entries."""
+    members = entries.select("entry", "bitmap", F.explode("bands").alias("bucket"))
+    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = materialize(lookup(members, sizes, ["bucket"]))
+    is_crowded = F.col("count") > crowded_bucket
+    quiet = shared.where(~is_crowded).drop("count")
+    if sizes.where(is_crowded).isEmpty():
+        return quiet
+    return quiet.union(materialize(_split_by_prefix(shared.where(is_crowded), entries, threshold)))
+
+
 def _may_be_similar(one: Column, other: Column, threshold: float) -> Column:
     """Every bit in which two bitmaps differ stands for a trigram that only one of the texts has."""
     differing = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in ("low", "high"))
@@ -64,7 +75,8 @@ def _may_be_similar(one: Column, other: Column, threshold: float) -> Column:
 
 def _split_by_prefix(members: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
     """Replace each membership by one per trigram in the entry's prefix of rarest trigrams."""
-    grams = entries.join(members, "entry", "semi").select("entry", F.explode(trigrams("text")).alias("gram"))
+    concerned = entries.join(members, "entry", "semi")
+    grams = concerned.select("entry", F.explode(trigrams("text")).alias("gram"))
     counted = lookup(grams, grams.groupBy("gram").count(), ["gram"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     # The margin keeps a product such as 0.8 * 35 from landing just above its whole number.
@@ -79,36 +91,47 @@ def _signature(text: str, n_bands: int) -> Column:
 
     NumPy hashes a whole batch at once, where Spark would interpret every single hash.
     """
-    shape = (n_bands, HASHES_PER_BAND)
-    multipliers = np.random.default_rng(0).integers(0, 2**64, shape, dtype=np.uint64) | np.uint64(1)
 
     @F.arrow_udf("bands array<bigint>, bitmap struct<low bigint, high bigint, size bigint>")
     def signature(texts: pa.Array) -> pa.Array:
         grams, sizes = _hashed_trigrams(texts.to_pylist())
         starts = sizes.cumsum() - sizes
-        keys = np.zeros((n_bands, len(texts)), dtype=np.uint64)
-        for band, band_multipliers in enumerate(multipliers):
-            for multiplier in band_multipliers:
-                keys[band] = _mix(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_bands
-        bands = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
-        halves = [np.bitwise_or.reduceat((grams >> 6 & 1 ^ half) << (grams & 63), starts) for half in (0, 1)]
-        bitmap = pa.StructArray.from_arrays([*np.array(halves).view(np.int64), sizes], ["low", "high", "size"])
+        halves = _bitmap_halves(grams, starts)
+        bitmap = pa.StructArray.from_arrays([*halves, sizes], ["low", "high", "size"])
+        bands = _band_keys(grams, starts, n_bands)
         return pa.StructArray.from_arrays([bands, bitmap], ["bands", "bitmap"])
 
     return signature(text)
 
 
+def _band_keys(grams: np.ndarray, starts: np.ndarray, n_bands: int) -> pa.Array:
+    """Multiplying by an odd number permutes the hashes; a band mixes the minima under several."""
+    random = np.random.default_rng(0)
+    keys = np.zeros((n_bands, len(starts)), dtype=np.uint64)
+    for band in range(n_bands):
+        for multiplier in random.integers(0, 2**64, HASHES_PER_BAND, dtype=np.uint64) | 1:
+            keys[band] = _mix(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))
+    offsets = np.arange(len(starts) + 1, dtype=np.int32) * n_bands
+    return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+
+
+def _bitmap_halves(grams: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """The last seven bits of each trigram's hash choose the bit that it sets."""
+    bits, half = np.uint64(1) << (grams & 63), (grams >> 6) & 1
+    return [np.bitwise_or.reduceat(bits * (half == each), starts).view(np.int64) for each in (0, 1)]
+
+
 def _hashed_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' trigrams in one array, and how many each text has."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     sizes = np.array([len(text) - 2 for text in texts])
     first = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(len(texts)), sizes)
-    return _mix(points[first] << 42 | points[first + 1] << 21 | points[first + 2]), sizes
+    packed = (points[first] << 42) | (points[first + 1] << 21) | points[first + 2]
+    return _mix(packed), sizes
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)

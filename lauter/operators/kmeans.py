@@ -37,11 +37,17 @@ def assign_hubs(points: DataFrame, count: int, tolerance: float = 0.001) -> Data
 
 
 def _with_nearest(placed: DataFrame, hubs: np.ndarray) -> DataFrame:
-    def squared_distance(hub: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(AXES, hub.tolist())))
+    """Add the nearest ``hub`` and the ``cost``, the squared distance to it."""
 
-    costs = placed.withColumn("costs", F.array(*map(squared_distance, hubs))).withColumn("cost", F.array_min("costs"))
-    return costs.withColumn("hub", (F.array_position("costs", F.col("cost")) - 1).cast("int"))
+    def squared_distance(hub: list[float]) -> Column:
+        terms = (f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(AXES, hub))
+        return F.expr(" + ".join(terms))
+
+    return (
+        placed.withColumn("costs", F.array(*map(squared_distance, hubs.tolist())))
+        .withColumn("cost", F.array_min("costs"))
+        .withColumn("hub", (F.array_position("costs", F.col("cost")) - 1).cast("int"))
+    )
 
 
 def _position_sums() -> Column:
@@ -50,26 +56,30 @@ def _position_sums() -> Column:
 
 def _settle(placed: DataFrame, hubs: np.ndarray, count: int, tolerance: float) -> np.ndarray:
     """Lloyd's steps. A hub without points goes, and missing hubs start at the farthest points."""
+    cost, farthest = F.sum("cost").alias("cost"), F.max(F.array("cost", *AXES)).alias("farthest")
     while True:
-        farthest = F.max(F.array("cost", *AXES)).alias("farthest")
-        groups = _with_nearest(placed, hubs).groupBy("hub").agg(_position_sums(), F.sum("cost").alias("cost"), farthest)
-        groups = sorted(groups.collect())
+        per_hub = _with_nearest(placed, hubs).groupBy("hub").agg(_position_sums(), cost, farthest)
+        groups = sorted(per_hub.collect())
         if not groups:
             return hubs
-        used, sums = hubs[[group.hub for group in groups]], np.array([group.sums for group in groups])
+        used = hubs[[group.hub for group in groups]]
+        sums = np.array([group.sums for group in groups])
         moved = _to_surface(sums, used)
+
         shifts = np.linalg.norm(moved - used, axis=1)
-        saving = np.linalg.norm(sums, axis=1) / EARTH_RADIUS_M @ shifts**2
-        outliers = sorted((group.farthest for group in groups), reverse=True)
-        added = [point for cost, *point in outliers if cost > _SAME_PLACE_M**2][: count - len(groups)]
-        is_still = saving <= tolerance * sum(group.cost for group in groups) or shifts.max() < _SAME_PLACE_M
-        if is_still and len(groups) == len(hubs) and not added:
+        saving = (np.linalg.norm(sums, axis=1) / EARTH_RADIUS_M) @ shifts**2
+        total_cost = sum(group.cost for group in groups)
+        is_still = saving <= tolerance * total_cost or shifts.max() < _SAME_PLACE_M
+
+        outliers = sorted((group.farthest for group in groups), reverse=True)[: count - len(groups)]
+        added = [point for squared, *point in outliers if squared > _SAME_PLACE_M**2]
+        if is_still and len(used) == len(hubs) and not added:
             return hubs
         hubs = np.vstack([moved, *added])
 
 
 def _start(placed: DataFrame, count: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007) on the summary."""
+    """The best of several clusterings of the summary."""
     cubes = sorted(placed.groupBy(cube(_SUMMARY_EDGE_M)).agg(_position_sums()).collect())
     if not cubes:
         return np.array([[0.0, 0.0, EARTH_RADIUS_M]])
@@ -80,18 +90,18 @@ def _start(placed: DataFrame, count: int) -> np.ndarray:
 
 
 def _cluster_summary(sums: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over the weighted cubes."""
     centres, weights = _to_surface(sums, sums), np.linalg.norm(sums, axis=1)
-    chosen, costs = [], weights * (2 * EARTH_RADIUS_M) ** 2
-    for _ in range(count):
-        tried = random.choice(len(sums), size=4, p=costs / costs.sum())
-        after = [np.minimum(costs, weights * ((centres - centres[each]) ** 2).sum(axis=1)) for each in tried]
-        best = np.argmin([each.sum() for each in after])
-        chosen.append(tried[best])
-        costs = after[best]
-    hubs = centres[chosen]
+    hubs, costs = np.empty((count, len(AXES))), weights * (2 * EARTH_RADIUS_M) ** 2
+    for hub in range(count):
+        tried = random.choice(centres, size=4, p=costs / costs.sum())
+        after = np.minimum(costs, weights * ((centres - tried[:, None]) ** 2).sum(axis=2))
+        best = after.sum(axis=1).argmin()
+        hubs[hub], costs = tried[best], after[best]
     for _ in range(_STEPS_PER_START):
         nearest = (centres @ hubs.T).argmax(axis=1)
-        hubs = _to_surface(np.column_stack([np.bincount(nearest, axis, count) for axis in sums.T]), hubs)
+        sums_per_hub = np.column_stack([np.bincount(nearest, axis, count) for axis in sums.T])
+        hubs = _to_surface(sums_per_hub, hubs)
     return hubs
 
 

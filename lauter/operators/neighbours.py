@@ -5,6 +5,7 @@ upper bound on the distance to its last neighbour, and then searches a grid of j
 a few positions per cube can have a bound as large as the cube, so the comparisons grow linearly.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from lauter.functions.geo import (
     AXES,
     EARTH_RADIUS_M,
     HERE,
+    SEARCH_MARGIN_M,
+    THERE,
     cartesian,
     cube_key,
     cube_keys_within,
@@ -26,6 +29,7 @@ from lauter.operators.joins import lookup
 from lauter.operators.ranking import top_rows
 from lauter.sources.scratch import materialize
 
+# Each grid is this many times finer than the one before.
 _GRID_RATIO = 4
 
 
@@ -39,34 +43,22 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance_m: int) -> Da
     # only that many of a position's ids can be anybody's neighbour.
     shortlist_length = count + 1
     leading_ids = top_rows(points, HERE, ["id"], shortlist_length)
-    positions = leading_ids.groupBy(*HERE).agg(F.collect_list("id").alias("ids")).withColumns(cartesian())
+    positions = leading_ids.groupBy(*HERE).agg(F.collect_list("id").alias("ids"))
     positions = materialize(_with_search_limit(positions, count, max_distance_m))
 
-    # Each grid serves limits up to its own, with room for the half metre lost to whole metres.
-    grids = [max_distance_m]
-    while grids[0] > 1:
-        grids.insert(0, -(-grids[0] // _GRID_RATIO))
-    edges = [2.0 * (limit + 1) for limit in grids]
-    own_edge = F.coalesce(*(F.when(F.col("limit_m") <= limit, edge) for limit, edge in zip(grids, edges)))
-    probes = positions.withColumn("edge", own_edge).select(
-        *HERE, "limit_m", F.explode(cube_keys_within(F.col("limit_m") + 0.51, F.col("edge"))).alias("cube")
-    )
-    there = ("other_latitude", "other_longitude")
-    targets = positions.withColumn("edge", F.explode(F.lit(edges))).select(cube_key(F.col("edge")), *HERE, "ids")
-    candidates = (
-        lookup(probes, targets.toDF("cube", *there, "ids").hint("merge"), ["cube"])
-        .withColumn("distance_m", distance_m(HERE, there))
-        .where(F.col("distance_m") <= F.col("limit_m"))
-        .select(*HERE, "distance_m", F.explode("ids").alias("neighbour_id"))
-    )
+    order = ["distance_m", "neighbour_id"]
     shortlists = (
-        top_rows(candidates, HERE, ["distance_m", "neighbour_id"], shortlist_length)
+        top_rows(_within_limit(positions, max_distance_m), HERE, order, shortlist_length)
         .groupBy(*HERE)
-        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("shortlist"))
+        .agg(F.sort_array(F.collect_list(F.struct(order))).alias("shortlist"))
+    )
+    others = F.filter("shortlist", lambda near: near["neighbour_id"] != F.col("id"))
+    rank = (F.col("index") + 1).alias("neighbour_rank")
+    return (
+        lookup(points, shortlists, HERE)
+        .select("id", F.posexplode(F.slice(others, 1, count)).alias("index", "near"))
+        .select("id", rank, "near.neighbour_id", "near.distance_m")
     )
-    others = F.slice(F.filter("shortlist", lambda near: near["neighbour_id"] != F.col("id")), 1, count)
-    ranked = lookup(points, shortlists, HERE).select("id", F.posexplode(others).alias("index", "near"))
-    return ranked.select("id", (F.col("index") + 1).alias("neighbour_rank"), "near.neighbour_id", "near.distance_m")
 
 
 def _with_search_limit(positions: DataFrame, count: int, max_distance_m: int) -> DataFrame:
@@ -74,17 +66,46 @@ def _with_search_limit(positions: DataFrame, count: int, max_distance_m: int) ->
 
     Any rows give a true upper bound, so it does not matter where partitions and batches end.
     """
+    span, diameter = 4 * count, 2.0 * EARTH_RADIUS_M
 
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             xyz = np.column_stack([batch[axis].to_numpy() for axis in AXES])
-            chords = np.full((2, 4 * count, len(xyz)), 2.0 * EARTH_RADIUS_M)
-            for step in range(1, min(4 * count + 1, len(xyz))):
+            behind, ahead = np.full((2, span, len(xyz)), diameter)
+            for step in range(1, min(span + 1, len(xyz))):
                 apart = np.linalg.norm(xyz[step:] - xyz[:-step], axis=1)
-                chords[0, step - 1, step:] = chords[1, step - 1, :-step] = apart
-            chord = np.sort(chords.reshape(8 * count, -1), axis=0)[count - 1]
-            arc = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_M), 1))
-            yield batch.append_column("limit_m", pa.array(np.minimum(np.ceil(arc), max_distance_m)))
+                behind[step - 1, step:] = ahead[step - 1, :-step] = apart
+            chord = np.sort(np.vstack([behind, ahead]), axis=0)[count - 1]
+            arc = np.ceil(diameter * np.arcsin(np.minimum(chord / diameter, 1)))
+            yield batch.append_column("limit_m", pa.array(np.minimum(arc, max_distance_m)))
+
+    placed = positions.withColumns(cartesian())
+    return (
+        placed.withColumn("curve", z_order())
+        .repartitionByRange("curve")
+        .sortWithinPartitions("curve")
+        .drop("curve")
+        .mapInArrow(bound, placed.withColumn("limit_m", F.lit(0.0)).schema)
+    )
+
+
+def _within_limit(positions: DataFrame, max_distance_m: int) -> DataFrame:
+    """For each position, every ``neighbour_id`` within its limit, on the finest grid that fits."""
+    limits = [max_distance_m]
+    while limits[-1] > 1:
+        limits.append(math.ceil(limits[-1] / _GRID_RATIO))
+    edges = {limit: 2.0 * (limit + 1) for limit in reversed(limits)}
 
-    along_curve = positions.withColumn("curve", z_order()).repartitionByRange("curve").sortWithinPartitions("curve")
-    return along_curve.drop("curve").mapInArrow(bound, positions.withColumn("limit_m", F.lit(0.0)).schema)
+    own_limit, edge = F.col("limit_m"), F.col("edge")
+    own_edge = F.coalesce(*(F.when(own_limit <= limit, edges[limit]) for limit in edges))
+    cubes = F.explode(cube_keys_within(own_limit + SEARCH_MARGIN_M, edge))
+    probes = positions.withColumn("edge", own_edge).select(cubes.alias("cube"), *HERE, own_limit)
+    on_every_grid = positions.withColumn("edge", F.explode(F.lit(list(edges.values()))))
+    targets = on_every_grid.select(cube_key(edge), *HERE, "ids").toDF("cube", *THERE, "ids")
+    # Spark's size estimate ignores the explode, so it must not decide on a broadcast.
+    return (
+        lookup(probes, targets.hint("merge"), ["cube"])
+        .withColumn("distance_m", distance_m(HERE, THERE))
+        .where(F.col("distance_m") <= own_limit)
+        .select(*HERE, "distance_m", F.explode("ids").alias("neighbour_id"))
+    )

@@ -1,4 +1,4 @@
-"""Exact quantiles per group. Spark's own ``percentile`` holds a whole group in one task's memory."""
+"""Exact quantiles per group. Spark's own ``percentile`` holds a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -24,7 +24,9 @@ def exact_quantiles(
     A group with very many distinct values is worked on in ranges of ``block_width``.
     """
     groups = OrderedGroups(histogram, keys, value, F.floor(F.col(value) / block_width), hot_rows)
-    ranked = groups.scan(histogram, _below=Running(F.sum, weight), _above=Running(F.sum, weight, "after"))
+    ranked = groups.scan(
+        histogram, _below=Running(F.sum, weight), _above=Running(F.sum, weight, "after")
+    )
     reached = F.coalesce("_below", F.lit(0)) + F.col(weight)
     total = reached + F.coalesce("_above", F.lit(0))
     return ranked.groupBy(*keys).agg(

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank: str = "rank",
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -26,3 +30,9 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One whole row per group, the greatest by the columns ``by``."""
     return first_row(rows, keys, [F.desc(name) for name in by])
+
+
+def commonest(value: Column | str, count: str = "count") -> Column:
+    """An aggregate over counted values: the non-null one counted most, the smallest in a tie."""
+    standing = F.named_struct(F.lit("behind"), -F.col(count), F.lit("value"), value)
+    return F.min(F.when(F.isnotnull(value), standing))["value"]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import lookup
@@ -35,9 +35,10 @@ class Running:
     column: Column | str
     side: Literal["before", "after"] = "before"
 
-    def frame(self, keys: Sequence[str], order: str) -> WindowSpec:
+    def over(self, column: Column | str, keys: Sequence[str], order: str) -> Column:
         direction = F.asc(order) if self.side == "before" else F.desc(order)
-        return Window.partitionBy(*keys).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+        window = Window.partitionBy(*keys).orderBy(direction)
+        return self.aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 class OrderedGroups:
@@ -59,8 +60,8 @@ class OrderedGroups:
     ):
         self.keys, self.order, self.block = list(keys), order, block
         sizes = rows.groupBy(F.xxhash64(*keys).alias("group")).count()
-        largest = sizes.where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(_MOST_HOT_GROUPS)
-        self.hot_groups = [row.group for row in largest.collect()]
+        hot = sizes.where(F.col("count") > hot_rows).orderBy(F.desc("count"))
+        self.hot_groups = [row.group for row in hot.limit(_MOST_HOT_GROUPS).collect()]
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """``rows`` with one more column per measure."""
@@ -71,20 +72,19 @@ class OrderedGroups:
         return ordinary.unionByName(self._in_blocks(rows.where(is_hot), measures))
 
     def _within(self, rows: DataFrame, keys: list[str], measures: dict[str, Running]) -> DataFrame:
-        return rows.withColumns(
-            {name: m.aggregate(m.column).over(m.frame(keys, self.order)) for name, m in measures.items()}
-        )
+        added = {name: each.over(each.column, keys, self.order) for name, each in measures.items()}
+        return rows.withColumns(added)
 
     def _in_blocks(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
+        per_block, across, combined = [], [], {}
+        for name, each in measures.items():
+            per_block.append(each.aggregate(each.column).alias(name))
+            across.append(each.over(name, self.keys, "_block").alias(name))
+            combined[name] = _COMBINE[each.aggregate](F.col(name), F.col("_carried")[name])
+
         block_keys = [*self.keys, "_block"]
         blocked = rows.withColumn("_block", self.block)
-        summaries = blocked.groupBy(block_keys).agg(
-            *(m.aggregate(m.column).alias(name) for name, m in measures.items())
-        )
-        across = [m.aggregate(name).over(m.frame(self.keys, "_block")).alias(name) for name, m in measures.items()]
+        summaries = blocked.groupBy(block_keys).agg(*per_block)
         carried = summaries.select(*block_keys, F.struct(across).alias("_carried"))
         both = self._within(lookup(blocked, carried, block_keys), block_keys, measures)
-        combined = {
-            name: _COMBINE[m.aggregate](F.col(name), F.col("_carried")[name]) for name, m in measures.items()
-        }
         return both.withColumns(combined).drop("_block", "_carried")

@@ -10,7 +10,9 @@ from lauter.sources.inputs import read_input
 from lauter.sources.scratch import work_folder
 from lauter.sources.tables import store
 
-_FIELDS = ", ".join(f"{name}:{'variant' if name in COORDINATES else 'string'}" for name in RAW_COLUMNS)
+_FIELDS = ", ".join(
+    f"{name}:{'variant' if name in COORDINATES else 'string'}" for name in RAW_COLUMNS
+)
 _PLAIN_DECIMAL = r"\A[-+]?[0-9]+(\.[0-9]+)?\z"
 
 # The text up to and including the next bracket or brace that is not inside a string.
@@ -45,24 +47,22 @@ def salvage(files: DataFrame) -> DataFrame:
         .select(*FILE_KEY, "is_cut", F.posexplode("elements").alias("index", "record"))
         .select(*FILE_KEY, "is_cut", (F.col("index") + 1).alias("position"), "record.*")
     )
-    numbers = {
-        name: F.when(_is_quoted_number(name) | (json_type(F.col(name)) == "number"), _as_double(name))
-        for name in COORDINATES
-    }
+    has_quoted = _is_quoted_number(F.col("longitude")) | _is_quoted_number(F.col("latitude"))
     reason = F.when(F.col("is_cut"), "cut_file").otherwise("quoted_coordinate")
     return (
-        records.where(F.col("is_cut") | _is_quoted_number("longitude") | _is_quoted_number("latitude"))
-        .withColumns(numbers)
+        records.where(F.col("is_cut") | has_quoted)
+        .withColumns({name: _number(F.col(name)) for name in COORDINATES})
         .select(*FILE_KEY, "position", reason.alias("reason"), *RAW_COLUMNS)
     )
 
 
-def _is_quoted_number(name: str) -> Column:
-    return (json_type(F.col(name)) == "string") & F.col(name).cast("string").rlike(_PLAIN_DECIMAL)
+def _is_quoted_number(value: Column) -> Column:
+    return (json_type(value) == "string") & value.cast("string").rlike(_PLAIN_DECIMAL)
 
 
-def _as_double(name: str) -> Column:
-    return F.col(name).cast("string").try_cast("double")
+def _number(value: Column) -> Column:
+    is_number = (json_type(value) == "number") | _is_quoted_number(value)
+    return F.when(is_number, value.cast("string").try_cast("double"))
 
 
 def bronze_salvage(spark: SparkSession, data_dir: str) -> DataFrame:

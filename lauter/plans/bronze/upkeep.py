@@ -21,16 +21,19 @@ def page_status(files: DataFrame) -> DataFrame:
     newest = files.groupBy("feed_id").agg(F.max("modified_at").alias("newest"))
     ids = F.array_except(parse_page("content", "id:string")["id"], F.array(F.lit(None)))
     is_current = utc_date("modified_at") == utc_date("newest")
-    listed = materialize(
-        lookup(files.select(*FILE_KEY, "modified_at", ids.alias("ids")), newest, ["feed_id"]).select(
-            *FILE_KEY, is_current.alias("is_current"), "ids"
-        )
-    )
-    current_ids = listed.where("is_current").select("feed_id", F.explode("ids").alias("id")).distinct()
-    older_ids = listed.where("NOT is_current").select(*FILE_KEY, F.explode("ids").alias("id"))
+    dated = lookup(files.withColumn("ids", ids).drop("content"), newest, ["feed_id"])
+    listed = materialize(dated.select(*FILE_KEY, is_current.alias("is_current"), "ids"))
+
+    held = listed.withColumn("id", F.explode("ids"))
+    current_ids = held.where("is_current").select("feed_id", "id").distinct()
+    older_ids = held.where(~F.col("is_current"))
     uncovered = lookup(older_ids, current_ids, ["feed_id", "id"], "anti").groupBy(FILE_KEY).count()
-    status = F.when(F.col("is_current"), "current").when(F.col("count") > 0, "leftover").otherwise("superseded")
-    sized = listed.select(*FILE_KEY, "is_current", F.array_size("ids").cast("bigint").alias("n_ids"))
+    status = (
+        F.when(F.col("is_current"), "current")
+        .when(F.col("count") > 0, "leftover")
+        .otherwise("superseded")
+    )
+    sized = listed.withColumn("n_ids", F.array_size("ids").cast("bigint"))
     return (
         lookup(sized, uncovered, FILE_KEY, "left")
         .select(*FILE_KEY, status.alias("status"), "n_ids", F.col("count").alias("n_uncovered"))
@@ -54,7 +57,9 @@ def page_gaps(files: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """
     series = ["feed_id", "per_page"]
     pages = materialize(
-        files.select("feed_id", *page_and_size("file_name"), page_length("content").alias("n_records"))
+        files.select(
+            "feed_id", *page_and_size("file_name"), page_length("content").alias("n_records")
+        )
         .where((F.col("page") >= 1) & F.col("per_page").isNotNull())
         .groupBy(*series, "page")
         .agg((F.count("n_records") > 0).alias("usable"))
@@ -64,17 +69,25 @@ def page_gaps(files: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     stretches = (
         groups.scan(pages, last_usable=Running(F.max, F.when(usable, page)))
         .groupBy(*series, (F.coalesce("last_usable", F.lit(0)) + 1).alias("first_page"))
-        .agg(F.max(page - usable.cast("int")).alias("last_page"), F.count_if(~usable).alias("n_broken"))
+        .agg(
+            F.max(page - usable.cast("int")).alias("last_page"),
+            F.count_if(~usable).alias("n_broken"),
+        )
     )
     length = F.col("last_page") - F.col("first_page") + 1
     return stretches.where(length > 0).select(
-        *series, "first_page", "last_page", (length - F.col("n_broken")).alias("n_missing"), "n_broken"
+        *series,
+        "first_page",
+        "last_page",
+        (length - F.col("n_broken")).alias("n_missing"),
+        "n_broken",
     )
 
 
 def bronze_stale_page_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each bronze file, after the layer was stored without the superseded ones."""
-    return purge_stale_pages(read_input(spark, data_dir, "bronze_files"), work_folder(spark, "bronze"))
+    files = read_input(spark, data_dir, "bronze_files")
+    return purge_stale_pages(files, work_folder(spark, "bronze"))
 
 
 def bronze_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

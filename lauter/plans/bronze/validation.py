@@ -12,7 +12,7 @@ from lauter.sources.tables import store
 
 
 def judge_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``verdict``, its ``n_records``, and ``n_bad``, those mistyped or without id."""
+    """Add each file's ``verdict``, ``n_records`` and ``n_bad``: mistyped or without id."""
     flaws = F.transform(page_variants("content"), _flaw)
     verdict = (
         F.when(F.col("flaws").isNull(), F.when(is_blank("content"), "blank").otherwise("malformed"))
@@ -31,8 +31,8 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 def _flaw(record: Column) -> Column:
     def is_mistyped(name: Column, value: Column) -> Column:
-        expected = F.when(name.isin(*COORDINATES), "number").when(name.isin(*TEXT_COLUMNS), "string")
-        return ~json_type(value).isin(expected, "null")
+        is_number, is_text = name.isin(*COORDINATES), name.isin(*TEXT_COLUMNS)
+        return ~json_type(value).isin("null", F.when(is_number, "number").when(is_text, "string"))
 
     mistyped = F.size(F.map_filter(record, is_mistyped)) > 0
     return F.when(mistyped, "mistyped").when(json_type(record["id"]) == "null", "missing_id")
@@ -55,13 +55,19 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     A schema field that a record lacks counts under the type ``absent``.
     """
-    records = files.select("feed_id", "modified_at", F.explode(page_variants("content")).alias("record"))
+    records = files.select(
+        "feed_id", "modified_at", F.explode(page_variants("content")).alias("record")
+    )
     names = F.array_union(F.map_keys("record"), F.lit(list(RAW_COLUMNS)))
     name = F.col("field_name")
     kind = F.when(F.array_contains(F.map_keys("record"), name), json_type(F.col("record")[name]))
     return (
         records.withColumn("field_name", F.explode(names))
-        .groupBy(name, kind.otherwise("absent").alias("json_type"), name.isin(*RAW_COLUMNS).alias("in_schema"))
+        .groupBy(
+            name,
+            kind.otherwise("absent").alias("json_type"),
+            name.isin(*RAW_COLUMNS).alias("in_schema"),
+        )
         .agg(
             F.count("*").alias("n_records"),
             F.count_distinct("feed_id").alias("n_feeds"),

@@ -20,7 +20,11 @@ def identified(rows: DataFrame) -> DataFrame:
 
 def cleaned_once(daily: DataFrame, *columns: str) -> DataFrame:
     """Each fetched record once: its ``record_id``, ``fetch_date`` and the named cleaned columns."""
-    return clean(daily).select("record_id", utc_date("fetched_at").alias("fetch_date"), *columns).distinct()
+    return (
+        clean(daily)
+        .select("record_id", utc_date("fetched_at").alias("fetch_date"), *columns)
+        .distinct()
+    )
 
 
 def fetched_on(daily: DataFrame, day: date | None) -> DataFrame:
@@ -40,6 +44,9 @@ def day_after(mark: str | None) -> date | None:
 
 def with_next_date(rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
     """Add ``next_date``, the one that follows ``column`` among ``dates``; null if none does."""
-    steps = {column: pa.array(dates[:-1], pa.date32()), "next_date": pa.array(dates[1:], pa.date32())}
+    steps = {
+        column: pa.array(dates[:-1], pa.date32()),
+        "next_date": pa.array(dates[1:], pa.date32()),
+    }
     calendar = rows.sparkSession.createDataFrame(pa.table(steps))
     return rows.join(F.broadcast(calendar), column, "left")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.geo import HERE, distance_m, valid_coordinates
+from lauter.functions.geo import HERE, Position, distance_m, valid_coordinates
 from lauter.functions.text import is_filled
 from lauter.operators.joins import lookup
 from lauter.operators.quantiles import exact_quantiles
@@ -19,16 +19,19 @@ _STRIP_DEGREES = 1e-4
 
 
 def median_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the ``centre``: its exact lower median latitude and longitude, each taken alone."""
+    """Per group, the ``centre``: its exact lower median latitude and longitude."""
     values = rows.unpivot(list(keys), list(HERE), "axis", "degrees")
     histogram = materialize(values.groupBy(values.columns).count())
-    medians = exact_quantiles(histogram, [*keys, "axis"], "degrees", "count", {"median": 50}, _STRIP_DEGREES)
-    centre = F.struct(*(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in HERE))
-    return medians.groupBy(*keys).agg(centre.alias("centre"))
+    groups, median = [*keys, "axis"], {"median": 50}
+    medians = exact_quantiles(histogram, groups, "degrees", "count", median, _STRIP_DEGREES)
+    axes = [F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in HERE]
+    return medians.groupBy(*keys).agg(F.struct(axes).alias("centre"))
 
 
-def misplaced_listings(silver: DataFrame, max_distance_m: int = 50_000, min_entries: int = 5) -> DataFrame:
-    """Listings far from their city's centre, with the ``cause``: swapped, longitude_sign or unknown.
+def misplaced_listings(
+    silver: DataFrame, max_distance_m: int = 50_000, min_entries: int = 5
+) -> DataFrame:
+    """Listings far from their city's centre, with the likely ``cause``.
 
     A city needs ``min_entries`` distinct entries for its centre to be trusted.
     """
@@ -38,31 +41,39 @@ def misplaced_listings(silver: DataFrame, max_distance_m: int = 50_000, min_entr
     centres = median_positions(entries, PLACE).join(trusted, list(PLACE), "semi")
 
     centre = ("centre.latitude", "centre.longitude")
-    swapped, mirrored = ("longitude", "latitude"), ("latitude", -F.col("longitude"))
+
+    def fits(position: Position) -> Column:
+        return valid_coordinates(position) & (distance_m(position, centre) <= max_distance_m)
+
     cause = (
-        F.when(valid_coordinates(swapped) & (distance_m(swapped, centre) <= max_distance_m), "swapped")
-        .when(distance_m(mirrored, centre) <= max_distance_m, "longitude_sign")
+        F.when(fits(("longitude", "latitude")), "swapped")
+        .when(fits(("latitude", -F.col("longitude"))), "longitude_sign")
         .otherwise("unknown")
     )
     return (
         lookup(entries, centres, PLACE)
-        .select(*entries.columns, distance_m(HERE, centre).alias("distance_m"), cause.alias("cause"))
+        .withColumns({"distance_m": distance_m(HERE, centre), "cause": cause})
         .where(F.col("distance_m") > max_distance_m)
+        .drop("centre")
     )
 
 
 def filled_coordinates(silver: DataFrame) -> DataFrame:
-    """Each row without valid coordinates, placed at the centre of its city, or else of its state."""
+    """Each row without valid coordinates, placed at the centre of its city or else state."""
     rows = materialize(silver.select("id", *PLACE, *HERE))
     # Every donor also counts for its whole state, which stands here as a place with a null city.
     levels = F.when(is_filled("city"), F.array("city", F.lit(None))).otherwise(F.array(F.lit(None)))
-    donors = rows.where(valid_coordinates()).dropna(subset=LOCATION).withColumn("city", F.explode(levels))
+    donors = (
+        rows.where(valid_coordinates())
+        .dropna(subset=LOCATION)
+        .withColumn("city", F.explode(levels))
+    )
     centres = materialize(median_positions(donors, PLACE))
-    of_cities = centres.where(F.col("city").isNotNull()).withColumnRenamed("centre", "of_city")
-    of_states = centres.where(F.col("city").isNull()).select(*LOCATION, F.col("centre").alias("of_state"))
+    of_cities = centres.where(F.col("city").isNotNull()).toDF(*PLACE, "of_city")
+    of_states = centres.where(F.col("city").isNull()).drop("city").toDF(*LOCATION, "of_state")
 
     missing = rows.where(~valid_coordinates()).drop(*HERE)
-    level = F.when(F.col("of_city").isNotNull(), "city").when(F.col("of_state").isNotNull(), "state")
+    level = F.when(F.isnotnull("of_city"), "city").when(F.isnotnull("of_state"), "state")
     return (
         lookup(lookup(missing, of_cities, PLACE, "left"), of_states, LOCATION, "left")
         .withColumn("centre", F.coalesce("of_city", "of_state"))

@@ -15,7 +15,8 @@ from lauter.sources.scratch import materialize
 def listing_points(listings: DataFrame) -> DataFrame:
     """One stored point per id: the smallest of its valid (latitude, longitude)."""
     located = identified(listings).where(valid_coordinates())
-    return materialize(located.groupBy("id").agg(F.min(F.struct(*HERE)).alias("at")).select("id", "at.*"))
+    smallest = located.groupBy("id").agg(F.min(F.struct(*HERE)).alias("position"))
+    return materialize(smallest.select("id", "position.*"))
 
 
 def nearest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,11 @@ def nearest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts: chains of listings that each have three others within 500 metres."""
     points = listing_points(read_input(spark, data_dir, "raw_listings"))
-    return density_clusters(points, radius_m=500, min_neighbours=3).withColumnRenamed("cluster", "district_id")
+    clusters = density_clusters(points, radius_m=500, min_neighbours=3)
+    return clusters.withColumnRenamed("cluster", "district_id")
 
 
 def geo_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty compact regions, each around a hub, as an alternative to the uneven states."""
-    return assign_hubs(listing_points(read_input(spark, data_dir, "raw_listings")), count=20).drop(*HERE)
+    points = listing_points(read_input(spark, data_dir, "raw_listings"))
+    return assign_hubs(points, count=20).drop(*HERE)

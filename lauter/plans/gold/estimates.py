@@ -21,14 +21,15 @@ QUANTILE_ACCURACY = 2_000
 
 
 def store_id_sketches(daily: DataFrame, sketch_dir: str) -> Table:
-    """Store one sketch of the ids per country and fetch date, replacing only the dates in ``daily``."""
+    """Store a sketch of the ids per country and fetch date. Other dates stay as they are."""
     sketches = (
         clean(identified(daily))
         .groupBy("country", utc_date("fetched_at").alias("fetch_date"))
         # The sketch would skip an empty id, but not its hash.
         .agg(F.hll_sketch_agg(F.xxhash64("id"), SKETCH_LOG_SIZE).alias("ids"))
     )
-    return Table(daily.sparkSession, sketch_dir, sketches.schema, ["fetch_date"]).put_partitions(sketches)
+    table = Table(daily.sparkSession, sketch_dir, sketches.schema, ["fetch_date"])
+    return table.put_partitions(sketches)
 
 
 def distinct_listings(sketches: DataFrame) -> DataFrame:
@@ -47,10 +48,24 @@ def distinct_listings(sketches: DataFrame) -> DataFrame:
 
 def location_bounds(silver: DataFrame) -> DataFrame:
     """Each location's median position, and a box from the 5th to the 95th percentile."""
-    edges = {"latitude": ("south", "mid_latitude", "north"), "longitude": ("west", "mid_longitude", "east")}
-    quantiles = (F.percentile_approx(axis, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias(axis) for axis in edges)
-    summary = silver.where(valid_coordinates()).groupBy(*LOCATION).agg(F.count("*").alias("n_rows"), *quantiles)
-    named = (F.col(axis)[index].alias(name) for axis, names in edges.items() for index, name in enumerate(names))
+    edges = {
+        "latitude": ("south", "mid_latitude", "north"),
+        "longitude": ("west", "mid_longitude", "east"),
+    }
+    quantiles = (
+        F.percentile_approx(axis, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias(axis)
+        for axis in edges
+    )
+    summary = (
+        silver.where(valid_coordinates())
+        .groupBy(*LOCATION)
+        .agg(F.count("*").alias("n_rows"), *quantiles)
+    )
+    named = (
+        F.col(axis)[index].alias(name)
+        for axis, names in edges.items()
+        for index, name in enumerate(names)
+    )
     return summary.select(*LOCATION, "n_rows", *named)
 
 

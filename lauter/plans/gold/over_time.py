@@ -21,12 +21,17 @@ _PUBLISHED = "_published"
 
 
 def backfill_views(
-    daily: DataFrame, gold_dir: str, first: date | None = None, last: date | None = None, rerun: bool = False
+    daily: DataFrame,
+    gold_dir: str,
+    first: date | None = None,
+    last: date | None = None,
+    rerun: bool = False,
 ) -> list[date]:
     """Publish the three views for each fetch date in a range, and return the dates written.
 
     Dates that are already published are skipped, unless ``rerun`` asks to replace them. A date
-    counts as published only once all three views have it. All dates share one pass over the records.
+    counts as published only once all three views have it. All dates share one pass over the
+    records.
     """
     spark = daily.sparkSession
     folder = Folder(spark, gold_dir)
@@ -36,8 +41,14 @@ def backfill_views(
     tables = {view: _daily_view_at(spark, gold_dir, view).prepare() for view in VIEWS}
     if not dates:
         return dates
-    records = cleaned_once(daily.where(within_dates("fetched_at", dates[0], dates[-1])), *TYPE_AND_LOCATION)
-    finest = records.where(F.col("fetch_date").isin(dates)).groupBy("fetch_date", *TYPE_AND_LOCATION).count()
+    records = cleaned_once(
+        daily.where(within_dates("fetched_at", dates[0], dates[-1])), *TYPE_AND_LOCATION
+    )
+    finest = (
+        records.where(F.col("fetch_date").isin(dates))
+        .groupBy("fetch_date", *TYPE_AND_LOCATION)
+        .count()
+    )
     with materialized(finest) as counts:
         for view, table in tables.items():
             table.put_partitions(roll_up(counts, view, "fetch_date"))
@@ -47,7 +58,9 @@ def backfill_views(
 
 
 def read_daily_views(spark: SparkSession, gold_dir: str) -> DataFrame:
-    return stack_views({view: _daily_view_at(spark, gold_dir, view).read() for view in VIEWS}, "fetch_date")
+    return stack_views(
+        {view: _daily_view_at(spark, gold_dir, view).read() for view in VIEWS}, "fetch_date"
+    )
 
 
 def _daily_view_at(spark: SparkSession, gold_dir: str, view: str) -> Table:
@@ -58,13 +71,17 @@ def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None)
     """Carry the counts of current listings forward over the arrival dates not yet applied.
 
     A listing whose newest record changes takes 1 from its old group and adds 1 to its new one. The
-    table ``counts`` gets a partition per date. The table ``current`` remembers each listing's group,
-    and is written last: its mark is what makes the dates applied.
+    table ``counts`` gets a partition per date. The table ``current`` remembers each listing's
+    group, and is written last: its mark is what makes the dates applied.
     """
     spark = daily.sparkSession
     counts_schema = schema_of(*TYPE_AND_LOCATION, count=LongType(), as_of_date=DateType())
     current_schema = schema_of(
-        "id", *TYPE_AND_LOCATION, fetched_at=TimestampType(), record_id=LongType(), as_of_date=DateType()
+        "id",
+        *TYPE_AND_LOCATION,
+        fetched_at=TimestampType(),
+        record_id=LongType(),
+        as_of_date=DateType(),
     )
     counts = Table(spark, f"{gold_dir}/counts", counts_schema, ["as_of_date"]).prepare()
     current = Table(spark, f"{gold_dir}/current", current_schema, ["as_of_date"]).prepare()
@@ -76,10 +93,11 @@ def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None)
 
     with materialized(_newer_records(pending, current.read())) as changes:
         opening = counts.read().where(F.col("as_of_date") == F.lit(applied).cast("date"))
+        leaving = changes.where(F.col("replaced").isNotNull())
         deltas = (
             opening.select(*TYPE_AND_LOCATION, "count", F.lit(dates[0]).alias("as_of_date"))
             .union(changes.select(*TYPE_AND_LOCATION, F.lit(1), "as_of_date"))
-            .union(changes.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1), "as_of_date"))
+            .union(leaving.select("replaced.*", F.lit(-1), "as_of_date"))
         )
         counts.put_partitions(_running_counts(deltas, dates))
         current.upsert(changes.where("is_last"), ["id"], mark=dates[-1].isoformat())
@@ -87,7 +105,7 @@ def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None)
 
 
 def _newer_records(arrivals: DataFrame, current: DataFrame) -> DataFrame:
-    """Per id and arrival date, the record that beats all before it, with the group it ``replaced``."""
+    """Per id and arrival date, a record newer than all before, and the group it ``replaced``."""
     dated = identified(arrivals).withColumn("as_of_date", utc_date("arrived_at"))
     columns = ["id", "as_of_date", *RECENCY, *TYPE_AND_LOCATION]
     best_of_day = clean(latest(dated, ["id", "as_of_date"], RECENCY)).select(columns)
@@ -95,7 +113,9 @@ def _newer_records(arrivals: DataFrame, current: DataFrame) -> DataFrame:
     state = F.struct(recency.alias("recency"), F.struct(*TYPE_AND_LOCATION).alias("group"))
     # An id has at most one row per date by now, however many records it had.
     by_date = Window.partitionBy("id").orderBy("as_of_date")
-    held = F.greatest("stored", F.max(state).over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
+    held = F.greatest(
+        "stored", F.max(state).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    )
     return (
         best_of_day.join(current.select("id", state.alias("stored")), "id", "left")
         .withColumn("held", held)
@@ -114,7 +134,9 @@ def _running_counts(deltas: DataFrame, dates: list[date]) -> DataFrame:
     levels = (
         deltas.groupBy(*TYPE_AND_LOCATION, F.col("as_of_date").alias("since"))
         .agg(F.sum("count").alias("delta"))
-        .withColumns({"count": F.sum("delta").over(by_date), "until": F.lead("since").over(by_date)})
+        .withColumns(
+            {"count": F.sum("delta").over(by_date), "until": F.lead("since").over(by_date)}
+        )
     )
     day, until = F.col("as_of_date"), F.col("until")
     return (
@@ -125,7 +147,7 @@ def _running_counts(deltas: DataFrame, dates: list[date]) -> DataFrame:
 
 
 def location_deltas(daily: DataFrame, baseline_days: int = 7) -> DataFrame:
-    """Each location's records on every calendar date, against the day before and a trailing mean."""
+    """Each location's records on every date, against the day before and a trailing mean."""
     first, last = daily.agg(utc_date(F.min("fetched_at")), utc_date(F.max("fetched_at"))).first()
     calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
     counts = cleaned_once(daily, *LOCATION).groupBy(*LOCATION, "fetch_date").count()
@@ -135,7 +157,11 @@ def location_deltas(daily: DataFrame, baseline_days: int = 7) -> DataFrame:
         counts.groupBy(*LOCATION)
         .agg(by_day.alias("by_day"))
         .withColumn("fetch_date", F.explode(calendar))
-        .select("fetch_date", *LOCATION, F.coalesce(F.col("by_day")[F.col("fetch_date")], F.lit(0)).alias("count"))
+        .select(
+            "fetch_date",
+            *LOCATION,
+            F.coalesce(F.col("by_day")[F.col("fetch_date")], F.lit(0)).alias("count"),
+        )
     )
     by_date = Window.partitionBy(*LOCATION).orderBy("fetch_date")
     return dense.withColumns(
@@ -155,7 +181,8 @@ def gold_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listings per type and location after each day's arrivals."""
-    counts = apply_arrivals(read_input(spark, data_dir, "daily_listings"), work_folder(spark, "gold"))
+    daily = read_input(spark, data_dir, "daily_listings")
+    counts = apply_arrivals(daily, work_folder(spark, "gold"))
     return counts.read().select("as_of_date", *TYPE_AND_LOCATION, "count")
 
 

@@ -1,12 +1,13 @@
 """Reports that go deeper than the three views. Each takes cleaned listings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lauter.functions.contacts import web_host
 from lauter.functions.geo import valid_coordinates
 from lauter.functions.text import is_filled
 from lauter.operators.joins import lookup
-from lauter.operators.ranking import top_rows
+from lauter.operators.ranking import commonest, top_rows
 from lauter.plans.daily import identified
 from lauter.plans.gold.views import FINEST_VIEW, count_view, roll_up
 from lauter.plans.silver.rules import clean_listings
@@ -19,10 +20,15 @@ CELL_DEGREES = (8.0, 1.0, 0.125)
 
 
 def location_rollup(silver: DataFrame) -> DataFrame:
-    """Records, distinct listings and contact coverage for the world, each country, state and city."""
+    """Records, distinct listings and contact coverage at each level from world to city."""
     depth = len(PLACE) - F.bit_count(F.grouping_id())
     return (
-        silver.select(*PLACE, "id", is_filled("phone").alias("phone"), is_filled("website_url").alias("website"))
+        silver.select(
+            *PLACE,
+            "id",
+            is_filled("phone").alias("phone"),
+            is_filled("website_url").alias("website"),
+        )
         .rollup(*PLACE)
         .agg(
             F.lit(["total", *PLACE])[depth].alias("level"),
@@ -36,7 +42,7 @@ def location_rollup(silver: DataFrame) -> DataFrame:
 
 
 def type_mix(silver: DataFrame) -> DataFrame:
-    """Each type's ``share`` of a location, its ``lift`` over the type's overall share, and its rank."""
+    """Each type's ``share`` of a location, its ``lift`` over its overall share, and its rank."""
     counts = materialize(count_view(silver, FINEST_VIEW))
     per_location = roll_up(counts, "by_location").withColumnRenamed("count", "in_location")
     per_type = roll_up(counts, "by_type").withColumnRenamed("count", "of_type")
@@ -54,19 +60,17 @@ def type_mix(silver: DataFrame) -> DataFrame:
 def top_cities(silver: DataFrame, count: int = 3) -> DataFrame:
     """The cities with the most distinct listings in each location."""
     cities = identified(silver).groupBy(*PLACE).agg(F.count_distinct("id").alias("n_ids"))
-    ranked = top_rows(cities.where(is_filled("city")), LOCATION, [F.desc("n_ids"), "city"], count, "city_rank")
+    ranked = top_rows(
+        cities.where(is_filled("city")), LOCATION, [F.desc("n_ids"), "city"], count, "city_rank"
+    )
     return ranked.select(*LOCATION, "city_rank", "city", "n_ids")
 
 
-def web_host(url: Column | str) -> Column:
-    """A URL's lowercase host, without scheme, leading ``www.``, port or path."""
-    return F.regexp_extract(F.lower(F.trim(url)), r"\A(?:https?://)?(?:www\.)?([^/?#:]*)", 1)
-
-
 def shared_hosts(silver: DataFrame) -> DataFrame:
     """Web hosts that several listings use, with the locations and countries they reach."""
     uses = identified(silver).select(web_host("website_url").alias("host"), "id", *LOCATION)
-    location = F.when(F.col("country").isNotNull() & F.col("state").isNotNull(), F.struct(*LOCATION))
+    is_complete = F.col("country").isNotNull() & F.col("state").isNotNull()
+    location = F.when(is_complete, F.struct(*LOCATION))
     return (
         uses.where(F.col("host").contains("."))
         .groupBy("host")
@@ -95,18 +99,20 @@ def map_tiles(silver: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums[1:]))
     )
-    cell = [F.floor(F.col(axis) * finest / F.col("degrees")).cast("int").alias(f"cell_{axis}") for axis in "xy"]
+    cell = [
+        F.floor(F.col(axis) * finest / F.col("degrees")).cast("int").alias(f"cell_{axis}")
+        for axis in "xy"
+    ]
     per_type = (
         fine_cells.select("*", F.posexplode(F.lit(list(CELL_DEGREES))).alias("zoom", "degrees"))
         .groupBy("zoom", *cell, "brewery_type")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    contender = F.when(F.col("brewery_type").isNotNull(), F.struct(-F.col("count"), "brewery_type"))
     return per_type.groupBy("zoom", "cell_x", "cell_y").agg(
         F.sum("count").alias("count"),
         (F.sum("latitude") / F.sum("count")).alias("mean_latitude"),
         (F.sum("longitude") / F.sum("count")).alias("mean_longitude"),
-        F.min(contender)["brewery_type"].alias("top_type"),
+        commonest("brewery_type").alias("top_type"),
     )
 
 

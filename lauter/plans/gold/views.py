@@ -40,7 +40,15 @@ def view_at(spark: SparkSession, gold_dir: str, view: str, **partition_keys: Dat
     return Table(spark, f"{gold_dir}/{view}", schema, list(partition_keys))
 
 
-def store_views(counts: DataFrame, gold_dir: str, views: Collection[str] = VIEWS, mark: Mark = None) -> None:
+def prepare_views(spark: SparkSession, gold_dir: str) -> None:
+    """Start each view that does not exist yet as an empty table."""
+    for view in VIEWS:
+        view_at(spark, gold_dir, view).prepare()
+
+
+def store_views(
+    counts: DataFrame, gold_dir: str, views: Collection[str] = VIEWS, mark: Mark = None
+) -> None:
     """Replace the tables of ``views`` from the counts by type and location."""
     spark = counts.sparkSession
     if FINEST_VIEW in views:
@@ -51,7 +59,11 @@ def store_views(counts: DataFrame, gold_dir: str, views: Collection[str] = VIEWS
 
 
 def publish_gold(
-    spark: SparkSession, silver_dir: str, gold_dir: str, views: Collection[str] = VIEWS, attempts: int = 1
+    spark: SparkSession,
+    silver_dir: str,
+    gold_dir: str,
+    views: Collection[str] = VIEWS,
+    attempts: int = 1,
 ) -> None:
     """Replace the gold views from the stored silver table, and mark them with its version."""
     silver = silver_at(spark, silver_dir)

@@ -85,7 +85,9 @@ def report_outcomes(outcomes: DataFrame, bronze_dir: str) -> DataFrame:
     return stored
 
 
-def archive_runs(runs: DataFrame, source: PageSource, archive_dir: str, attempts: int = 2) -> DataFrame:
+def archive_runs(
+    runs: DataFrame, source: PageSource, archive_dir: str, attempts: int = 2
+) -> DataFrame:
     """Keep what every run fetched, where ``ingest`` keeps only each feed's last version of a page.
 
     The table ``pages`` gets each run's page once, from the last attempt that read it. The table
@@ -94,7 +96,9 @@ def archive_runs(runs: DataFrame, source: PageSource, archive_dir: str, attempts
     fetched = fetch(runs, source, attempts)
     final_pages = latest(fetched.pages, ["run_id", "page"], ["attempt"])
     pages = store(fetched.with_content(final_pages), f"{archive_dir}/pages")
-    totals = pages.groupBy("run_id").agg(F.count("*").alias("n_pages"), F.sum("n_records").alias("n_records"))
+    totals = pages.groupBy("run_id").agg(
+        F.count("*").alias("n_pages"), F.sum("n_records").alias("n_records")
+    )
     endings = fetched.outcomes.select("run_id", "attempts", "outcome", "stop_page")
     outcomes = endings.join(totals, "run_id", "left").fillna(0, ["n_pages", "n_records"])
     return store(outcomes, f"{archive_dir}/outcomes")
@@ -104,7 +108,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file in the bronze folders after one attempt at every run, with its last writer."""
     bronze_dir = restore_bronze(spark, data_dir)
     writers = ingest(*recorded_runs(spark, data_dir), bronze_dir, attempts=1).writers
-    files = read_files(spark, bronze_dir).select(*FILE_KEY, page_length("content").alias("n_records"))
+    files = read_files(spark, bronze_dir).select(
+        *FILE_KEY, page_length("content").alias("n_records")
+    )
     return files.join(writers, FILE_KEY, "left").select(*FILE_KEY, "run_id", "n_records")
 
 

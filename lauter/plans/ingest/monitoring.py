@@ -19,7 +19,9 @@ def missed_records(runs: DataFrame, responses: DataFrame) -> DataFrame:
     Stopping at a gap or at the page cap raises no error, so this is the only sign of what is lost.
     """
     ids = F.when(answered(), parse_page("body", "id:string")["id"])
-    pages = materialize(responses.where(F.col("attempt") == 1).select("run_id", "page", ids.alias("ids")))
+    pages = materialize(
+        responses.where(F.col("attempt") == 1).select("run_id", "page", ids.alias("ids"))
+    )
     sizes = pages.select("run_id", "page", F.array_size("ids").alias("n_records"))
     kept_page = F.when(is_kept(), F.col("page"))
     per_id = (
@@ -46,16 +48,23 @@ def endpoint_health(runs: DataFrame, responses: DataFrame) -> DataFrame:
         "n_http_errors": refused(),
         "n_bad_bodies": answered() & delivered_records().isNull(),
     }
-    requests = responses.withColumns(failures).select(*RESPONSE_KEY, "elapsed_ms", *failures).distinct()
-    groups = with_paging_defaults(runs).select("run_id", utc_date("started_at").alias("run_date"), "per_page")
+    requests = (
+        responses.withColumns(failures).select(*RESPONSE_KEY, "elapsed_ms", *failures).distinct()
+    )
+    groups = with_paging_defaults(runs).select(
+        "run_id", utc_date("started_at").alias("run_date"), "per_page"
+    )
     histogram = materialize(
         lookup(requests, groups, ["run_id"])
         .groupBy(*keys, "elapsed_ms")
         .agg(F.count("*").alias("n_requests"), *(F.count_if(name).alias(name) for name in failures))
     )
-    totals = histogram.groupBy(keys).agg(*(F.sum(name).alias(name) for name in ("n_requests", *failures)))
+    totals = histogram.groupBy(keys).agg(
+        *(F.sum(name).alias(name) for name in ("n_requests", *failures))
+    )
     percents = {"p50_ms": 50, "p95_ms": 95}
-    return lookup(totals, exact_quantiles(histogram, keys, "elapsed_ms", "n_requests", percents, 4096), keys)
+    times = exact_quantiles(histogram, keys, "elapsed_ms", "n_requests", percents, block_width=4096)
+    return lookup(totals, times, keys)
 
 
 def ingest_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:

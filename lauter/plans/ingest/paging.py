@@ -25,8 +25,8 @@ RESPONSE_KEY = ["run_id", "attempt", "page"]
 class Fetched:
     """The result of ``fetch``.
 
-    ``outcomes`` has one row per run: its columns, ``attempts``, ``stop_page`` and ``outcome``, which
-    is complete (an empty page was reached), capped (the range was used up) or failed.
+    ``outcomes`` has one row per run: its columns, ``attempts``, ``stop_page`` and ``outcome``,
+    which is complete (an empty page was reached), capped (the range was used up) or failed.
     ``pages`` has one row per page kept by any attempt, with its run's columns and ``n_records``.
     """
 
@@ -41,21 +41,27 @@ class Fetched:
 
 
 def fetch(runs: DataFrame, source: PageSource, attempts: int = 1) -> Fetched:
-    """Read every run's pages. A run that fails starts over until it has had ``attempts`` tries."""
+    """Read every run's pages. A failed run starts over until it has had ``attempts`` tries."""
     pending = with_paging_defaults(runs)
     outcomes, pages, responses = [], [], []
     for attempt in range(1, attempts + 1):
-        responses.append(source.responses(pending, attempt))
-        sizes = materialize(responses[-1].select(*RESPONSE_KEY, delivered_records().alias("n_records")))
+        answers = source.responses(pending, attempt)
+        sizes = materialize(answers.select(*RESPONSE_KEY, delivered_records().alias("n_records")))
         ended = materialize(run_endings(pending, sizes).withColumn("attempts", F.lit(attempt)))
-        pages.append(lookup(sizes, ended, ["run_id"]).where(is_kept()).select(*runs.columns, *sizes.columns[1:]))
+        kept = lookup(sizes, ended, ["run_id"]).where(is_kept())
         retried = (F.col("outcome") == "failed") & F.lit(attempt < attempts)
+
+        responses.append(answers)
+        pages.append(kept.select(*runs.columns, "attempt", "page", "n_records"))
         outcomes.append(ended.where(~retried))
         pending = ended.where(retried).select(*runs.columns)
         if attempt == attempts or pending.isEmpty():
             break
-    outcomes, pages, responses = (reduce(DataFrame.unionByName, p) for p in (outcomes, pages, responses))
-    return Fetched(outcomes, pages.distinct(), responses)
+    return Fetched(_stacked(outcomes), _stacked(pages).distinct(), _stacked(responses))
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def first_breaks(starts: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,28 +71,35 @@ def first_breaks(starts: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Da
     ``stop_page``, and ``stop_reason`` of empty, failed or missing. Only the first page and the
     successors of good pages can be the first missing one, so no page range is ever spelled out.
     """
-    page, size = F.col("page").cast("bigint"), F.col("n_records")
-    state = F.when(size > 0, "good").when(size == 0, "empty").otherwise("failed")
-    unseen = F.lit(None).cast("string")
-    steps = sizes.withColumn("step", F.explode(F.sequence(F.lit(0), F.when(size > 0, 1).otherwise(0))))
-    candidates = steps.select(
-        *keys, (page + F.col("step")).alias("stop_page"), F.when(F.col("step") == 0, state).alias("state")
-    ).union(starts.select(*keys, F.col("first_page").cast("bigint"), unseen))
+    # Each answer stands for its own page, with size -1 if it failed. A good one also proposes the
+    # next page, and the start proposes the first; a proposal has no size.
+    page, size, step = F.col("page").cast("bigint"), F.col("size"), F.col("step")
+    answers = sizes.withColumn("size", F.coalesce("n_records", F.lit(-1)))
+    candidates = (
+        answers.withColumn("step", F.explode(F.sequence(F.lit(0), (size > 0).cast("int"))))
+        .select(*keys, (page + step).alias("stop_page"), F.when(step == 0, size).alias("size"))
+        .union(starts.select(*keys, "first_page", F.lit(None)))
+    )
+    reason = F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("failed")
     return (
         candidates.groupBy(*keys, "stop_page")
-        .agg(F.coalesce(F.max("state"), F.lit("missing")).alias("stop_reason"))
-        .where(F.col("stop_reason") != "good")
+        .agg(F.max(size).alias("size"))
+        .where(size.isNull() | (size <= 0))
         .groupBy(*keys)
-        .agg(F.min(F.struct("stop_page", "stop_reason")).alias("stop"))
+        .agg(F.min(F.struct("stop_page", reason.alias("stop_reason"))).alias("stop"))
         .select(*keys, "stop.*")
     )
 
 
 def run_endings(runs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``runs`` with the ``outcome`` and ``stop_page`` of the one attempt that ``sizes`` describes."""
+    """``runs`` with the ``outcome`` and ``stop_page`` of the attempt that ``sizes`` describes."""
     in_range = lookup(sizes, runs, ["run_id"]).where(is_in_range())
     capped = F.col("stop_page") > F.col("last_page")
-    outcome = F.when(capped, "capped").when(F.col("stop_reason") == "empty", "complete").otherwise("failed")
+    outcome = (
+        F.when(capped, "capped")
+        .when(F.col("stop_reason") == "empty", "complete")
+        .otherwise("failed")
+    )
     return runs.join(first_breaks(runs, in_range, ["run_id"]), "run_id").select(
         *runs.columns,
         outcome.alias("outcome"),
@@ -111,4 +124,5 @@ def recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Record
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each run reads at its first attempt."""
-    return fetch(*recorded_runs(spark, data_dir)).pages.select("run_id", "page", "per_page", "n_records")
+    pages = fetch(*recorded_runs(spark, data_dir)).pages
+    return pages.select("run_id", "page", "per_page", "n_records")

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.functions.contacts import is_real_phone
 from lauter.functions.text import empty_to_null, is_filled
 from lauter.operators.components import connected_components
 from lauter.operators.joins import lookup
+from lauter.operators.ranking import commonest
 from lauter.plans.daily import identified
 from lauter.plans.silver.rules import clean_listings
 from lauter.schema import LOCATION, SILVER_COLUMNS
@@ -15,9 +17,11 @@ PREMISES = (*LOCATION, "city", "address_1")
 VOTED_COLUMNS = ("name", "brewery_type", "phone", "website_url")
 
 
-def is_real_phone(digits: Column | str) -> Column:
-    """At least seven digits, and not a placeholder of one repeated digit."""
-    return (F.length(digits) >= 7) & (F.replace(digits, F.left(digits, F.lit(1))) != "")
+def link_keys() -> Column:
+    """What a cleaned row can share with others: its real phone and its complete premises."""
+    # Cleaning leaves no slash in these columns, so joined values cannot be mistaken for each other.
+    parts = [F.concat(F.lit("/"), F.lower(empty_to_null(name))) for name in PREMISES]
+    return F.array(F.when(is_real_phone("phone"), F.col("phone")), F.concat(*parts))
 
 
 def resolve_entities(silver: DataFrame) -> DataFrame:
@@ -26,16 +30,16 @@ def resolve_entities(silver: DataFrame) -> DataFrame:
     The listings that share a phone or premises are linked to the smallest of them, not to each
     other, so a key on n listings costs n links.
     """
-    # Cleaning leaves no slash in these columns, so joined values cannot be mistaken for each other.
-    premises = F.concat(*(part for name in PREMISES for part in (F.lit("/"), F.lower(empty_to_null(name)))))
-    keys = F.array(F.when(is_real_phone("phone"), F.col("phone")), premises)
-    listings = materialize(identified(silver).select("id", keys.alias("keys")))
-    claims = listings.select("id", F.explode("keys").alias("key")).where(F.col("key").isNotNull())
-    shared = claims.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    listings = materialize(identified(silver).select("id", link_keys().alias("keys")))
+    claims = listings.select("id", F.explode("keys").alias("key")).dropna()
+    spans = claims.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = spans.where(F.col("first") < F.col("last"))
     components = connected_components(lookup(claims, shared, ["key"]).select("id", "first"))
-    linked = listings.select("id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left")
-    return linked.select(
-        "id", F.coalesce("component", "id").alias("entity_id"), F.coalesce("size", F.lit(1)).alias("entity_size")
+    ids = listings.select("id").distinct()
+    return ids.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "id",
+        F.coalesce("component", "id").alias("entity_id"),
+        F.coalesce("size", F.lit(1)).alias("entity_size"),
     )
 
 
@@ -47,10 +51,11 @@ def master_records(silver: DataFrame) -> DataFrame:
     tally = votes.groupBy(votes.columns).count()
 
     def winner(field: str) -> Column:
-        standing = F.when((F.col("field") == field) & is_filled("value"), F.struct(-F.col("count"), "value"))
-        return F.min(standing)["value"].alias(field)
+        is_candidate = (F.col("field") == field) & is_filled("value")
+        return commonest(F.when(is_candidate, F.col("value"))).alias(field)
 
-    return tally.groupBy("entity_id", F.col("entity_size").alias("n_ids")).agg(*map(winner, VOTED_COLUMNS))
+    entities = tally.groupBy("entity_id", F.col("entity_size").alias("n_ids"))
+    return entities.agg(*map(winner, VOTED_COLUMNS))
 
 
 def duplicate_entities(spark: SparkSession, data_dir: str) -> DataFrame:

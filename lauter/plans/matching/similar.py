@@ -3,52 +3,43 @@
 Listings with the same text are compared as one, and become pairs of ids only at the very end.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.text import fold
 from lauter.operators.edit_distance import close_texts
 from lauter.operators.jaccard import similar_texts
-from lauter.operators.joins import lookup
+from lauter.operators.pairs import owner_pairs
 from lauter.plans.daily import identified
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
 
 
 def close_names(raw: DataFrame, max_edits: int = 2) -> DataFrame:
-    """All pairs of ids in one city whose names are at most ``max_edits`` apart, with the least edits.
+    """All pairs of ids in one city whose names are at most ``max_edits`` apart.
 
     Names and places are compared by their lowercase letters and numbers.
     """
-    place = [fold(part) for part in ("country", F.coalesce("state", "state_province"), "city")]
-    block = F.concat(place[0], F.lit("/"), place[1], F.lit("/"), place[2])
-    folded = materialize(identified(raw).select("id", block.alias("block"), fold("name").alias("text")).distinct())
-    names = folded.where((F.col("text") != "") & F.col("block").like("_%/_%/_%"))
-    pairs = _id_pairs(close_texts(names, max_edits), names, ["block"], edits=0)
+    state = F.coalesce("state", "state_province")
+    block = F.concat_ws("/", fold("country"), fold(state), fold("city")).alias("block")
+    folded = materialize(identified(raw).select("id", block, fold("name").alias("text")).distinct())
+    has_whole_place = F.col("block").like("_%/_%/_%")
+    names = folded.where(has_whole_place & (F.col("text") != ""))
+    pairs = owner_pairs(close_texts(names, max_edits), names, {"edits": 0})
     return pairs.groupBy("id_a", "id_b").agg(F.min("edits").alias("edits"))
 
 
 def similar_listings(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs of ids, wherever they are, whose name, street and city have nearly the same trigrams."""
+    """Pairs of ids, anywhere, whose name, street and city have nearly the same trigrams."""
     text = fold(F.concat_ws("", "name", F.coalesce("street", "address_1"), "city"))
-    texts = identified(raw).select("id", text.alias("text")).groupBy("id").agg(F.max("text").alias("text"))
+    texts = (
+        identified(raw)
+        .select("id", text.alias("text"))
+        .groupBy("id")
+        .agg(F.max("text").alias("text"))
+    )
     texts = materialize(texts.where(F.length("text") >= 3))
-    return _id_pairs(similar_texts(texts, threshold), texts, [], similarity=1.0)
-
-
-def _id_pairs(text_pairs: DataFrame, texts: DataFrame, keys: Sequence[str], **when_equal: float) -> DataFrame:
-    """The pairs of ids behind pairs of texts, and those that share a text, scored ``when_equal``."""
-    shared = texts.groupBy(*keys, "text").count().where(F.col("count") > 1)
-    scores = [F.lit(score).alias(name) for name, score in when_equal.items()]
-    pairs = text_pairs.union(shared.select(*keys, "text", "text", *scores))
-    for end in ("a", "b"):
-        owners = texts.select(*keys, F.col("text").alias(f"text_{end}"), F.col("id").alias(end))
-        pairs = lookup(pairs, owners, [*keys, f"text_{end}"])
-    a, b = F.col("a"), F.col("b")
-    once = F.when(F.col("text_a") == F.col("text_b"), a < b).otherwise(a != b)
-    return pairs.where(once).select(F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"), *when_equal)
+    return owner_pairs(similar_texts(texts, threshold), texts, {"similarity": 1.0})
 
 
 def duplicate_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

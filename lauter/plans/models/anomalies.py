@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.cleaning import cleaned
+from lauter.functions.contacts import is_real_phone
 from lauter.functions.geo import HERE, valid_coordinates
 from lauter.functions.text import character_pattern, join_labels
 from lauter.operators.joins import lookup
-from lauter.plans.matching.entities import is_real_phone
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
 
@@ -38,6 +38,12 @@ def record_traits() -> dict[str, Column]:
     has_position = F.col("latitude").isNotNull() | F.col("longitude").isNotNull()
     region = F.concat_ws(",", *(F.floor(F.col(axis) / 30) for axis in HERE))
     url = F.col("website_url")
+    url_form = (
+        F.when(url.rlike(r"\Ahttps?://[^\s/]+\.\S+\z"), "url")
+        .when(url.contains("."), "loose")
+        .when(url.isNotNull(), "junk")
+    )
+    is_junk_phone = ~is_real_phone(cleaned("phone"))
     return {
         "name": _text_form(F.col("name")),
         "street": _text_form(F.coalesce("street", "address_1")),
@@ -45,32 +51,31 @@ def record_traits() -> dict[str, Column]:
         "state": _text_form(F.coalesce("state", "state_province")),
         "brewery_type": cleaned("brewery_type"),
         "postal_code": character_pattern("postal_code"),
-        "phone": F.when(~is_real_phone(cleaned("phone")), "junk").otherwise(character_pattern("phone")),
-        "website_url": F.when(url.rlike(r"\Ahttps?://[^\s/]+\.\S+\z"), "url")
-        .when(url.contains("."), "loose")
-        .when(url.isNotNull(), "junk"),
+        "phone": F.when(is_junk_phone, "junk").otherwise(character_pattern("phone")),
+        "website_url": url_form,
         "coordinates": F.when(valid_coordinates(), region).when(has_position, "invalid"),
     }
 
 
 def _text_form(text: Column) -> Column:
-    """The signs of damage in a text, and the order of magnitude of any length beyond 64."""
-    marks = join_labels({mark: text.rlike(pattern) for mark, pattern in TEXT_MARKS.items()})
-    return F.concat(marks, F.lit(":"), F.length(F.floor(F.length(text) / 6.4).cast("string")))
+    marks = {mark: text.rlike(pattern) for mark, pattern in TEXT_MARKS.items()}
+    return F.when(text.isNotNull(), join_labels(marks | {"overlong": F.length(text) > 100}))
 
 
 def anomaly_scores(raw: DataFrame) -> DataFrame:
-    """Each raw record with its ``score``, its ``country_rank`` from the oddest, and the ``reasons``.
+    """Each raw record with its ``score``, its ``country_rank`` (oddest first) and ``reasons``.
 
     Records with equal traits are scored once, as one profile.
     """
     traits = record_traits()
-    records = materialize(raw.select("id", "name", cleaned("country"), F.array(*traits.values()).alias("traits")))
+    values = F.array(*traits.values()).alias("traits")
+    records = materialize(raw.select("id", "name", cleaned("country"), values))
     profile = ["country", "traits"]
-    cells = records.groupBy(profile).count().select("*", F.posexplode("traits").alias("trait", "value"))
-    cells = materialize(cells)
+    counted = materialize(records.groupBy(profile).count())
+    cells = counted.select("*", F.posexplode("traits").alias("trait", "value"))
 
-    reason = F.when(F.col("share") < RARE_SHARE, F.struct("share", F.lit(list(traits))[F.col("trait")].alias("name")))
+    trait_name = F.lit(list(traits))[F.col("trait")].alias("name")
+    reason = F.when(F.col("share") < RARE_SHARE, F.struct("share", trait_name))
     profiles = materialize(
         lookup(cells, _shares(cells), ["country", "trait", "value"])
         .groupBy(*profile, "count")
@@ -82,7 +87,8 @@ def anomaly_scores(raw: DataFrame) -> DataFrame:
     # Scores have two decimals, so a country has a few thousand different ones at most.
     above = Window.partitionBy("country").orderBy(F.desc("score"))
     levels = profiles.groupBy("country", "score").agg(F.sum("count").alias("n"))
-    ranks = levels.select("country", "score", (F.sum("n").over(above) - F.col("n") + 1).alias("country_rank"))
+    rank = F.sum("n").over(above) - F.col("n") + 1
+    ranks = levels.select("country", "score", rank.alias("country_rank"))
     scored = lookup(records, lookup(profiles, ranks, ["country", "score"]), profile)
     return scored.select("id", "name", "country", "score", "country_rank", "reasons")
 

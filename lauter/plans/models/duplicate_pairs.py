@@ -5,19 +5,18 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.cleaning import PHONE_CHARACTERS
+from lauter.functions.cleaning import cleaned
+from lauter.functions.contacts import is_real_phone, web_host
 from lauter.functions.geo import HERE, distance_m, valid_coordinates
-from lauter.functions.text import empty_to_null, fold, jaccard, keep_only, trigrams
+from lauter.functions.text import empty_to_null, fold, jaccard, trigrams
 from lauter.operators.joins import lookup
-from lauter.plans.gold.reports import web_host
-from lauter.plans.matching.entities import is_real_phone
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
 
 
 def comparable_listings(raw: DataFrame) -> DataFrame:
     """One row per id, with the fields that pairs are compared on as the struct ``listing``."""
-    digits = keep_only("phone", PHONE_CHARACTERS)
+    digits = cleaned("phone")
     texts = {
         "name": fold("name"),
         "street": fold(F.coalesce("street", "address_1")),
@@ -31,7 +30,11 @@ def comparable_listings(raw: DataFrame) -> DataFrame:
         *(empty_to_null(text).alias(name) for name, text in texts.items()),
         *(F.when(valid_coordinates(), F.col(axis)).alias(axis) for axis in HERE),
     )
-    return raw.select("id", listing.alias("listing")).groupBy("id").agg(F.max("listing").alias("listing"))
+    return (
+        raw.select("id", listing.alias("listing"))
+        .groupBy("id")
+        .agg(F.max("listing").alias("listing"))
+    )
 
 
 def pair_features(a: Column, b: Column) -> Column:
@@ -49,7 +52,7 @@ def pair_features(a: Column, b: Column) -> Column:
         *(a[field] == b[field] for field in ("host", "city", "postal_code", "type")),
         F.exp(-apart_m / 200),
     ]
-    return F.array(*(F.coalesce(agreement.cast("double") - 0.5, F.lit(0.0)) for agreement in agreements))
+    return F.array([F.coalesce(each.cast("double") - 0.5, F.lit(0.0)) for each in agreements])
 
 
 def score_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
@@ -58,14 +61,13 @@ def score_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     listings = materialize(comparable_listings(lookup(raw, mentioned, ["id"], "semi")))
     for end in ("a", "b"):
         pairs = lookup(pairs, listings.toDF(f"id_{end}", end), [f"id_{end}"], "left")
-    examples = materialize(
-        pairs.select(
-            "pair_id",
-            "is_match",
-            (F.col("pair_id") % 4 == 0).alias("held_out"),
-            pair_features(F.col("a"), F.col("b")).alias("features"),
-        )
-    ).withColumns({"features": array_to_vector(F.col("features")), "label": F.col("is_match").cast("double")})
+    held_out = (F.col("pair_id") % 4 == 0).alias("held_out")
+    agreements = pair_features(F.col("a"), F.col("b")).alias("agreements")
+    examples = (
+        materialize(pairs.select("pair_id", "is_match", held_out, agreements))
+        .withColumn("features", array_to_vector(F.col("agreements")))
+        .withColumn("label", F.col("is_match").cast("double"))
+    )
 
     training = examples.where(F.col("is_match").isNotNull() & ~F.col("held_out"))
     n_verdicts, n_matches = training.agg(F.count("*"), F.count_if("is_match")).first()
@@ -75,9 +77,12 @@ def score_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     else:
         # With at most one kind of verdict, all there is to learn is how common matches are.
         scored = examples.withColumn("score", F.lit((n_matches + 1) / (n_verdicts + 3)))
-    return scored.select("pair_id", "is_match", "held_out", "score", (F.col("score") >= 0.5).alias("predicted_match"))
+    return scored.select(
+        "pair_id", "is_match", "held_out", "score", (F.col("score") >= 0.5).alias("predicted_match")
+    )
 
 
 def predict_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A match score for every pair of possible duplicates, also for those not yet checked."""
-    return score_pairs(read_input(spark, data_dir, "review_pairs"), read_input(spark, data_dir, "raw_listings"))
+    pairs = read_input(spark, data_dir, "review_pairs")
+    return score_pairs(pairs, read_input(spark, data_dir, "raw_listings"))

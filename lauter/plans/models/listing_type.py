@@ -24,7 +24,7 @@ MIN_TOKEN_COUNT = 3
 
 
 def listing_tokens() -> Column:
-    """A raw record's features as one text: which fields it fills, and the word pairs of its name."""
+    """A raw record's features: the set of fields it fills, and the word pairs of its name."""
     filled = join_labels(
         {
             "street": is_filled(F.coalesce("street", "address_1")),
@@ -33,9 +33,11 @@ def listing_tokens() -> Column:
             "website": is_filled("website_url"),
         }
     )
-    words = F.concat(F.trim(F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", " ")), F.lit(" $"))
-    pairs = F.regexp_extract_all(words, F.lit(r"(?=(\S+ \S+))\S+"), 1)
-    return F.concat_ws("|", F.concat(F.lit("filled:"), filled), F.array_distinct(pairs))
+    words = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", " ")
+    # With an end mark, the last word, which says most about the type, forms a pair of its own.
+    ended = F.concat_ws(" ", F.trim(words), F.lit("$"))
+    pairs = F.regexp_extract_all(ended, F.lit(r"(?=(\S+ \S+))\S+"), 1)
+    return F.array_union(pairs, F.array(F.concat(F.lit("filled:"), filled)))
 
 
 def predict_types(raw: DataFrame) -> DataFrame:
@@ -45,29 +47,37 @@ def predict_types(raw: DataFrame) -> DataFrame:
         identified(raw)
         .select("id", label.alias("label"), listing_tokens().alias("tokens"))
         .groupBy("id")
-        .agg(F.min("label").alias("label"), F.split(F.max("tokens"), r"\|").alias("tokens"))
+        .agg(F.min("label").alias("label"), F.max("tokens").alias("tokens"))
         .withColumn("held_out", is_held_out("id"))
     )
     training = listings.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    labels = _commonest(training.select("label"), MAX_LABELS)
-    known = ["id", "label", "held_out"]
-    if not labels:
-        return listings.select(known).withColumns(
-            {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        )
+    predicted, confidence = F.lit(None), F.lit(None)
+    if labels := _most_frequent(training.select("label"), MAX_LABELS):
+        listings = _with_chances(listings, training, labels)
+        confidence = F.array_max("chances")
+        predicted = F.element_at(F.lit(labels), F.array_position("chances", confidence).cast("int"))
+    return listings.select(
+        "id",
+        "label",
+        "held_out",
+        predicted.cast("string").alias("predicted_type"),
+        confidence.cast("double").alias("confidence"),
+    )
+
 
-    vocabulary = _commonest(training.select(F.explode("tokens")), MAX_TOKENS, MIN_TOKEN_COUNT) or ["filled:"]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+def _with_chances(listings: DataFrame, training: DataFrame, labels: list[str]) -> DataFrame:
+    """Train the model, and add to ``listings`` the ``chances`` of each of ``labels``."""
+    vocabulary = _most_frequent(training.select(F.explode("tokens")), MAX_TOKENS, MIN_TOKEN_COUNT)
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
+    # A label that is not in the list has position 0, and so gets the number after the last.
     target = F.pmod(F.array_position(F.lit(labels), F.col("label")) - 1, F.lit(len(labels) + 1))
-    model = NaiveBayes(labelCol="target", smoothing=0.1).fit(encoder.transform(training).withColumn("target", target))
-    scored = model.transform(encoder.transform(listings))
-    best = F.array_position("chances", F.array_max("chances")).cast("int")
-    return scored.withColumn("chances", F.slice(vector_to_array("probability"), 1, len(labels))).select(
-        *known, F.element_at(F.lit(labels), best).alias("predicted_type"), F.array_max("chances").alias("confidence")
-    )
+    examples = encoder.transform(training).withColumn("target", target)
+    model = NaiveBayes(labelCol="target", smoothing=0.1).fit(examples)
+    chances = F.slice(vector_to_array("probability"), 1, len(labels))
+    return model.transform(encoder.transform(listings)).withColumn("chances", chances)
 
 
-def _commonest(values: DataFrame, limit: int, min_count: int = 1) -> list[str]:
+def _most_frequent(values: DataFrame, limit: int, min_count: int = 1) -> list[str]:
     counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
     return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]
 

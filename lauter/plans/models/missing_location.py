@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lauter.functions.geo import HERE, valid_coordinates
 from lauter.functions.text import empty_to_null, fold
 from lauter.operators.joins import lookup
+from lauter.operators.ranking import commonest
 from lauter.plans.daily import identified
 from lauter.plans.models.holdout import is_held_out
 from lauter.plans.silver.rules import clean_listings
@@ -42,43 +43,54 @@ def location_clues(city: Column, postal_code: Column) -> Column:
 
 def predict_locations(silver: DataFrame) -> DataFrame:
     """One row per id: its own location, whether it was ``held_out``, and the predicted location."""
-    complete = F.col("country").isNotNull() & F.col("state").isNotNull()
-    records = (
+    listings = materialize(_described(silver).withColumn("held_out", is_held_out("id")))
+    training = listings.where(F.col("location").isNotNull() & ~F.col("held_out"))
+    clues = listings.select("id", F.explode("clues").alias("clue"))
+    elected = (
+        lookup(clues, materialize(_votes(training)), ["clue"])
+        .groupBy("id", "location")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("id")
+        .agg(commonest("location", "weight").alias("elected"))
+    )
+    fallback = training.groupBy("location").count().agg(commonest("location")).scalar()
+    predicted = [F.col("predicted")[key].alias(f"predicted_{key}") for key in LOCATION]
+    return (
+        listings.join(elected, "id", "left")
+        .withColumn("predicted", F.coalesce("elected", fallback))
+        .select("id", "location.*", "held_out", *predicted)
+    )
+
+
+def _described(silver: DataFrame) -> DataFrame:
+    """Per id, its smallest complete ``location``, and the ``clues`` of its richest record."""
+    is_complete = F.col("country").isNotNull() & F.col("state").isNotNull()
+    location = F.when(is_complete, F.struct("country", F.lower("state").alias("state")))
+    clues = location_clues(F.col("city"), F.col("postal_code"))
+    richest = F.max(F.struct(F.size("clues"), "clues"))["clues"]
+    return (
         identified(silver)
         .withColumns({name: empty_to_null(fold(name)) for name in ("city", "postal_code")})
-        .select(
-            "id",
-            F.when(complete, F.struct("country", F.lower("state").alias("state"))).alias("location"),
-            location_clues(F.col("city"), F.col("postal_code")).alias("clues"),
-        )
+        .select("id", location.alias("location"), clues.alias("clues"))
+        .groupBy("id")
+        .agg(F.min("location").alias("location"), richest.alias("clues"))
     )
-    richest = F.max(F.struct(F.size("clues"), "clues"))["clues"]
-    listings = records.groupBy("id").agg(F.min("location").alias("location"), richest.alias("clues"))
-    listings = materialize(listings.withColumn("held_out", is_held_out("id")))
-    training = listings.where(F.col("location").isNotNull() & ~F.col("held_out"))
-    clues = listings.select("id", F.explode("clues").alias("clue"))
 
-    # A vote weighs -log of the chance that it is wrong, in whole numbers so that sums are exact.
+
+def _votes(training: DataFrame) -> DataFrame:
+    """Each clue's ``location``, and as ``weight`` -log of the chance that this is wrong.
+
+    Weights are whole numbers, so that their sums do not depend on the order of the rows.
+    """
     chance_wrong = 1 - F.max("count") / (F.sum("count") + 1)
-    votes = materialize(
+    weight = F.ceil(-1000 * F.log(chance_wrong))
+    return (
         training.select(F.explode("clues").alias("clue"), "location")
         .groupBy("clue", "location")
         .count()
         .groupBy("clue")
-        .agg(_leader("count").alias("location"), F.ceil(-1000 * F.log(chance_wrong)).alias("weight"))
+        .agg(commonest("location").alias("location"), weight.alias("weight"))
     )
-    tally = lookup(clues, votes, ["clue"]).groupBy("id", "location").agg(F.sum("weight").alias("weight"))
-    elected = tally.groupBy("id").agg(_leader("weight").alias("elected"))
-    commonest = training.groupBy("location").count().agg(_leader("count")).scalar()
-    return (
-        listings.join(elected, "id", "left")
-        .withColumn("predicted", F.coalesce("elected", commonest))
-        .select("id", "location.*", "held_out", *(F.col("predicted")[key].alias(f"predicted_{key}") for key in LOCATION))
-    )
-
-
-def _leader(support: str) -> Column:
-    return F.min(F.struct(-F.col(support), "location"))["location"]
 
 
 def predict_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lauter.functions.cleaning import cleaned
 from lauter.functions.text import empty_to_null, fold
 from lauter.operators.joins import lookup
-from lauter.operators.ranking import first_row
+from lauter.operators.ranking import commonest
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
 
@@ -55,10 +55,17 @@ STREET_REWRITES = (
     (r"(?iu)^(?:улица |ул\. ?|ул )", "ул. "),
 )
 
+# A house number such as 7, 7b, 60-39 or 25 1/2, and a word for "number" that may stand before it.
 _NUMBER = r"\d+[A-Za-z]?(?:[-/]\d+[A-Za-z]?)?(?: \d/\d)?"
+_NUMBER_WORD = r"(?iu:д|дом|no|nr)\.? ?"
+
+# A unit is its kind and a label such as 4, 13-C, 82 1/2 or A&B.
 _UNIT_LABEL = r"(?:\d[\p{L}\d/&-]*(?: \d/\d)?|(?<!\p{L})\p{L}(?:[\d&-][\p{L}\d&-]*)?)(?=$|[ ,])"
 _UNIT = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(UNIT_KINDS.values())})[.# ]*{_UNIT_LABEL}"
 
+# A line break, or a dash between spaces before a word, starts a remark.
+_REMARK = r"[\r\n]+| [-–—] (?=\p{L})"
+
 
 def standardize_addresses(raw: DataFrame) -> DataFrame:
     """One row per record: id, country, house_number, street, unit, notes and the whole address.
@@ -68,56 +75,72 @@ def standardize_addresses(raw: DataFrame) -> DataFrame:
     ``notes``. A part that is absent is null.
     """
     parts = materialize(split_addresses(raw))
-    spellings = _commonest(parts, ["country", "street_type"], "spelling")
-    orders = _commonest(parts, ["country"], "number_first")
-    parts = lookup(parts.drop("spelling", "number_first"), spellings, ["country", "street_type"], "left")
-    street = empty_to_null(F.concat_ws(" ", "street_name", "spelling"))
-    line = F.when(F.col("number_first"), F.concat_ws(" ", "house_number", street)).otherwise(
-        F.concat_ws(" ", street, "house_number")
-    )
-    address = empty_to_null(F.concat_ws(", ", empty_to_null(line), "unit"))
-    return lookup(parts, orders, ["country"], "left").select(
-        "id", "country", "house_number", street.alias("street"), "unit", "notes", address.alias("address")
+    spellings = _usual(parts, ["country", "street_type"], "spelling")
+    orders = _usual(parts, ["country"], "number_first")
+    parts = parts.drop("spelling", "number_first")
+    parts = lookup(parts, spellings, ["country", "street_type"], "left")
+    parts = lookup(parts, orders, ["country"], "left")
+
+    in_order = F.array("house_number", "street")
+    line = F.array_join(F.when(F.col("number_first"), in_order).otherwise(F.reverse(in_order)), " ")
+    return (
+        parts.withColumn("street", empty_to_null(F.concat_ws(" ", "street", "spelling")))
+        .withColumn("address", empty_to_null(F.concat_ws(", ", empty_to_null(line), "unit")))
+        .select("id", "country", "house_number", "street", "unit", "notes", "address")
     )
 
 
 def split_addresses(raw: DataFrame) -> DataFrame:
     """Each record's address parts, with the street type and the number's place as written."""
+    parts = _street_and_extra(raw).transform(_take_house_number).transform(_take_street_type)
+    return parts.withColumns({"unit": _units("extra"), "notes": _notes("extra")}).drop("extra")
+
+
+def _street_and_extra(raw: DataFrame) -> DataFrame:
+    """The ``street`` with its number, and as ``extra`` whatever follows it on the three lines."""
     # Unlike cleaning, this passes over a street of nothing but punctuation.
-    first = F.coalesce(*(F.when(F.col(c).rlike(r"[\p{L}\p{N}]"), F.col(c)) for c in ("street", "address_1")))
-    pieces = F.split(F.regexp_replace(first, r"^\s+", ""), r"[\r\n]+| [-–—] (?=\p{L})", 2)
-    lines = raw.select(
-        "id",
-        cleaned("country"),
-        _tidy(F.get(pieces, 0)).alias("line"),
-        _tidy(F.concat_ws(", ", F.get(pieces, 1), "address_2", "address_3")).alias("extra"),
+    first_line = F.coalesce(*(F.when(fold(c) != "", F.col(c)) for c in ("street", "address_1")))
+    head, tail = F.get("pieces", 0), F.get("pieces", 1)
+    before_units = rf"[ ,]+(?=(?:{_UNIT}[ ,]*)++$)"
+    return (
+        raw.withColumn("pieces", F.split(F.regexp_replace(first_line, r"^\s+", ""), _REMARK, 2))
+        .withColumn("extra", _tidy(F.concat_ws(", ", tail, "address_2", "address_3")))
+        .withColumn("pieces", F.split(F.concat(F.lit(" "), _tidy(head)), before_units, 2))
+        .select("id", cleaned("country"), F.trim(head), F.concat_ws(", ", tail, "extra"))
+        .toDF("id", "country", "street", "extra")
+    )
+
+
+def _take_house_number(parts: DataFrame) -> DataFrame:
+    """Move the number out of ``street`` into ``house_number``, and note if it stood first."""
+    leading = rf"^({_NUMBER})(?:$|[ ,]+)"
+    trailing = rf"[ ,]+(?:{_NUMBER_WORD})?({_NUMBER})$"
+    street = F.col("street")
+    first, last = F.col("number_first"), ~F.col("number_first")
+    stands_first = F.when(street.rlike(leading), True).when(street.rlike(trailing), False)
+    number = (
+        F.when(first, F.regexp_extract(street, leading, 1))
+        .when(last, F.regexp_extract(street, trailing, 1))
+        .otherwise(None)
     )
-    halves = F.split(F.concat(F.lit(" "), "line"), rf"[ ,]+(?=(?:{_UNIT}[ ,]*)+$)", 2)
-    leading = F.regexp_extract("line", rf"^({_NUMBER})(?=$|[ ,])", 1)
-    trailing = F.regexp_extract("line", rf"[ ,.]({_NUMBER})$", 1)
-    without_number = F.when(F.col("leading") != "", F.regexp_replace("line", rf"^{_NUMBER}[ ,]*", "")).otherwise(
-        F.regexp_replace("line", rf"(?iu)[ ,]+(?:(?:д|дом|no|nr)\.? ?)?{_NUMBER}$", "")
+    rest = (
+        F.when(first, F.regexp_replace(street, leading, ""))
+        .when(last, F.regexp_replace(street, trailing, ""))
+        .otherwise(street)
     )
-    last_word = F.substring_index("street", " ", -1)
-    has_type = F.col("street_type").isNotNull()
+    placed = parts.withColumn("number_first", stands_first)
+    return placed.withColumns({"house_number": F.upper(number), "street": rest})
+
+
+def _take_street_type(parts: DataFrame) -> DataFrame:
+    """Move a last word such as Ave out of ``street`` into ``spelling`` and ``street_type``."""
+    street, has_type = F.col("street"), F.col("street_type").isNotNull()
+    last_word = F.when(street.contains(" "), F.substring_index(street, " ", -1))
+    rest = F.when(has_type, F.regexp_replace(street, r" \S+$", "")).otherwise(street)
     return (
-        lines.withColumn("halves", halves)
-        .withColumns({"line": F.trim(F.get("halves", 0)), "extra": F.concat_ws(", ", F.get("halves", 1), "extra")})
-        .withColumns({"leading": leading, "trailing": trailing})
-        .withColumn("street", without_number)
-        .withColumn("street", _standard_words(F.col("street")))
-        .withColumn("street_type", F.when(F.col("street").contains(" "), _meaning(last_word, STREET_TYPES)))
-        .select(
-            "id",
-            "country",
-            F.upper(F.coalesce(empty_to_null("leading"), empty_to_null("trailing"))).alias("house_number"),
-            F.when(F.concat("leading", "trailing") != "", F.col("leading") != "").alias("number_first"),
-            F.when(has_type, F.regexp_replace("street", r" \S+$", "")).otherwise(F.col("street")).alias("street_name"),
-            "street_type",
-            F.when(has_type, F.initcap(last_word)).alias("spelling"),
-            _units("extra").alias("unit"),
-            _notes("extra").alias("notes"),
-        )
+        parts.withColumn("street", _standard_words(street))
+        .withColumn("street_type", _meaning(last_word, STREET_TYPES))
+        .withColumns({"spelling": F.when(has_type, F.initcap(last_word)), "street": rest})
     )
 
 
@@ -134,11 +157,12 @@ def _meaning(word: Column, words: Mapping[str, Sequence[str]]) -> Column:
 
 
 def _standard_words(street: Column) -> Column:
-    """Capitalise a street written in one case, and unify compass points and foreign street words."""
+    """Capitalise a street written in one case, and unify compass points and street words."""
     in_one_case = (street == F.upper(street)) | (street == F.lower(street))
     point = _meaning(F.regexp_extract(street, r"^(\S+) \S+ \S", 1), COMPASS_POINTS)
     street = F.when(in_one_case, F.initcap(street)).otherwise(street)
-    street = F.when(point.isNotNull(), F.regexp_replace(street, F.lit(r"^\S+"), point)).otherwise(street)
+    with_point = F.regexp_replace(street, F.lit(r"^\S+"), point)
+    street = F.coalesce(with_point, street)
     for pattern, standard in STREET_REWRITES:
         street = F.regexp_replace(street, pattern, standard)
     return street
@@ -156,9 +180,9 @@ def _notes(text: str) -> Column:
     return empty_to_null(F.regexp_replace(rest, r"^[ ,-]+|[ ,-]+$", ""))
 
 
-def _commonest(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
-    return materialize(first_row(counts, keys, [F.desc("count"), column]).drop("count"))
+def _usual(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    counts = rows.groupBy(*keys, column).count()
+    return materialize(counts.groupBy(keys).agg(commonest(column).alias(column)))
 
 
 def address_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,11 @@ MERGED_PAIRS = {"state": ("state", "state_province"), "address": ("street", "add
 def impact_of_cleaning(raw: DataFrame) -> DataFrame:
     """Per column, the values that cleaning changes, fills or wipes out, and how many it merges."""
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("before"), cleaned(name).alias("after"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("before"),
+            cleaned(name).alias("after"),
+        )
         for name in CLEANED_COLUMNS
     ]
     before, after = F.col("before"), F.col("after")
@@ -74,11 +78,21 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     """
     raw = identified(raw)
     repeated = raw.groupBy("id").count().where(F.col("count") > 1).select("id")
-    raw_versions = lookup(raw, repeated, ["id"], "semi").groupBy(*RAW_COLUMNS).agg(F.count("*").alias("n_rows"))
-    levels = {"n_raw_versions": SILVER_COLUMNS, "n_clean_versions": ("id", *LOCATION), "n_locations": ("id",)}
+    raw_versions = (
+        lookup(raw, repeated, ["id"], "semi")
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.count("*").alias("n_rows"))
+    )
+    levels = {
+        "n_raw_versions": SILVER_COLUMNS,
+        "n_clean_versions": ("id", *LOCATION),
+        "n_locations": ("id",),
+    }
     groups, counts = clean(raw_versions), ["n_rows"]
     for name, keys in levels.items():
-        groups = groups.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counts), F.count("*").alias(name))
+        groups = groups.groupBy(*keys).agg(
+            *(F.sum(c).alias(c) for c in counts), F.count("*").alias(name)
+        )
         counts.append(name)
     return groups
 

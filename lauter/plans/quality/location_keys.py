@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.text import keep_only
 from lauter.operators.joins import lookup
+from lauter.operators.ranking import commonest
 from lauter.plans.silver.build import rows_per_location
 from lauter.plans.silver.rules import clean_listings
 from lauter.schema import LOCATION
@@ -16,11 +17,12 @@ from lauter.sources.tables import silver_at
 
 
 def base_letters(text: str) -> Column:
-    """Lowercase letters without accents. Spark cannot decompose them, so use it on distinct values."""
+    """Lowercase letters without accents. This needs Python, so use it on distinct values."""
 
     @F.arrow_udf("string")
     def decomposed(values: pa.Array) -> pa.Array:
-        return pa.array([value and unicodedata.normalize("NFD", value) for value in values.to_pylist()], pa.string())
+        texts = [value and unicodedata.normalize("NFD", value) for value in values.to_pylist()]
+        return pa.array(texts, pa.string())
 
     return keep_only(decomposed(F.lower(text)), r"\p{L}")
 
@@ -29,9 +31,10 @@ def canonical_locations(silver: DataFrame) -> DataFrame:
     """Each complete location with the spelling, among its variants, that has the most rows."""
     complete = rows_per_location(silver, "n_rows").dropna()
     locations = materialize(complete.withColumn("letters", F.array(*map(base_letters, LOCATION))))
-    leading = F.min(F.struct(-F.col("n_rows"), *LOCATION))
+    leading = commonest(F.struct(*LOCATION), "n_rows")
     families = locations.groupBy("letters").agg(
-        *(leading[key].alias(f"canonical_{key}") for key in LOCATION), F.count("*").alias("n_variants")
+        *(leading[key].alias(f"canonical_{key}") for key in LOCATION),
+        F.count("*").alias("n_variants"),
     )
     return lookup(locations, families, ["letters"]).drop("letters")
 
@@ -40,10 +43,13 @@ def store_by_canonical_location(silver: DataFrame, silver_dir: str) -> DataFrame
     """Store all rows under their canonical keys, null keys as they are; return the mapping."""
     mapping = canonical_locations(silver)
     keys = {key: F.coalesce(f"canonical_{key}", key) for key in LOCATION}
-    silver_at(silver.sparkSession, silver_dir).replace(lookup(silver, mapping, LOCATION, "left").withColumns(keys))
+    rekeyed = lookup(silver, mapping, LOCATION, "left").withColumns(keys)
+    silver_at(silver.sparkSession, silver_dir).replace(rekeyed)
     return mapping
 
 
 def location_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's canonical spelling, after silver was stored by those spellings."""
-    return store_by_canonical_location(clean_listings(spark, data_dir), work_folder(spark, "silver"))
+    return store_by_canonical_location(
+        clean_listings(spark, data_dir), work_folder(spark, "silver")
+    )

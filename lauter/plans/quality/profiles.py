@@ -1,11 +1,13 @@
 """Describe the raw columns before cleaning."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.text import character_pattern
 from lauter.operators.frequent import frequent_values
 from lauter.operators.joins import lookup
+from lauter.operators.ranking import commonest
 from lauter.plans.silver.rules import clean_listings
 from lauter.schema import TEXT_COLUMNS
 from lauter.sources.inputs import read_input
@@ -16,8 +18,8 @@ KEY_LIKE_COLUMNS = ("country", "state", "city", "postal_code", "phone", "street"
 
 
 def for_every_column(summary: DataFrame, names: tuple[str, ...], counts: list[str]) -> DataFrame:
-    """Give ``summary`` a row for each ``column_name`` even if the table is empty, with zero counts."""
-    every = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("column_name"))
+    """Give ``summary`` a row per ``column_name``, with zero counts if the table is empty."""
+    every = summary.sparkSession.createDataFrame(pa.table({"column_name": names}))
     return every.join(summary, "column_name", "left").fillna(0, counts)
 
 
@@ -26,15 +28,22 @@ def column_profile(rows: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS) ->
 
     All columns share one scan and one count by value, from which every figure follows.
     """
-    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    counts = (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
+    )
     value, count = F.col("value"), F.col("count")
-    kinds = {"n_null": value.isNull(), "n_empty": value == "", "n_non_ascii": F.octet_length(value) > F.length(value)}
-    commonest = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
+    kinds = {
+        "n_null": value.isNull(),
+        "n_empty": value == "",
+        "n_non_ascii": F.octet_length(value) > F.length(value),
+    }
     profile = counts.groupBy("column_name").agg(
         *(F.sum(F.when(is_kind, count)).alias(name) for name, is_kind in kinds.items()),
         F.count(value).alias("n_distinct"),
         F.max(F.length(value)).alias("max_length"),
-        commonest["value"].alias("top_value"),
+        commonest(value).alias("top_value"),
         F.max(F.when(value.isNotNull(), count)).alias("top_count"),
     )
     return for_every_column(profile, columns, [*kinds, "n_distinct", "top_count"])

@@ -16,7 +16,9 @@ def sample_per_location(silver: DataFrame, size: int = 10) -> DataFrame:
     The ids with the smallest SHA-256 digests are taken, so a refresh keeps the sample where it can.
     """
     population = identified(silver).select(*LOCATION, "id").distinct()
-    sample = top_rows(population.withColumn("digest", F.sha2("id", 256)), LOCATION, ["digest"], size)
+    sample = top_rows(
+        population.withColumn("digest", F.sha2("id", 256)), LOCATION, ["digest"], size
+    )
     weight = F.col("count") / F.least("count", F.lit(size))
     sized = lookup(sample, population.groupBy(*LOCATION).count(), LOCATION)
     return sized.select(*LOCATION, "id", weight.alias("weight"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lauter.operators.joins import lookup
 from lauter.plans.bronze.scan import restore_bronze
-from lauter.plans.gold.views import VIEWS, publish_gold, read_views, stack_views, view_at
+from lauter.plans.gold.views import VIEWS, prepare_views, publish_gold, read_views, view_at
 from lauter.plans.ingest.landing import land, report_outcomes
 from lauter.plans.ingest.paging import fetch, recorded_runs
 from lauter.plans.silver.build import build_silver
@@ -20,7 +20,12 @@ class NothingFetched(StageFailed):
 
 
 def refresh(
-    runs: DataFrame, source: PageSource, bronze_dir: str, silver_dir: str, gold_dir: str, attempts: int = 2
+    runs: DataFrame,
+    source: PageSource,
+    bronze_dir: str,
+    silver_dir: str,
+    gold_dir: str,
+    attempts: int = 2,
 ) -> DataFrame:
     """Ingest ``runs``, rebuild silver from bronze and gold from silver; return the runs' outcomes.
 
@@ -51,8 +56,8 @@ def refresh(
 def resume(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> list[str]:
     """Finish a refresh that stopped after bronze, and return the names of the tables written.
 
-    Silver is rebuilt only if it is missing or half-written. A view is rebuilt if it is, or if it was
-    counted from another version of silver, so that all three end up describing the same table.
+    Silver is rebuilt only if it is missing or half-written. A view is rebuilt if it is, or if it
+    was counted from another version of silver, so that all three end up describing the same table.
     """
     silver, written = silver_at(spark, silver_dir), []
     if not silver.is_finished():
@@ -60,7 +65,11 @@ def resume(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str)
         written.append("silver")
     tables = {view: view_at(spark, gold_dir, view) for view in VIEWS}
     version = silver.version
-    stale = [view for view, table in tables.items() if not (version and table.is_finished() and table.mark == version)]
+    stale = [
+        view
+        for view, table in tables.items()
+        if not (version and table.is_finished() and table.mark == version)
+    ]
     if stale:
         publish_gold(spark, silver_dir, gold_dir, stale)
     return written + stale
@@ -68,11 +77,12 @@ def resume(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str)
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold views after a whole refresh of the existing bronze folders."""
+    bronze_dir = restore_bronze(spark, data_dir)
     silver_dir, gold_dir = work_folder(spark, "silver"), work_folder(spark, "gold")
     try:
-        refresh(*recorded_runs(spark, data_dir), restore_bronze(spark, data_dir), silver_dir, gold_dir)
+        refresh(*recorded_runs(spark, data_dir), bronze_dir, silver_dir, gold_dir)
     except NothingFetched:
-        return stack_views({view: view_at(spark, gold_dir, view).prepare().read() for view in VIEWS})
+        prepare_views(spark, gold_dir)
     return read_views(spark, gold_dir)
 
 

@@ -34,12 +34,15 @@ def reconcile(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: s
     by_layer = {row.layer: row for row in totals.collect()}
     bronze = by_layer.pop("bronze")
     expected = bronze.n_records + bronze.n_malformed
-    if wrong := {layer: row.n_records for layer, row in by_layer.items() if row.n_records != expected}:
+    wrong = {layer: row.n_records for layer, row in by_layer.items() if row.n_records != expected}
+    if wrong:
         raise StageFailed(f"Bronze accounts for {expected} records, but other layers hold {wrong}")
     return totals
 
 
-def _totals(layer: str, rows: DataFrame, records: Column, n_malformed: Column | None = None) -> DataFrame:
+def _totals(
+    layer: str, rows: DataFrame, records: Column, n_malformed: Column | None = None
+) -> DataFrame:
     return rows.agg(
         F.lit(layer).alias("layer"),
         F.count("*").alias("n_rows"),

@@ -28,7 +28,9 @@ def with_reasons(raw: DataFrame) -> DataFrame:
         "missing_location": cleaned("country").isNull() | cleaned("state").isNull(),
         "bad_coordinates": has_position & ~valid_coordinates(),
     }
-    return lookup(raw, repeated, ["id"], "left").select(*raw.columns, join_labels(failed).alias("reasons"))
+    return lookup(raw, repeated, ["id"], "left").select(
+        *raw.columns, join_labels(failed).alias("reasons")
+    )
 
 
 def publish_validated(raw: DataFrame, silver_dir: str, quarantine_dir: str) -> DataFrame:
@@ -43,7 +45,9 @@ def publish_validated(raw: DataFrame, silver_dir: str, quarantine_dir: str) -> D
     rejected = store(checked.where(~sound).hint("rebalance"), quarantine_dir)
     stored = accepted.withColumn("reasons", F.lit("")).unionByName(clean(rejected))
     if (n_stored := stored.count()) != (n_input := raw.count()):
-        raise StageFailed(f"Silver and the quarantine hold {n_stored} rows, but the input has {n_input}")
+        raise StageFailed(
+            f"Silver and the quarantine hold {n_stored} rows, but the input has {n_input}"
+        )
     return stored.select("id", *LOCATION, "reasons", sound.alias("accepted"))
 
 

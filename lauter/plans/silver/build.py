@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from lauter.functions.cleaning import clean
-from lauter.operators.joins import lookup
 from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.daily import cleaned_once, fetched_on, identified, utc_dates
 from lauter.plans.stages import run_stage
@@ -30,7 +29,11 @@ EXTRACT_LOCATIONS = (
 
 
 def build_silver(
-    spark: SparkSession, bronze_dir: str, silver_dir: str, feeds: DataFrame | None = None, attempts: int = 1
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str,
+    feeds: DataFrame | None = None,
+    attempts: int = 1,
 ) -> Table:
     """Clean the records of a bronze folder, or only those of ``feeds``, into a new silver table.
 
@@ -54,13 +57,18 @@ def replace_with_latest(files: DataFrame, silver_dir: str) -> Table:
     newest = (
         identified(records_of(files))
         .groupBy("id")
-        .agg(F.max_by(F.struct(*RAW_COLUMNS), F.struct(freshness)).alias("record"), F.count("*").alias("n_copies"))
+        .agg(
+            F.max_by(F.struct(*RAW_COLUMNS), F.struct(freshness)).alias("record"),
+            F.count("*").alias("n_copies"),
+        )
         .select("record.*", "n_copies")
     )
     return silver_at(files.sparkSession, silver_dir, n_copies=LongType()).replace(clean(newest))
 
 
-def read_locations(spark: SparkSession, silver_dir: str, requests: Iterable[LocationRequest]) -> DataFrame:
+def read_locations(
+    spark: SparkSession, silver_dir: str, requests: Iterable[LocationRequest]
+) -> DataFrame:
     """The silver rows that fit any request. No file of another partition is opened.
 
     A request gives a cleaned ``country``, ``state`` or both. None asks for the null key, and a key
@@ -71,7 +79,11 @@ def read_locations(spark: SparkSession, silver_dir: str, requests: Iterable[Loca
         keys = (F.col(key).eqNullSafe(value) for key, value in request.items())
         return reduce(operator.and_, keys, F.lit(True))
 
-    return silver_at(spark, silver_dir).read().where(reduce(operator.or_, map(fits, requests), F.lit(False)))
+    return (
+        silver_at(spark, silver_dir)
+        .read()
+        .where(reduce(operator.or_, map(fits, requests), F.lit(False)))
+    )
 
 
 def rows_per_location(silver: DataFrame, name: str) -> DataFrame:
@@ -102,7 +114,9 @@ def silver_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.replace(cleaned_once(fetched_on(daily, dates[0]), *SILVER_COLUMNS))
     before = materialize(rows_per_location(silver.read(), "rows_before"))
     silver.replace(cleaned_once(fetched_on(daily, dates[-1]), *SILVER_COLUMNS))
-    both = before.unionByName(rows_per_location(silver.read(), "rows_after"), allowMissingColumns=True)
+    both = before.unionByName(
+        rows_per_location(silver.read(), "rows_after"), allowMissingColumns=True
+    )
     totals = (F.sum(name).alias(name) for name in ("rows_before", "rows_after"))
     return both.groupBy(*LOCATION).agg(*totals).fillna(0)
 

@@ -22,7 +22,11 @@ ROWS_PER_TASK = 1_500_000
 
 def file_census(table: Table) -> DataFrame:
     """Each partition's ``n_rows``, ``n_files``, ``n_bytes`` and ``largest_file``."""
-    files = table.read().groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size").count()
+    files = (
+        table.read()
+        .groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
+        .count()
+    )
     return files.groupBy(*table.partition_by).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_files"),
@@ -32,14 +36,18 @@ def file_census(table: Table) -> DataFrame:
 
 
 def compact(table: Table) -> DataFrame:
-    """Rewrite the partitions that have too many files or an oversized one; return the census before.
+    """Rewrite the partitions that have too many files or an oversized one.
 
     A partition gets as many equal files as its bytes need, each written by another task. Row counts
-    are checked before any old file is replaced.
+    are checked before any old file is replaced. Returns the census taken beforehand.
     """
     keys = table.prepare().partition_by
-    census = materialize(file_census(table).withColumn("wanted", F.ceil(F.col("n_bytes") / table.file_bytes)))
-    due = census.where((F.col("n_files") > F.col("wanted")) | (F.col("largest_file") > 2 * table.file_bytes))
+    census = materialize(
+        file_census(table).withColumn("wanted", F.ceil(F.col("n_bytes") / table.file_bytes))
+    )
+    due = census.where(
+        (F.col("n_files") > F.col("wanted")) | (F.col("largest_file") > 2 * table.file_bytes)
+    )
     partitions = table.partitions_of(due)
     if not partitions:
         return census.drop("wanted")
@@ -52,7 +60,9 @@ def compact(table: Table) -> DataFrame:
 
     def layout(staged: DataFrame) -> DataFrame:
         # A row's place in the staged files is unique even among equal rows, and survives a retry.
-        placed = staged.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        placed = staged.withColumn(
+            "_place", F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        )
         task = F.pmod(F.hash(*keys) + F.pmod("_place", "wanted"), F.lit(tasks)).cast("int")
         return lookup(placed, due.select(*keys, "wanted"), keys).repartitionById(tasks, task)
 
@@ -78,7 +88,9 @@ def append_days(daily: DataFrame, silver_dir: str, rows_per_task: int = ROWS_PER
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's rows and files, before and after the daily appends are compacted."""
-    silver = append_days(read_input(spark, data_dir, "daily_listings"), work_folder(spark, "silver"))
+    silver = append_days(
+        read_input(spark, data_dir, "daily_listings"), work_folder(spark, "silver")
+    )
     before = compact(silver).select(*LOCATION, F.col("n_files").alias("files_before"))
     after = (
         silver.read()
@@ -89,7 +101,9 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("_metadata.file_name").alias("files_after"),
         )
     )
-    return lookup(after, before, LOCATION).select(*LOCATION, "n_rows", "n_ids", "files_before", "files_after")
+    return lookup(after, before, LOCATION).select(
+        *LOCATION, "n_rows", "n_ids", "files_before", "files_after"
+    )
 
 
 def sized_output(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ VALUES = [name for name in SILVER_COLUMNS if name != "id"]
 
 def timelines(daily: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> OrderedGroups:
     """Each id's records in time order. A hot id is cut by seconds, of a million instants each."""
-    return OrderedGroups(identified(daily), ["id"], "fetched_at", F.unix_seconds("fetched_at"), hot_rows)
+    return OrderedGroups(
+        identified(daily), ["id"], "fetched_at", F.unix_seconds("fetched_at"), hot_rows
+    )
 
 
 def observations(daily: DataFrame, groups: OrderedGroups, columns: list[str]) -> DataFrame:
@@ -38,7 +40,9 @@ def listing_versions(daily: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFr
     groups = timelines(daily, hot_rows)
     starts = observations(daily, groups, VALUES).where(~F.col("now").eqNullSafe(F.col("before")))
     versions = groups.scan(
-        starts.drop("before"), earlier=Running(F.sum, F.lit(1)), valid_to=Running(F.min, "fetched_at", "after")
+        starts.drop("before"),
+        earlier=Running(F.sum, F.lit(1)),
+        valid_to=Running(F.min, "fetched_at", "after"),
     )
     return versions.select(
         "id",
@@ -67,12 +71,16 @@ def change_feed(daily: DataFrame) -> DataFrame:
     )
     now, before, is_delete = F.col("now"), F.col("before"), F.col("is_delete")
     change = F.when(is_delete, "delete").when(before.isNull(), "insert").otherwise("update")
-    differences = join_labels({name: ~now[name].eqNullSafe(before[name]) for name in sorted(VALUES)})
+    differences = join_labels(
+        {name: ~now[name].eqNullSafe(before[name]) for name in sorted(VALUES)}
+    )
     return (
         steps.withColumn("is_delete", F.explode(F.lit([False, True])))
         .where(F.when(is_delete, F.col("leaves")).otherwise(~now.eqNullSafe(before)))
         .select(
-            F.when(is_delete, F.col("next_date")).otherwise(F.col("fetch_date")).alias("fetch_date"),
+            F.when(is_delete, F.col("next_date"))
+            .otherwise(F.col("fetch_date"))
+            .alias("fetch_date"),
             "id",
             change.alias("change"),
             F.when(change == "update", differences).alias("changed_columns"),

@@ -62,7 +62,9 @@ def collapse_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address lines and place names without ordinary spaces at their ends."""
-    return _after(cleaning.TRIM_FIELDS, spark, data_dir).select("id", *ADDRESS_LINES, "city", *LOCATION)
+    return _after(cleaning.TRIM_FIELDS, spark, data_dir).select(
+        "id", *ADDRESS_LINES, "city", *LOCATION
+    )
 
 
 def drop_merged(spark: SparkSession, data_dir: str) -> DataFrame:

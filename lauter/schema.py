@@ -39,7 +39,9 @@ SILVER_COLUMNS = (*(c for c in RAW_COLUMNS if c not in MERGED_COLUMNS + LOCATION
 
 def schema_of(*listing_columns: str, **other_columns: DataType) -> StructType:
     """A schema of the named listing columns, followed by other columns with their types."""
-    types = {name: DoubleType() if name in COORDINATES else StringType() for name in listing_columns}
+    types = {
+        name: DoubleType() if name in COORDINATES else StringType() for name in listing_columns
+    }
     return StructType([StructField(name, kind) for name, kind in (types | other_columns).items()])
 
 

@@ -30,4 +30,5 @@ def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
 
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to use every core, and as many as the session wants for a shuffle."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)

@@ -1 +1 @@
-"""Where rows come from and go to: the paged API, bronze folders, Parquet tables and scratch space."""
+"""Sources and sinks: the paged API, bronze folders, Parquet tables and scratch space."""

@@ -25,8 +25,13 @@ TIMEOUT_MS = 30_000
 CONNECTIONS = 8
 
 _ANSWER = pa.schema(
-    [("run_id", pa.int64()), ("page", pa.int32()), ("status", pa.int32())]
-    + [("elapsed_ms", pa.int32()), ("body", pa.string())]
+    {
+        "run_id": pa.int64(),
+        "page": pa.int32(),
+        "status": pa.int32(),
+        "elapsed_ms": pa.int32(),
+        "body": pa.string(),
+    }
 )
 
 
@@ -127,4 +132,10 @@ class HttpSource:
         started = time.monotonic()
         status, body = self.get(f"{endpoint}{joint}page={page}&per_page={per_page}")
         elapsed_ms = int((time.monotonic() - started) * 1000)
-        return {"run_id": run_id, "page": page, "status": status, "elapsed_ms": elapsed_ms, "body": body}
+        return {
+            "run_id": run_id,
+            "page": page,
+            "status": status,
+            "elapsed_ms": elapsed_ms,
+            "body": body,
+        }

@@ -88,11 +88,14 @@ def records_of(files: DataFrame) -> DataFrame:
     return files.select(*others, records).select(*others, "position", "record.*")
 
 
-def read_json(spark: SparkSession, path: str) -> DataFrame:
-    """The same records through Spark's JSON source, which also takes large JSON Lines exports."""
+def read_json(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """The same records through Spark's JSON source, which also takes large JSON Lines exports.
+
+    ``options`` go to that source. With ``mode="FAILFAST"``, a malformed file is an error.
+    """
+    reader = spark.read.schema(RAW_SCHEMA).options(**(STRICT_JSON | options))
     with listing_in_one_wave(spark):
-        records = spark.read.schema(RAW_SCHEMA).options(**STRICT_JSON).json(str(path))
-    return records.select(*RAW_COLUMNS)
+        return reader.json(str(path)).select(*RAW_COLUMNS)
 
 
 def _stored_name(file_name: str) -> str:

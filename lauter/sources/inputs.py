@@ -20,7 +20,9 @@ SCHEMAS = {
         "first_page int, per_page int, last_page int"
     ),
     # Recorded answers of the endpoints. Rows with the same run, attempt and page are copies.
-    "api_responses": "run_id bigint, attempt int, page int, status int, elapsed_ms int, body string",
+    "api_responses": (
+        "run_id bigint, attempt int, page int, status int, elapsed_ms int, body string"
+    ),
     # Possible duplicates, with the verdict of a manual check where there is one.
     "review_pairs": "pair_id bigint, id_a string, id_b string, is_match boolean",
 }

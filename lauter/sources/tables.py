@@ -43,7 +43,8 @@ def sized_files(
     spark: SparkSession, file_bytes: int = TARGET_FILE_BYTES, partitioned: bool = True
 ) -> AbstractContextManager[None]:
     """Make a write of rebalanced rows aim at files of ``file_bytes``."""
-    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes * _SHUFFLE_BYTES_PER_FILE_BYTE}
+    task_bytes = file_bytes * _SHUFFLE_BYTES_PER_FILE_BYTE
+    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}
     if partitioned:
         # Each partition needs its own file anyway, so merging small tasks would only idle cores.
         sizing["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = 1024
@@ -115,7 +116,9 @@ class Table:
             self._apply(name, plan)
         return self
 
-    def put_partitions(self, rows: DataFrame, mark: Mark = None, layout: Transform | None = None) -> Self:
+    def put_partitions(
+        self, rows: DataFrame, mark: Mark = None, layout: Transform | None = None
+    ) -> Self:
         """Overwrite the partitions that ``rows`` has, for rows that a restart can compute again."""
         self.prepare()._write(rows, "overwrite", "dynamic", layout)
         self._leave_note(mark)
@@ -156,21 +159,25 @@ class Table:
         Only the partitions that lose or gain a row are rewritten. ``rows`` is read several times,
         so it should be a stored result.
         """
-        stored, rows = self.prepare().read(), rows.select(self.schema.names)
-        replaced = lookup(stored, rows.select(*key), key, "semi")
-        return self._exchange(stored, rows, key, self.partitions_of(replaced.union(rows)), mark)
+        stored, keys = self.prepare().read(), rows.select(*key)
+        rows = rows.select(self.schema.names)
+        touched = self.partitions_of(lookup(stored, keys, key, "semi").union(rows))
+        return self._exchange(stored, keys, rows, touched, mark)
 
-    def merge(self, rows: DataFrame, key: Sequence[str], resolve: Transform, mark: Mark = None) -> Self:
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], resolve: Transform, mark: Mark = None
+    ) -> Self:
         """Like ``upsert``, but store what ``resolve`` makes of each key's stored and new rows.
 
         A partition whose rows come out the same is not rewritten.
         """
-        stored, rows = self.prepare().read(), rows.select(self.schema.names)
-        with materialized(lookup(stored, rows.select(*key), key, "semi")) as before:
-            after = resolve(before.union(rows)).select(self.schema.names)
-            signed = before.withColumn("_sign", F.lit(-1)).union(after.withColumn("_sign", F.lit(1)))
-            net = signed.groupBy(self.schema.names).agg(F.sum("_sign").alias("_net"))
-            return self._exchange(stored, after, key, self.partitions_of(net.where("_net != 0")), mark)
+        stored, keys, columns = self.prepare().read(), rows.select(*key), self.schema.names
+        with materialized(lookup(stored, keys, key, "semi")) as before:
+            after = resolve(before.union(rows.select(columns))).select(columns)
+            lost, gained = before.withColumn("_n", F.lit(-1)), after.withColumn("_n", F.lit(1))
+            net = lost.union(gained).groupBy(columns).agg(F.sum("_n").alias("_n"))
+            touched = self.partitions_of(net.where(F.col("_n") != 0))
+            return self._exchange(stored, keys, after, touched, mark)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Labels of the partitions that ``rows`` falls in: one short text per folder."""
@@ -182,14 +189,14 @@ class Table:
         return self._partition_label().isin(sorted(partitions))
 
     def _exchange(
-        self, stored: DataFrame, rows: DataFrame, key: Sequence[str], touched: set[str], mark: Mark
+        self, stored: DataFrame, keys: DataFrame, rows: DataFrame, touched: set[str], mark: Mark
     ) -> Self:
-        """Within the ``touched`` partitions, put ``rows`` in the place of their keys' stored rows."""
+        """Within the ``touched`` partitions, replace the stored rows of ``keys`` by ``rows``."""
         if not touched:
             self._leave_note(mark)
             return self
         is_touched = self.in_partitions(touched)
-        staying = lookup(stored.where(is_touched), rows.select(*key), key, "anti")
+        staying = lookup(stored.where(is_touched), keys, keys.columns, "anti")
         return self.rewrite_partitions(touched, staying.union(rows.where(is_touched)), mark)
 
     def _partition_label(self) -> Column:
@@ -199,7 +206,9 @@ class Table:
         with listing_in_one_wave(self.spark):
             return self.spark.read.schema(self.schema).parquet(path)
 
-    def _write(self, rows: DataFrame, mode: str, scope: str, layout: Transform | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, scope: str, layout: Transform | None = None
+    ) -> None:
         if layout:
             rows = layout(rows)
         elif self.partition_by:
@@ -236,9 +245,10 @@ class Table:
         keys = ", ".join(f"`{key}` = ?" for key in self.partition_by)
         blanks = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
         statement = f"INSERT OVERWRITE {view} PARTITION ({keys}) SELECT {blanks} WHERE false"
+        static = {"spark.sql.sources.partitionOverwriteMode": "static"}
         stored.createTempView(view)
         try:
-            with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            with settings(self.spark, static), listing_in_one_wave(self.spark):
                 for label in partitions:
                     self.spark.sql(statement, args=json.loads(label))
         finally:

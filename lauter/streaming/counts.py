@@ -1,5 +1,7 @@
 """Keep gold counts current from a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,13 +9,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lauter.functions.cleaning import clean
 from lauter.functions.dates import utc_date
-from lauter.plans.gold.views import FINEST_VIEW, VIEWS, count_view, read_views, store_views, view_at
+from lauter.plans.gold.views import FINEST_VIEW, count_view, prepare_views, read_views, store_views
 from lauter.sources.inputs import SCHEMAS, read_input
 from lauter.sources.scratch import materialized, work_folder
 from lauter.sources.tables import Table
 from lauter.streaming.running import replay
 
-_TALLY = "fetch_date date, country string, n_on_time bigint, n_late bigint, max_delay_ms bigint, batch bigint"
+_TALLY = (
+    "fetch_date date, country string, n_on_time bigint, n_late bigint, "
+    "max_delay_ms bigint, batch bigint"
+)
 
 
 def keep_views_current(raw: DataFrame, gold_dir: str) -> DataStreamWriter:
@@ -23,14 +28,14 @@ def keep_views_current(raw: DataFrame, gold_dir: str) -> DataStreamWriter:
     batch only writes the same tables again.
     """
     spark = raw.sparkSession
-    for view in VIEWS:
-        view_at(spark, gold_dir, view).prepare()
+    prepare_views(spark, gold_dir)
 
     def publish(counts: DataFrame, batch_id: int) -> None:
         with materialized(counts, spark) as finest:
             store_views(finest, gold_dir, mark=batch_id)
 
-    return count_view(clean(raw), FINEST_VIEW).writeStream.outputMode("complete").foreachBatch(publish)
+    running_counts = count_view(clean(raw), FINEST_VIEW)
+    return running_counts.writeStream.outputMode("complete").foreachBatch(publish)
 
 
 class DailyCounter:
@@ -65,13 +70,18 @@ class DailyCounter:
 
     def counts(self) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_on_time", "n_late"))
-        return self.tallies.read().groupBy("fetch_date", "country").agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
+        return (
+            self.tallies.read()
+            .groupBy("fetch_date", "country")
+            .agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
+        )
 
 
 def stream_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gold views once all raw records have streamed in."""
     gold_dir = work_folder(spark, "gold")
-    replay(read_input(spark, data_dir, "raw_listings"), lambda raw: keep_views_current(raw, gold_dir))
+    job = partial(keep_views_current, gold_dir=gold_dir)
+    replay(read_input(spark, data_dir, "raw_listings"), job)
     return read_views(spark, gold_dir)
 
 

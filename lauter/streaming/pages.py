@@ -16,7 +16,10 @@ from lauter.streaming.running import replay
 ATTEMPT = ["run_id", "attempt"]
 
 _PAGE = "run_id bigint, attempt int, page int, n_records bigint, content string"
-_BREAK = "run_id bigint, attempt int, first_page bigint, last_page int, stop_page bigint, stop_reason string"
+_BREAK = (
+    "run_id bigint, attempt int, first_page bigint, last_page int, "
+    "stop_page bigint, stop_reason string"
+)
 
 
 class PageCommitter:
@@ -30,12 +33,14 @@ class PageCommitter:
     def __init__(self, runs: DataFrame, folder: str):
         self.spark, self.folder = runs.sparkSession, folder
         self.ranges = with_paging_defaults(runs).select("run_id", "first_page", "last_page")
-        self.pages = Table(self.spark, f"{folder}/pages", f"{_PAGE}, batch bigint", ["batch"]).prepare()
+        self.pages = Table(self.spark, f"{folder}/pages", f"{_PAGE}, batch bigint", ["batch"])
+        self.pages.prepare()
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         judged = responses.withColumn("n_records", delivered_records())
         content = F.when(F.col("n_records") > 0, one_line("body")).alias("content")
-        return judged.select(*RESPONSE_KEY, "n_records", content).writeStream.foreachBatch(self.commit)
+        pages = judged.select(*RESPONSE_KEY, "n_records", content)
+        return pages.writeStream.foreachBatch(self.commit)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         old_breaks, old_held = (table.prepare().read() for table in self._handover(batch_id - 1))
@@ -52,7 +57,9 @@ class PageCommitter:
             is_held = (page == stop) | ((page > stop) & (F.col("stop_reason") == "missing"))
             held.replace(waiting.where(is_held).dropDuplicates(RESPONSE_KEY))
             due = waiting.where(page < stop).dropDuplicates(RESPONSE_KEY)
-            self.pages.put_partitions(due.withColumn("batch", F.lit(batch_id)), batch_id, as_shuffled)
+            self.pages.put_partitions(
+                due.withColumn("batch", F.lit(batch_id)), batch_id, as_shuffled
+            )
 
     def progress(self) -> DataFrame:
         """Per attempt seen so far, its last committed page and the records committed."""
@@ -60,7 +67,8 @@ class PageCommitter:
         totals = self.pages.read().groupBy(ATTEMPT).agg(
             F.max("page").alias("committed_through"), F.sum("n_records").alias("n_records")
         )
-        return breaks.prepare().read().select(ATTEMPT).join(totals, ATTEMPT, "left").fillna(0, "n_records")
+        attempts = breaks.prepare().read().select(ATTEMPT)
+        return attempts.join(totals, ATTEMPT, "left").fillna(0, "n_records")
 
     def _starts(self, arrived: DataFrame, old_breaks: DataFrame) -> DataFrame:
         """The page range that is still open for each attempt of a known run."""
@@ -75,6 +83,7 @@ class PageCommitter:
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each attempt is committed once all its responses have streamed in."""
-    committer = PageCommitter(read_input(spark, data_dir, "fetch_runs"), work_folder(spark, "pages"))
+    runs = read_input(spark, data_dir, "fetch_runs")
+    committer = PageCommitter(runs, work_folder(spark, "pages"))
     replay(read_input(spark, data_dir, "api_responses"), committer.writer)
     return committer.progress()

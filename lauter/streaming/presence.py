@@ -59,13 +59,16 @@ class PresenceTracker:
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("first_seen", "last_seen")
         reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("is_new", F.unix_micros("first_seen") - F.unix_micros(reached) > self.gap_micros)
+        pause = F.unix_micros("first_seen") - F.unix_micros(reached)
+        marked = pieces.withColumn("is_new", pause > self.gap_micros)
         return _summed_up(marked.withColumn("group", F.count_if("is_new").over(in_order)))
 
 
 def _summed_up(pieces: DataFrame) -> DataFrame:
     spells = pieces.groupBy("id", "group").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("n_records").alias("n_records")
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_records").alias("n_records"),
     )
     return spells.drop("group").withColumn("last_date", utc_date("last_seen"))
 

@@ -12,42 +12,53 @@ from lauter.sources.scratch import work_folder
 from lauter.sources.tables import sized_files
 
 _STATE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State without a watermark keeps growing, so it belongs on disk and not on the executors' heap.
 _STATE_ON_DISK = {
-    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.providerClass": _ROCKSDB,
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, **trigger
+) -> StreamingQuery:
     """Start a job, or resume it from the progress in ``checkpoint_dir``, a shared folder.
 
     Without a ``trigger`` such as ``processingTime="1 minute"``, it takes what is there and stops.
     """
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or {"availableNow": True}))
+    unset = {
+        key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None
+    }
+    trigger = trigger or {"availableNow": True}
+    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
+    # The query keeps a copy of the settings that it is started with.
     with settings(spark, unset), listing_in_one_wave(spark), sized_files(spark):
         return writer.start()
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3
+) -> None:
     """Stream a table through ``job`` in several deliveries, stopping and resuming before the last.
 
     Rows are dealt to the deliveries regardless of their content, so they arrive out of order and
     copies arrive apart.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, work_folder(spark, "stream"))
+    root = work_folder(spark, "stream")
+    outbox, inbox = Folder(spark, f"{root}/outbox"), Folder(spark, f"{root}/inbox")
     delivery = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/outbox")
-    names = [name for name in folder.names("outbox") if name.startswith("delivery=")]
-    files_per_batch = min((len(folder.names(f"outbox/{name}")) for name in names), default=1)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.path)
+    names = [name for name in outbox.names() if name.startswith("delivery=")]
 
-    inbox = Folder(spark, f"{folder.path}/inbox")
     inbox.create()
-    reader = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    files_per_batch = max((len(outbox.names(name)) for name in names), default=1)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    stream = spark.readStream.schema(rows.schema).options(**options).parquet(inbox.path)
     for arriving in (names[:-1], names[-1:]):
         for name in arriving:
-            folder.file_system.rename(folder.hadoop_path(f"outbox/{name}"), inbox.hadoop_path(name))
-        start(spark, job(reader.parquet(inbox.path)), f"{folder.path}/progress").awaitTermination()
+            if not inbox.file_system.rename(outbox.hadoop_path(name), inbox.hadoop_path(name)):
+                raise OSError(f"Could not deliver {name} to {inbox.path}")
+        start(spark, job(stream), f"{root}/progress").awaitTermination()

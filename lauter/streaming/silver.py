@@ -1,6 +1,7 @@
 """Keep tables of listings current from a stream."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def appended_silver_at(spark: SparkSession, path: str) -> Table:
 
 
 def append_to_silver(files: DataFrame, silver_dir: str) -> DataStreamWriter:
-    """Clean a stream of bronze files into silver. The file sink's log makes each count exactly once."""
+    """Clean a stream of bronze files into silver, exactly once by the file sink's log."""
     silver = appended_silver_at(files.sparkSession, silver_dir)
     records = clean(records_of(files)).select(silver.schema.names).hint("rebalance", *LOCATION)
     return records.writeStream.format("parquet").partitionBy(*LOCATION).option("path", silver.path)
@@ -60,26 +61,29 @@ def announce_new(fetched: DataFrame, directory: DataFrame, path: str) -> DataStr
     announcements = announcements_at(spark, path).prepare()
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        earliest = clean(first_row(batch, ["id"], RECENCY)).withColumn("fetch_date", utc_date("fetched_at"))
-        with materialized(earliest.select(announcements.schema.names), spark) as candidates:
+        earliest = clean(first_row(batch, ["id"], RECENCY)).select(announcements.schema.names)
+        with materialized(earliest, spark) as candidates:
             # Narrowing the directory to the batch's ids first lets a small batch do without
             # shuffling the directory.
-            known = lookup(directory.select("id"), candidates.select("id"), ["id"], "semi").distinct()
+            listed = lookup(directory, candidates.select("id"), ["id"], "semi")
+            known = listed.select("id").distinct()
             with materialized(candidates.join(known, "id", "anti")) as unknown:
                 _merge_first(announcements, unknown, RECENCY)
 
-    return identified(fetched).writeStream.foreachBatch(merge)
+    dated = identified(fetched).withColumn("fetch_date", utc_date("fetched_at"))
+    return dated.writeStream.foreachBatch(merge)
 
 
 def _merge_first(table: Table, candidates: DataFrame, order: Sequence[Column | str]) -> None:
-    """Keep the stored row or the candidate, whichever comes first. Doing so twice changes nothing."""
+    """Keep the stored row or the candidate, whichever comes first. A replay changes nothing."""
     table.merge(candidates, ["id"], lambda rows: first_row(rows, ["id"], order))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver once all bronze files have streamed in, each record with the file it came from."""
     silver_dir = work_folder(spark, "silver")
-    replay(read_input(spark, data_dir, "bronze_files"), lambda files: append_to_silver(files, silver_dir))
+    job = partial(append_to_silver, silver_dir=silver_dir)
+    replay(read_input(spark, data_dir, "bronze_files"), job)
     stored = appended_silver_at(spark, silver_dir).read()
     return stored.select(*FILE_KEY, *stored.drop(*FILE_KEY).columns)
 
@@ -87,13 +91,15 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per listing, from a stream with repeats and late, older versions."""
     silver_dir = work_folder(spark, "silver")
-    replay(read_input(spark, data_dir, "daily_listings"), lambda fetched: keep_current(fetched, silver_dir))
+    job = partial(keep_current, silver_dir=silver_dir)
+    replay(read_input(spark, data_dir, "daily_listings"), job)
     return current_silver_at(spark, silver_dir).read()
 
 
 def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that the fetch stream has and the known directory lacks, once each."""
-    directory, path = read_input(spark, data_dir, "raw_listings"), work_folder(spark, "announcements")
-    replay(read_input(spark, data_dir, "daily_listings"), lambda fetched: announce_new(fetched, directory, path))
+    path = work_folder(spark, "announcements")
+    job = partial(announce_new, directory=read_input(spark, data_dir, "raw_listings"), path=path)
+    replay(read_input(spark, data_dir, "daily_listings"), job)
     stored = announcements_at(spark, path).read()
     return stored.select("id", F.col("fetched_at").alias("first_fetched_at"), "name", *LOCATION)

@@ -1,4 +1,4 @@
-"""Input tables full of ties, nulls, copies, gaps and edge values. All of it is made up for tests."""
+"""Input tables full of ties, nulls, copies, gaps and edge values, all made up for the tests."""
 
 import json
 import math
@@ -10,7 +10,18 @@ from tests.support import at
 _STREETS = [None, "", "1 Mill St.", "1 MILL ST", "12 1/2 O'Neil  Rd", "???", "Unit\t5", "2 Elm"]
 _STATES = [None, "", "Zal", "ZAL", " zal 9", "Zál", "Zál", "null", "Ор-Ли", "‘Iō’", "하늘"]
 _CHOICES = {
-    "name": [None, "", " ", "ab", "Alder Ales", "alder ale", "Older Ales!", "Elm 🍺", '}],"\\', "𝒜𝒜b"],
+    "name": [
+        None,
+        "",
+        " ",
+        "ab",
+        "Alder Ales",
+        "alder ale",
+        "Older Ales!",
+        "Elm 🍺",
+        '}],"\\',
+        "𝒜𝒜b",
+    ],
     "brewery_type": [None, "", "micro", "MICRO", " micro", "bar", "closed"],
     "address_1": _STREETS,
     "address_2": [None, None, "Suite #4", "　Bay 2 "],
@@ -19,7 +30,18 @@ _CHOICES = {
     "state_province": _STATES,
     "postal_code": [None, "", "01234", "K49 3j", "٣9-é", "9 "],
     "country": [None, "123", "Brünhavia", "BRÜNHAVIA.", "Brunhavia ", *["United Tarvane"] * 6],
-    "phone": [None, None, None, "", "n/a", "0000000", "555-0101", "+5550101", "555 0102²", "555010"],
+    "phone": [
+        None,
+        None,
+        None,
+        "",
+        "n/a",
+        "0000000",
+        "555-0101",
+        "+5550101",
+        "555 0102²",
+        "555010",
+    ],
     "website_url": [None, "", "none", " HTTP://WWW.a.example:80", "a.example#x", "www.www.b.test/"],
     "state": [*_STATES, *["Vengoral-Zalmo"] * 8],
     "street": _STREETS,
@@ -54,7 +76,12 @@ def awkward_tables(seed):
         "fetch_runs": runs,
         "api_responses": _with_copies(dice, _responses(dice, [*runs[2:], {"run_id": 999}])),
         "review_pairs": [
-            (pair_id, _id(dice, 200) or "x", _id(dice, 200) or "x", dice.choice([None, True, False]))
+            (
+                pair_id,
+                _id(dice, 200) or "x",
+                _id(dice, 200) or "x",
+                dice.choice([None, True, False]),
+            )
             for pair_id in range(-8, 60)
         ],
     }
@@ -76,7 +103,10 @@ def _listing(dice, n_ids):
             dice.choice(_ODD_POSITIONS),
             (40.0, -70.0),
             (round(dice.gauss(40, 0.012), 4), round(dice.gauss(-70, 0.012), 4)),
-            (round(dice.gauss(-10, 0.004), 4), dice.choice([-1, 1]) * (180 - dice.randrange(9) / 1e3)),
+            (
+                round(dice.gauss(-10, 0.004), 4),
+                dice.choice([-1, 1]) * (180 - dice.randrange(9) / 1e3),
+            ),
         ]
     )
     fields = {name: dice.choice(values) for name, values in _CHOICES.items()}
@@ -153,7 +183,11 @@ def _responses(dice, runs):
                     (200, 30_001, body),
                     (400, 7, body),
                     (None, 9, None),
-                    (200, 9, dice.choice([None, body[:-1], '{"id": "x"}', "[] oops", "[{'id': 1}]"])),
+                    (
+                        200,
+                        9,
+                        dice.choice([None, body[:-1], '{"id": "x"}', "[] oops", "[{'id': 1}]"]),
+                    ),
                 ]
                 answer = dice.choice([*odd, *[(200, dice.randrange(99), body)] * 14])
                 rows.append((run["run_id"], attempt, page, *answer))

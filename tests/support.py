@@ -47,7 +47,9 @@ def bag(rows, *columns):
     """The rows of a DataFrame, or some of their columns, as a multiset of tuples."""
     collected = (rows.select(*columns) if columns else rows).collect()
     # Tuples with a NaN are equal only if it is the very same object.
-    return Counter(tuple(value if value == value else math.nan for value in row) for row in collected)
+    return Counter(
+        tuple(value if value == value else math.nan for value in row) for row in collected
+    )
 
 
 def defined(data_dir, name):

@@ -41,6 +41,12 @@ def test_both_readers_give_the_same_records(spark, folder, content, expected):
         assert list(map(tuple, records.select("id", "phone", "longitude").collect())) == expected
 
 
+def test_a_strict_read_refuses_a_malformed_file(spark, folder):
+    write_files(files_of(spark, "[{}", "[{}]"), folder("bronze"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_json(spark, folder("bronze"), mode="FAILFAST").collect()
+
+
 def test_a_page_is_replaced_by_name_and_the_others_stay(spark, folder):
     assert write_files(files_of(spark, "[1]", "[2]"), folder("bronze")) == 2
     write_files(files_of(spark, "[3]"), folder("bronze"))

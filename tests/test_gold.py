@@ -64,7 +64,9 @@ def test_counts_carry_forward_over_runs_and_stops(spark, folder, awkward_dir, mo
         patch.setattr(Table, "upsert", stop)
         apply_arrivals(daily, gold_dir, through=dates[8])
     assert_as_defined(
-        apply_arrivals(daily, gold_dir).read().select("as_of_date", *VIEWS["by_type_location"], "count"),
+        apply_arrivals(daily, gold_dir)
+        .read()
+        .select("as_of_date", *VIEWS["by_type_location"], "count"),
         awkward_dir,
         "gold_incremental",
     )

@@ -102,7 +102,9 @@ def test_a_score_ignores_held_out_verdicts_and_the_order_of_the_pair(spark, awkw
     raw, pairs = (read_input(spark, awkward_dir, name) for name in ("raw_listings", "review_pairs"))
     verdict = F.when(F.col("pair_id") % 4 == 0, True).otherwise(F.col("is_match"))
     altered = pairs.withColumns({"id_a": F.col("id_b"), "id_b": F.col("id_a"), "is_match": verdict})
-    one, other = ({r.pair_id: r.score for r in score_pairs(p, raw).collect()} for p in (pairs, altered))
+    one, other = (
+        {r.pair_id: r.score for r in score_pairs(p, raw).collect()} for p in (pairs, altered)
+    )
     assert one == pytest.approx(other, abs=1e-9)
 
 
@@ -135,5 +137,7 @@ def test_anomaly_ranks_follow_the_scores(spark, awkward_dir):
     rows = listing_anomaly_scores(spark, awkward_dir).collect()
     assert len(rows) == len(input_rows(awkward_dir, "raw_listings"))
     for row in rows:
-        odder = [other for other in rows if other.country == row.country and other.score > row.score]
+        odder = [
+            other for other in rows if other.country == row.country and other.score > row.score
+        ]
         assert row.country_rank == len(odder) + 1

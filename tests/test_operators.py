@@ -12,6 +12,7 @@ from lauter.operators.edit_distance import close_texts
 from lauter.operators.frequent import frequent_values
 from lauter.operators.jaccard import similar_texts
 from lauter.operators.joins import lookup
+from lauter.operators.pairs import owner_pairs
 from lauter.operators.quantiles import exact_quantiles
 from lauter.operators.ranking import top_rows
 from lauter.operators.running import OrderedGroups, Running
@@ -54,10 +55,14 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 def test_running_aggregates(spark, hot_rows, n_hot):
     dice = random.Random(0)
     groups = {
-        key: {place: dice.choice([None, dice.randrange(50)]) for place in dice.sample(range(200), n)}
+        key: {
+            place: dice.choice([None, dice.randrange(50)]) for place in dice.sample(range(200), n)
+        }
         for key, n in [("hot", 90), (None, 60), ("cold", 7), ("single", 1)]
     }
-    flat = [(key, place, value) for key, values in groups.items() for place, value in values.items()]
+    flat = [
+        (key, place, value) for key, values in groups.items() for place, value in values.items()
+    ]
     rows = frame(spark, "key string, place int, value int", flat)
 
     ordered = OrderedGroups(rows, ["key"], "place", F.floor(F.col("place") / 7), hot_rows)
@@ -102,7 +107,9 @@ def test_connected_components(spark, finish_edges):
     for one, other in edges:
         joined = members[one] | members[other]
         members.update(dict.fromkeys(joined, joined))
-    expected = Counter((node, min(all_), len(all_)) for node, all_ in members.items() if len(all_) > 1)
+    expected = Counter(
+        (node, min(all_), len(all_)) for node, all_ in members.items() if len(all_) > 1
+    )
     graph = frame(spark, "one string, other string", edges + edges[:5])
     assert bag(connected_components(graph, finish_edges)) == expected
 
@@ -119,11 +126,17 @@ def edit_distance(one, other):
 def mistyped(dice, text, n_edits, alphabet):
     for _ in range(n_edits):
         place = dice.randint(0, len(text))
-        text = text[:place] + dice.choice(["", dice.choice(alphabet)]) + text[place + dice.randint(0, 1) :]
+        text = (
+            text[:place]
+            + dice.choice(["", dice.choice(alphabet)])
+            + text[place + dice.randint(0, 1) :]
+        )
     return text
 
 
-@pytest.mark.parametrize(("max_edits", "crowd_factor"), [(2, 1e6), (2, 0.25), (2, 0), (1, 0.25), (3, 0.1)])
+@pytest.mark.parametrize(
+    ("max_edits", "crowd_factor"), [(2, 1e6), (2, 0.25), (2, 0), (1, 0.25), (3, 0.1)]
+)
 def test_close_texts_finds_every_pair(spark, max_edits, crowd_factor):
     dice, alphabet = random.Random(0), "ab하𝒜"
     stems = ["".join(dice.choices(alphabet, k=length)) for length in [*range(12), 25, 40]]
@@ -158,11 +171,24 @@ def test_similar_texts_are_exact_and_nearly_complete(spark, crowded_bucket):
     assert len(pairs) == len(found) >= 0.99 * len(expected) > 200
 
 
+@pytest.mark.parametrize("ids_per_salt", [100, 3])
+def test_owner_pairs_come_once_whether_salted_or_not(spark, ids_per_salt):
+    texts = dict(enumerate(["popular"] * 20 + ["close"] * 5 + ["far"]))
+    owners = frame(spark, "id int, text string", texts.items())
+    matches = frame(spark, "text_a string, text_b string, edits int", [("popular", "close", 1)])
+    expected = [(a, b, int(texts[a] != texts[b])) for a, b in combinations(range(25), 2)]
+    assert bag(owner_pairs(matches, owners, {"edits": 0}, ids_per_salt)) == Counter(expected)
+
+
 def test_frequent_values_stay_within_their_error(spark):
     dice = random.Random(0)
     values = [dice.choice([None, str(int(dice.paretovariate(0.4)))]) for _ in range(40_000)]
     rows = frame(spark, "a string, b string", [(value, None) for value in values]).repartition(3)
-    found = defaultdict(int, list(bag(frequent_values(rows, "ab", 0.02, 0.01), "value", "estimated_rows")))
+    found = defaultdict(
+        int, list(bag(frequent_values(rows, "ab", 0.02, 0.01), "value", "estimated_rows"))
+    )
     counts = Counter(filter(None, values))
     assert {value for value, count in counts.items() if count >= 800} <= found.keys()
-    assert all(0 <= counts[value] - estimate <= 400 <= estimate for value, estimate in found.items())
+    assert all(
+        0 <= counts[value] - estimate <= 400 <= estimate for value, estimate in found.items()
+    )

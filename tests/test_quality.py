@@ -34,7 +34,9 @@ def test_location_variants_match_a_plain_grouping(spark, request, tables):
 
 def test_all_rows_are_stored_under_their_canonical_location(spark, folder, awkward_dir):
     silver = clean_listings(spark, awkward_dir)
-    mapping = {row[:2]: row[3:5] for row in store_by_canonical_location(silver, folder("t")).collect()}
+    mapping = {
+        row[:2]: row[3:5] for row in store_by_canonical_location(silver, folder("t")).collect()
+    }
     locations = bag(silver, "country", "state").elements()
     expected = Counter(mapping.get(location, location) for location in locations)
     assert bag(spark.read.parquet(folder("t")), "country", "state") == expected

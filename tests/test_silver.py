@@ -23,7 +23,9 @@ from tests.support import assert_as_defined, at, bag, data_files, defined_rows,
 
 
 def listings(spark, *rows):
-    return frame(spark, "raw_listings", [dict(zip(("id", "country", "state"), row)) for row in rows])
+    return frame(
+        spark, "raw_listings", [dict(zip(("id", "country", "state"), row)) for row in rows]
+    )
 
 
 def test_a_missing_bronze_folder_fails_the_stage(spark, folder):
@@ -77,7 +79,12 @@ def test_a_partition_refresh_equals_a_rebuild_and_keeps_unchanged_files(spark, f
         return {"country": "x", "state": state} | fields
 
     old = [in_state("same"), in_state("gone"), in_state("doubled"), in_state("shifted", id="a")]
-    new = [in_state("same"), in_state(None), *[in_state("doubled")] * 2, in_state("shifted", name="a")]
+    new = [
+        in_state("same"),
+        in_state(None),
+        *[in_state("doubled")] * 2,
+        in_state("shifted", name="a"),
+    ]
     silver = replace_silver(frame(spark, "raw_listings", old), folder("silver"))
     before, wanted = data_files(silver.path), clean(frame(spark, "raw_listings", new))
 
@@ -150,7 +157,9 @@ def test_the_change_feed_carries_the_new_values(spark):
         fetched(3, None, at(4)),
     ]
     changes = change_feed(frame(spark, "daily_listings", rows))
-    assert set(bag(changes, F.day("fetch_date"), "change", "changed_columns", "new_values.name")) == {
+    assert set(
+        bag(changes, F.day("fetch_date"), "change", "changed_columns", "new_values.name")
+    ) == {
         (1, "insert", None, "Old"),
         (3, "update", "name,phone", "New"),
         (4, "delete", None, None),

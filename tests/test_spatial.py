@@ -99,7 +99,9 @@ def assert_settled(assigned, n_hubs):
     hubs = rows[["hub", "hub_latitude", "hub_longitude"]].drop_duplicates().sort_values("hub")
     assert list(hubs.hub) == list(range(n_hubs))
     points = unit_vectors(rows.latitude, rows.longitude)
-    apart = np.linalg.norm(points[:, None] - unit_vectors(hubs.hub_latitude, hubs.hub_longitude), axis=2)
+    apart = np.linalg.norm(
+        points[:, None] - unit_vectors(hubs.hub_latitude, hubs.hub_longitude), axis=2
+    )
     own = apart[np.arange(len(rows)), rows.hub]
     assert ((own - apart.min(axis=1)) * EARTH_RADIUS_M < 0.01).all()
     best = sum(single_hub_cost(points[rows.hub == hub]) for hub in hubs.hub)

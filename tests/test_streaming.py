@@ -54,7 +54,9 @@ def test_a_page_waits_for_those_before_it(spark, folder, deliver):
     committer = PageCommitter(frame(spark, "fetch_runs", [(1, 1, at(1))]), folder("pages"))
 
     def after(*pages, status=200):
-        deliver(committer.writer, "api_responses", [(1, 1, page, status, 5, "[{}]") for page in pages])
+        deliver(
+            committer.writer, "api_responses", [(1, 1, page, status, 5, "[{}]") for page in pages]
+        )
         return sorted(row.page for row in committer.pages.read().collect())
 
     assert after(3, 2, 5) == []
@@ -102,7 +104,9 @@ def test_an_earlier_record_corrects_an_announcement(spark, folder, deliver):
     directory = frame(spark, "raw_listings", [{"id": "known"}, {}])
 
     def send(*rows):
-        deliver(lambda rows: silver.announce_new(rows, directory, folder("new")), "daily_listings", rows)
+        deliver(
+            lambda rows: silver.announce_new(rows, directory, folder("new")), "daily_listings", rows
+        )
         return bag(silver.announcements_at(spark, folder("new")).read(), "id", "name")
 
     assert send(fetched(1, "known", at(2)), fetched(2, "a", at(2), name="B")) == {("a", "B"): 1}
