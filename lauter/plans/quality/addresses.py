@@ -118,11 +118,8 @@ def _take_house_number(parts: DataFrame) -> DataFrame:
     street = F.col("street")
     first, last = F.col("number_first"), ~F.col("number_first")
     stands_first = F.when(street.rlike(leading), True).when(street.rlike(trailing), False)
-    number = (
-        F.when(first, F.regexp_extract(street, leading, 1))
-        .when(last, F.regexp_extract(street, trailing, 1))
-        .otherwise(None)
-    )
+    at_start, at_end = (F.regexp_extract(street, pattern, 1) for pattern in (leading, trailing))
+    number = F.when(first, at_start).when(last, at_end)
     rest = (
         F.when(first, F.regexp_replace(street, leading, ""))
         .when(last, F.regexp_replace(street, trailing, ""))
