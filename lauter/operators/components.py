@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     edges = materialize(_simple(edges))
     steps = []
     while not steps or edges.count() > finish_edges:
-        steps.append(materialize(_leaders(edges, seed=len(steps))))
+        steps.append(materialize(_leaders(edges, step=len(steps))))
         for end in ("a", "b"):
             edges = lookup(edges, steps[-1].toDF(end, f"new_{end}"), [end])
         edges = materialize(_simple(edges.select("new_a", "new_b")))
@@ -50,13 +50,18 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(a != b).select(a.alias("a"), b.alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: the one with the smallest hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each node's ``leader``: the first among itself and its neighbours in this step's order.
 
-    def hashed(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+    The opening step orders nodes by their own value, which collapses at once every star that has
+    its smallest node in the middle.
+    """
+
+    def ranked(end: str) -> Column:
+        place = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(place.alias("place"), F.col(end).alias("node"))
 
-    offer = F.least(hashed("a"), hashed("b")).alias("offer")
+    offer = F.least(ranked("a"), ranked("b")).alias("offer")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 

@@ -52,16 +52,17 @@ def density_clusters(
     placed = lookup(in_cells, dense.drop("summary"), ["cell"], "left").withColumns(own_node)
     placed = materialize(placed)
 
-    contacts = materialize(_contacts(placed.where(~F.col("is_dense")), placed, radius_m))
-    totals = contacts.groupBy("node").agg(F.sum("count").alias("n_neighbours"))
-    sparse_core = totals.where(F.col("n_neighbours") >= min_neighbours)
-    core = materialize(dense.select("node").union(sparse_core.select("node")))
+    sparse = materialize(_surroundings(placed.where(~F.col("is_dense")), placed, radius_m))
+    is_core = F.col("n_neighbours") >= min_neighbours
+    core = dense.select("node").union(sparse.where(is_core).select("node"))
+    contacts = sparse.withColumn("other", F.explode("others"))
 
-    to_core = lookup(contacts, core.toDF("other"), ["other"], "semi").select(_LINK)
+    links = lookup(contacts.where(is_core), core.toDF("other"), ["other"], "semi").select(_LINK)
     between_cells = _touching_cells(dense, placed.where("is_dense"), radius_m, edge, few_points)
-    components = connected_components(to_core.join(core, "node", "semi").union(between_cells))
+    components = connected_components(links.union(between_cells))
 
-    labelled = lookup(placed, _roles(core, to_core, components), ["node"], "left")
+    roles = _roles(core, contacts.where(~is_core), components)
+    labelled = lookup(placed, roles, ["node"], "left")
     return labelled.select("id", F.coalesce("role", F.lit("alone")).alias("role"), "cluster")
 
 
@@ -76,22 +77,29 @@ def _summary() -> Column:
     ).alias("summary")
 
 
-def _contacts(sparse: DataFrame, placed: DataFrame, radius_m: int) -> DataFrame:
-    """For each sparse point's ``node``, the ``count`` of its neighbours in each ``other`` node."""
+def _surroundings(sparse: DataFrame, placed: DataFrame, radius_m: int) -> DataFrame:
+    """Each sparse point's ``node``, its ``n_neighbours``, and their nodes as ``others``.
+
+    Few cells are in reach and each has few nodes, so ``others`` is short however dense they are.
+    """
     edge = 2.0 * (radius_m + 1)
     cubes = cube_keys_within(radius_m + SEARCH_MARGIN_M, edge)
     probes = sparse.select(F.explode(cubes).alias("cube"), "node", *HERE)
     targets = placed.select(cube_key(edge), "node", *HERE).toDF("cube", "other", *THERE)
-    are_neighbours = (F.col("node") != F.col("other")) & (distance_m(HERE, THERE) <= radius_m)
-    return lookup(probes, targets, ["cube"]).where(are_neighbours).groupBy(_LINK).count()
+    return (
+        lookup(probes, targets, ["cube"])
+        .where((F.col("node") != F.col("other")) & (distance_m(HERE, THERE) <= radius_m))
+        .groupBy("node")
+        .agg(F.count("*").alias("n_neighbours"), F.collect_set("other").alias("others"))
+    )
 
 
-def _roles(core: DataFrame, to_core: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``cluster`` and ``role`` of every core node, and of every node next to one."""
+def _roles(core: DataFrame, contacts: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``cluster`` and ``role`` of each core node, and of each other node that touches one."""
     cluster = F.coalesce("component", "node").alias("cluster")
-    clusters = core.join(components, "node", "left").select("node", cluster)
+    clusters = materialize(core.join(components, "node", "left").select("node", cluster))
     borders = (
-        lookup(to_core.join(core, "node", "anti"), clusters.toDF("other", "cluster"), ["other"])
+        lookup(contacts, clusters.toDF("other", "cluster"), ["other"])
         .groupBy("node")
         .agg(F.min("cluster"), F.lit("border"))
     )
@@ -109,23 +117,36 @@ def _touching_cells(
     """
     samples = [tuple(f"{side}.sample.{name}" for name in HERE) for side in ("a", "b")]
     pairs = _adjacent(dense, reach=math.ceil((radius_m + SEARCH_MARGIN_M) / edge))
-    links = []
+    certain, compared = [], []
     while True:
         pairs = materialize(pairs.where(_box_gap() <= radius_m + SEARCH_MARGIN_M))
-        settled = pairs.where(distance_m(*samples) <= radius_m).select(_LINK)
+        certain.append(pairs.where(distance_m(*samples) <= radius_m).select(_LINK))
         is_small = (F.least("a.n", "b.n") <= few_points) | F.lit(edge < _SMALLEST_EDGE_M)
         cells = {"in_a": F.col("a.cell"), "in_b": F.col("b.cell"), "is_small": is_small}
-        undecided = lookup(pairs, settled, _LINK, "anti").withColumns(cells).select(*_LINK, *cells)
-        links += [settled, _compare_points(undecided.where("is_small"), members, radius_m)]
+        undecided = lookup(pairs, certain[-1], _LINK, "anti").withColumns(cells)
+        undecided = undecided.select(*_LINK, *cells)
+        compared.append(_compare_points(undecided.where("is_small"), members, radius_m))
 
         crowded = undecided.where(~F.col("is_small"))
         if crowded.isEmpty():
-            return reduce(DataFrame.union, links)
+            break
+        crowded = materialize(_unbridged(crowded, reduce(DataFrame.union, certain)))
+        if crowded.isEmpty():
+            break
         edge /= 4
         members = _in_smaller_cells(members, crowded, edge)
         parts = members.groupBy("parent", "cell").agg(_summary()).drop("cell")
         pairs = lookup(crowded, parts.toDF("in_a", "a"), ["in_a"])
         pairs = lookup(pairs, parts.toDF("in_b", "b"), ["in_b"])
+    return reduce(DataFrame.union, certain + compared)
+
+
+def _unbridged(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Drop the pairs whose cells are both linked to a third. A dense area is full of those."""
+    both_ways = links.union(links.select("other", "node")).distinct()
+    halfway = pairs.select(_LINK).distinct().join(both_ways.toDF("node", "third"), "node")
+    bridged = halfway.join(both_ways.toDF("other", "third"), ["other", "third"], "semi")
+    return pairs.join(bridged, _LINK, "anti")
 
 
 def _adjacent(dense: DataFrame, reach: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.cleaning import cleaned
-from lauter.functions.text import empty_to_null, fold
+from lauter.functions.text import empty_to_null
 from lauter.operators.joins import lookup
 from lauter.operators.ranking import commonest
 from lauter.sources.inputs import read_input
@@ -76,6 +76,7 @@ def standardize_addresses(raw: DataFrame) -> DataFrame:
     """
     parts = materialize(split_addresses(raw))
     spellings = _usual(parts, ["country", "street_type"], "spelling")
+    spellings = spellings.withColumn("spelling", F.initcap("spelling"))
     orders = _usual(parts, ["country"], "number_first")
     parts = parts.drop("spelling", "number_first")
     parts = lookup(parts, spellings, ["country", "street_type"], "left")
@@ -99,7 +100,8 @@ def split_addresses(raw: DataFrame) -> DataFrame:
 def _street_and_extra(raw: DataFrame) -> DataFrame:
     """The ``street`` with its number, and as ``extra`` whatever follows it on the three lines."""
     # Unlike cleaning, this passes over a street of nothing but punctuation.
-    first_line = F.coalesce(*(F.when(fold(c) != "", F.col(c)) for c in ("street", "address_1")))
+    lines = (F.col("street"), F.col("address_1"))
+    first_line = F.coalesce(*(F.when(line.rlike(r"[\p{L}\p{N}]"), line) for line in lines))
     head, tail = F.get("pieces", 0), F.get("pieces", 1)
     before_units = rf"[ ,]+(?=(?:{_UNIT}[ ,]*)++$)"
     return (
@@ -137,7 +139,7 @@ def _take_street_type(parts: DataFrame) -> DataFrame:
     return (
         parts.withColumn("street", _standard_words(street))
         .withColumn("street_type", _meaning(last_word, STREET_TYPES))
-        .withColumns({"spelling": F.when(has_type, F.initcap(last_word)), "street": rest})
+        .withColumns({"spelling": F.when(has_type, F.lower(last_word)), "street": rest})
     )
 
 
@@ -150,7 +152,8 @@ def _tidy(text: Column) -> Column:
 def _meaning(word: Column, words: Mapping[str, Sequence[str]]) -> Column:
     """The entry of ``words`` that a word is or abbreviates, else null."""
     meanings = {form: full for full, short in words.items() for form in (full.lower(), *short)}
-    return F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))[fold(word)]
+    table = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
+    return table[F.replace(F.lower(word), F.lit("."))]
 
 
 def _standard_words(street: Column) -> Column:
