@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lauter.schema import RAW_SCHEMA, TEXT_COLUMNS
+from lauter.schema import RAW_SCHEMA
 
 # The name of a landed page, from its number and page size, and the pattern that reads both back.
 FILE_NAME_FORMAT = "raw_page=%d_items=%d.json"
@@ -13,10 +13,9 @@ FILE_NAME_PATTERN = r"\Araw_page=([0-9]+)_items=([0-9]+)\.json\z"
 # Spark's reader accepts these two extensions of JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Anchored on the colon and looking back for the field name, which is several times faster.
-_FRACTION_IN_TEXT_FIELD = (
-    rf':(?=\s*+-?\d++[.eE])(?<="(?:{"|".join(TEXT_COLUMNS)})"\s{{0,4}}:)\s*+([-+.\deE]++)'
-)
+# A number with a fraction or exponent as the value of any field but longitude and latitude. In
+# JSON, a quote between a word character and a colon can only be the end of a field name.
+_FRACTION_IN_TEXT_FIELD = r':(?<=\w":)(?<!itude":)\s*+(-?\d++[.eE][-+.\deE]*+)'
 
 
 def page_file_name(page: Column | str, per_page: Column | str) -> Column:

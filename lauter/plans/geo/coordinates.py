@@ -1,4 +1,4 @@
-"""Judge and fill coordinates by the median position of the other listings in the same place."""
+"""Check and fill coordinates by the median position of the other listings in the same place."""
 
 from collections.abc import Sequence
 

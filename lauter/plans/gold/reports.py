@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.contacts import web_host
-from lauter.functions.geo import valid_coordinates
+from lauter.functions.geo import HERE, valid_coordinates
 from lauter.functions.text import is_filled
 from lauter.operators.joins import lookup
 from lauter.operators.ranking import commonest, top_rows
@@ -18,6 +18,9 @@ from lauter.sources.tables import store
 # The width of a map cell in degrees, by zoom level.
 CELL_DEGREES = (8.0, 1.0, 0.125)
 
+# Coordinates are summed as whole numbers of these, so that a mean does not depend on row order.
+_UNITS_PER_DEGREE = 1e12
+
 
 def location_rollup(silver: DataFrame) -> DataFrame:
     """Records, distinct listings and contact coverage at each level from world to city."""
@@ -89,7 +92,8 @@ def map_tiles(silver: DataFrame) -> DataFrame:
     Rows are counted once, in the finest cells. The coarser levels are summed from those.
     """
     finest = CELL_DEGREES[-1]
-    sums = ["count", "latitude", "longitude"]
+    units = {axis: F.floor(F.col(axis) * _UNITS_PER_DEGREE + 0.5) for axis in HERE}
+    sums = [F.sum(units[axis].cast("decimal(38,0)")).alias(axis) for axis in HERE]
     fine_cells = (
         silver.where(valid_coordinates())
         .groupBy(
@@ -97,22 +101,23 @@ def map_tiles(silver: DataFrame) -> DataFrame:
             F.floor(F.col("latitude") / finest).alias("y"),
             "brewery_type",
         )
-        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in sums[1:]))
+        .agg(F.count("*").alias("count"), *sums)
     )
     cell = [
         F.floor(F.col(axis) * finest / F.col("degrees")).cast("int").alias(f"cell_{axis}")
-        for axis in "xy"
+        for axis in ("x", "y")
     ]
     per_type = (
         fine_cells.select("*", F.posexplode(F.lit(list(CELL_DEGREES))).alias("zoom", "degrees"))
         .groupBy("zoom", *cell, "brewery_type")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in ("count", *HERE)))
     )
+    means = [
+        (F.sum(axis).cast("double") / F.sum("count") / _UNITS_PER_DEGREE).alias(f"mean_{axis}")
+        for axis in HERE
+    ]
     return per_type.groupBy("zoom", "cell_x", "cell_y").agg(
-        F.sum("count").alias("count"),
-        (F.sum("latitude") / F.sum("count")).alias("mean_latitude"),
-        (F.sum("longitude") / F.sum("count")).alias("mean_longitude"),
-        commonest("brewery_type").alias("top_type"),
+        F.sum("count").alias("count"), *means, commonest("brewery_type").alias("top_type")
     )
 
 

@@ -10,7 +10,8 @@ bytes: all parsing is done by Spark.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import batched
 
@@ -31,6 +32,7 @@ FILE_KEY = ["feed_id", "file_name"]
 _ENTRY = "path string, is_folder boolean, modified_at timestamp"
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
+_TRANSFERS_PER_TASK = 8
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -122,21 +124,32 @@ def _open_storage(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def _for_each(storage: fs.FileSystem, transfer: Callable, files: list) -> list:
+    """Remote storage spends most of a small transfer waiting, so a task keeps several going."""
+    if storage.type_name == "local":
+        return list(map(transfer, files))
+    with ThreadPoolExecutor(_TRANSFERS_PER_TASK) as pool:
+        return list(pool.map(transfer, files))
+
+
 def _write(uri: str, files: Batches) -> Batches:
     storage, root = _open_storage(uri)
     # An upload to an object store is atomic already; elsewhere a hidden draft is renamed.
     needs_draft = storage.type_name in ("local", "hdfs")
+
+    def put(file: dict) -> None:
+        parent = root if file["feed_id"] is None else f"{root}/feed_id={file['feed_id']}"
+        target = draft = f"{parent}/{_stored_name(file['file_name'])}"
+        if needs_draft:
+            storage.create_dir(parent)
+            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        with storage.open_output_stream(draft, compression=None) as stream:
+            stream.write(file["content"])
+        if needs_draft:
+            storage.move(draft, target)
+
     for batch in files:
-        for file in batch.to_pylist():
-            parent = root if file["feed_id"] is None else f"{root}/feed_id={file['feed_id']}"
-            target = draft = f"{parent}/{_stored_name(file['file_name'])}"
-            if needs_draft:
-                storage.create_dir(parent)
-                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            with storage.open_output_stream(draft, compression=None) as stream:
-                stream.write(file["content"])
-            if needs_draft:
-                storage.move(draft, target)
+        _for_each(storage, put, batch.to_pylist())
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
@@ -170,5 +183,5 @@ def _load(uri: str, files: Batches) -> Batches:
     for batch in files:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             some = batch.slice(start, _FILES_PER_BATCH)
-            contents = pa.array(map(read, some["path"].to_pylist()), pa.string())
+            contents = pa.array(_for_each(storage, read, some["path"].to_pylist()), pa.string())
             yield some.drop_columns("path").append_column("content", contents)

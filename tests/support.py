@@ -10,7 +10,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,11 +44,12 @@ def input_rows(data_dir, name):
 
 def bag(rows, *columns):
     """The rows of a DataFrame, or some of their columns, as a multiset of tuples."""
-    collected = (rows.select(*columns) if columns else rows).collect()
+    return _as_bag((rows.select(*columns) if columns else rows).collect())
+
+
+def _as_bag(rows):
     # Tuples with a NaN are equal only if it is the very same object.
-    return Counter(
-        tuple(value if value == value else math.nan for value in row) for row in collected
-    )
+    return Counter(tuple(value if value == value else math.nan for value in row) for row in rows)
 
 
 def defined(data_dir, name):
@@ -70,18 +70,8 @@ def defined_rows(data_dir, name):
 def assert_as_defined(result, data_dir, name):
     columns, expected = defined(data_dir, name)
     assert result.columns == columns
-    actual, expected = bag(result), Counter(expected)
-    surplus = sorted((actual - expected).elements(), key=_coarsely)
-    missing = sorted((expected - actual).elements(), key=_coarsely)
-    assert surplus == [tuple(map(_approximately, row)) for row in missing]
-
-
-def _coarsely(row):
-    return [f"{value + 0.0:.5g}" if isinstance(value, float) else repr(value) for value in row]
-
-
-def _approximately(value):
-    return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
+    actual, expected = bag(result), _as_bag(expected)
+    assert (actual - expected, expected - actual) == ({}, {})
 
 
 def at(day, hour=0.0):

@@ -3,11 +3,13 @@ import re
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from lauter.plans.bronze.salvage import bronze_salvage, salvage
 from lauter.plans.bronze.upkeep import page_gaps, purge_stale_pages
 from lauter.plans.bronze.validation import quarantine_files
 from lauter.schema import RAW_COLUMNS
+from lauter.sources import bronze
 from lauter.sources.bronze import read_files, read_json, records_of, write_files
 from lauter.sources.inputs import read_input
 from tests.support import assert_as_defined, at, bag, bronze_file, frame, input_rows
@@ -54,6 +56,19 @@ def test_a_page_is_replaced_by_name_and_the_others_stay(spark, folder):
     assert stored == {"raw_page=1_items=2.json": "[3]", "raw_page=2_items=2.json": "[2]"}
 
 
+def test_pages_come_back_unchanged_from_remote_storage(spark, folder, monkeypatch):
+    def not_local(uri):
+        return fs.SubTreeFileSystem("/", fs.LocalFileSystem()), uri.removeprefix("file:/")
+
+    # An object store needs no folders, but this stand-in for one does.
+    Path(folder("bronze/feed_id=1")).mkdir(parents=True)
+    monkeypatch.setattr(bronze, "_open_storage", not_local)
+    files = files_of(spark, *(f'["é{number}"]' for number in range(100)))
+    write_files(files, folder("bronze"))
+    stored = read_files(spark, folder("bronze"))
+    assert bag(stored.drop("modified_at")) == bag(files.drop("modified_at"))
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, folder):
     names = ["../../escaped.json", "..", ".hidden", "_skipped.json", "page.json.gz", "a+b c.json"]
     files = frame(spark, "bronze_files", [(1, name, at(1), "[{}]") for name in names])

@@ -13,6 +13,7 @@ from lauter.plans.gold.estimates import (
     store_id_sketches,
 )
 from lauter.plans.gold.over_time import apply_arrivals, backfill_views, read_daily_views
+from lauter.plans.gold.reports import map_tiles
 from lauter.plans.gold.views import VIEWS, publish_gold
 from lauter.plans.silver.build import replace_silver
 from lauter.sources.inputs import read_input
@@ -38,6 +39,12 @@ def test_the_views_are_three_plain_tables(spark, folder):
     assert len(data_files(folder("gold"))) == 3
 
 
+def test_a_map_cell_has_the_plain_mean_and_the_commonest_type(spark):
+    rows = [(-0.01, 0.1, "pub"), (-0.02, 0.1, "bar"), (-0.06, 0.1, None), (0.0, 0.0, "pub")]
+    tiles = map_tiles(frame(spark, "latitude double, longitude double, brewery_type string", rows))
+    assert set(bag(tiles)) == {(zoom, 0, -1, 3, -0.03, 0.1, "bar") for zoom in range(3)}
+
+
 def test_a_backfill_goes_on_with_the_missing_dates(spark, folder, awkward_dir, monkeypatch):
     daily, gold_dir = read_input(spark, awkward_dir, "daily_listings"), folder("gold")
     dates = utc_dates(daily)
