@@ -15,9 +15,10 @@ from lauter.plans.refresh.medallion import refresh, resume
 from lauter.plans.refresh.reconciliation import reconcile
 from lauter.plans.silver.build import build_silver
 from lauter.plans.silver.compaction import compact
+from lauter.session import session_builder
 from lauter.sources.api import CONNECTIONS, FIRST_PAGE, LAST_PAGE, PER_PAGE, HttpSource
 from lauter.sources.inputs import read_input
-from lauter.sources.tables import silver_at
+from lauter.sources.tables import existing_silver
 
 Arguments = argparse.Namespace
 
@@ -58,7 +59,7 @@ def _reconcile(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the silver partitions that have too many or too large files."""
-    compact(silver_at(spark, args.silver_dir))
+    compact(existing_silver(spark, args.silver_dir))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -114,4 +115,4 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.job(SparkSession.builder.appName("lauter").getOrCreate(), args)
+    args.job(session_builder().getOrCreate(), args)

@@ -12,6 +12,7 @@ from lauter.plans.daily import cleaned_once
 from lauter.plans.silver.build import stored_listings
 from lauter.plans.stages import StageFailed
 from lauter.schema import LOCATION, SILVER_COLUMNS
+from lauter.session import tasks_for
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize, work_folder
 from lauter.sources.tables import Table, silver_at
@@ -51,8 +52,7 @@ def compact(table: Table) -> DataFrame:
     partitions = table.partitions_of(due)
     if not partitions:
         return census.drop("wanted")
-    n_bytes = due.agg(F.sum("n_bytes")).first()[0]
-    tasks = max(math.ceil(n_bytes / table.file_bytes), table.spark.sparkContext.defaultParallelism)
+    tasks = tasks_for(table.spark, due.agg(F.sum("n_bytes")).first()[0], table.file_bytes)
 
     def check(staged: DataFrame) -> None:
         if not due.select(*keys, "n_rows").subtract(staged.groupBy(*keys).count()).isEmpty():

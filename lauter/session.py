@@ -1,11 +1,19 @@
 """Spark session settings."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder for sessions that run these jobs. The jobs also work in any other session."""
+    # Recording where each expression was written takes several calls into the JVM per expression.
+    no_call_sites = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+    return SparkSession.builder.appName("lauter").config(map=no_call_sites)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings to the actions inside the block, then put the caller's values back."""
@@ -28,7 +36,6 @@ def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
-def task_count(spark: SparkSession) -> int:
-    """Enough tasks to use every core, and as many as the session wants for a shuffle."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def tasks_for(spark: SparkSession, n_bytes: int, bytes_per_task: int) -> int:
+    """As many tasks as the data needs, and at least one per core."""
+    return max(math.ceil(n_bytes / bytes_per_task), spark.sparkContext.defaultParallelism)

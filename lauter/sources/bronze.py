@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 from lauter.functions.pages import STRICT_JSON, page_records
 from lauter.operators.joins import lookup
 from lauter.schema import RAW_COLUMNS, RAW_SCHEMA
-from lauter.session import listing_in_one_wave, task_count
+from lauter.session import listing_in_one_wave, tasks_for
 from lauter.sources.folders import Folder
 from lauter.sources.inputs import SCHEMAS
+from lauter.sources.scratch import materialize
 
 FILE_KEY = ["feed_id", "file_name"]
 
-_ENTRY = "path string, is_folder boolean, modified_at timestamp"
+_ENTRY_COLUMNS = "path string, is_folder boolean, size bigint, modified_at timestamp"
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
+_BYTES_PER_TASK = 128 * 2**20
 _TRANSFERS_PER_TASK = 8
 
 Batches = Iterable[pa.RecordBatch]
@@ -53,21 +55,20 @@ def write_files(files: DataFrame, bronze_dir: str) -> int:
 def read_files(spark: SparkSession, bronze_dir: str, feeds: DataFrame | None = None) -> DataFrame:
     """One row (feed_id, file_name, modified_at, content) per file, of all feeds or of ``feeds``.
 
-    The files are dealt out anew between listing and reading, so a feed with most of them is shared
-    by all tasks.
+    The listing is stored, so a retried task sees the same files. They are dealt out by name to as
+    many tasks as their bytes call for, so a feed with most of the files is shared by all tasks.
     """
     folder = Folder(spark, bronze_dir)
     if not folder.has():
         raise FileNotFoundError(f"There is no bronze folder at {folder.path}")
-    descend, tasks = partial(_descend, folder.uri), task_count(spark)
-    root = spark.sql("SELECT '' AS path, true AS is_folder, timestamp(NULL) AS modified_at")
-    top_level = root.mapInArrow(descend, _ENTRY).repartition(tasks, "path")
-    entries = top_level.mapInArrow(descend, _ENTRY).where(~F.col("is_folder"))
-    files = entries.select("path", *_file_key("path"), "modified_at")
+    files = _list_files(folder)
     if feeds is not None:
         files = lookup(files, feeds.select("feed_id"), ["feed_id"], "semi")
-    load = partial(_load, folder.uri)
-    return files.repartition(tasks, "path").mapInArrow(load, SCHEMAS["bronze_files"])
+    files = materialize(files)
+
+    n_bytes = files.agg(F.sum("size")).first()[0] or 0
+    dealt = files.drop("size").repartition(tasks_for(spark, n_bytes, _BYTES_PER_TASK), "path")
+    return dealt.mapInArrow(partial(_load, folder.uri), SCHEMAS["bronze_files"])
 
 
 def stream_files(spark: SparkSession, bronze_dir: str, **options: object) -> DataFrame:
@@ -100,6 +101,16 @@ def read_json(spark: SparkSession, path: str, **options: object) -> DataFrame:
         return reader.json(str(path)).select(*RAW_COLUMNS)
 
 
+def _list_files(folder: Folder) -> DataFrame:
+    """One task lists the top level, and then all of them list the feeds' folders."""
+    spark, descend = folder.spark, partial(_descend, folder.uri)
+    root = spark.sql("SELECT '' AS path, true AS is_folder")
+    top_level = root.mapInArrow(descend, _ENTRY_COLUMNS)
+    dealt = top_level.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = dealt.mapInArrow(descend, _ENTRY_COLUMNS).where(~F.col("is_folder"))
+    return files.select("path", "size", *_file_key("path"), "modified_at")
+
+
 def _stored_name(file_name: str) -> str:
     """A plain JSON file name as it is, and any other name percent-encoded.
 
@@ -163,13 +174,17 @@ def _descend(uri: str, entries: Batches) -> Batches:
             return
         for child in storage.get_file_info(fs.FileSelector(root + entry["path"])):
             if not child.base_name.startswith((".", "_")):
-                path = f"{entry['path']}/{child.base_name}"
-                yield {"path": path, "is_folder": not child.is_file, "modified_at": child.mtime}
+                yield {
+                    "path": f"{entry['path']}/{child.base_name}",
+                    "is_folder": not child.is_file,
+                    "size": child.size or 0,
+                    "modified_at": child.mtime,
+                }
 
     for batch in entries:
         found = (child for entry in batch.to_pylist() for child in expand(entry))
         for some in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), batch.schema)
+            yield pa.RecordBatch.from_pylist(list(some))
 
 
 def _load(uri: str, files: Batches) -> Batches:

@@ -28,9 +28,11 @@ _SHUFFLE_BYTES_PER_FILE_BYTE = 2
 
 _SUCCESS = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
-_NOTE = "_note.json"
 _UPDATES = "_updates"
 
+# The version and mark are kept twice, so that a stop while one copy is written leaves the other.
+_NOTES = ("_note.json", "_note_copy.json")
+
 Transform = Callable[[DataFrame], DataFrame]
 Mark = str | int | dict | None
 
@@ -80,11 +82,11 @@ class Table:
 
     @property
     def version(self) -> str | None:
-        return (self.folder.read_note(_NOTE) or {}).get("version")
+        return self._note().get("version")
 
     @property
     def mark(self) -> Mark:
-        return (self.folder.read_note(_NOTE) or {}).get("mark")
+        return self._note().get("mark")
 
     def is_finished(self) -> bool:
         committed = self.folder.has(_SUCCESS) or self.folder.has(_STREAM_LOG)
@@ -110,6 +112,8 @@ class Table:
 
     def prepare(self) -> Self:
         """Get ready for an update: start an empty table, or finish an update that was cut short."""
+        if self.folder.has(_STREAM_LOG):
+            raise ValueError(f"Only the stream that keeps the log of {self.path} may change it")
         if not self.folder.has(_SUCCESS) and not self.folder.names():
             self.folder.write_note(_SUCCESS, {})
         for name, plan in self._open_updates():
@@ -220,8 +224,13 @@ class Table:
         with sized_files(rows.sparkSession, self.file_bytes, bool(self.partition_by)):
             writer.parquet(self.path)
 
+    def _note(self) -> dict:
+        return next(filter(None, map(self.folder.read_note, _NOTES)), {})
+
     def _leave_note(self, mark: Mark) -> None:
-        self.folder.write_note(_NOTE, {"version": uuid.uuid4().hex, "mark": mark})
+        note = {"version": uuid.uuid4().hex, "mark": mark}
+        for name in _NOTES:
+            self.folder.write_note(name, note)
 
     def _open_updates(self) -> list[tuple[str, dict]]:
         names = self.folder.names(_UPDATES)
@@ -260,6 +269,16 @@ def silver_at(spark: SparkSession, path: str, **extra_columns: DataType) -> Tabl
     return Table(spark, path, schema_of(*SILVER_COLUMNS, **extra_columns), LOCATION)
 
 
+def existing_silver(spark: SparkSession, path: str) -> Table:
+    """A stored silver table with whatever further columns it has, so a rewrite loses none."""
+    plain = silver_at(spark, path).prepare()
+    if plain.read().isEmpty():
+        return plain
+    stored = spark.read.parquet(path).schema
+    extra = {field.name: field.dataType for field in stored if field.name not in SILVER_COLUMNS}
+    return silver_at(spark, path, **extra)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""
     return Table(rows.sparkSession, path, rows.schema, partition_by).replace(rows).read()

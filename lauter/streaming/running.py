@@ -57,8 +57,12 @@ def replay(
     files_per_batch = max((len(outbox.names(name)) for name in names), default=1)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     stream = spark.readStream.schema(rows.schema).options(**options).parquet(inbox.path)
+    # Spark never merges small state partitions, so their number is fitted to the table here.
+    n_partitions = max(files_per_batch, spark.sparkContext.defaultParallelism)
     for arriving in (names[:-1], names[-1:]):
         for name in arriving:
             if not inbox.file_system.rename(outbox.hadoop_path(name), inbox.hadoop_path(name)):
                 raise OSError(f"Could not deliver {name} to {inbox.path}")
-        start(spark, job(stream), f"{root}/progress").awaitTermination()
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            query = start(spark, job(stream), f"{root}/progress")
+        query.awaitTermination()

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql.types import LongType
 
 from lauter import cli
 from lauter.plans.stages import StageFailed
+from lauter.sources.tables import silver_at
 from tests.endpoints import URL, endpoint, requested_urls
-from tests.support import assert_as_defined, bag
+from tests.support import assert_as_defined, bag, data_files, frame
 
 
 @pytest.fixture
@@ -36,6 +38,15 @@ def test_a_whole_refresh_leaves_nothing_to_resume(spark, folder, capsys):
     assert capsys.readouterr().out.strip() == ""
 
 
+def test_compaction_keeps_further_columns(spark, folder):
+    table = silver_at(spark, folder("silver"), n_copies=LongType())
+    for n_copies in (1, 2):
+        table.append(frame(spark, table.schema, [{"n_copies": n_copies}]))
+    cli.main(["compact", table.path])
+    assert len(data_files(table.path)) == 1
+    assert bag(table.read(), "n_copies") == {(1,): 1, (2,): 1}
+
+
 @pytest.mark.usefixtures("spark")
 def test_gold_refuses_a_missing_silver_table(folder):
     with pytest.raises(StageFailed):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.plans.gold.views import publish_gold, read_views
+from lauter.plans.silver.compaction import compact
 from lauter.sources.bronze import stream_files, write_files
 from lauter.sources.inputs import SCHEMAS, read_input
 from lauter.streaming import silver
@@ -81,6 +82,8 @@ def test_files_that_land_in_a_bronze_folder_reach_silver_once(spark, folder):
     }
     publish_gold(spark, folder("silver"), folder("gold"))
     assert bag(spark.read.parquet(folder("gold/by_type"))) == {(None, 2): 1}
+    with pytest.raises(ValueError, match="Only the stream"):
+        compact(silver.appended_silver_at(spark, folder("silver")))
 
 
 def test_the_views_are_current_after_each_batch(spark, folder, deliver):

@@ -80,6 +80,11 @@ def test_an_update_that_stops_midway_is_finished_later(spark, table, monkeypatch
     assert table.mark == "second"
 
 
+def test_the_mark_survives_a_stop_while_it_is_written(table):
+    table.folder.file_system.create(table.folder.hadoop_path("_note.json"), True).close()
+    assert table.mark == "first"
+
+
 def test_a_failed_check_leaves_the_table_as_it_was(table):
     def refuse(_staged):
         raise ValueError("wrong count")
