@@ -93,4 +93,4 @@ def page_records(content: Column | str) -> Column:
 
 def one_line(json_text: Column | str) -> Column:
     """Valid JSON without its line breaks, which can only stand between tokens."""
-    return F.regexp_replace(json_text, r"[\r\n]\s*", "")
+    return F.replace(F.replace(json_text, F.lit("\n")), F.lit("\r"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lauter.functions.pages import page_file_name, page_length
 from lauter.operators.ranking import latest
 from lauter.plans.bronze.scan import restore_bronze
-from lauter.plans.ingest.paging import Fetched, fetch, recorded_runs
+from lauter.plans.ingest.paging import fetch, recorded_runs
 from lauter.plans.stages import StageFailed
 from lauter.sources.api import FIRST_PAGE, LAST_PAGE, PER_PAGE, PageSource
 from lauter.sources.bronze import FILE_KEY, read_files, write_files
@@ -33,8 +33,10 @@ def ingest(runs: DataFrame, source: PageSource, bronze_dir: str, attempts: int =
     Pages read before a failure are kept. Ingesting the same runs again changes nothing.
     """
     fetched = fetch(runs, source, attempts)
-    writers = land(fetched, fetched.pages, bronze_dir)
-    return Ingested(report_outcomes(fetched.outcomes, bronze_dir), writers)
+    files = last_versions(fetched.pages)
+    write_files(fetched.with_content(files), bronze_dir)
+    outcomes = report_outcomes(fetched.outcomes, bronze_dir)
+    return Ingested(outcomes, files.select(*FILE_KEY, "run_id"))
 
 
 def ingest_feed(
@@ -66,15 +68,13 @@ def single_run(spark: SparkSession, first_page: int, per_page: int, last_page: i
     )
 
 
-def land(fetched: Fetched, pages: DataFrame, bronze_dir: str) -> DataFrame:
-    """Write ``pages`` as if their runs had come one after another, and return the last writers.
+def last_versions(pages: DataFrame, *other_keys: str) -> DataFrame:
+    """The page that ends up in each file if runs come one after another, with its ``file_name``.
 
-    Only the last version of each file is written, so runs need not wait for each other.
+    Writing only these gives the same folders without making runs wait for each other.
     """
     named = pages.withColumn("file_name", page_file_name("page", "per_page"))
-    writers = materialize(latest(named, FILE_KEY, ["started_at", "run_id", "attempt"]))
-    write_files(fetched.with_content(writers), bronze_dir)
-    return writers.select(*FILE_KEY, "run_id")
+    return materialize(latest(named, [*FILE_KEY, *other_keys], ["started_at", "run_id", "attempt"]))
 
 
 def report_outcomes(outcomes: DataFrame, bronze_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from lauter.operators.joins import lookup
 from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.gold.views import VIEWS, prepare_views, publish_gold, read_views, view_at
-from lauter.plans.ingest.landing import land, report_outcomes
-from lauter.plans.ingest.paging import fetch, recorded_runs
+from lauter.plans.ingest.landing import last_versions, report_outcomes
+from lauter.plans.ingest.paging import Fetched, fetch, recorded_runs
 from lauter.plans.silver.build import build_silver
 from lauter.plans.stages import StageFailed, run_stage
 from lauter.sources.api import PageSource
+from lauter.sources.bronze import write_files
 from lauter.sources.scratch import materialize, work_folder
 from lauter.sources.tables import silver_at
 
@@ -34,25 +35,35 @@ def refresh(
     one. The pages of runs that failed after that are landed last, so they are kept but not counted.
     """
     spark = runs.sparkSession
-    fetched = run_stage("bronze", lambda: fetch(runs, source, attempts), attempts)
-    outcomes = report_outcomes(fetched.outcomes, bronze_dir)
-    turn = F.struct("started_at", "run_id")
-    succeeded = outcomes.where(F.col("outcome") != "failed")
-    feeds = materialize(succeeded.groupBy("feed_id").agg(F.max(turn).alias("last_success")))
-    pages = lookup(fetched.pages, feeds, ["feed_id"], "left")
-    published = F.coalesce(turn <= F.col("last_success"), F.lit(False))
 
-    run_stage("bronze", lambda: land(fetched, pages.where(published), bronze_dir), attempts)
+    def land_published() -> tuple[DataFrame, DataFrame, DataFrame]:
+        fetched = fetch(runs, source, attempts)
+        feeds, files = _split_at_last_success(fetched)
+        write_files(fetched.with_content(files.where("published")), bronze_dir)
+        unpublished = fetched.with_content(files.where(~F.col("published")))
+        return report_outcomes(fetched.outcomes, bronze_dir), feeds, unpublished
+
+    outcomes, feeds, unpublished = run_stage("bronze", land_published, attempts)
     try:
         if feeds.isEmpty():
             raise NothingFetched("The bronze stage failed: no run succeeded")
         build_silver(spark, bronze_dir, silver_dir, feeds, attempts)
     finally:
-        run_stage("bronze", lambda: land(fetched, pages.where(~published), bronze_dir), attempts)
+        run_stage("bronze", lambda: write_files(unpublished, bronze_dir), attempts)
     publish_gold(spark, silver_dir, gold_dir, attempts=attempts)
     return outcomes
 
 
+def _split_at_last_success(fetched: Fetched) -> tuple[DataFrame, DataFrame]:
+    """The feeds that have a successful run, and the files to write, ``published`` or after it."""
+    turn = F.struct("started_at", "run_id")
+    succeeded = fetched.outcomes.where(F.col("outcome") != "failed")
+    feeds = materialize(succeeded.groupBy("feed_id").agg(F.max(turn).alias("last_success")))
+    published = F.coalesce(turn <= F.col("last_success"), F.lit(False))
+    pages = lookup(fetched.pages, feeds, ["feed_id"], "left").withColumn("published", published)
+    return feeds, last_versions(pages, "published")
+
+
 def resume(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> list[str]:
     """Finish a refresh that stopped after bronze, and return the names of the tables written.
 
