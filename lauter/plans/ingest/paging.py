@@ -37,7 +37,7 @@ class Fetched:
     def with_content(self, pages: DataFrame) -> DataFrame:
         """Add to some of ``self.pages`` their JSON text, on one line and with all its fields."""
         bodies = self.responses.select(*RESPONSE_KEY, "body")
-        once = pages.join(bodies, RESPONSE_KEY).dropDuplicates(RESPONSE_KEY)
+        once = lookup(bodies, pages, RESPONSE_KEY).dropDuplicates(RESPONSE_KEY)
         return once.withColumn("content", one_line("body")).drop("body")
 
 

@@ -136,7 +136,7 @@ class Table:
         check: Callable[[DataFrame], None] | None = None,
         layout: Transform | None = None,
     ) -> Self:
-        """Make ``rows`` the content of ``partitions``, and leave all other files untouched.
+        """Make ``rows`` the content of ``partitions`` and of their own; touch no other files.
 
         The rows may derive from this very table, so they are staged in full, and offered to
         ``check``, before any old file is overwritten. After a stop at any point the table is either
@@ -164,6 +164,8 @@ class Table:
         so it should be a stored result.
         """
         stored, keys = self.prepare().read(), rows.select(*key)
+        if self._has_no_partitions():
+            return self.rewrite_partitions([], rows, mark)
         rows = rows.select(self.schema.names)
         touched = self.partitions_of(lookup(stored, keys, key, "semi").union(rows))
         return self._exchange(stored, keys, rows, touched, mark)
@@ -176,6 +178,8 @@ class Table:
         A partition whose rows come out the same is not rewritten.
         """
         stored, keys, columns = self.prepare().read(), rows.select(*key), self.schema.names
+        if self._has_no_partitions():
+            return self.rewrite_partitions([], resolve(rows.select(columns)), mark)
         with materialized(lookup(stored, keys, key, "semi")) as before:
             after = resolve(before.union(rows.select(columns))).select(columns)
             lost, gained = before.withColumn("_n", F.lit(-1)), after.withColumn("_n", F.lit(1))
@@ -203,6 +207,9 @@ class Table:
         staying = lookup(stored.where(is_touched), keys, keys.columns, "anti")
         return self.rewrite_partitions(touched, staying.union(rows.where(is_touched)), mark)
 
+    def _has_no_partitions(self) -> bool:
+        return not any("=" in name for name in self.folder.names())
+
     def _partition_label(self) -> Column:
         return F.to_json(F.array(*(F.col(key).cast("string") for key in self.partition_by)))
 

@@ -13,6 +13,7 @@ from lauter.plans.gold.views import FINEST_VIEW, count_view, prepare_views, read
 from lauter.sources.inputs import SCHEMAS, read_input
 from lauter.sources.scratch import materialized, work_folder
 from lauter.sources.tables import Table
+from lauter.streaming.redelivery import DeliveryLedger
 from lauter.streaming.running import replay
 
 _TALLY = (
@@ -45,18 +46,18 @@ class DailyCounter:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.ledger = DeliveryLedger(spark, f"{folder}/ledger")
         late_schema = StructType([*SCHEMAS["daily_listings"], StructField("batch", LongType())])
         self.late = Table(spark, f"{folder}/late", late_schema, ["batch"]).prepare()
         self.tallies = Table(spark, f"{folder}/tallies", _TALLY, ["batch"]).prepare()
 
     def writer(self, fetched: DataFrame) -> DataStreamWriter:
-        return fetched.dropDuplicates(["record_id"]).writeStream.foreachBatch(self.add)
+        return fetched.writeStream.foreachBatch(self.add)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         is_late = utc_date("arrived_at") > utc_date("fetched_at")
         delay = F.unix_micros("arrived_at") - F.unix_micros("fetched_at")
-        with materialized(batch.withColumn("batch", F.lit(batch_id)), self.spark) as records:
+        with self.ledger.first_deliveries(batch, batch_id) as records:
             self.late.put_partitions(records.where(is_late))
             self.tallies.put_partitions(
                 clean(records)

@@ -11,6 +11,7 @@ from lauter.plans.daily import identified
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialized, work_folder
 from lauter.sources.tables import Table
+from lauter.streaming.redelivery import DeliveryLedger
 from lauter.streaming.running import replay
 
 _SPELL = "id string, first_seen timestamp, last_seen timestamp, n_records bigint, last_date date"
@@ -25,28 +26,22 @@ class PresenceTracker:
     written again. Its mark holds the last batch and the latest instant seen.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = timedelta(hours=36)):
-        self.table = Table(spark, path, _SPELL, ["last_date"]).prepare()
+    def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(hours=36)):
+        self.table = Table(spark, f"{folder}/spells", _SPELL, ["last_date"]).prepare()
+        self.ledger = DeliveryLedger(spark, f"{folder}/ledger")
         self.gap_micros = max_gap // timedelta(microseconds=1)
 
     def writer(self, fetched: DataFrame) -> DataStreamWriter:
-        sightings = fetched.select("record_id", "id", "fetched_at").dropDuplicates(["record_id"])
-        return sightings.writeStream.foreachBatch(self.add)
+        return fetched.select("record_id", "id", "fetched_at").writeStream.foreachBatch(self.add)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         mark = self.table.prepare().mark or {}
-        # Records in one stretch of time as long as the gap belong to one spell. Summing those up
-        # first leaves an id a few rows per week, however many records it has.
-        sightings = batch.select(
-            "id",
-            F.floor(F.unix_micros("fetched_at") / self.gap_micros).alias("group"),
-            *(F.col("fetched_at").alias(end) for end in ("first_seen", "last_seen")),
-            F.lit(1).alias("n_records"),
-        )
-        with materialized(_summed_up(sightings), self.table.spark) as pieces:
-            # A replayed batch is not merged twice, but must be read for Spark to commit its state.
-            if mark.get("batch") == batch_id:
-                return
+        if mark.get("batch") == batch_id:
+            return
+        with (
+            self.ledger.first_deliveries(batch, batch_id) as records,
+            materialized(self._pieces(records)) as pieces,
+        ):
             clock = F.greatest(F.unix_micros(F.max("last_seen")), F.lit(mark.get("clock")))
             mark = {"batch": batch_id, "clock": pieces.agg(clock).first()[0]}
             self.table.merge(identified(pieces), ["id"], self._joined_up, mark)
@@ -56,6 +51,15 @@ class PresenceTracker:
         silence = F.lit((self.table.mark or {}).get("clock")) - F.unix_micros("last_seen")
         return self.table.read().drop("last_date").withColumn("ended", silence > self.gap_micros)
 
+    def _pieces(self, records: DataFrame) -> DataFrame:
+        """Records in one stretch of time as long as the gap belong to one spell.
+
+        Summing those up first leaves an id a few rows per week, however many records it has.
+        """
+        stretch = F.floor(F.unix_micros("fetched_at") / self.gap_micros)
+        ends = dict.fromkeys(("first_seen", "last_seen"), F.col("fetched_at"))
+        return _summed_up(records.withColumns({"group": stretch, "n_records": F.lit(1), **ends}))
+
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("first_seen", "last_seen")
         reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

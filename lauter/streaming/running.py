@@ -11,15 +11,6 @@ from lauter.sources.folders import Folder
 from lauter.sources.scratch import work_folder
 from lauter.sources.tables import sized_files
 
-_STATE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# State without a watermark keeps growing, so it belongs on disk and not on the executors' heap.
-_STATE_ON_DISK = {
-    f"{_STATE}.providerClass": _ROCKSDB,
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, **trigger
@@ -28,13 +19,10 @@ def start(
 
     Without a ``trigger`` such as ``processingTime="1 minute"``, it takes what is there and stops.
     """
-    unset = {
-        key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None
-    }
     trigger = trigger or {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
     # The query keeps a copy of the settings that it is started with.
-    with settings(spark, unset), listing_in_one_wave(spark), sized_files(spark):
+    with listing_in_one_wave(spark), sized_files(spark):
         return writer.start()
 
 
