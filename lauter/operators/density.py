@@ -168,7 +168,7 @@ def _box_gap() -> Column:
 
 
 def _compare_points(pairs: DataFrame, members: DataFrame, radius_m: int) -> DataFrame:
-    positions = members.select("cell", *HERE)
+    positions = members.select("cell", *HERE).distinct()
     pairs = lookup(pairs, positions.toDF("in_a", *HERE), ["in_a"])
     pairs = lookup(pairs, positions.toDF("in_b", *THERE), ["in_b"])
     return pairs.where(distance_m(HERE, THERE) <= radius_m).select(_LINK)

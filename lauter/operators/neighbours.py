@@ -92,7 +92,7 @@ def _with_search_limit(positions: DataFrame, count: int, max_distance_m: int) ->
 def _within_limit(positions: DataFrame, max_distance_m: int) -> DataFrame:
     """For each position, every ``neighbour_id`` within its limit, on the finest grid that fits."""
     limits = [max_distance_m]
-    while limits[-1] > 1:
+    while limits[-1] >= _GRID_RATIO:
         limits.append(math.ceil(limits[-1] / _GRID_RATIO))
     edges = {limit: 2.0 * (limit + 1) for limit in reversed(limits)}
 

@@ -2,7 +2,8 @@ WITH {{typed_fields}},
 records AS (
     SELECT feed_id, file_name, position,
         bool_or(in_schema AND json_type NOT IN ('null', 'absent',
-            CASE WHEN field_name IN ('longitude', 'latitude') THEN 'number' ELSE 'string' END)) AS mistyped,
+            CASE WHEN field_name IN ('longitude', 'latitude') THEN 'number'
+                ELSE 'string' END)) AS mistyped,
         bool_or(field_name = 'id' AND json_type IN ('null', 'absent')) AS missing_id
     FROM fields
     GROUP BY ALL

@@ -13,7 +13,8 @@ unusable AS (
     FROM expected LEFT JOIN files USING (feed_id, per_page, page)
     WHERE usable IS NOT TRUE
 )
-SELECT feed_id, per_page, CAST(min(page) AS INTEGER) AS first_page, CAST(max(page) AS INTEGER) AS last_page,
+SELECT feed_id, per_page, CAST(min(page) AS INTEGER) AS first_page,
+    CAST(max(page) AS INTEGER) AS last_page,
     count(*) - count(usable) AS n_missing, count(usable) AS n_broken
 FROM unusable
 GROUP BY feed_id, per_page, gap

@@ -1,6 +1,9 @@
-WITH counts AS (SELECT fetch_date, country, state, count(*) AS n FROM ({{cleaned_daily_records}}) GROUP BY ALL),
+WITH counts AS (
+    SELECT fetch_date, country, state, count(*) AS n FROM ({{cleaned_daily_records}}) GROUP BY ALL
+),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(fetch_date), max(fetch_date), INTERVAL 1 DAY)) AS DATE) AS fetch_date
+    SELECT CAST(unnest(generate_series(min(fetch_date), max(fetch_date), INTERVAL 1 DAY)) AS DATE)
+        AS fetch_date
     FROM counts
 ),
 dense AS (

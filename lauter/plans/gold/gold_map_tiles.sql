@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT zoom, CAST(floor(longitude / degrees) AS INTEGER) AS cell_x,
-        CAST(floor(latitude / degrees) AS INTEGER) AS cell_y, latitude, longitude, lower(brewery_type) AS type
+        CAST(floor(latitude / degrees) AS INTEGER) AS cell_y, latitude, longitude,
+        lower(brewery_type) AS type
     FROM raw_listings, (VALUES (0, 8.0), (1, 1.0), (2, 0.125)) AS zooms (zoom, degrees)
     WHERE {{valid_coordinates}}
 )

@@ -5,4 +5,5 @@ FROM silver GROUP BY brewery_type
 UNION ALL
 SELECT 'by_location', NULL, country, state, count(*) FROM silver GROUP BY country, state
 UNION ALL
-SELECT 'by_type_location', brewery_type, country, state, count(*) FROM silver GROUP BY brewery_type, country, state
+SELECT 'by_type_location', brewery_type, country, state, count(*)
+FROM silver GROUP BY brewery_type, country, state

@@ -3,7 +3,8 @@ WITH requests AS (
         coalesce(per_page, 200) AS per_page, elapsed_ms,
         CASE WHEN status IS NULL OR elapsed_ms > 30000 THEN 'timeout'
              WHEN status >= 400 THEN 'error'
-             WHEN json_type(CASE WHEN json_valid(body) THEN body END) IS DISTINCT FROM 'ARRAY' THEN 'body'
+             WHEN json_type(CASE WHEN json_valid(body) THEN body END) IS DISTINCT FROM 'ARRAY'
+                 THEN 'body'
         END AS failure
     FROM (SELECT DISTINCT * FROM api_responses) JOIN fetch_runs USING (run_id)
 ),

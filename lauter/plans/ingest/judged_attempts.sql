@@ -1,4 +1,4 @@
--- Common tables: every run, every page that does not fail, how each attempt ends, and what it lands.
+-- Common tables: the runs, the pages that do not fail, what each attempt lands and how it ends.
 runs AS (
     SELECT run_id, feed_id, started_at, coalesce(first_page, 1) AS first_page,
         coalesce(per_page, 200) AS per_page, coalesce(last_page, 50) AS last_page
@@ -27,10 +27,12 @@ stops AS (
 ),
 endings AS (
     SELECT stops.*,
-        CASE WHEN page > last_page THEN 'capped' WHEN n_records = 0 THEN 'complete' ELSE 'failed' END AS outcome
+        CASE WHEN page > last_page THEN 'capped' WHEN n_records = 0 THEN 'complete'
+            ELSE 'failed' END AS outcome
     FROM stops LEFT JOIN sound_pages USING (run_id, attempt, page)
 ),
 made_attempts AS (
     SELECT * FROM endings
-    WHERE attempt = 1 OR run_id IN (SELECT run_id FROM endings WHERE attempt = 1 AND outcome = 'failed')
+    WHERE attempt = 1 OR run_id IN (SELECT run_id
+        FROM endings WHERE attempt = 1 AND outcome = 'failed')
 )

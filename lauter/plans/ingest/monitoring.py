@@ -19,9 +19,8 @@ def missed_records(runs: DataFrame, responses: DataFrame) -> DataFrame:
     Stopping at a gap or at the page cap raises no error, so this is the only sign of what is lost.
     """
     ids = F.when(answered(), parse_page("body", "id:string")["id"])
-    pages = materialize(
-        responses.where(F.col("attempt") == 1).select("run_id", "page", ids.alias("ids"))
-    )
+    first_attempts = responses.where(F.col("attempt") == 1)
+    pages = materialize(first_attempts.select("run_id", "page", ids.alias("ids")).distinct())
     sizes = pages.select("run_id", "page", F.array_size("ids").alias("n_records"))
     kept_page = F.when(is_kept(), F.col("page"))
     per_id = (

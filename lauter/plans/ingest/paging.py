@@ -47,7 +47,8 @@ def fetch(runs: DataFrame, source: PageSource, attempts: int = 1) -> Fetched:
     outcomes, pages, responses = [], [], []
     for attempt in range(1, attempts + 1):
         answers = source.responses(pending, attempt)
-        sizes = materialize(answers.select(*RESPONSE_KEY, delivered_records().alias("n_records")))
+        sizes = answers.select(*RESPONSE_KEY, delivered_records().alias("n_records"))
+        sizes = materialize(sizes.distinct())
         ended = materialize(run_endings(pending, sizes).withColumn("attempts", F.lit(attempt)))
         kept = lookup(sizes, ended, ["run_id"]).where(is_kept())
         retried = (F.col("outcome") == "failed") & F.lit(attempt < attempts)
@@ -58,7 +59,7 @@ def fetch(runs: DataFrame, source: PageSource, attempts: int = 1) -> Fetched:
         pending = ended.where(retried).select(*runs.columns)
         if attempt == attempts or pending.isEmpty():
             break
-    return Fetched(_stacked(outcomes), _stacked(pages).distinct(), _stacked(responses))
+    return Fetched(_stacked(outcomes), _stacked(pages), _stacked(responses))
 
 
 def _stacked(parts: list[DataFrame]) -> DataFrame:

@@ -3,7 +3,8 @@ WITH folded AS (
         nullif(regexp_replace(lower(name), '[^\p{L}\p{N}]', '', 'g'), '') AS name,
         nullif(regexp_replace(lower(city), '[^\p{L}\p{N}]', '', 'g'), '') AS city,
         nullif(regexp_replace(lower(country), '[^\p{L}\p{N}]', '', 'g'), '') AS country,
-        nullif(regexp_replace(lower(coalesce(state, state_province)), '[^\p{L}\p{N}]', '', 'g'), '') AS state
+        nullif(regexp_replace(lower(coalesce(state, state_province)), '[^\p{L}\p{N}]', '', 'g'), '')
+            AS state
     FROM raw_listings
 ),
 pairs AS (
@@ -14,7 +15,9 @@ pairs AS (
 ),
 -- This levenshtein counts bytes, so each pair is first respelled in ASCII.
 measured AS (
-    SELECT id_a, id_b, levenshtein(translate(name_a, alphabet, codes), translate(name_b, alphabet, codes)) AS edits
-    FROM pairs, (SELECT string_agg(chr(CAST(code AS INTEGER)), '') AS codes FROM range(1, 128) AS ascii (code))
+    SELECT id_a, id_b, levenshtein(translate(name_a, alphabet, codes),
+        translate(name_b, alphabet, codes)) AS edits
+    FROM pairs, (SELECT string_agg(chr(CAST(code AS INTEGER)), '') AS codes
+        FROM range(1, 128) AS ascii (code))
 )
 SELECT id_a, id_b, CAST(min(edits) AS INTEGER) AS edits FROM measured WHERE edits <= 2 GROUP BY ALL

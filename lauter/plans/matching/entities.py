@@ -30,7 +30,7 @@ def resolve_entities(silver: DataFrame) -> DataFrame:
     The listings that share a phone or premises are linked to the smallest of them, not to each
     other, so a key on n listings costs n links.
     """
-    listings = materialize(identified(silver).select("id", link_keys().alias("keys")))
+    listings = materialize(identified(silver).select("id", link_keys().alias("keys")).distinct())
     claims = listings.select("id", F.explode("keys").alias("key")).dropna()
     spans = claims.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = spans.where(F.col("first") < F.col("last"))

@@ -8,8 +8,10 @@ WITH votes AS (
 )
 SELECT entity_id, count(DISTINCT id) AS n_ids,
     first(name ORDER BY name_votes DESC, name) FILTER (name <> '') AS name,
-    first(brewery_type ORDER BY brewery_type_votes DESC, brewery_type) FILTER (brewery_type <> '') AS brewery_type,
+    first(brewery_type ORDER BY brewery_type_votes DESC, brewery_type) FILTER (brewery_type <> '')
+        AS brewery_type,
     first(phone ORDER BY phone_votes DESC, phone) FILTER (phone <> '') AS phone,
-    first(website_url ORDER BY website_url_votes DESC, website_url) FILTER (website_url <> '') AS website_url
+    first(website_url ORDER BY website_url_votes DESC, website_url) FILTER (website_url <> '')
+        AS website_url
 FROM votes
 GROUP BY entity_id

@@ -1,10 +1,13 @@
 WITH cells AS (
-    SELECT unnest(['brewery_type', 'address_1', 'address_2', 'address_3', 'city', 'country', 'state', 'phone'])
+    SELECT unnest(['brewery_type', 'address_1', 'address_2', 'address_3', 'city', 'country',
+        'state', 'phone'])
             AS column_name,
         unnest(originals) AS original,
-        unnest([brewery_type, address_1, address_2, address_3, city, country, state, phone]) AS cleaned
+        unnest([brewery_type, address_1, address_2, address_3, city, country, state, phone])
+            AS cleaned
     FROM (
-        SELECT [raw.brewery_type, raw.address_1, raw.address_2, raw.address_3, raw.city, raw.country,
+        SELECT [raw.brewery_type, raw.address_1, raw.address_2, raw.address_3, raw.city,
+            raw.country,
             raw.state, raw.phone] AS originals, {{cleaned_columns}}
         FROM raw_listings AS raw
     )

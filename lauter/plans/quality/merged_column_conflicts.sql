@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT nullif(trim(regexp_replace(lower(country), '[^\p{L}\p{Z}]', '', 'g'), ' '), '') AS country,
+    SELECT nullif(trim(regexp_replace(lower(country), '[^\p{L}\p{Z}]', '', 'g'), ' '), '')
+        AS country,
         unnest(['state', 'address']) AS pair_name,
         unnest([state, street]) AS preferred, unnest([state_province, address_1]) AS fallback
     FROM raw_listings

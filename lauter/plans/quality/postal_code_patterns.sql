@@ -1,4 +1,5 @@
-SELECT country, regexp_replace(regexp_replace(postal_code, '[0-9]', '9', 'g'), '\p{L}', 'A', 'g') AS pattern,
+SELECT country, regexp_replace(regexp_replace(postal_code, '[0-9]', '9', 'g'), '\p{L}', 'A', 'g')
+    AS pattern,
     count(*) AS n_rows,
     count(*) / sum(count(*)) OVER (PARTITION BY country) AS share,
     100 * count(*) < sum(count(*)) OVER (PARTITION BY country) AS is_rare,

@@ -7,7 +7,8 @@ WITH counts AS (
 SELECT column_name,
     CAST(coalesce(sum(n) FILTER (value IS NULL), 0) AS BIGINT) AS n_null,
     CAST(coalesce(sum(n) FILTER (value = ''), 0) AS BIGINT) AS n_empty,
-    CAST(coalesce(sum(n) FILTER (regexp_matches(value, '[^\x00-\x7F]')), 0) AS BIGINT) AS n_non_ascii,
+    CAST(coalesce(sum(n) FILTER (regexp_matches(value, '[^\x00-\x7F]')), 0) AS BIGINT)
+        AS n_non_ascii,
     count(value) AS n_distinct,
     CAST(max(length(value)) AS INTEGER) AS max_length,
     first(value ORDER BY value IS NULL, n DESC, value) AS top_value,

@@ -1,6 +1,7 @@
 WITH silver AS ({{silver_table}}),
 views AS ({{view_counts}})
-SELECT 'bronze' AS layer, count(*) AS n_rows, CAST(coalesce(sum(len(elements)), 0) AS BIGINT) AS n_records,
+SELECT 'bronze' AS layer, count(*) AS n_rows,
+    CAST(coalesce(sum(len(elements)), 0) AS BIGINT) AS n_records,
     count(*) FILTER (elements IS NULL AND NOT is_blank) AS n_malformed
 FROM ({{parsed_files}})
 UNION ALL

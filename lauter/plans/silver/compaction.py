@@ -43,12 +43,10 @@ def compact(table: Table) -> DataFrame:
     are checked before any old file is replaced. Returns the census taken beforehand.
     """
     keys = table.prepare().partition_by
-    census = materialize(
-        file_census(table).withColumn("wanted", F.ceil(F.col("n_bytes") / table.file_bytes))
-    )
-    due = census.where(
-        (F.col("n_files") > F.col("wanted")) | (F.col("largest_file") > 2 * table.file_bytes)
-    )
+    wanted = F.ceil(F.col("n_bytes") / table.file_bytes)
+    census = materialize(file_census(table).withColumn("wanted", wanted))
+    is_oversized = F.col("largest_file") > 2 * table.file_bytes
+    due = census.where((F.col("n_files") > F.col("wanted")) | is_oversized)
     partitions = table.partitions_of(due)
     if not partitions:
         return census.drop("wanted")
@@ -60,11 +58,10 @@ def compact(table: Table) -> DataFrame:
 
     def layout(staged: DataFrame) -> DataFrame:
         # A row's place in the staged files is unique even among equal rows, and survives a retry.
-        placed = staged.withColumn(
-            "_place", F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        )
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        placed = lookup(staged.withColumn("_place", place), due.select(*keys, "wanted"), keys)
         task = F.pmod(F.hash(*keys) + F.pmod("_place", "wanted"), F.lit(tasks)).cast("int")
-        return lookup(placed, due.select(*keys, "wanted"), keys).repartitionById(tasks, task)
+        return placed.repartitionById(tasks, task)
 
     rows = table.read().where(table.in_partitions(partitions))
     table.rewrite_partitions(partitions, rows, table.mark, check, layout)
@@ -88,9 +85,8 @@ def append_days(daily: DataFrame, silver_dir: str, rows_per_task: int = ROWS_PER
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's rows and files, before and after the daily appends are compacted."""
-    silver = append_days(
-        read_input(spark, data_dir, "daily_listings"), work_folder(spark, "silver")
-    )
+    daily = read_input(spark, data_dir, "daily_listings")
+    silver = append_days(daily, work_folder(spark, "silver"))
     before = compact(silver).select(*LOCATION, F.col("n_files").alias("files_before"))
     after = (
         silver.read()

@@ -5,19 +5,23 @@ steps AS (
 ),
 today AS (
     SELECT * FROM records WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id, fetch_date ORDER BY fetched_at DESC, record_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY id, fetch_date ORDER BY fetched_at DESC,
+        record_id DESC) = 1
 ),
 earlier AS (
-    SELECT * REPLACE (next_date AS fetch_date) FROM today JOIN steps USING (fetch_date) WHERE next_date IS NOT NULL
+    SELECT * REPLACE (next_date AS fetch_date)
+    FROM today JOIN steps USING (fetch_date) WHERE next_date IS NOT NULL
 ),
 compared AS (
     SELECT fetch_date, id,
-        CASE WHEN earlier.id IS NULL THEN 'insert' WHEN today.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+        CASE WHEN earlier.id IS NULL THEN 'insert' WHEN today.id IS NULL THEN 'delete'
+            ELSE 'update' END AS change,
         concat_ws(',',
             CASE WHEN today.address_1 IS DISTINCT FROM earlier.address_1 THEN 'address_1' END,
             CASE WHEN today.address_2 IS DISTINCT FROM earlier.address_2 THEN 'address_2' END,
             CASE WHEN today.address_3 IS DISTINCT FROM earlier.address_3 THEN 'address_3' END,
-            CASE WHEN today.brewery_type IS DISTINCT FROM earlier.brewery_type THEN 'brewery_type' END,
+            CASE WHEN today.brewery_type IS DISTINCT FROM earlier.brewery_type
+                THEN 'brewery_type' END,
             CASE WHEN today.city IS DISTINCT FROM earlier.city THEN 'city' END,
             CASE WHEN today.country IS DISTINCT FROM earlier.country THEN 'country' END,
             CASE WHEN today.latitude IS DISTINCT FROM earlier.latitude THEN 'latitude' END,

@@ -2,7 +2,8 @@ WITH records AS (
     SELECT *, dense_rank() OVER (ORDER BY fetch_date DESC) AS age FROM ({{cleaned_daily_records}})
 ),
 versions AS (
-    SELECT {{silver_columns}}, count(*) FILTER (age = 2) AS n_old, count(*) FILTER (age = 1) AS n_new
+    SELECT {{silver_columns}}, count(*) FILTER (age = 2) AS n_old,
+        count(*) FILTER (age = 1) AS n_new
     FROM records WHERE age <= 2
     GROUP BY ALL
 )

@@ -46,7 +46,8 @@ def replay(
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     stream = spark.readStream.schema(rows.schema).options(**options).parquet(inbox.path)
     # Spark never merges small state partitions, so their number is fitted to the table here.
-    n_partitions = max(files_per_batch, spark.sparkContext.defaultParallelism)
+    enough = max(files_per_batch, spark.sparkContext.defaultParallelism)
+    n_partitions = min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for arriving in (names[:-1], names[-1:]):
         for name in arriving:
             if not inbox.file_system.rename(outbox.hadoop_path(name), inbox.hadoop_path(name)):

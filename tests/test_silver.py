@@ -157,9 +157,8 @@ def test_the_change_feed_carries_the_new_values(spark):
         fetched(3, None, at(4)),
     ]
     changes = change_feed(frame(spark, "daily_listings", rows))
-    assert set(
-        bag(changes, F.day("fetch_date"), "change", "changed_columns", "new_values.name")
-    ) == {
+    found = bag(changes, F.day("fetch_date"), "change", "changed_columns", "new_values.name")
+    assert set(found) == {
         (1, "insert", None, "Old"),
         (3, "update", "name,phone", "New"),
         (4, "delete", None, None),
