@@ -11,6 +11,9 @@ from lauter.sources.bronze import FILE_KEY, write_files
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize, work_folder
 
+# Page numbers mean something only within one feed and page size.
+SERIES = ["feed_id", "per_page"]
+
 
 def page_status(files: DataFrame) -> DataFrame:
     """Tell each feed's current files from older ones, and say which of those can go.
@@ -49,26 +52,29 @@ def purge_stale_pages(files: DataFrame, purged_dir: str) -> DataFrame:
     return status
 
 
+def stored_pages(files: DataFrame) -> DataFrame:
+    """Each page that has a file, and whether that is ``usable``: a valid array, even if empty."""
+    n_records = page_length("content").alias("n_records")
+    return materialize(
+        files.select("feed_id", *page_and_size("file_name"), n_records)
+        .where((F.col("page") >= 1) & F.col("per_page").isNotNull())
+        .groupBy(*SERIES, "page")
+        .agg((F.count("n_records") > 0).alias("usable"))
+    )
+
+
 def page_gaps(files: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """The stretches of missing or broken pages below each feed's and page size's highest page.
 
     Files are grouped by the last usable page before them, so the work grows with the files and not
     with the length of the gaps.
     """
-    series = ["feed_id", "per_page"]
-    pages = materialize(
-        files.select(
-            "feed_id", *page_and_size("file_name"), page_length("content").alias("n_records")
-        )
-        .where((F.col("page") >= 1) & F.col("per_page").isNotNull())
-        .groupBy(*series, "page")
-        .agg((F.count("n_records") > 0).alias("usable"))
-    )
+    pages = stored_pages(files)
     page, usable = F.col("page"), F.col("usable")
-    groups = OrderedGroups(pages, series, "page", F.shiftright(page, 12), hot_rows)
+    groups = OrderedGroups(pages, SERIES, "page", F.shiftright(page, 12), hot_rows)
     stretches = (
         groups.scan(pages, last_usable=Running(F.max, F.when(usable, page)))
-        .groupBy(*series, (F.coalesce("last_usable", F.lit(0)) + 1).alias("first_page"))
+        .groupBy(*SERIES, (F.coalesce("last_usable", F.lit(0)) + 1).alias("first_page"))
         .agg(
             F.max(page - usable.cast("int")).alias("last_page"),
             F.count_if(~usable).alias("n_broken"),
@@ -76,7 +82,7 @@ def page_gaps(files: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     )
     length = F.col("last_page") - F.col("first_page") + 1
     return stretches.where(length > 0).select(
-        *series,
+        *SERIES,
         "first_page",
         "last_page",
         (length - F.col("n_broken")).alias("n_missing"),

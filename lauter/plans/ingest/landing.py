@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lauter.functions.pages import page_file_name, page_length
 from lauter.operators.ranking import latest
 from lauter.plans.bronze.scan import restore_bronze
-from lauter.plans.ingest.paging import fetch, recorded_runs
+from lauter.plans.ingest.paging import fetch, recorded_runs, with_content
 from lauter.plans.stages import StageFailed
 from lauter.sources.api import FIRST_PAGE, LAST_PAGE, PER_PAGE, PageSource
 from lauter.sources.bronze import FILE_KEY, read_files, write_files
@@ -34,7 +34,7 @@ def ingest(runs: DataFrame, source: PageSource, bronze_dir: str, attempts: int =
     """
     fetched = fetch(runs, source, attempts)
     files = last_versions(fetched.pages)
-    write_files(fetched.with_content(files), bronze_dir)
+    write_files(with_content(files, fetched.responses), bronze_dir)
     outcomes = report_outcomes(fetched.outcomes, bronze_dir)
     return Ingested(outcomes, files.select(*FILE_KEY, "run_id"))
 
@@ -95,7 +95,7 @@ def archive_runs(
     """
     fetched = fetch(runs, source, attempts)
     final_pages = latest(fetched.pages, ["run_id", "page"], ["attempt"])
-    pages = store(fetched.with_content(final_pages), f"{archive_dir}/pages")
+    pages = store(with_content(final_pages, fetched.responses), f"{archive_dir}/pages")
     totals = pages.groupBy("run_id").agg(
         F.count("*").alias("n_pages"), F.sum("n_records").alias("n_records")
     )

@@ -7,7 +7,7 @@ from lauter.functions.dates import utc_date
 from lauter.functions.pages import parse_page
 from lauter.operators.joins import lookup
 from lauter.operators.quantiles import exact_quantiles
-from lauter.plans.ingest.paging import RESPONSE_KEY, is_kept, run_endings
+from lauter.plans.ingest.paging import RESPONSE_KEY, fetch, is_kept, recorded_runs, run_endings
 from lauter.sources.api import answered, delivered_records, refused, timed_out, with_paging_defaults
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
@@ -66,6 +66,28 @@ def endpoint_health(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return lookup(totals, times, keys)
 
 
+def freshness(outcomes: DataFrame) -> DataFrame:
+    """Per feed: when a run last succeeded, whether it hit the page cap, and the failures since.
+
+    A refresh publishes a failing feed as it last stood, or leaves it out, and raises no error.
+    """
+    turn, was_capped = F.struct("started_at", "run_id"), F.col("outcome") == "capped"
+    success = F.struct(turn.alias("turn"), was_capped.alias("was_capped"))
+    succeeded = outcomes.where(F.col("outcome") != "failed")
+    last_successes = succeeded.groupBy("feed_id").agg(F.max(success).alias("last"))
+    came_later = F.col("last").isNull() | (turn > F.col("last.turn"))
+    return (
+        lookup(outcomes, last_successes, ["feed_id"], "left")
+        .groupBy("feed_id")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.max("last.turn.started_at").alias("last_success_at"),
+            F.max("last.was_capped").alias("was_capped"),
+            F.count_if(came_later).alias("n_failed_since"),
+        )
+    )
+
+
 def ingest_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that each run silently missed or fetched twice."""
     runs = read_input(spark, data_dir, "fetch_runs")
@@ -76,3 +98,8 @@ def endpoint_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's failures and response times, to tune the page size and the timeout."""
     runs = read_input(spark, data_dir, "fetch_runs")
     return endpoint_health(runs, read_input(spark, data_dir, "api_responses"))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds are stale, cut short or unpublished, because of how their runs ended."""
+    return freshness(fetch(*recorded_runs(spark, data_dir), attempts=2).outcomes)

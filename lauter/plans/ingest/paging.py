@@ -28,18 +28,13 @@ class Fetched:
     ``outcomes`` has one row per run: its columns, ``attempts``, ``stop_page`` and ``outcome``,
     which is complete (an empty page was reached), capped (the range was used up) or failed.
     ``pages`` has one row per page kept by any attempt, with its run's columns and ``n_records``.
+    ``responses`` has their bodies, for ``with_content``.
     """
 
     outcomes: DataFrame
     pages: DataFrame
     responses: DataFrame
 
-    def with_content(self, pages: DataFrame) -> DataFrame:
-        """Add to some of ``self.pages`` their JSON text, on one line and with all its fields."""
-        bodies = self.responses.select(*RESPONSE_KEY, "body")
-        once = lookup(bodies, pages, RESPONSE_KEY).dropDuplicates(RESPONSE_KEY)
-        return once.withColumn("content", one_line("body")).drop("body")
-
 
 def fetch(runs: DataFrame, source: PageSource, attempts: int = 1) -> Fetched:
     """Read every run's pages. A failed run starts over until it has had ``attempts`` tries."""
@@ -47,8 +42,7 @@ def fetch(runs: DataFrame, source: PageSource, attempts: int = 1) -> Fetched:
     outcomes, pages, responses = [], [], []
     for attempt in range(1, attempts + 1):
         answers = source.responses(pending, attempt)
-        sizes = answers.select(*RESPONSE_KEY, delivered_records().alias("n_records"))
-        sizes = materialize(sizes.distinct())
+        sizes = page_sizes(answers)
         ended = materialize(run_endings(pending, sizes).withColumn("attempts", F.lit(attempt)))
         kept = lookup(sizes, ended, ["run_id"]).where(is_kept())
         retried = (F.col("outcome") == "failed") & F.lit(attempt < attempts)
@@ -62,6 +56,19 @@ def fetch(runs: DataFrame, source: PageSource, attempts: int = 1) -> Fetched:
     return Fetched(_stacked(outcomes), _stacked(pages), _stacked(responses))
 
 
+def page_sizes(responses: DataFrame) -> DataFrame:
+    """Each response once, stored without its body but with ``n_records``, null if it failed."""
+    sizes = responses.select(*RESPONSE_KEY, delivered_records().alias("n_records"))
+    return materialize(sizes.distinct())
+
+
+def with_content(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each page's JSON text as ``content``, on one line and with all its fields."""
+    bodies = responses.select(*RESPONSE_KEY, "body")
+    once = lookup(bodies, pages, RESPONSE_KEY).dropDuplicates(RESPONSE_KEY)
+    return once.withColumn("content", one_line("body")).drop("body")
+
+
 def _stacked(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

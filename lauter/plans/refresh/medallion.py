@@ -7,7 +7,7 @@ from lauter.operators.joins import lookup
 from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.gold.views import VIEWS, prepare_views, publish_gold, read_views, view_at
 from lauter.plans.ingest.landing import last_versions, report_outcomes
-from lauter.plans.ingest.paging import Fetched, fetch, recorded_runs
+from lauter.plans.ingest.paging import Fetched, fetch, recorded_runs, with_content
 from lauter.plans.silver.build import build_silver
 from lauter.plans.stages import StageFailed, run_stage
 from lauter.sources.api import PageSource
@@ -39,8 +39,8 @@ def refresh(
     def land_published() -> tuple[DataFrame, DataFrame, DataFrame]:
         fetched = fetch(runs, source, attempts)
         feeds, files = _split_at_last_success(fetched)
-        write_files(fetched.with_content(files.where("published")), bronze_dir)
-        unpublished = fetched.with_content(files.where(~F.col("published")))
+        write_files(with_content(files.where("published"), fetched.responses), bronze_dir)
+        unpublished = with_content(files.where(~F.col("published")), fetched.responses)
         return report_outcomes(fetched.outcomes, bronze_dir), feeds, unpublished
 
     outcomes, feeds, unpublished = run_stage("bronze", land_published, attempts)

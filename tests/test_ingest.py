@@ -7,11 +7,12 @@ import pytest
 
 from lauter.plans.ingest.landing import archive_runs, ingest, ingest_feed
 from lauter.plans.ingest.paging import recorded_runs
+from lauter.plans.ingest.repair import repair_gaps
 from lauter.plans.stages import StageFailed
 from lauter.sources import api
-from lauter.sources.bronze import read_files, read_json
+from lauter.sources.bronze import read_files, read_json, write_files
 from tests.endpoints import URL, endpoint, requested_urls
-from tests.support import at, bag, frame
+from tests.support import at, bag, bronze_file, frame
 
 
 def landed_pages(bronze_dir):
@@ -92,6 +93,19 @@ def test_the_archive_holds_each_page_of_a_run_once(spark, folder, awkward_dir):
     assert all(len(json.loads(row.content)) == row.n_records for row in pages.collect())
 
 
+def test_a_repair_fills_gaps_and_nothing_else(spark, folder):
+    stored = [bronze_file(1, "[]"), bronze_file(3, "["), bronze_file(5, "[{}]")]
+    write_files(frame(spark, "bronze_files", stored), folder("bronze"))
+    runs = frame(spark, "fetch_runs", [(1, 1, at(1), 1, 2, 1)])
+    answers = [(1, 1, page, 500 if page == 4 else 200, 1, "[{}, {}]") for page in range(1, 7)]
+    responses = frame(spark, "api_responses", answers)
+
+    assert repair_gaps(runs, responses, folder("bronze")).count() == 2
+    assert repair_gaps(runs, responses, folder("bronze")).count() == 0
+    files = sorted(Path(folder("bronze/feed_id=1")).iterdir())
+    assert [file.read_text() for file in files] == ["[]", "[{}, {}]", "[{}, {}]", "[{}]"]
+
+
 class Answer(io.BytesIO):
     status = 200
 
