@@ -12,7 +12,7 @@ from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.ingest.paging import fetch, recorded_runs, with_content
 from lauter.plans.stages import StageFailed
 from lauter.sources.api import FIRST_PAGE, LAST_PAGE, PER_PAGE, PageSource
-from lauter.sources.bronze import FILE_KEY, read_files, write_files
+from lauter.sources.bronze import FILE_KEY, ingest_log_at, read_files, write_files
 from lauter.sources.scratch import materialize, work_folder
 from lauter.sources.tables import store
 
@@ -78,10 +78,11 @@ def last_versions(pages: DataFrame, *other_keys: str) -> DataFrame:
 
 
 def report_outcomes(outcomes: DataFrame, bronze_dir: str) -> DataFrame:
-    """Store the outcomes in ``_ingest/outcomes``, where readers of the pages do not look."""
-    stored = store(outcomes, f"{bronze_dir}/_ingest/outcomes")
+    """Store the outcomes as the folder's ingest log, and warn of failed runs."""
+    table = ingest_log_at(outcomes.sparkSession, bronze_dir).replace(outcomes)
+    stored = table.read()
     if n_failed := stored.where(F.col("outcome") == "failed").count():
-        log.warning("%d ingest runs failed; see %s/_ingest/outcomes", n_failed, bronze_dir)
+        log.warning("%d ingest runs failed; see %s", n_failed, table.path)
     return stored
 
 

@@ -1,17 +1,17 @@
 """Run bronze, silver and gold in order, or pick up a refresh that stopped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import lookup
 from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.gold.views import VIEWS, prepare_views, publish_gold, read_views, view_at
 from lauter.plans.ingest.landing import last_versions, report_outcomes
-from lauter.plans.ingest.paging import Fetched, fetch, recorded_runs, with_content
+from lauter.plans.ingest.paging import fetch, recorded_runs, with_content
 from lauter.plans.silver.build import build_silver
 from lauter.plans.stages import StageFailed, run_stage
 from lauter.sources.api import PageSource
-from lauter.sources.bronze import write_files
+from lauter.sources.bronze import ingest_log_at, write_files
 from lauter.sources.scratch import materialize, work_folder
 from lauter.sources.tables import silver_at
 
@@ -38,41 +38,56 @@ def refresh(
 
     def land_published() -> tuple[DataFrame, DataFrame, DataFrame]:
         fetched = fetch(runs, source, attempts)
-        feeds, files = _split_at_last_success(fetched)
+        feeds = _last_successes(fetched.outcomes)
+        files = _files_to_land(fetched.pages, feeds)
         write_files(with_content(files.where("published"), fetched.responses), bronze_dir)
         unpublished = with_content(files.where(~F.col("published")), fetched.responses)
         return report_outcomes(fetched.outcomes, bronze_dir), feeds, unpublished
 
     outcomes, feeds, unpublished = run_stage("bronze", land_published, attempts)
     try:
-        if feeds.isEmpty():
-            raise NothingFetched("The bronze stage failed: no run succeeded")
-        build_silver(spark, bronze_dir, silver_dir, feeds, attempts)
+        build_silver(spark, bronze_dir, silver_dir, _at_least_one(feeds), attempts)
     finally:
         run_stage("bronze", lambda: write_files(unpublished, bronze_dir), attempts)
     publish_gold(spark, silver_dir, gold_dir, attempts=attempts)
     return outcomes
 
 
-def _split_at_last_success(fetched: Fetched) -> tuple[DataFrame, DataFrame]:
-    """The feeds that have a successful run, and the files to write, ``published`` or after it."""
-    turn = F.struct("started_at", "run_id")
-    succeeded = fetched.outcomes.where(F.col("outcome") != "failed")
-    feeds = materialize(succeeded.groupBy("feed_id").agg(F.max(turn).alias("last_success")))
-    published = F.coalesce(turn <= F.col("last_success"), F.lit(False))
-    pages = lookup(fetched.pages, feeds, ["feed_id"], "left").withColumn("published", published)
-    return feeds, last_versions(pages, "published")
+def _turn() -> Column:
+    return F.struct("started_at", "run_id")
+
+
+def _last_successes(outcomes: DataFrame) -> DataFrame:
+    """The feeds that have a successful run, with the turn of the ``last_success``."""
+    succeeded = outcomes.where(F.col("outcome") != "failed")
+    return materialize(succeeded.groupBy("feed_id").agg(F.max(_turn()).alias("last_success")))
+
+
+def _files_to_land(pages: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Each file's last version up to its feed's last success, as ``published``, and after it."""
+    published = F.coalesce(_turn() <= F.col("last_success"), F.lit(False))
+    pages = lookup(pages, feeds, ["feed_id"], "left").withColumn("published", published)
+    return last_versions(pages, "published")
+
+
+def _at_least_one(feeds: DataFrame) -> DataFrame:
+    if feeds.isEmpty():
+        raise NothingFetched("The bronze stage failed: no run succeeded")
+    return feeds
 
 
 def resume(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> list[str]:
     """Finish a refresh that stopped after bronze, and return the names of the tables written.
 
-    Silver is rebuilt only if it is missing or half-written. A view is rebuilt if it is, or if it
-    was counted from another version of silver, so that all three end up describing the same table.
+    Silver is rebuilt, from the successful feeds' folders as they now stand, only if it is missing,
+    half-written or older than the last ingest. A view is rebuilt if it is missing, half-written or
+    counted from another version of silver, so that all three end up describing the same table.
     """
-    silver, written = silver_at(spark, silver_dir), []
-    if not silver.is_finished():
-        build_silver(spark, bronze_dir, silver_dir)
+    ingest_log, silver, written = ingest_log_at(spark, bronze_dir), silver_at(spark, silver_dir), []
+    if not silver.is_finished() or silver.mark != ingest_log.version:
+        has_log = ingest_log.is_finished()
+        feeds = _at_least_one(_last_successes(ingest_log.read())) if has_log else None
+        build_silver(spark, bronze_dir, silver_dir, feeds)
         written.append("silver")
     tables = {view: view_at(spark, gold_dir, view) for view in VIEWS}
     version = silver.version

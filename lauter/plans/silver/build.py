@@ -13,10 +13,10 @@ from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.daily import cleaned_once, fetched_on, identified, utc_dates
 from lauter.plans.stages import run_stage
 from lauter.schema import LOCATION, RAW_COLUMNS, SILVER_COLUMNS
-from lauter.sources.bronze import FILE_KEY, read_files, records_of
+from lauter.sources.bronze import FILE_KEY, ingest_log_at, read_files, records_of
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize, work_folder
-from lauter.sources.tables import Table, silver_at
+from lauter.sources.tables import Mark, Table, silver_at
 
 LocationRequest = Mapping[str, str | None]
 
@@ -37,18 +37,20 @@ def build_silver(
 ) -> Table:
     """Clean the records of a bronze folder, or only those of ``feeds``, into a new silver table.
 
-    Raises ``StageFailed`` if reading or writing fails.
+    The table is marked with the ingest that it follows. Raises ``StageFailed`` if reading or
+    writing fails.
     """
 
     def build() -> Table:
-        return replace_silver(records_of(read_files(spark, bronze_dir, feeds)), silver_dir)
+        raw = records_of(read_files(spark, bronze_dir, feeds))
+        return replace_silver(raw, silver_dir, ingest_log_at(spark, bronze_dir).version)
 
     return run_stage("silver", build, attempts)
 
 
-def replace_silver(raw: DataFrame, silver_dir: str) -> Table:
+def replace_silver(raw: DataFrame, silver_dir: str, mark: Mark = None) -> Table:
     """Make the cleaned ``raw`` records the whole silver table."""
-    return silver_at(raw.sparkSession, silver_dir).replace(clean(raw))
+    return silver_at(raw.sparkSession, silver_dir).replace(clean(raw), mark)
 
 
 def replace_with_latest(files: DataFrame, silver_dir: str) -> Table:

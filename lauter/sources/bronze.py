@@ -27,6 +27,7 @@ from lauter.session import listing_in_one_wave, tasks_for
 from lauter.sources.folders import Folder
 from lauter.sources.inputs import SCHEMAS
 from lauter.sources.scratch import materialize
+from lauter.sources.tables import Table
 
 FILE_KEY = ["feed_id", "file_name"]
 
@@ -101,6 +102,12 @@ def read_json(spark: SparkSession, path: str, **options: object) -> DataFrame:
         return reader.json(str(path)).select(*RAW_COLUMNS)
 
 
+def ingest_log_at(spark: SparkSession, bronze_dir: str) -> Table:
+    """How the runs of the last ingest ended. It lies where readers of the pages do not look."""
+    schema = f"{SCHEMAS['fetch_runs']}, attempts int, outcome string, stop_page int"
+    return Table(spark, f"{bronze_dir}/_ingest/outcomes", schema)
+
+
 def _list_files(folder: Folder) -> DataFrame:
     """One task lists the top level, and then all of them list the feeds' folders."""
     spark, descend = folder.spark, partial(_descend, folder.uri)

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from lauter.plans.gold.views import VIEWS, publish_gold, read_views
-from lauter.plans.ingest.landing import single_run
+from lauter.plans.ingest.landing import ingest, single_run
 from lauter.plans.refresh.medallion import NothingFetched, refresh, resume
 from lauter.plans.refresh.reconciliation import reconcile
 from lauter.plans.silver import build
@@ -56,6 +56,8 @@ def test_without_a_successful_run_the_old_tables_stay(spark, folder, layers):
     before = data_files(layers[1]), data_files(layers[2])
     with pytest.raises(NothingFetched):
         refresh(single_run(spark, 1, 2, 5), endpoint(folder("log"), "error"), *layers)
+    with pytest.raises(NothingFetched):
+        resume(spark, *layers)
     assert (data_files(layers[1]), data_files(layers[2])) == before
 
 
@@ -104,3 +106,13 @@ def test_views_of_an_older_silver_table_are_noticed_and_replaced(spark, layers):
     assert resume(spark, *layers) == ["by_location", "by_type_location"]
     assert data_files(layers[1]) == silver_files
     assert bag(reconcile(spark, *layers), "n_records") == {(3,): 5}
+
+
+@pytest.mark.usefixtures("published")
+def test_resuming_after_a_new_ingest_does_not_trust_the_old_silver_table(spark, layers):
+    answers = [(1, 1, 2, 200, 1, '[{"brewery_type": "micro"}]')]
+    source = RecordedSource(frame(spark, "api_responses", answers))
+    ingest(frame(spark, "fetch_runs", [(1, 1, at(1), 2, 2, 2)]), source, layers[0])
+    assert resume(spark, *layers) == ["silver", *VIEWS]
+    assert resume(spark, *layers) == []
+    assert by_type(spark, layers[2]) == {"bar": 2, "micro": 1}
