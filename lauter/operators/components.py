@@ -6,38 +6,37 @@ constant factor whatever its shape, so long chains take a logarithmic number of
 needs only an aggregate and lookups, so hubs do no harm.
 """
 
-from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import lookup
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize, materialized
 
-# Once contraction has left no more edges than this, one task settles them faster than more steps.
-FINISH_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of (node, component, size) for the nodes that the two-column ``edges`` link to another.
 
     A component is named after its smallest node.
     """
-    edges = materialize(_simple(edges))
-    steps = []
-    while not steps or edges.count() > finish_edges:
-        steps.append(materialize(_leaders(edges, step=len(steps))))
-        for end in ("a", "b"):
-            edges = lookup(edges, steps[-1].toDF(end, f"new_{end}"), [end])
-        edges = materialize(_simple(edges.select("new_a", "new_b")))
-
-    labels = edges.coalesce(1).mapInArrow(_settle, steps[-1].schema)
-    for leaders in reversed(steps):
-        followed = lookup(leaders, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    labels = materialize(labels)
+    with ExitStack() as step_tables, ExitStack() as edge_table:
+        edges = edge_table.enter_context(materialized(_simple(edges)))
+        steps = []
+        while not steps or not edges.isEmpty():
+            steps.append(step_tables.enter_context(materialized(_leaders(edges, len(steps)))))
+            for end in ("a", "b"):
+                edges = lookup(edges, steps[-1].toDF(end, f"new_{end}"), [end])
+            contracted = _simple(edges.select("new_a", "new_b"))
+            # The spent edges are discarded as soon as the next ones are stored.
+            with edge_table.pop_all():
+                edges = edge_table.enter_context(materialized(contracted))
+
+        labels = steps.pop()
+        for leaders in reversed(steps):
+            followed = lookup(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+            labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        labels = materialize(labels)
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -64,18 +63,3 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     offer = F.least(ranked("a"), ranked("b")).alias("offer")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
-
-
-def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A common leader for the nodes of each component among a bounded number of edges."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    leader = np.arange(len(ends.dictionary))
-    while (leader[a] != leader[b]).any():
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    yield pa.record_batch({"node": ends.dictionary, "leader": ends.dictionary.take(leader)})

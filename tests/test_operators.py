@@ -17,6 +17,8 @@ from lauter.operators.quantiles import exact_quantiles
 from lauter.operators.ranking import top_rows
 from lauter.operators.running import OrderedGroups, Running
 from lauter.session import settings
+from lauter.sources.folders import Folder
+from lauter.sources.scratch import shared_root
 from tests.support import bag, final_plan, frame
 
 # Makes a few thousand rows look like a large skewed join.
@@ -95,8 +97,7 @@ def test_exact_quantiles(spark, hot_rows):
     assert bag(found) == Counter(expected)
 
 
-@pytest.mark.parametrize("finish_edges", [10**6, 40, 0])
-def test_connected_components(spark, finish_edges):
+def test_connected_components(spark):
     dice = random.Random(0)
     nodes = [f"n{number}" for number in dice.sample(range(10_000), 700)]
     chain, star, tangle = nodes[:300], nodes[300:500], nodes[500:]
@@ -111,7 +112,10 @@ def test_connected_components(spark, finish_edges):
         (node, min(all_), len(all_)) for node, all_ in members.items() if len(all_) > 1
     )
     graph = frame(spark, "one string, other string", edges + edges[:5])
-    assert bag(connected_components(graph, finish_edges)) == expected
+    scratch = Folder(spark, shared_root(spark))
+    before = len(scratch.names())
+    assert bag(connected_components(graph)) == expected
+    assert len(scratch.names()) == before + 1
 
 
 def edit_distance(one, other):
