@@ -10,7 +10,7 @@ proportion estimation and PU learning" (2021). Nothing is sampled: texts are mea
 Newton step is a sum over all rows of measures.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ MAX_STEPS = 25
 
 _RIDGE = 1e-3
 _TOLERANCE = 2e-5
-_FIRST_PRIOR = 0.5
+_FIRST_PRIOR, _PRIOR_RANGE = 0.5, (0.01, 0.99)
 
 # Log odds are counted in these bins to estimate the prior, which errs upwards with this chance.
 _BINS = np.linspace(-12, 12, 961)
@@ -76,13 +76,30 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = None)
             return model
         centres, spreads = np.array(found).round(9).reshape(2, n)
         model = replace(model, centres=centres, spreads=spreads + 0.005)
-        corpus = _Corpus(rows, rows.count(), n_positives)
-        model = corpus.minimise(model)
         if prior is None:
-            model = corpus.minimise(replace(model, prior=corpus.estimate_prior(model)))
+            model = replace(model, prior=_estimate_prior(rows, model))
+        model = _Corpus.of(rows).minimise(model)
     return replace(model, weights=model.weights.round(6))
 
 
+def _estimate_prior(rows: DataFrame, untrained: QualityModel) -> float:
+    """Above a high score nearly all text is good, so the corpus has the prior's share there.
+
+    Each half of the rows is scored by a model of the other half. A model would favour its own
+    positives, and make the prior seem too low.
+    """
+    halves = [_Corpus.of(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == h)) for h in (0, 1)]
+    if not all(half.n_positives for half in halves):
+        return _PRIOR_RANGE[1]
+    counts = sum(one.histograms(other.minimise(untrained)) for one, other in (halves, halves[::-1]))
+    sizes = counts.sum(axis=1)
+    corpus, positives = np.cumsum(counts[:, ::-1], axis=1) / sizes[:, None]
+    corpus, positives = corpus[positives > 0], positives[positives > 0]
+    margin = np.sqrt(np.log(4 / _DOUBT) / (2 * sizes)).sum()
+    best = np.argmin((corpus + margin) / positives)
+    return float(np.clip(corpus[best] / positives[best], *_PRIOR_RANGE))
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         measures, has_words = measure(batch["text"])
@@ -119,6 +136,10 @@ class _Corpus:
     n_rows: int
     n_positives: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Corpus":
+        return cls(rows, *rows.agg(F.count("*"), F.count_if("positive")).first())
+
     def minimise(self, model: QualityModel) -> QualityModel:
         """Newton steps, halved whenever one overshoots. The risk is convex."""
         best, lowest, step = model, np.inf, 0
@@ -135,21 +156,14 @@ class _Corpus:
                 break
         return best
 
-    def estimate_prior(self, model: QualityModel) -> float:
-        """Above a high score nearly all text is good, so the corpus has the prior's share there."""
+    def histograms(self, model: QualityModel) -> np.ndarray:
+        """The log odds of all rows and those of the positives, counted by bin."""
 
-        def histograms(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
-            bins = np.digitize(features @ model.weights, _BINS)
-            counts = [np.bincount(some, minlength=len(_BINS) + 1) for some in (bins, bins[positive])]
-            return np.concatenate(counts)
+        def count(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
+            bins, n_bins = np.digitize(features @ model.weights, _BINS), len(_BINS) + 1
+            return np.bincount(np.append(bins, n_bins + bins[positive]), minlength=2 * n_bins)
 
-        sizes = np.array([self.n_rows, self.n_positives])
-        counts = self._sum(model, histograms).reshape(2, -1)
-        corpus, positives = np.cumsum(counts[:, ::-1], axis=1) / sizes[:, None]
-        corpus, positives = corpus[positives > 0], positives[positives > 0]
-        margin = np.sqrt(np.log(4 / _DOUBT) / (2 * sizes)).sum()
-        best = np.argmin((corpus + margin) / positives)
-        return float(np.clip(corpus[best] / positives[best], 0.01, 0.99))
+        return self._sum(model, count).reshape(2, -1)
 
     def _risks(self, model: QualityModel) -> tuple[_Risk, _Risk]:
         """The estimated losses on the good and on the bad part of the corpus."""
@@ -163,14 +177,14 @@ class _Corpus:
         good, bad = self._sum(model, losses).reshape(2, -1)
         return _Risk.unpack(good, len(model.weights)), _Risk.unpack(bad, len(model.weights))
 
-    def _sum(self, model: QualityModel, statistic) -> np.ndarray:
+    def _sum(self, model: QualityModel, statistic: Callable[..., np.ndarray]) -> np.ndarray:
         """Add up a vector of fixed length that ``statistic`` computes from batches of features."""
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(1)
             for batch in batches:
                 features = model.features(np.column_stack([batch[name] for name in MEASURES]))
-                total = total + statistic(features, batch["positive"].to_numpy(zero_copy_only=False))
+                total = total + statistic(features, np.asarray(batch["positive"]))
             yield pa.record_batch({"place": np.arange(len(total)), "value": total})
 
         parts = self.rows.mapInArrow(add_up, "place bigint, value double")
