@@ -1,7 +1,7 @@
 """A blocked Bloom filter that Spark builds and tasks probe.
 
 After Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters" (2007). A key
-sets one bit in each of the eight words of a single 64-byte block, so a probe touches one cache line.
+sets one bit in each of the eight words of a single 64-byte block, so a probe reads one cache line.
 """
 
 from dataclasses import dataclass

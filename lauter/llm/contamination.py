@@ -51,17 +51,20 @@ def benchmark_matches(
     Rows with a null id or text, and items of fewer than ``SEED_WORDS`` words, match nothing.
     Repeated rows give one match, and other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").dropna()
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").dropna().distinct()
+    texts = docs.selectExpr("bigint(doc_id) AS id", "text").dropna()
+    items = benchmark.selectExpr("bigint(item_id) AS id", "text").dropna().distinct()
 
     def align(passages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_copies(batch, min_score) for batch in passages)
 
-    with materialized(_hashed(items)) as items, materialized(_seeds(items, texts)) as seeds:
-        with materialized(_hashed(texts, BloomFilter.of(seeds.select("gram")))) as suspects:
-            copies = spread(_passages(suspects, items, seeds)).mapInArrow(align, _MATCH)
-            order = [F.desc("score"), "start", "end"]
-            return materialize(first_row(copies, ["doc_id", "item_id"], order))
+    with (
+        materialized(_hashed(items)) as items,
+        materialized(_seeds(items, texts)) as seeds,
+        materialized(_hashed(texts, BloomFilter.of(seeds.select("gram")))) as suspects,
+    ):
+        copies = spread(_passages(suspects, items, seeds)).mapInArrow(align, _MATCH)
+        order = [F.desc("score"), "start", "end"]
+        return materialize(first_row(copies, ["doc_id", "item_id"], order))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -102,17 +105,13 @@ def _word_keys(words: Words) -> np.ndarray:
     return words.vocabulary_hashes().astype(np.int32)
 
 
-def _spread_out(keys: np.ndarray) -> np.ndarray:
-    return keys.astype(np.int64).view(np.uint64)
-
-
 def _hashed(texts: DataFrame, sought: BloomFilter | None = None) -> DataFrame:
     """The hashed ``words`` and ``grams`` of the texts that have a gram which may be ``sought``."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = lexical_words(batch["text"])
         keys, owners = _word_keys(words)[words.codes], words.owners()
-        grams = ngram_hashes(_spread_out(keys), SEED_WORDS).view(np.int64)
+        grams = ngram_hashes(keys.astype(np.uint64), SEED_WORDS).view(np.int64)
         hits = sought.possible_hits(grams) if sought else np.arange(len(grams))
         hits = hits[owners[hits] == owners[hits + SEED_WORDS - 1]]
         placed = structs(gram=grams[hits], place=hits - words.offsets[owners[hits]])
@@ -141,9 +140,9 @@ def _word_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _seeds(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows of (gram, item_id, first, last, length): where a seed stands in an item of that length."""
-    grams = items.select(F.col("id").alias("item_id"), F.size("words").alias("length"), F.inline("grams"))
-    words = items.select(F.col("id").alias("item_id"), F.posexplode("words").alias("place", "word"))
+    """Rows of (gram, item_id, first, last, length): a seed's places in an item of that length."""
+    grams = items.selectExpr("id AS item_id", "size(words) AS length", "inline(grams)")
+    words = items.selectExpr("id AS item_id", "posexplode(words) AS (place, word)")
     counts = materialize(_word_counts(texts, words))
     n_words = counts.where("word IS NULL").agg(F.sum("count")).first()[0] or 0
     frequency = (F.coalesce("count", F.lit(0)) + 1) / (n_words + 1)
@@ -154,7 +153,11 @@ def _seeds(items: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = (
         grams.join(chances, ["item_id", "place"])
         .groupBy("gram", "item_id", "length")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min("chance").alias("chance"))
+        .agg(
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+            F.min("chance").alias("chance"),
+        )
     )
     shared = lookup(distinct, distinct.groupBy("gram").agg(F.count("*").alias("n_items")), ["gram"])
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy("n_items", "chance", "gram"))

@@ -72,7 +72,8 @@ class LanguageModel:
 
     def label_texts(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.languages, UNDETERMINED], pa.string())
-        words = lexical_words(texts if self.languages else pa.nulls(len(texts), texts.type), _LETTERS)
+        readable = texts if self.languages else pa.nulls(len(texts), texts.type)
+        words = lexical_words(readable, _LETTERS)
         owners = words.owners()
         shares, labels = np.zeros((len(names), len(texts))), owners
         if len(owners):
@@ -132,8 +133,8 @@ def fit_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageMod
     # AdaGrad: a parameter's steps shrink with the squares of the gradients that it has seen.
     seen = [np.full_like(values, 0.1) for values in parameters]
     for batch in _code_switched(passages, labels) if n else ():
-        rates = _LEARNING_RATE, _TRANSITION_LEARNING_RATE
-        for values, gradient, squares, rate in zip(parameters, model.gradients(*batch), seen, rates):
+        gradients, rates = model.gradients(*batch), (_LEARNING_RATE, _TRANSITION_LEARNING_RATE)
+        for values, gradient, squares, rate in zip(parameters, gradients, seen, rates):
             squares += gradient**2
             values += rate * gradient / np.sqrt(squares)
     return model

@@ -7,7 +7,7 @@ A crowded shard is cut into blocks on both sides, so no task depends on how larg
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lauter.llm.corpus import parts_up_to
@@ -105,7 +105,8 @@ class _Sphere:
 
     def queries(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         matrix = self.matrix(vectors)
-        return np.pad(matrix / np.hypot.reduce(matrix, axis=1, initial=0)[:, None], [(0, 0), (0, 1)])
+        lengths = np.hypot.reduce(matrix, axis=1, initial=0, keepdims=True)
+        return np.pad(matrix / lengths, [(0, 0), (0, 1)])
 
     def exact(self) -> Hashing:
         return Hashing.single_bucket(self.dimension + 1)
@@ -157,12 +158,13 @@ class _Index:
         sphere, n_shards = self.sphere, max(math.ceil(2 * self.n_rows / self.block_rows), 1)
         asking = _routed(queries, lambda v: hashing.probes(sphere.queries(v)), n_shards)
         held = _routed(self.rows, lambda v: hashing.buckets(sphere.rows(v))[:, :, None], n_shards)
-        blocks = materialize(self._blocks(asking, "down").join(self._blocks(held, "across"), "shard"))
+        blocks = self._blocks(asking, "down").join(self._blocks(held, "across"), "shard")
+        blocks = materialize(blocks)
 
         def own(n_blocks: str) -> Column:
             return F.pmod(F.xxhash64("vec_id"), F.col(n_blocks))
 
-        def grid(rows: DataFrame, down: Column, across: Column):
+        def grid(rows: DataFrame, down: Column, across: Column) -> GroupedData:
             placed = lookup(rows, blocks, ["shard"]).select(
                 *rows.columns, down.alias("down"), across.alias("across")
             )
@@ -178,7 +180,7 @@ class _Index:
         return routed.groupBy("shard").agg(F.ceil(F.count("*") / self.block_rows).alias(name))
 
 
-def _routed(rows: DataFrame, keys_of, n_shards: int) -> DataFrame:
+def _routed(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_shards: int) -> DataFrame:
     """Each row once per ``shard`` that has some of its ``buckets``. A shard serves one table."""
 
     def route(some: pa.RecordBatch) -> pa.RecordBatch:
@@ -232,8 +234,8 @@ def _search_block(asking: pa.Table, held: pa.Table, sphere: _Sphere, count: int)
     queries, query_ids = sphere.matrix(asking["embedding"]), asking["vec_id"].to_numpy()
     vectors, ids = sphere.matrix(held["embedding"]), held["vec_id"].to_numpy()
     to_beat = np.full(len(queries), -np.inf)
-    found, n_new = [], 0
-    for askers, members in _meetings(asking["buckets"], pc.list_flatten(held["buckets"]).to_numpy()):
+    found, n_new, buckets = [], 0, pc.list_flatten(held["buckets"]).to_numpy()
+    for askers, members in _meetings(asking["buckets"], buckets):
         # Unlike a matrix product, this gives equal vectors equal scores down to the last bit.
         scores = np.einsum("qd,vd->qv", queries[askers], vectors[members])
         others = query_ids[askers, None] != ids[members]
@@ -246,7 +248,8 @@ def _search_block(asking: pa.Table, held: pa.Table, sphere: _Sphere, count: int)
             best = _Matches.best_of(found, count)
             last = best.take(best.ranks() == count - 1)
             found, n_new, to_beat[last.queries] = [best], 0, last.scores
-    return _Matches.best_of([some._replace(queries=query_ids[some.queries]) for some in found], count)
+    named = [some._replace(queries=query_ids[some.queries]) for some in found]
+    return _Matches.best_of(named, count)
 
 
 def _meetings(probes: pa.ChunkedArray, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -32,7 +32,8 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> t
     trees, log_odds = [], np.zeros(len(labels))
     for _ in range(N_TREES):
         chance = sigmoid(log_odds)
-        trees.append(_grow(features, counts * (labels - chance), counts * chance * (1 - chance), DEPTH))
+        pull, curvature = counts * (labels - chance), counts * chance * (1 - chance)
+        trees.append(_grow(features, pull, curvature, DEPTH))
         log_odds += predict(trees[-1:], features)
     return tuple(trees)
 
@@ -71,7 +72,9 @@ def calibrate(log_odds: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> t
     return float(line[0]), float(line[1])
 
 
-def threshold(chances: np.ndarray, labels: np.ndarray, counts: np.ndarray, precision: float) -> float:
+def threshold(
+    chances: np.ndarray, labels: np.ndarray, counts: np.ndarray, precision: float
+) -> float:
     """The lowest probability, from one half up, above which examples reach ``precision``."""
     for limit in np.arange(50, 100) / 100:
         chosen = counts * (chances >= limit)

@@ -89,7 +89,8 @@ GENERATORS = (
     # A bank account as an IBAN, or a card or account number that has no valid check digit.
     Generator(
         "account",
-        r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?|[0-9](?:[ -]?[0-9]){7,18}+)\b",
+        r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?"
+        r"|[0-9](?:[ -]?[0-9]){7,18}+)\b",
         cues="iban|account|acct|bank|card|visa|konto|transfer",
     ),
     # An IPv6 or hardware address.
@@ -113,7 +114,7 @@ GENERATORS = (
 KINDS = [generator.kind for generator in GENERATORS]
 
 # Words that announce a number or code which is nobody's personal data.
-_IMPERSONAL_CUES = "order|invoice|isbn|serial|version|build|commit|sha|md5|checksum|sku|ticket|total"
+_IMPERSONAL = "order|invoice|isbn|serial|version|build|commit|sha|md5|checksum|sku|ticket|total"
 
 _CLUES = {
     "digit": lambda text: text.rlike("[0-9]"),
@@ -133,7 +134,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widened(totals: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
         return F.transform(
-            totals, lambda own, i: F.when(i < stride, own).otherwise(combine(totals[i - stride], own))
+            totals,
+            lambda own, i: F.when(i < stride, own).otherwise(combine(totals[i - stride], own)),
         )
 
     def scan(array: Column) -> Column:
@@ -144,7 +146,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def candidates(text: Column) -> Column:
-    """An array of (generator, start, end, value, before, after) for the proposals of all generators.
+    """An array of (generator, start, end, value, before, after) for all generators' proposals.
 
     Positions are code points from 0, with ``end`` excluded. A null text has none.
     """
@@ -204,7 +206,7 @@ def features(candidate: Column) -> Column:
         return F.length(F.regexp_replace(value, f"[^{members}]", ""))
 
     described = [
-        *(candidate.generator == n for n, generator in enumerate(GENERATORS) if not generator.proof),
+        *(candidate.generator == n for n, own in enumerate(GENERATORS) if not own.proof),
         F.length(value),
         *map(count, ["0-9", "a-z", "A-Z", "g-z", " ", r"\-", ".", ":", "/", "(", "_"]),
         value.rlike(r"\A0"),
@@ -212,7 +214,7 @@ def features(candidate: Column) -> Column:
         value.rlike(r"\A\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}\z"),
         value.rlike(r"\A[a-z]{2,4}[_-]\w*[A-Z]"),
         F.regexp_like(before, own_cues),
-        before.rlike(rf"(?<![a-z])(?:{_IMPERSONAL_CUES})(?![a-z])"),
+        before.rlike(rf"(?<![a-z])(?:{_IMPERSONAL})(?![a-z])"),
         before.rlike(r"[=:]\s*[\"']?\z"),
         before.rlike(r"[$€£#]\s?\z"),
         after.rlike(r"\A(?:[.,][0-9]|\s?(?:%|€|(?:kg|km|bytes|people|USD|EUR)\b))"),

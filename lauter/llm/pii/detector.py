@@ -41,16 +41,16 @@ class Detector:
         A null or empty text has no spans. Every row is judged by itself, whatever its other
         columns hold, and they pass through unless one is called ``spans``.
         """
-        log_odds = f"{self.slope!r}D * {boosting.as_sql(self.trees, 'c.features')} + {self.offset!r}D"
-        probability = f"IF(c.certain, 1D, 1 / (1 + exp(-({log_odds})))) AS probability"
-        scored = f"transform(spans, c -> struct(c.start, c.generator, c.end, c.certain, {probability}))"
+        trees = boosting.as_sql(self.trees, "c.features")
+        chance = f"1 / (1 + exp(-({self.slope!r}D * {trees} + {self.offset!r}D)))"
+        fields = f"c.start, c.generator, c.end, c.certain, IF(c.certain, 1D, {chance}) probability"
         proposed = F.array_compact(F.transform(candidates(F.col("text")), _described))
         likely = F.filter(
             "spans", lambda span: span.probability >= F.lit(list(self.thresholds))[span.generator]
         )
         return (
             docs.withColumn("spans", proposed)
-            .withColumn("spans", F.expr(scored))
+            .withColumn("spans", F.expr(f"transform(spans, c -> struct({fields}))"))
             .withColumn("spans", F.transform(F.sort_array(_outermost(likely)), _named))
         )
 
@@ -88,10 +88,10 @@ def fit_detector(
     log_odds = boosting.predict(trees, vectors)
     slope, offset = boosting.calibrate(log_odds, labels, counts * held_out)
     chances = boosting.sigmoid(slope * log_odds + offset)
-    thresholds = (
-        boosting.threshold(chances, labels, counts * held_out * own, precision) if own @ labels else 1.0
-        for own in generators == np.arange(len(KINDS))[:, None]
-    )
+    thresholds = [1.0] * len(KINDS)
+    for generator in np.unique(generators[labels == 1]):
+        own_counts = counts * held_out * (generators == generator)
+        thresholds[generator] = boosting.threshold(chances, labels, own_counts, precision)
     return Detector(trees, slope, offset, tuple(thresholds))
 
 
@@ -109,7 +109,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, i: Column) -> Column:
             label = F.format_string("[%s]", F.upper(span.kind))
-            return F.when(span.start >= covered[i], F.concat(between(covered[i], span.start), label))
+            labelled = F.concat(between(covered[i], span.start), label)
+            return F.when(span.start >= covered[i], labelled)
 
         rest = between(F.element_at(covered, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
@@ -141,7 +142,7 @@ def _outermost(spans: Column) -> Column:
     def uncovered(ordered: Column) -> Column:
         return let(
             running(F.array_prepend(ordered.end, 0), F.greatest),
-            lambda covered: F.filter(ordered, lambda span, i: span.certain | (span.end > covered[i])),
+            lambda reach: F.filter(ordered, lambda span, i: span.certain | (span.end > reach[i])),
         )
 
     return let(F.sort_array(F.transform(spans, keyed)).span, uncovered)

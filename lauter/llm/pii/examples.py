@@ -77,7 +77,8 @@ def _templates() -> list[dict]:
     rows = [(None, *pair) for pair in product(_HARMLESS, _NEUTRAL + _IMPERSONAL)]
     for kind, (telling, vague, cued) in _PERSONAL.items():
         numeric = [shape for shape in telling if kind in ("telephone", "ssn")]
-        rows += [(kind, *pair) for pair in [*product(telling, _NEUTRAL), *product(telling + vague, cued)]]
+        rows += [(kind, *pair) for pair in product(telling, _NEUTRAL)]
+        rows += [(kind, *pair) for pair in product(telling + vague, cued)]
         rows += [(None, *pair) for pair in product(vague, _NEUTRAL + _AMOUNTS)]
         rows += [(None, *pair) for pair in product(vague + numeric, _IMPERSONAL)]
     return [

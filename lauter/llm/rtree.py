@@ -28,7 +28,7 @@ def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 class RTree:
-    """A packed tree: the children of node ``i`` are the nodes from ``i * FANOUT`` one level down."""
+    """A packed tree: the children of node ``i`` start at ``i * FANOUT`` one level down."""
 
     def __init__(self, points: np.ndarray):
         sizes = points.sum(axis=1, dtype=np.int64)
@@ -48,7 +48,7 @@ class RTree:
             nodes = nodes[nodes < len(corners)]
             if not height:
                 nodes = nodes[wanted[self._order[nodes]]]
-            overlap = np.minimum(corners[nodes], point).sum(axis=1, dtype=np.uint32).astype(np.int64)
+            overlap = np.minimum(corners[nodes], point).sum(axis=1, dtype=np.int64)
             union = size + np.maximum(smallest[nodes] - overlap, 0)
             nodes = nodes[100 * overlap >= percent * union]
             if height:

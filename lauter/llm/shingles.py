@@ -78,7 +78,8 @@ class Resemblance:
             counts = group_counts(shingles, level)
             differing = min(self._most_differences(size), 2 * len(counts) // 3 - 1)
             n_listed = differing + len(counts) // _SHARED_ONE_IN + 1
-            fullest = np.argsort(~np.minimum(counts, 255).astype(np.uint8), kind="stable")[:n_listed]
+            emptiness = ~np.minimum(counts, 255).astype(np.uint8)
+            fullest = np.argsort(emptiness, kind="stable")[:n_listed]
             ends = np.cumsum(counts)[fullest]
             contents = totals[ends] - totals[ends - counts[fullest]] + fullest.view(np.uint64)
             found.append(scramble(contents) & ~np.uint64(_LEVEL_MASK) | np.uint64(level))

@@ -85,14 +85,15 @@ def similar_pairs(
 
 
 def originals(docs: DataFrame, resemblance: Resemblance = NEAR_COPY) -> DataFrame:
-    """Stored rows of (doc_id, n_shingles, original): the smallest id with the same non-empty set."""
+    """Stored rows of (doc_id, n_shingles, original): the first id with the same non-empty set."""
     summary = per_text(resemblance.digests, "text", "n_shingles bigint, digest binary")
     summaries = docs.select(F.col("doc_id").cast("bigint"), summary.alias("set"))
     with materialized(summaries.select("doc_id", "set.*")) as sets:
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
         original = F.when(takes_part, F.col("first")).otherwise(F.col("doc_id")).alias("original")
-        return materialize(lookup(sets, firsts, ["digest"]).select("doc_id", "n_shingles", original))
+        with_firsts = lookup(sets, firsts, ["digest"])
+        return materialize(with_firsts.select("doc_id", "n_shingles", original))
 
 
 @contextmanager
@@ -228,7 +229,7 @@ class _Tile:
         return pa.concat_tables(found).combine_chunks()
 
     def _survivors(self, asker: int, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` sets that the bound lets through. Of two loose sets, the later one asks."""
+        """The ``wanted`` sets that pass the bound. Of two loose sets, the later one asks."""
         wanted = wanted & (~self.loose | (self.ids < self.ids[asker]))
         wanted &= np.minimum(self.sizes, self.sizes[asker]) > 0
         found = self.tree.search(self.points[asker], self.percent, wanted[self.indexed])

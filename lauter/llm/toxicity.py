@@ -1,8 +1,8 @@
 """Score toxicity by the clauses that a weighted finite-state grammar matches.
 
 A weighted lexicon turns words into symbols, and the grammar of ``transducers`` turns each clause
-into matches: an insult or a threat, and whether it is aimed, negated or reported. A match scores the
-weight of its words times the weight of its path. The sum over a text is mapped to a probability.
+into matches: an insult or a threat, and whether it is aimed, negated or reported. A match scores
+the weight of its words times the weight of its path. A text's sum is mapped to a probability.
 Labels add word stems to the lexicon and adjust all weights; without labels the defaults hold.
 """
 
@@ -109,7 +109,9 @@ class ToxicityModel:
         return np.array(kinds, np.int8)[found.to_numpy()], np.array(weights)[found.to_numpy()]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS
+) -> ToxicityModel:
     """Train on at most ``max_rows`` documents that ``labels`` gives a ``label`` of 1 (toxic) or 0.
 
     Other labels and rows with nulls are left out, and near copies count once. Unless both labels
@@ -196,20 +198,21 @@ def _learn_lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, t
     """Add the stems that explain the toxic texts, and weigh each attack word by its precision."""
     lexicon = _default_lexicon()
     seeds = [entry for entry, (kind, _) in lexicon.items() if kind in (Kind.INSULT, Kind.THREAT)]
-    fitting = sample.select("doc_id", "label", per_text(_entries, "text", "array<string>").alias("all"))
-    fits = fitting.select("doc_id", "label", F.explode_outer("all").alias("entry"))
+    fitting = sample.withColumn("entries", per_text(_entries, "text", "array<string>"))
+    fits = fitting.select("doc_id", "label", F.explode_outer("entries").alias("entry"))
     toxic, clean, is_seed = F.col("toxic"), F.col("clean"), F.col("entry").isin(seeds)
     counts = fits.groupBy("entry").agg(
-        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
+        F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean")
     )
-    telling = F.col("entry").isNotNull() & (toxic > 1) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic)
+    telling = F.isnotnull("entry") & (toxic > 1) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic)
     ranked = counts.where(is_seed | telling).orderBy(F.desc(is_seed), F.desc(toxic), "entry")
     with materialized(ranked.limit(CANDIDATE_STEMS)) as candidates:
         counted = {row.entry: row for row in candidates.orderBy("entry").collect()}
         hits = fits.where("label = 1").join(F.broadcast(candidates), "entry")
         holders = dict(hits.groupBy("entry").agg(F.collect_list("doc_id")).collect())
 
-    stems = _explaining(holders, {entry: row.clean for entry, row in counted.items()}, n_toxic, n_clean)
+    in_clean = {entry: row.clean for entry, row in counted.items()}
+    stems = _explaining(holders, in_clean, n_toxic, n_clean)
     for entry in {*stems, *seeds} & counted.keys():
         kind, _ = lexicon.get(entry, (Kind.INSULT, 1.0))
         row = counted[entry]
@@ -238,7 +241,8 @@ def _explaining(
     while open_.any():
         toxic, total = (fits @ unexplained).astype(float), float(unexplained.sum())
         split = likelihood(toxic, clean) + likelihood(np.maximum(total - toxic, 0), n_clean - clean)
-        gain = np.where(open_ & (toxic * n_clean > clean * total), split - likelihood(total, n_clean), 0)
+        eligible = open_ & (toxic * n_clean > clean * total)
+        gain = np.where(eligible, split - likelihood(total, n_clean), 0)
         if gain[best := gain.round(3).argmax()] < MIN_GAIN:
             break
         chosen.append(stems[best])

@@ -25,7 +25,7 @@ def links(texts, length, percent):
             holders[shingle].append(doc_id)
     overlaps = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     unions = {(a, b): len(sets[a]) + len(sets[b]) - n for (a, b), n in overlaps.items()}
-    return {pair: n / unions[pair] for pair, n in overlaps.items() if 100 * n >= percent * unions[pair]}
+    return {ab: n / unions[ab] for ab, n in overlaps.items() if 100 * n >= percent * unions[ab]}
 
 
 def groups(texts, length, percent):
