@@ -1,4 +1,4 @@
-"""Bronze, silver and gold Spark jobs for a paged directory of breweries."""
+"""Bronze, silver and gold Spark jobs for a paged directory of listings."""
 
 import sys
 
