@@ -15,7 +15,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A number with a fraction or exponent as the value of any field but longitude and latitude. In
 # JSON, a quote between a word character and a colon can only be the end of a field name.
-_FRACTION_IN_TEXT_FIELD = r':(?<=\w":)(?<!itude":)\s*+(-?\d++[.eE][-+.\deE]*+)'
+_FRACTION_IN_TEXT_FIELD = r'"(?<=\w")(?<!itude")\s*+:\s*+(-?\d++[.eE][-+.\deE]*+)'
 
 
 def page_file_name(page: Column | str, per_page: Column | str) -> Column:
@@ -34,10 +34,14 @@ def is_blank(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(r"\A\s*\z"))
 
 
-def is_bracketed(text: Column | str) -> Column:
-    """Whether the text starts and ends like an array. Spark's parsers ignore trailing text."""
-    unpadded = F.startswith(text, F.lit("[")) & F.endswith(text, F.lit("]"))
-    return unpadded | F.regexp_like(text, F.lit(r"(?s)\A\s*+\[.*\]\s*+\z"))
+def ends_with_its_array(text: Column | str) -> Column:
+    """Whether nothing follows the array that the text starts with, supposing that it is valid.
+
+    Spark's parsers ignore trailing text. They need the last bracket only if it closes the array.
+    """
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    closes_earlier = F.json_array_length(F.left(trimmed, F.length(trimmed) - 1)).isNotNull()
+    return trimmed.startswith("[") & trimmed.endswith("]") & ~closes_earlier
 
 
 def parse_objects(text: Column | str, fields: str) -> Column:
@@ -47,7 +51,7 @@ def parse_objects(text: Column | str, fields: str) -> Column:
 
 def parse_page(text: Column | str, fields: str = "") -> Column:
     """Like ``parse_objects``, but null unless the whole text is one array."""
-    return F.when(is_bracketed(text), parse_objects(text, fields))
+    return F.when(ends_with_its_array(text), parse_objects(text, fields))
 
 
 def page_length(text: Column | str) -> Column:
@@ -60,7 +64,7 @@ def page_variants(text: Column | str) -> Column:
     objects = F.try_parse_json(text).try_cast("array<map<string,variant>>")
     # The cast turns an element that is no object into null. Wrapping names the array to check it.
     all_objects = F.filter(F.array(objects), lambda page: F.forall(page, F.isnotnull))
-    return F.when(is_bracketed(text), F.get(all_objects, 0))
+    return F.when(ends_with_its_array(text), F.get(all_objects, 0))
 
 
 def json_type(value: Column) -> Column:
@@ -78,7 +82,7 @@ def json_type(value: Column) -> Column:
 
 def with_fractions_as_text(content: Column | str) -> Column:
     """Quote fractional numbers in text fields, since ``from_json`` would respell 1.50 as 1.5."""
-    return F.regexp_replace(content, _FRACTION_IN_TEXT_FIELD, ':"$1"')
+    return F.regexp_replace(content, _FRACTION_IN_TEXT_FIELD, '":"$1"')
 
 
 def page_records(content: Column | str) -> Column:
@@ -88,7 +92,18 @@ def page_records(content: Column | str) -> Column:
     """
     records = F.from_json(with_fractions_as_text(content), ArrayType(RAW_SCHEMA), STRICT_JSON)
     unreadable = F.array_repeat(F.lit(None).cast(RAW_SCHEMA), (~is_blank(content)).cast("int"))
-    return F.coalesce(F.when(is_bracketed(content), records), unreadable)
+    return F.coalesce(F.when(ends_with_its_array(content), records), unreadable)
+
+
+def line_records(content: Column | str) -> Column:
+    """The raw records of JSON Lines as an array. A malformed line gives one, which is null."""
+
+    def parsed(line: Column) -> Column:
+        records = F.from_json(line, ArrayType(RAW_SCHEMA), STRICT_JSON)
+        return F.coalesce(records, F.array(F.lit(None).cast(RAW_SCHEMA)))
+
+    lines = F.split(with_fractions_as_text(content), "\n")
+    return F.flatten(F.transform(F.filter(lines, lambda line: ~is_blank(line)), parsed))
 
 
 def one_line(json_text: Column | str) -> Column:

@@ -6,13 +6,14 @@ from urllib.error import HTTPError
 import pytest
 
 from lauter.plans.ingest.landing import archive_runs, ingest, ingest_feed
+from lauter.plans.ingest.monitoring import endpoint_health_daily
 from lauter.plans.ingest.paging import recorded_runs
 from lauter.plans.ingest.repair import repair_gaps
 from lauter.plans.stages import StageFailed
 from lauter.sources import api
 from lauter.sources.bronze import read_files, read_json, write_files
 from tests.endpoints import URL, endpoint, requested_urls
-from tests.support import at, bag, bronze_file, frame
+from tests.support import at, bag, bronze_file, frame, write_tables
 
 
 def landed_pages(bronze_dir):
@@ -106,6 +107,17 @@ def test_a_repair_fills_gaps_and_nothing_else(spark, folder):
     assert [file.read_text() for file in files] == ["[]", "[{}, {}]", "[{}, {}]", "[{}]"]
 
 
+def test_a_body_must_be_exactly_one_array(spark, folder):
+    # Made-up answers, all but the last deliberately corrupted.
+    bodies = ["[] upstream error [502]", "[{}][{}]", "[{}],[{}]", "[{}]]", '\n[{"id": "]["}] ']
+    runs = [(run_id, 1, at(1), 1, 2, 1) for run_id in range(len(bodies))]
+    answers = [(run_id, 1, 1, 200, 1, body) for run_id, body in enumerate(bodies)]
+    tables = write_tables(folder("tables"), fetch_runs=runs, api_responses=answers)
+    outcomes = archive_runs(*recorded_runs(spark, tables), folder("archive"))
+    assert bag(outcomes, "attempts", "outcome") == {(2, "failed"): 4, (1, "capped"): 1}
+    assert endpoint_health_daily(spark, tables).first().n_bad_bodies == 4
+
+
 class Answer(io.BytesIO):
     status = 200
 
