@@ -79,6 +79,8 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = tuple(partition_by)
         self.file_bytes = file_bytes
+        parent, _, name = self.folder.uri.rpartition("/")
+        self._parent, self._replacing = Folder(spark, parent), f"_replacing_{name}.json"
 
     @property
     def version(self) -> str | None:
@@ -99,14 +101,20 @@ class Table:
         return self._scan(self.path).select(self.schema.names)
 
     def replace(self, rows: DataFrame, mark: Mark = None) -> Self:
-        """Replace the whole table, so that vanished partitions go too."""
+        """Replace the whole table, so that vanished partitions go too.
+
+        The overwrite starts by clearing the folder. A note beside the folder tells, if it then
+        fails, that the table is lost rather than empty.
+        """
+        self._parent.write_note(self._replacing, {"begun": True})
         self._write(rows, "overwrite", "static")
         self._leave_note(mark)
+        self._parent.write_note(self._replacing, {})
         return self
 
     def append(self, rows: DataFrame, layout: Transform | None = None) -> Self:
         """Add rows in new files. Unlike the other writes, this one must not be repeated."""
-        self._write(rows, "append", "static", layout)
+        self.prepare()._write(rows, "append", "static", layout)
         self._leave_note(self.mark)
         return self
 
@@ -114,7 +122,9 @@ class Table:
         """Get ready for an update: start an empty table, or finish an update that was cut short."""
         if self.folder.has(_STREAM_LOG):
             raise ValueError(f"Only the stream that keeps the log of {self.path} may change it")
-        if not self.folder.has(_SUCCESS) and not self.folder.names():
+        if not self.folder.has(_SUCCESS):
+            if self.folder.names() or self._parent.read_note(self._replacing):
+                raise UnfinishedTable(f"{self.path} was only partly written and must be replaced")
             self.folder.write_note(_SUCCESS, {})
         for name, plan in self._open_updates():
             self._apply(name, plan)

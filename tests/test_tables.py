@@ -2,10 +2,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lauter.operators.ranking import latest
-from lauter.plans.silver.compaction import file_census
+from lauter.plans.silver.compaction import compact, file_census
 from lauter.session import settings
 from lauter.sources.scratch import materialize, materialized, shared_root
 from lauter.sources.tables import Table, UnfinishedTable
@@ -45,6 +46,16 @@ def test_a_half_written_table_is_neither_read_nor_taken_for_empty(spark, table):
         table.upsert(frame(spark, SCHEMA, ROWS), ["id"])
 
 
+def test_a_table_wiped_by_a_failed_write_is_not_taken_for_empty(spark, table):
+    with pytest.raises(Py4JJavaError):
+        table.replace(frame(spark, SCHEMA, [("a", 1, "x", "too long for a folder" * 20)]))
+    with pytest.raises(UnfinishedTable):
+        table.upsert(frame(spark, SCHEMA, ROWS[:1]), ["id"])
+    with pytest.raises(UnfinishedTable):
+        compact(table)
+    assert table.replace(frame(spark, SCHEMA, ROWS)).prepare().read().count() == len(ROWS)
+
+
 def test_an_upsert_moves_rows_and_touches_nothing_else(spark, table):
     before = data_files(table.path)
     moved = [("c", 2, "y", "t"), ("d", 2, "y", "t")]
