@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from lauter.catalog import find_queries
 from lauter.plans.gold.over_time import backfill_views
 from lauter.plans.gold.views import publish_gold
-from lauter.plans.ingest.landing import ingest_feed, single_run
+from lauter.plans.ingest.landing import ingest_feed, raise_if_failed, single_run
 from lauter.plans.refresh.medallion import refresh, resume
 from lauter.plans.refresh.reconciliation import reconcile
 from lauter.plans.silver.build import build_silver
@@ -31,8 +31,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
-    """Replace the silver table with the cleaned records of a bronze folder."""
-    build_silver(spark, args.bronze_dir, args.silver_dir)
+    """Replace the silver table with the cleaned records of bronze folders or glob patterns."""
+    build_silver(spark, args.sources, args.silver_dir)
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
@@ -44,7 +44,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, silver and gold in order, retrying each once."""
     run = single_run(spark, args.first_page, args.per_page, args.last_page)
     source = HttpSource(args.url, args.connections)
-    refresh(run, source, args.bronze_dir, args.silver_dir, args.gold_dir)
+    raise_if_failed(refresh(run, source, args.bronze_dir, args.silver_dir, args.gold_dir))
 
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
@@ -63,7 +63,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Publish the gold views of each fetch date that lacks them, and list the dates."""
+    """Publish the gold views of each fetch date that is new or gained rows, and list the dates."""
     daily = read_input(spark, args.data_dir, "daily_listings")
     print(*backfill_views(daily, args.gold_dir, args.first, args.last, args.rerun))
 
@@ -95,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         fetching.add_argument("--per-page", type=int, default=PER_PAGE)
         fetching.add_argument("--last-page", type=int, default=LAST_PAGE, help="inclusive")
         fetching.add_argument("--connections", type=int, default=CONNECTIONS)
-    command(_silver, "bronze_dir", "silver_dir")
+    silver = command(_silver)
+    silver.add_argument("sources", nargs="+", help="pages or JSON Lines, plain or .gz")
+    silver.add_argument("silver_dir")
     command(_gold, "silver_dir", "gold_dir")
     command(_resume, *layers)
     command(_reconcile, *layers)

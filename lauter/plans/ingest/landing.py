@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.pages import page_file_name, page_length
+from lauter.functions.pages import page_length
 from lauter.operators.ranking import latest
 from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.ingest.paging import fetch, recorded_runs, with_content
+from lauter.plans.ingest.publication import Publication
 from lauter.plans.stages import StageFailed
 from lauter.sources.api import FIRST_PAGE, LAST_PAGE, PER_PAGE, PageSource
-from lauter.sources.bronze import FILE_KEY, ingest_log_at, read_files, write_files
-from lauter.sources.scratch import materialize, work_folder
+from lauter.sources.bronze import FILE_KEY, ingest_log_at, read_files
+from lauter.sources.scratch import work_folder
 from lauter.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -33,10 +34,8 @@ def ingest(runs: DataFrame, source: PageSource, bronze_dir: str, attempts: int =
     Pages read before a failure are kept. Ingesting the same runs again changes nothing.
     """
     fetched = fetch(runs, source, attempts)
-    files = last_versions(fetched.pages)
-    write_files(with_content(files, fetched.responses), bronze_dir)
-    outcomes = report_outcomes(fetched.outcomes, bronze_dir)
-    return Ingested(outcomes, files.select(*FILE_KEY, "run_id"))
+    writers = Publication(runs.sparkSession, bronze_dir).land(fetched)
+    return Ingested(report_outcomes(fetched.outcomes, bronze_dir), writers)
 
 
 def ingest_feed(
@@ -53,12 +52,15 @@ def ingest_feed(
     Raises ``StageFailed`` if a page still fails, after landing the pages before it.
     """
     run = single_run(spark, first_page, per_page, last_page)
-    ending = ingest(run, source, output_dir, attempts).outcomes.first()
-    if ending.outcome == "failed":
-        raise StageFailed(f"The bronze stage failed at page {ending.stop_page}")
+    raise_if_failed(ingest(run, source, output_dir, attempts).outcomes)
     return f"{output_dir}/*.json"
 
 
+def raise_if_failed(outcomes: DataFrame) -> None:
+    if failed := outcomes.where(F.col("outcome") == "failed").first():
+        raise StageFailed(f"The bronze stage failed at page {failed.stop_page}")
+
+
 def single_run(spark: SparkSession, first_page: int, per_page: int, last_page: int) -> DataFrame:
     """A run that starts now, for the one feed of a bronze folder that has no feed ids."""
     return spark.sql(
@@ -68,15 +70,6 @@ def single_run(spark: SparkSession, first_page: int, per_page: int, last_page: i
     )
 
 
-def last_versions(pages: DataFrame, *other_keys: str) -> DataFrame:
-    """The page that ends up in each file if runs come one after another, with its ``file_name``.
-
-    Writing only these gives the same folders without making runs wait for each other.
-    """
-    named = pages.withColumn("file_name", page_file_name("page", "per_page"))
-    return materialize(latest(named, [*FILE_KEY, *other_keys], ["started_at", "run_id", "attempt"]))
-
-
 def report_outcomes(outcomes: DataFrame, bronze_dir: str) -> DataFrame:
     """Store the outcomes as the folder's ingest log, and warn of failed runs."""
     table = ingest_log_at(outcomes.sparkSession, bronze_dir).replace(outcomes)

@@ -12,9 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.pages import one_line
+from lauter.functions.pages import one_line, page_file_name
 from lauter.operators.joins import lookup
+from lauter.operators.ranking import latest
 from lauter.sources.api import PageSource, RecordedSource, delivered_records, with_paging_defaults
+from lauter.sources.bronze import FILE_KEY
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
 
@@ -65,10 +67,20 @@ def page_sizes(responses: DataFrame) -> DataFrame:
 def with_content(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Add each page's JSON text as ``content``, on one line and with all its fields."""
     bodies = responses.select(*RESPONSE_KEY, "body")
-    once = lookup(bodies, pages, RESPONSE_KEY).dropDuplicates(RESPONSE_KEY)
+    # A plain join leaves the rows dealt out by key, so that dropping copies moves no body again.
+    once = bodies.join(pages, RESPONSE_KEY).dropDuplicates(RESPONSE_KEY)
     return once.withColumn("content", one_line("body")).drop("body")
 
 
+def last_versions(pages: DataFrame, *other_keys: str) -> DataFrame:
+    """The page that ends up in each file if runs come one after another, with its ``file_name``.
+
+    Writing only these gives the same folders without making runs wait for each other.
+    """
+    named = pages.withColumn("file_name", page_file_name("page", "per_page"))
+    return materialize(latest(named, [*FILE_KEY, *other_keys], ["started_at", "run_id", "attempt"]))
+
+
 def _stacked(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from lauter.operators.joins import lookup
 from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.bronze.upkeep import SERIES, stored_pages
-from lauter.plans.ingest.landing import last_versions
-from lauter.plans.ingest.paging import page_sizes, with_content
+from lauter.plans.ingest.paging import last_versions, page_sizes, with_content
 from lauter.sources.api import with_paging_defaults
 from lauter.sources.bronze import FILE_KEY, read_files, write_files
 from lauter.sources.inputs import read_input

@@ -1,23 +1,29 @@
 """Run bronze, silver and gold in order, or pick up a refresh that stopped."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
-from lauter.operators.joins import lookup
+from lauter.functions.dates import within_dates
 from lauter.plans.bronze.scan import restore_bronze
+from lauter.plans.daily import utc_dates
 from lauter.plans.gold.views import VIEWS, prepare_views, publish_gold, read_views, view_at
-from lauter.plans.ingest.landing import last_versions, report_outcomes
-from lauter.plans.ingest.paging import fetch, recorded_runs, with_content
-from lauter.plans.silver.build import build_silver
+from lauter.plans.ingest.landing import ingest
+from lauter.plans.ingest.paging import recorded_runs
+from lauter.plans.ingest.publication import Publication
+from lauter.plans.silver.build import build_silver, replace_silver
 from lauter.plans.stages import StageFailed, run_stage
+from lauter.schema import TYPE_AND_LOCATION, schema_of
 from lauter.sources.api import PageSource
-from lauter.sources.bronze import ingest_log_at, write_files
-from lauter.sources.scratch import materialize, work_folder
-from lauter.sources.tables import silver_at
+from lauter.sources.bronze import records_of_pieces
+from lauter.sources.scratch import work_folder
+from lauter.sources.tables import Table, silver_at
 
 
 class NothingFetched(StageFailed):
-    """No run succeeded, so silver and gold were left as they were."""
+    """No run has ever succeeded, so silver and gold were left as they were."""
 
 
 def refresh(
@@ -31,63 +37,43 @@ def refresh(
     """Ingest ``runs``, rebuild silver from bronze and gold from silver; return the runs' outcomes.
 
     Every run and stage has ``attempts`` tries, and a stage that still fails stops the later ones.
-    A feed is published as its folder stood after its last successful run, and not at all without
-    one. The pages of runs that failed after that are landed last, so they are kept but not counted.
+    A feed is published as its folder stood after its last successful run, in this refresh or an
+    earlier one, and not at all without one. Pages of later, failed runs are kept but not counted.
     """
     spark = runs.sparkSession
-
-    def land_published() -> tuple[DataFrame, DataFrame, DataFrame]:
-        fetched = fetch(runs, source, attempts)
-        feeds = _last_successes(fetched.outcomes)
-        files = _files_to_land(fetched.pages, feeds)
-        write_files(with_content(files.where("published"), fetched.responses), bronze_dir)
-        unpublished = with_content(files.where(~F.col("published")), fetched.responses)
-        return report_outcomes(fetched.outcomes, bronze_dir), feeds, unpublished
-
-    outcomes, feeds, unpublished = run_stage("bronze", land_published, attempts)
-    try:
-        build_silver(spark, bronze_dir, silver_dir, _at_least_one(feeds), attempts)
-    finally:
-        run_stage("bronze", lambda: write_files(unpublished, bronze_dir), attempts)
+    ingested = run_stage("bronze", lambda: ingest(runs, source, bronze_dir, attempts), attempts)
+    _publish_silver(Publication(spark, bronze_dir), silver_dir, attempts)
     publish_gold(spark, silver_dir, gold_dir, attempts=attempts)
-    return outcomes
-
-
-def _turn() -> Column:
-    return F.struct("started_at", "run_id")
-
+    return ingested.outcomes
 
-def _last_successes(outcomes: DataFrame) -> DataFrame:
-    """The feeds that have a successful run, with the turn of the ``last_success``."""
-    succeeded = outcomes.where(F.col("outcome") != "failed")
-    return materialize(succeeded.groupBy("feed_id").agg(F.max(_turn()).alias("last_success")))
 
+def _publish_silver(publication: Publication, silver_dir: str, attempts: int = 1) -> None:
+    """Replace silver from the published pages, and mark it with the landing that it follows."""
+    if publication.feeds().isEmpty():
+        raise NothingFetched("The bronze stage failed: no run succeeded")
 
-def _files_to_land(pages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each file's last version up to its feed's last success, as ``published``, and after it."""
-    published = F.coalesce(_turn() <= F.col("last_success"), F.lit(False))
-    pages = lookup(pages, feeds, ["feed_id"], "left").withColumn("published", published)
-    return last_versions(pages, "published")
-
+    def build() -> Table:
+        raw = records_of_pieces(publication.pieces())
+        return replace_silver(raw, silver_dir, publication.version)
 
-def _at_least_one(feeds: DataFrame) -> DataFrame:
-    if feeds.isEmpty():
-        raise NothingFetched("The bronze stage failed: no run succeeded")
-    return feeds
+    run_stage("silver", build, attempts)
 
 
 def resume(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> list[str]:
-    """Finish a refresh that stopped after bronze, and return the names of the tables written.
+    """Finish a refresh that stopped after fetching, and return the names of the tables written.
 
-    Silver is rebuilt, from the successful feeds' folders as they now stand, only if it is missing,
-    half-written or older than the last ingest. A view is rebuilt if it is missing, half-written or
-    counted from another version of silver, so that all three end up describing the same table.
+    Pages that were not yet landed are landed. Silver is rebuilt only if it is missing, half-written
+    or older than the last landing; in a folder that never had one, all pages count. A view is
+    rebuilt if it is missing, half-written or counted from another version of silver, so that all
+    three end up describing the same table.
     """
-    ingest_log, silver, written = ingest_log_at(spark, bronze_dir), silver_at(spark, silver_dir), []
-    if not silver.is_finished() or silver.mark != ingest_log.version:
-        has_log = ingest_log.is_finished()
-        feeds = _at_least_one(_last_successes(ingest_log.read())) if has_log else None
-        build_silver(spark, bronze_dir, silver_dir, feeds)
+    publication, silver, written = Publication(spark, bronze_dir), silver_at(spark, silver_dir), []
+    publication.finish()
+    if not silver.is_finished() or silver.mark != publication.version:
+        if publication.version:
+            _publish_silver(publication, silver_dir)
+        else:
+            build_silver(spark, bronze_dir, silver_dir)
         written.append("silver")
     tables = {view: view_at(spark, gold_dir, view) for view in VIEWS}
     version = silver.version
@@ -120,3 +106,29 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_gold(spark, silver_dir, gold_dir, ["by_type"])
     resume(spark, bronze_dir, silver_dir, gold_dir)
     return read_views(spark, gold_dir)
+
+
+def medallion_daily_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold views after each date's refresh of the same layers.
+
+    The refresh in the middle stops after bronze and is resumed.
+    """
+    bronze_dir, gold_dir = restore_bronze(spark, data_dir), work_folder(spark, "gold")
+    layers = bronze_dir, work_folder(spark, "silver"), gold_dir
+    prepare_views(spark, gold_dir)
+    columns = ["view_name", *TYPE_AND_LOCATION]
+    schema = schema_of(*columns, count=LongType(), run_date=DateType())
+    history = Table(spark, work_folder(spark, "history"), schema, ["run_date"]).prepare()
+
+    runs, source = recorded_runs(spark, data_dir)
+    dates = utc_dates(runs, "started_at")
+    for day in dates:
+        due = runs.where(within_dates("started_at", day, day))
+        with suppress(NothingFetched):
+            if day == dates[len(dates) // 2]:
+                ingest(due, source, bronze_dir)
+                resume(spark, *layers)
+            else:
+                refresh(due, source, *layers)
+        history.put_partitions(read_views(spark, gold_dir).withColumn("run_date", F.lit(day)))
+    return history.read().select("run_date", *columns, "count")

@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.pages import is_blank, page_length
+from lauter.functions.pages import is_blank, line_records, page_length
 from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.gold.views import VIEWS, publish_gold, view_at
+from lauter.plans.ingest.publication import Publication
 from lauter.plans.silver.build import build_silver
 from lauter.plans.stages import StageFailed
-from lauter.sources.bronze import read_files
+from lauter.sources.bronze import read_pieces
 from lauter.sources.scratch import materialize, work_folder
 from lauter.sources.tables import silver_at
 
@@ -18,15 +19,22 @@ from lauter.sources.tables import silver_at
 def reconcile(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> DataFrame:
     """One row of totals per stored layer. Raises ``StageFailed`` if they disagree.
 
-    Silver and every view must hold bronze's records plus one, all null, per malformed file.
+    Silver and every view must hold bronze's records plus one, all null, per malformed file. If a
+    refresh built silver, bronze is what that refresh published.
     """
-    files = read_files(spark, bronze_dir).select(
-        page_length("content").alias("records"), is_blank("content").alias("blank")
+    publication, silver = Publication(spark, bronze_dir), silver_at(spark, silver_dir)
+    is_refreshed = publication.version and silver.mark == publication.version
+    pieces = publication.pieces() if is_refreshed else read_pieces(spark, bronze_dir)
+    n_lines = F.when(F.col("is_lines"), F.array_size(line_records("content")))
+    files = pieces.select(
+        "piece",
+        F.coalesce(n_lines, page_length("content")).alias("records"),
+        is_blank("content").alias("blank"),
     )
     n_malformed = F.count_if(F.col("records").isNull() & ~F.col("blank"))
     layers = [
-        _totals("bronze", files, F.col("records"), n_malformed),
-        _totals("silver", silver_at(spark, silver_dir).read(), F.lit(1)),
+        _totals("bronze", files, F.col("records"), n_malformed, counted=F.col("piece") == 0),
+        _totals("silver", silver.read(), F.lit(1)),
         *(_totals(view, view_at(spark, gold_dir, view).read(), F.col("count")) for view in VIEWS),
     ]
     totals = materialize(reduce(DataFrame.union, layers))
@@ -41,11 +49,15 @@ def reconcile(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: s
 
 
 def _totals(
-    layer: str, rows: DataFrame, records: Column, n_malformed: Column | None = None
+    layer: str,
+    rows: DataFrame,
+    records: Column,
+    n_malformed: Column | None = None,
+    counted: Column | bool = True,
 ) -> DataFrame:
     return rows.agg(
         F.lit(layer).alias("layer"),
-        F.count("*").alias("n_rows"),
+        F.count_if(F.lit(counted)).alias("n_rows"),
         F.coalesce(F.sum(records), F.lit(0)).alias("n_records"),
         F.lit(n_malformed).cast("bigint").alias("n_malformed"),
     )

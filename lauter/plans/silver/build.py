@@ -13,7 +13,7 @@ from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.daily import cleaned_once, fetched_on, identified, utc_dates
 from lauter.plans.stages import run_stage
 from lauter.schema import LOCATION, RAW_COLUMNS, SILVER_COLUMNS
-from lauter.sources.bronze import FILE_KEY, ingest_log_at, read_files, records_of
+from lauter.sources.bronze import FILE_KEY, Sources, read_pieces, records_of, records_of_pieces
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize, work_folder
 from lauter.sources.tables import Mark, Table, silver_at
@@ -29,21 +29,18 @@ EXTRACT_LOCATIONS = (
 
 
 def build_silver(
-    spark: SparkSession,
-    bronze_dir: str,
-    silver_dir: str,
-    feeds: DataFrame | None = None,
-    attempts: int = 1,
+    spark: SparkSession, sources: Sources, silver_dir: str, attempts: int = 1, **from_path: Column
 ) -> Table:
-    """Clean the records of a bronze folder, or only those of ``feeds``, into a new silver table.
+    """Clean the records of some bronze folders or glob patterns into a new silver table.
 
-    The table is marked with the ingest that it follows. Raises ``StageFailed`` if reading or
-    writing fails.
+    Files may be pages or JSON Lines, plain or gzip-compressed. ``from_path`` names further columns,
+    computed from each file's ``path``. Raises ``StageFailed`` if reading or writing fails.
     """
 
     def build() -> Table:
-        raw = records_of(read_files(spark, bronze_dir, feeds))
-        return replace_silver(raw, silver_dir, ingest_log_at(spark, bronze_dir).version)
+        cleaned = clean(records_of_pieces(read_pieces(spark, sources)).withColumns(from_path))
+        further = {name: cleaned.schema[name].dataType for name in from_path}
+        return silver_at(spark, silver_dir, **further).replace(cleaned)
 
     return run_stage("silver", build, attempts)
 

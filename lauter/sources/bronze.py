@@ -8,36 +8,51 @@ So here tasks list, read and write whole files through Arrow's file systems. Pyt
 bytes: all parsing is done by Spark.
 """
 
+import io
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from itertools import batched
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.pages import STRICT_JSON, page_records
-from lauter.operators.joins import lookup
+from lauter.functions.pages import STRICT_JSON, line_records, page_records
 from lauter.schema import RAW_COLUMNS, RAW_SCHEMA
 from lauter.session import listing_in_one_wave, tasks_for
 from lauter.sources.folders import Folder
 from lauter.sources.inputs import SCHEMAS
 from lauter.sources.scratch import materialize
-from lauter.sources.tables import Table
+from lauter.sources.tables import Table, Transform
 
 FILE_KEY = ["feed_id", "file_name"]
 
-_ENTRY_COLUMNS = "path string, is_folder boolean, size bigint, modified_at timestamp"
+# JSON Lines are read in pieces of about this size, however large their file is.
+PIECE_BYTES = 2**20
+
+_ENTRY = pa.schema(
+    {
+        "root": pa.string(),
+        "path": pa.string(),
+        "globs": pa.list_(pa.string()),
+        "is_folder": pa.bool_(),
+        "size": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
 _BYTES_PER_TASK = 128 * 2**20
 _TRANSFERS_PER_TASK = 8
 
 Batches = Iterable[pa.RecordBatch]
+Sources = str | Sequence[str]
 
 
 def write_files(files: DataFrame, bronze_dir: str) -> int:
@@ -53,23 +68,41 @@ def write_files(files: DataFrame, bronze_dir: str) -> int:
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def read_files(spark: SparkSession, bronze_dir: str, feeds: DataFrame | None = None) -> DataFrame:
-    """One row (feed_id, file_name, modified_at, content) per file, of all feeds or of ``feeds``.
+def read_files(spark: SparkSession, sources: Sources) -> DataFrame:
+    """One row (feed_id, file_name, modified_at, content) per page, found as by ``read_pieces``."""
+    return read_pieces(spark, sources).select(*FILE_KEY, "modified_at", "content")
+
+
+def read_pieces(
+    spark: SparkSession, sources: Sources, choose: Transform | None = None
+) -> DataFrame:
+    """The text of each file that some folder or glob pattern names, once and however deep it lies.
+
+    A page is one row. JSON Lines, which start with a brace, have ``is_lines`` and come in numbered
+    ``piece``s of whole lines. Either may be compressed as ``.gz``. The other columns are the file's
+    ``path`` and those of ``read_files``. Names that start with a dot or underscore are skipped.
+    ``choose`` can narrow the files by ``feed_id`` and ``file_name`` before any is opened.
 
     The listing is stored, so a retried task sees the same files. They are dealt out by name to as
     many tasks as their bytes call for, so a feed with most of the files is shared by all tasks.
     """
-    folder = Folder(spark, bronze_dir)
-    if not folder.has():
-        raise FileNotFoundError(f"There is no bronze folder at {folder.path}")
-    files = _list_files(folder)
-    if feeds is not None:
-        files = lookup(files, feeds.select("feed_id"), ["feed_id"], "semi")
-    files = materialize(files)
+    sources = sources if isinstance(sources, list | tuple) else [sources]
+    files, n_bytes = _list_files(spark, [_start_of(spark, str(source)) for source in sources])
+    named = files.withColumn("uri", F.concat("root", "path"))
+    if choose:
+        named = choose(named.select("*", *_file_key("uri"))).drop(*FILE_KEY)
+    dealt = named.repartition(tasks_for(spark, n_bytes, _BYTES_PER_TASK), "uri")
+    pieces = dealt.dropDuplicates(["uri"]).mapInArrow(
+        _load, "path string, modified_at timestamp, piece bigint, is_lines boolean, content string"
+    )
+    return pieces.select(*_file_key("path"), "*")
 
-    n_bytes = files.agg(F.sum("size")).first()[0] or 0
-    dealt = files.drop("size").repartition(tasks_for(spark, n_bytes, _BYTES_PER_TASK), "path")
-    return dealt.mapInArrow(partial(_load, folder.uri), SCHEMAS["bronze_files"])
+
+def read_named(keys: DataFrame, bronze_dir: str) -> DataFrame:
+    """Rows of (feed_id, file_name) with the ``content`` of that file, null if there is none."""
+    look_up = partial(_look_up, Folder(keys.sparkSession, bronze_dir).uri)
+    schema = "feed_id bigint, file_name string, content string"
+    return keys.select(FILE_KEY).mapInArrow(look_up, schema)
 
 
 def stream_files(spark: SparkSession, bronze_dir: str, **options: object) -> DataFrame:
@@ -92,8 +125,14 @@ def records_of(files: DataFrame) -> DataFrame:
     return files.select(*others, records).select(*others, "position", "record.*")
 
 
+def records_of_pieces(pieces: DataFrame) -> DataFrame:
+    """The raw records in rows of ``read_pieces``, with the ``path`` of their file."""
+    records = F.when(F.col("is_lines"), line_records("content")).otherwise(page_records("content"))
+    return pieces.select("path", F.explode(records).alias("record")).select("path", "record.*")
+
+
 def read_json(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """The same records through Spark's JSON source, which also takes large JSON Lines exports.
+    """The same records through Spark's JSON source, which also splits a huge file over tasks.
 
     ``options`` go to that source. With ``mode="FAILFAST"``, a malformed file is an error.
     """
@@ -108,14 +147,43 @@ def ingest_log_at(spark: SparkSession, bronze_dir: str) -> Table:
     return Table(spark, f"{bronze_dir}/_ingest/outcomes", schema)
 
 
-def _list_files(folder: Folder) -> DataFrame:
-    """One task lists the top level, and then all of them list the feeds' folders."""
-    spark, descend = folder.spark, partial(_descend, folder.uri)
-    root = spark.sql("SELECT '' AS path, true AS is_folder")
-    top_level = root.mapInArrow(descend, _ENTRY_COLUMNS)
-    dealt = top_level.repartition(spark.sparkContext.defaultParallelism, "path")
-    files = dealt.mapInArrow(descend, _ENTRY_COLUMNS).where(~F.col("is_folder"))
-    return files.select("path", "size", *_file_key("path"), "modified_at")
+def _start_of(spark: SparkSession, source: str) -> dict:
+    """The entry of the folder where a search starts, with a glob for each level below it."""
+    whole, parts = Folder(spark, source), source.rstrip("/").split("/")
+    if whole.has():
+        n_fixed = len(parts) - whole.file_system.getFileStatus(whole.hadoop_path()).isFile()
+    else:
+        n_fixed = next((i for i, part in enumerate(parts) if set(part) & set("*?[{")), len(parts))
+    root = Folder(spark, "/".join(parts[:n_fixed] or ["."]))
+    if not root.has():
+        raise FileNotFoundError(f"There is no bronze folder at {root.path}")
+    return {"root": root.uri, "path": "", "globs": parts[n_fixed:], "is_folder": True}
+
+
+def _list_files(spark: SparkSession, starts: list[dict]) -> tuple[DataFrame, int]:
+    """The stored entries of all files, and their bytes. Each level's folders are shared out."""
+    folders = spark.createDataFrame(pa.Table.from_pylist(starts, _ENTRY))
+    files, n_bytes, n_folders = [], 0, len(starts)
+    while n_folders:
+        # Two levels at a time, which is all that a folder of feeds has.
+        children = folders.mapInArrow(_descend, folders.schema)
+        dealt = children.repartition(spark.sparkContext.defaultParallelism, "path")
+        found = materialize(dealt.mapInArrow(_descend, folders.schema))
+        n_folders, size = found.agg(F.count_if("is_folder"), F.sum("size")).first()
+        files.append(found.where("NOT is_folder"))
+        folders, n_bytes = found.where("is_folder"), n_bytes + (size or 0)
+    return reduce(DataFrame.union, files), n_bytes
+
+
+def _fits(name: str, glob: str) -> bool:
+    if choice := re.search(r"\{([^{}]*)\}", glob):
+        before, after = glob[: choice.start()], glob[choice.end() :]
+        return any(_fits(name, before + option + after) for option in choice[1].split(","))
+    return fnmatchcase(name, glob.replace("[^", "[!"))
+
+
+def _feed_folder(root: str, feed_id: int | None) -> str:
+    return root if feed_id is None else f"{root}/feed_id={feed_id}"
 
 
 def _stored_name(file_name: str) -> str:
@@ -156,7 +224,7 @@ def _write(uri: str, files: Batches) -> Batches:
     needs_draft = storage.type_name in ("local", "hdfs")
 
     def put(file: dict) -> None:
-        parent = root if file["feed_id"] is None else f"{root}/feed_id={file['feed_id']}"
+        parent = _feed_folder(root, file["feed_id"])
         target = draft = f"{parent}/{_stored_name(file['file_name'])}"
         if needs_draft:
             storage.create_dir(parent)
@@ -171,39 +239,79 @@ def _write(uri: str, files: Batches) -> Batches:
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
-def _descend(uri: str, entries: Batches) -> Batches:
-    """Replace each folder by its visible children, and pass files on."""
-    storage, root = _open_storage(uri)
+def _by_storage(entries: Batches) -> Iterator[tuple[fs.FileSystem, str, Iterator[dict]]]:
+    rows = (entry for batch in entries for entry in batch.sort_by("root").to_pylist())
+    return ((*_open_storage(uri), some) for uri, some in groupby(rows, itemgetter("root")))
+
 
-    def expand(entry: dict) -> Iterator[dict]:
+def _descend(entries: Batches) -> Batches:
+    """Replace each folder by its visible children that fit its next glob, and pass files on."""
+
+    def expand(storage: fs.FileSystem, root: str, entry: dict) -> Iterator[dict]:
         if not entry["is_folder"]:
             yield entry
             return
+        glob, *deeper = entry["globs"] or [None]
         for child in storage.get_file_info(fs.FileSelector(root + entry["path"])):
-            if not child.base_name.startswith((".", "_")):
+            name = child.base_name
+            wanted = not name.startswith((".", "_")) and (glob is None or _fits(name, glob))
+            if wanted and not (deeper and child.is_file):
                 yield {
-                    "path": f"{entry['path']}/{child.base_name}",
+                    "root": entry["root"],
+                    "path": f"{entry['path']}/{name}",
+                    "globs": deeper,
                     "is_folder": not child.is_file,
                     "size": child.size or 0,
                     "modified_at": child.mtime,
                 }
 
-    for batch in entries:
-        found = (child for entry in batch.to_pylist() for child in expand(entry))
+    for storage, root, same_root in _by_storage(entries):
+        found = (child for entry in same_root for child in expand(storage, root, entry))
         for some in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some))
+            yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
+
+
+def _open(storage: fs.FileSystem, path: str) -> pa.NativeFile:
+    return storage.open_input_stream(path, compression="gzip" if path.endswith(".gz") else None)
 
 
-def _load(uri: str, files: Batches) -> Batches:
-    """Replace each file's ``path`` by its ``content``."""
+def _pieces(storage: fs.FileSystem, root: str, file: dict) -> Iterator[dict]:
+    with io.BufferedReader(_open(storage, root + file["path"])) as stream:
+        text, piece = stream.read(PIECE_BYTES), 0
+        is_lines = text.lstrip().startswith(b"{")
+        about = {"path": file["uri"], "modified_at": file["modified_at"]}
+        while text or not piece:
+            text += stream.readline() if is_lines else stream.read()
+            content = text.decode(errors="replace")
+            yield about | {"piece": piece, "is_lines": is_lines, "content": content}
+            text, piece = stream.read(PIECE_BYTES) if is_lines else b"", piece + 1
+
+
+def _load(files: Batches) -> Batches:
+    """Small files are read several at a time, and those that may be large piece by piece."""
+    for storage, root, same_root in _by_storage(files):
+        pieces = partial(_pieces, storage, root)
+        for some in batched(same_root, _FILES_PER_BATCH):
+            large = [f for f in some if f["size"] > PIECE_BYTES or f["path"].endswith(".gz")]
+            if small := [pieces(file) for file in some if file not in large]:
+                yield pa.RecordBatch.from_pylist(sum(_for_each(storage, list, small), []))
+            for file in large:
+                yield from (pa.RecordBatch.from_pylist([piece]) for piece in pieces(file))
+
+
+def _look_up(uri: str, keys: Batches) -> Batches:
     storage, root = _open_storage(uri)
 
-    def read(path: str) -> str:
-        with storage.open_input_stream(root + path, compression=None) as stream:
-            return stream.read().decode(errors="replace")
+    def read(key: dict) -> str | None:
+        path = f"{_feed_folder(root, key['feed_id'])}/{_stored_name(key['file_name'])}"
+        try:
+            with _open(storage, path) as stream:
+                return stream.read().decode(errors="replace")
+        except FileNotFoundError:
+            return None
 
-    for batch in files:
+    for batch in keys:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             some = batch.slice(start, _FILES_PER_BATCH)
-            contents = pa.array(_for_each(storage, read, some["path"].to_pylist()), pa.string())
-            yield some.drop_columns("path").append_column("content", contents)
+            contents = pa.array(_for_each(storage, read, some.to_pylist()), pa.string())
+            yield some.append_column("content", contents)

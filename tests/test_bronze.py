@@ -1,3 +1,4 @@
+import gzip
 import json
 import re
 from pathlib import Path
@@ -5,12 +6,20 @@ from pathlib import Path
 import pytest
 from pyarrow import fs
 
+from lauter.plans.bronze.archive import archive_pages
 from lauter.plans.bronze.salvage import bronze_salvage, salvage
 from lauter.plans.bronze.upkeep import page_gaps, purge_stale_pages
 from lauter.plans.bronze.validation import quarantine_files
 from lauter.schema import RAW_COLUMNS
 from lauter.sources import bronze
-from lauter.sources.bronze import read_files, read_json, records_of, write_files
+from lauter.sources.bronze import (
+    read_files,
+    read_json,
+    read_pieces,
+    records_of,
+    records_of_pieces,
+    write_files,
+)
 from lauter.sources.inputs import read_input
 from tests.support import assert_as_defined, at, bag, bronze_file, frame, input_rows
 
@@ -21,6 +30,7 @@ PAGES = [
     ('[{"id": 7, "phone": 555.0100, "longitude": "NaN"}]', [("7", "555.0100", None)]),
     ('[{"id": "\\"phone\\": 1.50", "phone":1e3}]', [('"phone": 1.50', "1e3", None)]),
     ('[{"id": "\\u00e9"}, {}]', [("é", None, None), (None, None, None)]),
+    ('[{"phone" : 1.50, "longitude" : 1.50}]', [(None, "1.50", 1.5)]),
     ('[{"id": "a"}, {"id"', [(None, None, None)]),
     ("[", [(None, None, None)]),
     ("[]", []),
@@ -43,6 +53,51 @@ def test_both_readers_give_the_same_records(spark, folder, content, expected):
         assert list(map(tuple, records.select("id", "phone", "longitude").collect())) == expected
 
 
+def put(path, content):
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    data = content.encode()
+    Path(path).write_bytes(gzip.compress(data) if path.endswith(".gz") else data)
+
+
+@pytest.mark.parametrize(
+    ("sources", "expected"),
+    [
+        (["b"], "12345"),
+        (["b/*.json"], "1"),
+        (["b/day=[12]/*/*.{json,gz}", "b/day=1", "b/1.json"], "1235"),
+        (["b/day=*/x"], "4"),
+        (["b/nothing*"], ""),
+    ],
+)
+def test_every_matching_file_is_read_once_at_any_depth(spark, folder, sources, expected):
+    names = ["1.json", "day=1/feed_id=1/2.json", "day=2/feed_id=1/3.json.gz", "day=3/x/y/z/4.json"]
+    for name in [*names, "day=1/5.txt", "day=1/_hidden/6.json"]:
+        put(folder(f"b/{name}"), json.dumps([{"id": Path(name).name[0]}]))
+    records = records_of_pieces(read_pieces(spark, [folder(source) for source in sources]))
+    assert sorted(row.id for row in records.collect()) == list(expected)
+
+
+def test_json_lines_and_compressed_files_read_as_in_spark(spark, folder, monkeypatch):
+    monkeypatch.setattr(bronze, "PIECE_BYTES", 16)
+    # Made-up lines, one of them deliberately cut off.
+    lines = '{"id": "é\u2028", "phone": 1.50}\r\n\n{"id": "b"}\n"id"\n{"id": "c", "x": [{}]}\n' * 3
+    for name, content in {"a.jsonl": lines, "b.gz": lines, "c.json.gz": "[{}, {}]"}.items():
+        put(folder(f"bronze/{name}"), content)
+    pieces = read_pieces(spark, folder("bronze"))
+    assert pieces.count() > 6
+    assert bag(records_of_pieces(pieces).drop("path")) == bag(read_json(spark, folder("bronze")))
+
+
+def test_an_archive_holds_each_record_of_a_date_letter_for_letter(spark, folder):
+    records = ['{"phone" : 1.50, "x": {"y": ["}"]}}', '{"id":"\\u00e9"}']
+    rows = [bronze_file(page, f"[{record}]") for page, record in enumerate(records)]
+    rows += [bronze_file(2, "[{"), bronze_file(3, "[{}]", modified_at=at(2))]
+    archive_pages(frame(spark, "bronze_files", rows), folder("bronze"), before=at(2).date())
+    (packed,) = Path(folder("bronze/archive")).glob("year=2025/month=5/day=1/*.gz")
+    assert set(gzip.decompress(packed.read_bytes()).decode().splitlines()) == set(records)
+    assert set(bag(read_files(spark, folder("bronze/pages")), "content")) == {("[{",), ("[{}]",)}
+
+
 def test_a_strict_read_refuses_a_malformed_file(spark, folder):
     write_files(files_of(spark, "[{}", "[{}]"), folder("bronze"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

@@ -20,7 +20,7 @@ def offline(monkeypatch, folder):
 def test_the_stages_one_by_one(spark, folder, capsys):
     bronze, silver, gold = folder("bronze"), folder("silver"), folder("gold")
     cli.main(["ingest", URL, bronze, "--first-page", "2", "--last-page", "3", "--per-page", "2"])
-    cli.main(["silver", bronze, silver])
+    cli.main(["silver", capsys.readouterr().out.strip(), silver])
     cli.main(["compact", silver])
     cli.main(["gold", silver, gold])
     cli.main(["reconcile", bronze, silver, gold])

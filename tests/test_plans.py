@@ -8,7 +8,9 @@ import pytest
 from lauter.catalog import find_queries
 from lauter.plans.daily import fetched_on
 from lauter.plans.gold.views import count_view
+from lauter.plans.ingest.paging import fetch, last_versions, recorded_runs, with_content
 from lauter.plans.silver.build import stored_listings
+from lauter.session import settings
 from lauter.sources.inputs import read_input
 from tests.support import final_plan
 
@@ -65,3 +67,10 @@ def test_gold_reads_one_column_of_silver(spark, awkward_dir):
 def test_a_date_filter_reaches_the_scan(spark, tiny_dir):
     one_day = fetched_on(read_input(spark, tiny_dir, "daily_listings"), date(2025, 5, 1))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at", final_plan(one_day))
+
+
+def test_page_bodies_are_shuffled_once(spark, tiny_dir):
+    fetched = fetch(*recorded_runs(spark, tiny_dir))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(with_content(last_versions(fetched.pages), fetched.responses))
+    assert plan.count("Exchange ") == plan.count("FileScan ") == 2

@@ -3,10 +3,11 @@ from pathlib import Path
 import pytest
 
 from lauter.plans.gold.views import VIEWS, publish_gold, read_views
+from lauter.plans.ingest import publication
 from lauter.plans.ingest.landing import ingest, single_run
+from lauter.plans.refresh import medallion
 from lauter.plans.refresh.medallion import NothingFetched, refresh, resume
 from lauter.plans.refresh.reconciliation import reconcile
-from lauter.plans.silver import build
 from lauter.plans.silver.build import build_silver
 from lauter.plans.stages import StageFailed
 from lauter.sources.api import RecordedSource
@@ -63,14 +64,14 @@ def test_without_a_successful_run_the_old_tables_stay(spark, folder, layers):
 
 @pytest.mark.parametrize("failures", [1, 2])
 def test_silver_is_retried_once_and_then_stops_gold(spark, folder, layers, monkeypatch, failures):
-    errors, replace_silver = [OSError("disk full")] * failures, build.replace_silver
+    errors, replace_silver = [OSError("disk full")] * failures, medallion.replace_silver
 
     def unreliable(*arguments):
         if errors:
             raise errors.pop()
         return replace_silver(*arguments)
 
-    monkeypatch.setattr(build, "replace_silver", unreliable)
+    monkeypatch.setattr(medallion, "replace_silver", unreliable)
     arguments = (single_run(spark, 1, 2, 5), endpoint(folder("log"), 2, 1), *layers)
     if failures == 1:
         refresh(*arguments)
@@ -116,3 +117,48 @@ def test_resuming_after_a_new_ingest_does_not_trust_the_old_silver_table(spark,
     assert resume(spark, *layers) == ["silver", *VIEWS]
     assert resume(spark, *layers) == []
     assert by_type(spark, layers[2]) == {"bar": 2, "micro": 1}
+
+
+def day_of(spark, day, **pages_by_feed):
+    """One run per feed, whose pages hold the given types. It fails unless they end with None."""
+    runs, answers = [], []
+    for name, types in pages_by_feed.items():
+        run_id = 100 * day + ord(name)
+        runs.append((run_id, ord(name), at(day), 1, 2, 9))
+        bodies = (f'[{{"brewery_type": "{kind}"}}]' if kind else "[]" for kind in types)
+        answers += [(run_id, 1, page, 200, 1, body) for page, body in enumerate(bodies, start=1)]
+    return frame(spark, "fetch_runs", runs), RecordedSource(frame(spark, "api_responses", answers))
+
+
+def test_a_feed_stays_as_published_until_it_succeeds_again(spark, layers):
+    def after(day, **pages_by_feed):
+        refresh(*day_of(spark, day, **pages_by_feed), *layers, attempts=1)
+        return set(by_type(spark, layers[2]))
+
+    assert after(1, a=["a1", None], b=["b1", None]) == {"a1", "b1"}
+    assert after(2, a=["a2", None], b=["b2", "b2 more"], c=["c2"]) == {"a2", "b1"}
+    assert after(3, b=["b3"]) == {"a2", "b1"}
+    reconcile(spark, *layers)
+    assert after(4, b=["b4", None]) == {"a2", "b4", "b2 more"}
+
+
+@pytest.mark.parametrize(
+    ("module", "step"),
+    [(publication, "write_files"), (medallion, "replace_silver"), (medallion, "publish_gold")],
+)
+def test_resuming_never_publishes_a_failed_run(spark, layers, monkeypatch, module, step):
+    def stop(*_, **__):
+        raise StageFailed("stopped")
+
+    good, answers = day_of(spark, 1, a=["good", None])
+    bad, more = day_of(spark, 2, a=["x", "y"])
+    both = good.union(bad), RecordedSource(answers.recorded.union(more.recorded))
+    with monkeypatch.context() as patch, pytest.raises(StageFailed):
+        patch.setattr(module, step, stop)
+        refresh(*both, *layers, attempts=1)
+    resume(spark, *layers)
+    assert by_type(spark, layers[2]) == {"good": 1}
+    assert set(bag(read_json(spark, layers[0]), "brewery_type")) == {("x",), ("y",)}
+    if step == "publish_gold":
+        refresh(*both, *layers, attempts=1)
+        assert by_type(spark, layers[2]) == {"good": 1}
