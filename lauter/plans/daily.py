@@ -1,14 +1,15 @@
 """What the jobs over daily fetches have in common."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.cleaning import clean
 from lauter.functions.dates import utc_date, within_dates
+from lauter.sources.folders import Folder
 
 # Of two records of one listing, the one that is greater by these columns is the newer.
 RECENCY = ("fetched_at", "record_id")
@@ -37,9 +38,39 @@ def utc_dates(rows: DataFrame, instant: str = "fetched_at") -> list[date]:
     return sorted(day for (day,) in rows.select(utc_date(instant)).distinct().collect())
 
 
-def day_after(mark: str | None) -> date | None:
-    """Where to go on after the ISO date that a table is marked with."""
-    return date.fromisoformat(mark) + timedelta(days=1) if mark else None
+class DateLedger:
+    """How much of each date a job has applied, so that it sees by itself when one gains rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+
+    def dates(self) -> list[date]:
+        return [date.fromisoformat(name) for name in self.folder.names()]
+
+    def due(self, daily: DataFrame, instant: str, redo: bool = False) -> dict[date, dict]:
+        """The dates of ``instant``, in order, with later arrivals or more rows than were applied.
+
+        Each comes with the note to ``record`` once it is done. With ``redo``, every date is due.
+        """
+        totals = daily.groupBy(utc_date(instant)).agg(
+            F.unix_micros(F.max("arrived_at")), F.count("*")
+        )
+        due = {}
+        for day, newest_arrival, n_rows in sorted(totals.collect()):
+            note = {"newest_arrival": newest_arrival, "n_rows": n_rows}
+            applied = self.folder.read_note(day.isoformat())
+            if redo or not applied or any(note[key] > applied[key] for key in note):
+                due[day] = note
+        return due
+
+    def record(self, done: Mapping[date, dict]) -> None:
+        for day, note in done.items():
+            self.folder.write_note(day.isoformat(), note)
+
+
+def on_dates(rows: DataFrame, instant: str, dates: Sequence[date]) -> DataFrame:
+    """The rows of some UTC dates, given in order, by a filter whose range reaches the scan."""
+    return rows.where(within_dates(instant, dates[0], dates[-1]) & utc_date(instant).isin(dates))
 
 
 def with_next_date(rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:

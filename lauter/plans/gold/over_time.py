@@ -9,16 +9,13 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 from lauter.functions.cleaning import clean
 from lauter.functions.dates import utc_date, within_dates
 from lauter.operators.ranking import latest
-from lauter.plans.daily import RECENCY, cleaned_once, day_after, identified, utc_dates
+from lauter.plans.daily import RECENCY, DateLedger, cleaned_once, identified, on_dates, utc_dates
 from lauter.plans.gold.views import VIEWS, roll_up, stack_views, view_at
 from lauter.schema import LOCATION, TYPE_AND_LOCATION, schema_of
-from lauter.sources.folders import Folder
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialized, work_folder
 from lauter.sources.tables import Table
 
-_PUBLISHED = "_published"
-
 
 def backfill_views(
     daily: DataFrame,
@@ -29,32 +26,85 @@ def backfill_views(
 ) -> list[date]:
     """Publish the three views for each fetch date in a range, and return the dates written.
 
-    Dates that are already published are skipped, unless ``rerun`` asks to replace them. A date
-    counts as published only once all three views have it. All dates share one pass over the
+    A published date is skipped, unless it has gained rows since or ``rerun`` asks to replace it. A
+    date counts as published only once all three views have it. All dates share one pass over the
     records.
     """
     spark = daily.sparkSession
-    folder = Folder(spark, gold_dir)
-    published = set() if rerun else set(folder.names(_PUBLISHED))
-    in_range = utc_dates(daily.where(within_dates("fetched_at", first, last)))
-    dates = [day for day in in_range if day.isoformat() not in published]
-    tables = {view: _daily_view_at(spark, gold_dir, view).prepare() for view in VIEWS}
-    if not dates:
-        return dates
-    records = cleaned_once(
-        daily.where(within_dates("fetched_at", dates[0], dates[-1])), *TYPE_AND_LOCATION
+    ledger = _published_dates(spark, gold_dir)
+    due = ledger.due(daily.where(within_dates("fetched_at", first, last)), "fetched_at", rerun)
+    if due:
+        with materialized(_daily_counts(daily, list(due))) as counts:
+            _store_daily_views(counts, gold_dir)
+        ledger.record(due)
+    return list(due)
+
+
+def restate_views(daily: DataFrame, gold_dir: str, as_of: date) -> list[date]:
+    """Bring the daily views up to the rows arrived by ``as_of``, and return the dates written.
+
+    Where that corrects a date which earlier arrivals had published, every figure that changes goes
+    to the table of ``restatements_at`` before the views are touched.
+    """
+    spark = daily.sparkSession
+    ledger, restatements = _published_dates(spark, gold_dir), restatements_at(spark, gold_dir)
+    arrived = daily.where(within_dates("arrived_at", None, as_of))
+    if not (due := ledger.due(arrived, "fetched_at")):
+        return []
+    earlier = on_dates(arrived, "fetched_at", list(due)).where(utc_date("arrived_at") < as_of)
+    restated = sorted(set(ledger.dates()) & set(utc_dates(earlier)))
+    with materialized(_daily_counts(arrived, list(due))) as counts:
+        if restated:
+            views = {view: roll_up(counts, view, "fetch_date") for view in VIEWS}
+            changes = _changed_figures(
+                stored=read_daily_views(spark, gold_dir),
+                recounted=stack_views(views, "fetch_date"),
+                reported=restatements.read().where(F.col("as_of_date") == as_of),
+            ).where(F.col("fetch_date").isin(restated))
+            restatements.rewrite_partitions([], changes.withColumn("as_of_date", F.lit(as_of)))
+        _store_daily_views(counts, gold_dir)
+    ledger.record(due)
+    return list(due)
+
+
+def restatements_at(spark: SparkSession, gold_dir: str) -> Table:
+    figures = {"count_before": LongType(), "count_after": LongType()}
+    dates = {"fetch_date": DateType(), "as_of_date": DateType()}
+    schema = schema_of("view_name", *TYPE_AND_LOCATION, **figures, **dates)
+    return Table(spark, f"{gold_dir}/restatements", schema, ["as_of_date"]).prepare()
+
+
+def _changed_figures(stored: DataFrame, recounted: DataFrame, reported: DataFrame) -> DataFrame:
+    """Where an earlier try at the same batch has ``reported`` a figure, its count before stands."""
+    figure, nothing = ["fetch_date", "view_name", *TYPE_AND_LOCATION], F.lit(None)
+    sides = (
+        stored.select(*figure, "count", nothing, nothing)
+        .union(recounted.select(*figure, nothing, "count", nothing))
+        .union(reported.select(*figure, nothing, nothing, "count_before"))
+        .toDF(*figure, "stored", "recounted", "reported")
     )
-    finest = (
-        records.where(F.col("fetch_date").isin(dates))
-        .groupBy("fetch_date", *TYPE_AND_LOCATION)
-        .count()
+    before = F.least(F.coalesce(F.max("stored"), F.lit(0)), F.max("reported"))
+    compared = sides.groupBy(figure).agg(
+        before.alias("count_before"), F.max("recounted").alias("count_after")
     )
-    with materialized(finest) as counts:
-        for view, table in tables.items():
-            table.put_partitions(roll_up(counts, view, "fetch_date"))
-    for day in dates:
-        folder.write_note(f"{_PUBLISHED}/{day.isoformat()}", {})
-    return dates
+    return compared.where("count_before != count_after")
+
+
+def _published_dates(spark: SparkSession, gold_dir: str) -> DateLedger:
+    for view in VIEWS:
+        _daily_view_at(spark, gold_dir, view).prepare()
+    return DateLedger(spark, f"{gold_dir}/_published")
+
+
+def _daily_counts(daily: DataFrame, dates: list[date]) -> DataFrame:
+    records = cleaned_once(on_dates(daily, "fetched_at", dates), *TYPE_AND_LOCATION)
+    return records.groupBy("fetch_date", *TYPE_AND_LOCATION).count()
+
+
+def _store_daily_views(counts: DataFrame, gold_dir: str) -> None:
+    for view in VIEWS:
+        table = _daily_view_at(counts.sparkSession, gold_dir, view)
+        table.put_partitions(roll_up(counts, view, "fetch_date"))
 
 
 def read_daily_views(spark: SparkSession, gold_dir: str) -> DataFrame:
@@ -68,11 +118,12 @@ def _daily_view_at(spark: SparkSession, gold_dir: str, view: str) -> Table:
 
 
 def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None) -> Table:
-    """Carry the counts of current listings forward over the arrival dates not yet applied.
+    """Carry the counts of current listings forward over the rows that arrived since the last run.
 
     A listing whose newest record changes takes 1 from its old group and adds 1 to its new one. The
     table ``counts`` gets a partition per date. The table ``current`` remembers each listing's
-    group, and is written last: its mark is what makes the dates applied.
+    group, and is written last: its mark is what makes the rows applied. The last applied date stays
+    open, so its counts are also kept in the one of two ``closing`` tables that the mark names.
     """
     spark = daily.sparkSession
     counts_schema = schema_of(*TYPE_AND_LOCATION, count=LongType(), as_of_date=DateType())
@@ -85,14 +136,16 @@ def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None)
     )
     counts = Table(spark, f"{gold_dir}/counts", counts_schema, ["as_of_date"]).prepare()
     current = Table(spark, f"{gold_dir}/current", current_schema, ["as_of_date"]).prepare()
-    applied = current.mark
-    pending = daily.where(within_dates("arrived_at", day_after(applied), through))
-    dates = utc_dates(pending, "arrived_at")
-    if not dates:
+    closing = [Table(spark, f"{gold_dir}/closing/{side}", counts_schema) for side in (0, 1)]
+    ledger, mark = DateLedger(spark, f"{gold_dir}/_applied"), current.mark
+    applied, side = (date.fromisoformat(mark["date"]), mark["side"]) if mark else (None, 0)
+    due = ledger.due(daily.where(within_dates("arrived_at", applied, through)), "arrived_at")
+    if not (dates := list(due)):
         return counts
 
+    pending = on_dates(daily, "arrived_at", dates)
     with materialized(_newer_records(pending, current.read())) as changes:
-        opening = counts.read().where(F.col("as_of_date") == F.lit(applied).cast("date"))
+        opening = closing[side].prepare().read()
         leaving = changes.where(F.col("replaced").isNotNull())
         deltas = (
             opening.select(*TYPE_AND_LOCATION, "count", F.lit(dates[0]).alias("as_of_date"))
@@ -100,7 +153,10 @@ def apply_arrivals(daily: DataFrame, gold_dir: str, through: date | None = None)
             .union(leaving.select("replaced.*", F.lit(-1), "as_of_date"))
         )
         counts.put_partitions(_running_counts(deltas, dates))
-        current.upsert(changes.where("is_last"), ["id"], mark=dates[-1].isoformat())
+        closing[1 - side].replace(counts.read().where(F.col("as_of_date") == dates[-1]))
+        mark = {"date": dates[-1].isoformat(), "side": 1 - side}
+        current.upsert(changes.where("is_last"), ["id"], mark)
+    ledger.record(due)
     return counts
 
 
@@ -179,6 +235,15 @@ def gold_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_views(spark, gold_dir)
 
 
+def gold_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published figure that late records changed, when each day's arrivals are applied."""
+    daily, gold_dir = read_input(spark, data_dir, "daily_listings"), work_folder(spark, "gold")
+    for day in utc_dates(daily, "arrived_at"):
+        restate_views(daily, gold_dir, day)
+    figure = ["as_of_date", "fetch_date", "view_name", *TYPE_AND_LOCATION]
+    return restatements_at(spark, gold_dir).read().select(*figure, "count_before", "count_after")
+
+
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listings per type and location after each day's arrivals."""
     daily = read_input(spark, data_dir, "daily_listings")

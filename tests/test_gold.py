@@ -5,14 +5,20 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lauter.plans.daily import utc_dates
+from lauter.plans.daily import DateLedger, utc_dates
 from lauter.plans.gold.estimates import (
     approx_distinct_listings,
     approx_location_bounds,
     distinct_listings,
     store_id_sketches,
 )
-from lauter.plans.gold.over_time import apply_arrivals, backfill_views, read_daily_views
+from lauter.plans.gold.over_time import (
+    apply_arrivals,
+    backfill_views,
+    read_daily_views,
+    restate_views,
+    restatements_at,
+)
 from lauter.plans.gold.reports import map_tiles
 from lauter.plans.gold.views import VIEWS, publish_gold
 from lauter.plans.silver.build import replace_silver
@@ -79,6 +85,38 @@ def test_counts_carry_forward_over_runs_and_stops(spark, folder, awkward_dir, mo
     )
 
 
+def test_rows_that_arrive_after_a_midday_run_are_applied(spark, folder, awkward_dir, monkeypatch):
+    daily = read_input(spark, awkward_dir, "daily_listings")
+    morning = daily.where(F.col("arrived_at") < at(3, 6))
+    backfill_views(morning, folder("views"))
+    backfill_views(daily, folder("views"))
+    assert_as_defined(read_daily_views(spark, folder("views")), awkward_dir, "gold_daily_backfill")
+
+    apply_arrivals(morning, folder("gold"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "upsert", stop)
+        apply_arrivals(daily, folder("gold"))
+    counts = apply_arrivals(daily, folder("gold")).read()
+    ordered = counts.select("as_of_date", *VIEWS["by_type_location"], "count")
+    assert_as_defined(ordered, awkward_dir, "gold_incremental")
+
+
+def test_a_restatement_survives_a_stop_and_touches_only_its_date(spark, folder, monkeypatch):
+    rows = [fetched(1, "a", at(1)), fetched(2, "a", at(2))]
+    rows.append(fetched(3, None, at(1), arrived_at=at(3)))
+    daily, gold_dir = frame(spark, "daily_listings", [*rows, rows[2]]), folder("gold")
+    restate_views(daily, gold_dir, at(2).date())
+    before = data_files(gold_dir)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DateLedger, "record", stop)
+        restate_views(daily, gold_dir, at(3).date())
+    assert restate_views(daily, gold_dir, at(3).date()) == [at(1).date()]
+    assert [restate_views(daily, gold_dir, at(day).date()) for day in (3, 2)] == [[], []]
+    assert all("05-01" in name for name in before.keys() - data_files(gold_dir).keys())
+    changes = restatements_at(spark, gold_dir).read()
+    assert bag(changes, F.day("fetch_date"), "count_before", "count_after") == {(1, 1, 2): 3}
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_distinct_listings_are_close_to_the_true_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

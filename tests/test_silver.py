@@ -74,6 +74,15 @@ def test_snapshots_merge_day_by_day_as_in_one_pass(spark, folder, awkward_dir):
     assert_as_defined(silver.read(), awkward_dir, "silver_snapshot_merge")
 
 
+def test_a_snapshot_is_merged_again_when_it_gains_rows(spark, folder, awkward_dir):
+    daily = read_input(spark, awkward_dir, "daily_listings")
+    whole_day_late = F.col("fetched_at").between(at(6), at(7))
+    early = daily.where((F.col("arrived_at") < at(9, 6)) & ~whole_day_late)
+    merge_snapshots(early, folder("silver"))
+    silver = merge_snapshots(daily, folder("silver"))
+    assert_as_defined(silver.read(), awkward_dir, "silver_snapshot_merge")
+
+
 def test_a_partition_refresh_equals_a_rebuild_and_keeps_unchanged_files(spark, folder):
     def in_state(state, **fields):
         return {"country": "x", "state": state} | fields
