@@ -20,8 +20,10 @@ from lauter.sources.scratch import materialize
 # small or misspelt country cannot declare its own oddities normal.
 PRIOR_RECORDS = 500
 
-# A trait is given as a reason if its value is rarer than this.
+# A trait is given as a reason if its value is rarer than the first share. The trait that adds most
+# to a score is always given, unless its value is the usual one.
 RARE_SHARE = 0.01
+USUAL_SHARE = 0.5
 
 # Signs of damage in free text.
 TEXT_MARKS = {
@@ -75,13 +77,16 @@ def anomaly_scores(raw: DataFrame) -> DataFrame:
     cells = counted.select("*", F.posexplode("traits").alias("trait", "value"))
 
     trait_name = F.lit(list(traits))[F.col("trait")].alias("name")
-    reason = F.when(F.col("share") < RARE_SHARE, F.struct("share", trait_name))
+    reasons = F.filter(
+        F.sort_array(F.collect_list(F.struct("share", trait_name))),
+        lambda trait, place: trait["share"] < F.when(place == 0, USUAL_SHARE).otherwise(RARE_SHARE),
+    )
     profiles = materialize(
         lookup(cells, _shares(cells), ["country", "trait", "value"])
         .groupBy(*profile, "count")
         .agg(
             (F.sum(F.ceil(-100 * F.log2("share"))) / 100).alias("score"),
-            F.array_join(F.sort_array(F.collect_list(reason))["name"], ",").alias("reasons"),
+            F.array_join(reasons["name"], ",").alias("reasons"),
         )
     )
     # Scores have two decimals, so a country has a few thousand different ones at most.

@@ -1,26 +1,26 @@
 """Predict a listing's type from the words of its name and from which fields it fills.
 
 The model is naive Bayes: it trains in one pass and, being made of counts, comes out the same
-whatever the order of the rows.
+whatever the order of the rows. It is a table with one row per token and label, so it grows with the
+directory and is joined like one.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import valid_coordinates
 from lauter.functions.text import empty_to_null, is_filled, join_labels
+from lauter.operators.joins import lookup
+from lauter.operators.ranking import commonest
 from lauter.plans.daily import identified
 from lauter.plans.models.holdout import is_held_out
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
 
-# These bound the size of the model. Rarer labels train as one class that is never predicted.
-MAX_LABELS = 200
-MAX_TOKENS = 20_000
-MIN_TOKEN_COUNT = 3
+SMOOTHING = 0.1
+
+# Logarithms are kept as whole numbers of this many parts, so that sums do not depend on row order.
+_PARTS = 10_000
 
 
 def listing_tokens() -> Column:
@@ -43,43 +43,45 @@ def listing_tokens() -> Column:
 def predict_types(raw: DataFrame) -> DataFrame:
     """One row per id: its own ``label``, whether it was ``held_out``, and the model's answer."""
     label = empty_to_null(F.trim(F.lower("brewery_type")))
-    listings = materialize(
-        identified(raw)
-        .select("id", label.alias("label"), listing_tokens().alias("tokens"))
-        .groupBy("id")
-        .agg(F.min("label").alias("label"), F.max("tokens").alias("tokens"))
-        .withColumn("held_out", is_held_out("id"))
-    )
+    records = identified(raw).select("id", label.alias("label"), listing_tokens().alias("tokens"))
+    labels = records.groupBy("id").agg(F.min("label").alias("label"))
+    listings = materialize(labels.withColumn("held_out", is_held_out("id")))
+    tokens = materialize(records.select("id", F.explode_outer("tokens").alias("token")).distinct())
     training = listings.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    predicted, confidence = F.lit(None), F.lit(None)
-    if labels := _most_frequent(training.select("label"), MAX_LABELS):
-        listings = _with_chances(listings, training, labels)
-        confidence = F.array_max("chances")
-        predicted = F.element_at(F.lit(labels), F.array_position("chances", confidence).cast("int"))
-    return listings.select(
-        "id",
-        "label",
-        "held_out",
-        predicted.cast("string").alias("predicted_type"),
-        confidence.cast("double").alias("confidence"),
-    )
 
+    sizes = training.groupBy("label").count()
+    usual = sizes.agg(_answer(commonest("label"), F.max("count") / F.sum("count"))).scalar()
+    answered = listings.join(_answers(tokens, training, sizes), "id", "left")
+    answered = answered.withColumn("answer", F.coalesce("answer", usual))
+    return answered.select("id", "label", "held_out", "answer.*")
+
+
+def _answer(predicted_type: Column, confidence: Column) -> Column:
+    return F.struct(predicted_type.alias("predicted_type"), confidence.alias("confidence"))
+
+
+def _answers(tokens: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``answer`` for each id, among the labels that training saw with any of its tokens."""
 
-def _with_chances(listings: DataFrame, training: DataFrame, labels: list[str]) -> DataFrame:
-    """Train the model, and add to ``listings`` the ``chances`` of each of ``labels``."""
-    vocabulary = _most_frequent(training.select(F.explode("tokens")), MAX_TOKENS, MIN_TOKEN_COUNT)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
-    # A label that is not in the list has position 0, and so gets the number after the last.
-    target = F.pmod(F.array_position(F.lit(labels), F.col("label")) - 1, F.lit(len(labels) + 1))
-    examples = encoder.transform(training).withColumn("target", target)
-    model = NaiveBayes(labelCol="target", smoothing=0.1).fit(examples)
-    chances = F.slice(vector_to_array("probability"), 1, len(labels))
-    return model.transform(encoder.transform(listings)).withColumn("chances", chances)
+    def log(value: Column) -> Column:
+        return F.round(_PARTS * F.log(value)).cast("bigint")
 
+    counts = materialize(lookup(tokens, training, ["id"]).groupBy("token", "label").count())
+    vocabulary = counts.select("token").distinct()
+    unseen = SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary.count())
+    labels = counts.groupBy("label").agg(log(unseen).alias("unseen")).join(sizes, "label")
+    labels = materialize(labels.select("label", "unseen", log(F.col("count")).alias("prior")))
 
-def _most_frequent(values: DataFrame, limit: int, min_count: int = 1) -> list[str]:
-    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]
+    # Every known token costs a label what an unseen one would, less a bonus if it was seen with it.
+    n_known = lookup(tokens, vocabulary, ["token"], "semi").groupBy("id").count()
+    bonus = F.sum(log(1 + F.col("count") / SMOOTHING)).alias("bonus")
+    bonuses = lookup(tokens, counts, ["token"]).groupBy("id", "label").agg(bonus)
+    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("bonus")
+    behind = (score - F.max(score).over(Window.partitionBy("id"))) / _PARTS
+    odds = lookup(bonuses, labels, ["label"]).join(n_known, "id")
+    odds = odds.withColumn("odds", F.round(1e9 * F.exp(behind)).cast("bigint"))
+    answer = _answer(commonest("label", "odds"), F.max("odds") / F.sum("odds"))
+    return odds.where("odds > 0").groupBy("id").agg(answer.alias("answer"))
 
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,11 @@ def location_clues(city: Column, postal_code: Column) -> Column:
 
 def predict_locations(silver: DataFrame) -> DataFrame:
     """One row per id: its own location, whether it was ``held_out``, and the predicted location."""
-    listings = materialize(_described(silver).withColumn("held_out", is_held_out("id")))
+    listings = materialize(_locations(silver).withColumn("held_out", is_held_out("id")))
     training = listings.where(F.col("location").isNotNull() & ~F.col("held_out"))
-    clues = listings.select("id", F.explode("clues").alias("clue"))
+    clues = materialize(_clues(silver))
     elected = (
-        lookup(clues, materialize(_votes(training)), ["clue"])
+        lookup(clues, materialize(_votes(lookup(clues, training, ["id"]))), ["clue"])
         .groupBy("id", "location")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("id")
@@ -62,18 +62,21 @@ def predict_locations(silver: DataFrame) -> DataFrame:
     )
 
 
-def _described(silver: DataFrame) -> DataFrame:
-    """Per id, its smallest complete ``location``, and the ``clues`` of its richest record."""
+def _locations(silver: DataFrame) -> DataFrame:
+    """Per id, its smallest complete ``location``."""
     is_complete = F.col("country").isNotNull() & F.col("state").isNotNull()
     location = F.when(is_complete, F.struct("country", F.lower("state").alias("state")))
+    return identified(silver).groupBy("id").agg(F.min(location).alias("location"))
+
+
+def _clues(silver: DataFrame) -> DataFrame:
+    """Each ``clue`` that any record of an id gives."""
     clues = location_clues(F.col("city"), F.col("postal_code"))
-    richest = F.max(F.struct(F.size("clues"), "clues"))["clues"]
     return (
         identified(silver)
         .withColumns({name: empty_to_null(fold(name)) for name in ("city", "postal_code")})
-        .select("id", location.alias("location"), clues.alias("clues"))
-        .groupBy("id")
-        .agg(F.min("location").alias("location"), richest.alias("clues"))
+        .select("id", F.explode(clues).alias("clue"))
+        .distinct()
     )
 
 
@@ -85,8 +88,7 @@ def _votes(training: DataFrame) -> DataFrame:
     chance_wrong = 1 - F.max("count") / (F.sum("count") + 1)
     weight = F.ceil(-1000 * F.log(chance_wrong))
     return (
-        training.select(F.explode("clues").alias("clue"), "location")
-        .groupBy("clue", "location")
+        training.groupBy("clue", "location")
         .count()
         .groupBy("clue")
         .agg(commonest("location").alias("location"), weight.alias("weight"))

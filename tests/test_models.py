@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.functions.cleaning import clean
-from lauter.plans.models import listing_type
 from lauter.plans.models.anomalies import anomaly_scores, listing_anomaly_scores
 from lauter.plans.models.duplicate_pairs import predict_duplicate_pairs, score_pairs
 from lauter.plans.models.holdout import is_held_out
@@ -51,11 +50,18 @@ def test_held_out_types_change_no_prediction(spark, awkward_dir):
     assert answers[0] == answers[1]
 
 
-def test_labels_beyond_the_limit_are_never_predicted(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(listing_type, "MAX_LABELS", 2)
-    rows = predict_brewery_type(spark, awkward_dir).collect()
-    trained = Counter(row.label for row in rows if row.label and not row.held_out)
-    assert {row.predicted_type for row in rows} == {label for label, _ in trained.most_common(2)}
+def test_any_number_of_labels_and_rare_words_are_learned(spark):
+    rows = [
+        {"id": f"{kind}.{n}", "name": f"Sign{kind}", "brewery_type": f"type{kind}"}
+        for kind in range(300)
+        for n in range(2)
+    ]
+    # The name comes from another row of the same id than the label does.
+    rows = [row | {blank: None} for row in rows for blank in ("name", "brewery_type")]
+    found = predict_types(frame(spark, "raw_listings", rows)).collect()
+    trained = {row.label for row in found if not row.held_out}
+    assert len(trained) > 250
+    assert all(row.predicted_type == row.label for row in found if row.label in trained)
 
 
 @pytest.mark.parametrize(("kind", "expected"), [(" ", (None, None)), (" BAR", ("bar", 1.0))])
@@ -88,6 +94,14 @@ def test_a_listing_without_clues_gets_the_commonest_location(spark):
     assert bag(predicted, "predicted_country", "predicted_state") == {("x", "s"): 2}
 
 
+def test_clues_come_from_every_row_of_an_id(spark):
+    rows = [{"id": known, "country": "X", "state": "usual"} for known in ("a", "e")]
+    rows += [{"id": "g", "country": "X", "state": "rare", "postal_code": "12345"}]
+    rows += [{"id": "g", "city": "Bend"}, {"id": "b", "city": "Bend"}]
+    predicted = predict_locations(clean(frame(spark, "raw_listings", rows)))
+    assert predicted.where("id = 'b'").first().predicted_state == "rare"
+
+
 def test_duplicate_pairs_are_recognised(spark, small_dir):
     rows = predict_duplicate_pairs(spark, small_dir).collect()
     verdicts = [(row["pair_id"], row["is_match"]) for row in input_rows(small_dir, "review_pairs")]
@@ -129,10 +143,17 @@ def test_damaged_records_rank_first_with_their_reasons(spark):
     scored = anomaly_scores(frame(spark, "raw_listings", rows)).collect()
 
     assert len(scored) == len(rows)
-    assert all(row.reasons == (row.id or "") for row in scored)
+    # The small country's own code is no rarity there, but it is what adds most to its scores.
+    usual_reasons = {"x": "", "y": "postal_code"}
+    assert all(row.reasons == (row.id or usual_reasons[row.country]) for row in scored)
     assert all((row.country_rank <= 4) == bool(row.id) for row in scored if row.country == "x")
 
 
+def test_the_trait_that_adds_most_is_named_even_if_it_is_not_rare(spark):
+    scored = anomaly_scores(frame(spark, "raw_listings", [{"name": "Elm Ales"}] * 9 + [{}]))
+    assert bag(scored, "name", "reasons") == {("Elm Ales", ""): 9, (None, "name"): 1}
+
+
 def test_anomaly_ranks_follow_the_scores(spark, awkward_dir):
     rows = listing_anomaly_scores(spark, awkward_dir).collect()
     assert len(rows) == len(input_rows(awkward_dir, "raw_listings"))
