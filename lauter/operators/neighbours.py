@@ -3,10 +3,15 @@
 One grid for all would compare all pairs in a dense city. Instead, each position first gets a cheap
 upper bound on the distance to its last neighbour, and then searches a grid of just that size. Only
 a few positions per cube can have a bound as large as the cube, so the comparisons grow linearly.
+
+That argument ends at the finest grid, because distances are whole metres: any number of positions
+can tie. There a crowded cube is divided again and again, and each part keeps only the neighbours
+that can still win for some position in it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,12 @@ from lauter.sources.scratch import materialize
 # Each grid is this many times finer than the one before.
 _GRID_RATIO = 4
 
+# A cell is divided while it has more positions and more possible neighbours than this.
+CROWD = 32
+
+# Distances from x, y and z are trusted to this many metres, so no smaller cell is of any use.
+_PRECISION_M = 1e-6
+
 
 def nearest_neighbours(points: DataFrame, count: int, max_distance_m: int) -> DataFrame:
     """Each point's ``count`` nearest others: (id, neighbour_rank, neighbour_id, distance_m).
@@ -39,16 +50,12 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance_m: int) -> Da
     ``points`` has a unique ``id``, ``latitude`` and ``longitude``. Distances are whole metres, and
     ties go to the smaller id.
     """
-    # Points at one position share a shortlist, which has one more entry for the point itself. So
-    # only that many of a position's ids can be anybody's neighbour.
-    shortlist_length = count + 1
-    leading_ids = top_rows(points, HERE, ["id"], shortlist_length)
-    positions = leading_ids.groupBy(*HERE).agg(F.collect_list("id").alias("ids"))
-    positions = materialize(_with_search_limit(positions, count, max_distance_m))
-
     order = ["distance_m", "neighbour_id"]
+    pairs = candidates(points, count, max_distance_m)
+    measured = pairs.withColumn("distance_m", distance_m(HERE, THERE))
+    near = measured.where("distance_m <= limit_m").select(*HERE, *order)
     shortlists = (
-        top_rows(_within_limit(positions, max_distance_m), HERE, order, shortlist_length)
+        top_rows(near, HERE, order, count + 1)
         .groupBy(*HERE)
         .agg(F.sort_array(F.collect_list(F.struct(order))).alias("shortlist"))
     )
@@ -61,6 +68,39 @@ def nearest_neighbours(points: DataFrame, count: int, max_distance_m: int) -> Da
     )
 
 
+def candidates(points: DataFrame, count: int, max_distance_m: int) -> DataFrame:
+    """Each position with its ``limit_m``, and every ``neighbour_id`` it is measured against."""
+    # Points at one position share a shortlist, which has one more entry for the point itself. So
+    # only that many of a position's ids can be anybody's neighbour.
+    leading_ids = top_rows(points, HERE, ["id"], count + 1)
+    positions = leading_ids.groupBy(*HERE).agg(F.collect_list("id").alias("ids"))
+    positions = materialize(_with_search_limit(positions, count, max_distance_m))
+
+    limits = [max_distance_m]
+    while limits[-1] >= _GRID_RATIO:
+        limits.append(math.ceil(limits[-1] / _GRID_RATIO))
+    edges = {limit: 2.0 * (limit + 1) for limit in reversed(limits)}
+    own_limit, edge, finest = F.col("limit_m"), F.col("edge"), min(edges.values())
+    own_edge = F.coalesce(*(F.when(own_limit <= limit, edges[limit]) for limit in edges))
+    cubes = F.explode(cube_keys_within(own_limit + SEARCH_MARGIN_M, edge)).alias("cube")
+    askers = positions.drop("ids").withColumn("edge", own_edge).withColumn("cell", cube_key(edge))
+
+    on_every_grid = positions.withColumn("edge", F.explode(F.lit(list(edges.values()))))
+    targets = on_every_grid.select(cube_key(edge), *HERE, F.explode("ids"))
+    # Spark's size estimate ignores the explode, so it must not decide on a broadcast.
+    targets = targets.toDF("cube", *THERE, "neighbour_id").hint("merge")
+
+    crowded = materialize(_crowded(askers.where(edge == finest)))
+    loners, crowds = askers.join(crowded, "cell", "anti"), askers.join(crowded, "cell")
+    offers = lookup(crowds.select("cell", cubes).distinct(), targets, ["cube"]).drop("cube")
+    parts = [
+        lookup(loners.select(cubes, *HERE, own_limit), targets, ["cube"]),
+        *_divided(crowds, offers, finest, count + 1),
+    ]
+    columns = [*HERE, own_limit, *THERE, "neighbour_id"]
+    return reduce(DataFrame.union, (pairs.select(columns) for pairs in parts))
+
+
 def _with_search_limit(positions: DataFrame, count: int, max_distance_m: int) -> DataFrame:
     """Add ``limit_m``: how far the ``count``-th nearest is among the rows close by in Z order.
 
@@ -89,23 +129,38 @@ def _with_search_limit(positions: DataFrame, count: int, max_distance_m: int) ->
     )
 
 
-def _within_limit(positions: DataFrame, max_distance_m: int) -> DataFrame:
-    """For each position, every ``neighbour_id`` within its limit, on the finest grid that fits."""
-    limits = [max_distance_m]
-    while limits[-1] >= _GRID_RATIO:
-        limits.append(math.ceil(limits[-1] / _GRID_RATIO))
-    edges = {limit: 2.0 * (limit + 1) for limit in reversed(limits)}
-
-    own_limit, edge = F.col("limit_m"), F.col("edge")
-    own_edge = F.coalesce(*(F.when(own_limit <= limit, edges[limit]) for limit in edges))
-    cubes = F.explode(cube_keys_within(own_limit + SEARCH_MARGIN_M, edge))
-    probes = positions.withColumn("edge", own_edge).select(cubes.alias("cube"), *HERE, own_limit)
-    on_every_grid = positions.withColumn("edge", F.explode(F.lit(list(edges.values()))))
-    targets = on_every_grid.select(cube_key(edge), *HERE, "ids").toDF("cube", *THERE, "ids")
-    # Spark's size estimate ignores the explode, so it must not decide on a broadcast.
-    return (
-        lookup(probes, targets.hint("merge"), ["cube"])
-        .withColumn("distance_m", distance_m(HERE, THERE))
-        .where(F.col("distance_m") <= own_limit)
-        .select(*HERE, "distance_m", F.explode("ids").alias("neighbour_id"))
-    )
+def _divided(members: DataFrame, offers: DataFrame, edge: float, keep: int) -> Iterator[DataFrame]:
+    """Pairs of the positions in each ``cell`` and those offers to it that can be among the best."""
+    while not members.isEmpty():
+        offers = materialize(_contenders(members, offers, keep))
+        both = _crowded(members).join(_crowded(offers), "cell").where(F.lit(edge > _PRECISION_M))
+        crowded = materialize(both)
+        yield lookup(members.join(crowded, "cell", "anti"), offers, ["cell"])
+
+        edge /= _GRID_RATIO
+        divided = members.join(crowded, "cell").withColumnRenamed("cell", "parent")
+        divided = materialize(divided.withColumn("cell", cube_key(edge)))
+        parts = divided.select("parent", "cell").distinct()
+        inherited = lookup(offers.withColumnRenamed("cell", "parent"), parts, ["parent"])
+        members, offers = divided.drop("parent"), inherited.drop("parent")
+
+
+def _crowded(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cell").count().where(F.col("count") > CROWD).select("cell")
+
+
+def _contenders(members: DataFrame, offers: DataFrame, keep: int) -> DataFrame:
+    """Drop the offers that ``keep`` others beat from anywhere in the box of a cell's members."""
+    ranges = (F.array(F.min(axis), F.max(axis)).alias(axis) for axis in AXES)
+    boxes = members.groupBy("cell").agg(*ranges)
+    gaps = [(F.col(axis)[0] - at, at - F.col(axis)[1]) for axis, at in cartesian(THERE).items()]
+    nearest = F.sqrt(sum(F.greatest(*ends, F.lit(0)) ** 2 for ends in gaps)) - _PRECISION_M
+    farthest = F.sqrt(sum(F.least(*ends) ** 2 for ends in gaps)) + _PRECISION_M
+    standings = {
+        name: F.struct(F.floor(metres + 0.5).alias("metres"), "neighbour_id")
+        for name, metres in {"best": nearest, "worst": farthest}.items()
+    }
+    judged = lookup(offers, boxes, ["cell"]).withColumns(standings)
+    last = top_rows(judged, ["cell"], ["worst"], keep).where(F.col("rank") == keep)
+    barred = lookup(judged, last.selectExpr("cell", "worst AS bar"), ["cell"], "left")
+    return barred.where("bar IS NULL OR best <= bar").select(offers.columns)

@@ -9,7 +9,7 @@ import pytest
 from lauter.functions.geo import EARTH_RADIUS_M, distance_m
 from lauter.operators.density import density_clusters
 from lauter.operators.kmeans import assign_hubs
-from lauter.operators.neighbours import nearest_neighbours
+from lauter.operators.neighbours import candidates, nearest_neighbours
 from lauter.plans.geo.proximity import geo_hubs, listing_points
 from lauter.sources.inputs import read_input
 from tests.support import bag, frame, unit_vectors
@@ -62,16 +62,38 @@ def test_distances(spark):
     assert [metres for (metres,) in found] == [111_195, 20_015_087, 0, None]
 
 
-@pytest.mark.parametrize(("count", "limit"), [(3, 5000), (1, 40), (5, 9_000_000)])
-def test_nearest_neighbours(spark, count, limit):
-    points = uneven_points()
-    expected = Counter(
+def nearest_by_hand(points, count, limit):
+    return Counter(
         (points[one][0], rank, points[other][0], metres[other])
         for one, metres in enumerate(metres_between(points))
         for rank, other in enumerate(np.argsort(metres, kind="stable")[:count], start=1)
         if metres[other] <= limit
     )
-    assert bag(nearest_neighbours(frame(spark, POINTS, points), count, limit)) == expected
+
+
+@pytest.mark.parametrize(("count", "limit"), [(3, 5000), (1, 40), (5, 9_000_000)])
+def test_nearest_neighbours(spark, count, limit):
+    points = uneven_points()
+    found = nearest_neighbours(frame(spark, POINTS, points), count, limit)
+    assert bag(found) == nearest_by_hand(points, count, limit)
+
+
+def jittered(size, arrange=list):
+    """Different positions within a metre of each other."""
+    offsets = np.random.default_rng(size).random((size, 2)) * DEGREES_PER_METRE
+    return [(f"p{n:05}", *at) for n, at in enumerate(arrange((offsets + [40, -70]).tolist()))]
+
+
+def test_nearest_neighbours_in_a_crowd_whose_ids_follow_its_positions(spark):
+    points = jittered(1500, sorted)
+    found = nearest_neighbours(frame(spark, POINTS, points), 3, 5000)
+    assert bag(found) == nearest_by_hand(points, 3, 5000)
+
+
+def test_comparisons_in_a_crowd_grow_with_its_size(spark):
+    crowds = (frame(spark, POINTS, jittered(size)) for size in (2000, 4000))
+    few, many = (candidates(crowd, 3, 5000).count() for crowd in crowds)
+    assert many < 2.6 * few < 200_000
 
 
 @pytest.mark.parametrize("few_points", [1000, 4])
