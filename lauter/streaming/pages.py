@@ -15,26 +15,28 @@ from lauter.streaming.running import replay
 
 ATTEMPT = ["run_id", "attempt"]
 
-_PAGE = "run_id bigint, attempt int, page int, n_records bigint, content string"
+_PAGE = "run_id bigint, attempt int, page int, n_records bigint, content string, batch bigint"
 _BREAK = (
     "run_id bigint, attempt int, first_page bigint, last_page int, "
-    "stop_page bigint, stop_reason string"
+    "stop_page bigint, stop_reason string, batch bigint"
 )
 
 
 class PageCommitter:
     """Stores each attempt's unbroken sequence of pages, and holds back those that came too early.
 
-    The table ``pages`` gets a partition per batch. What a batch hands to the next, each attempt's
-    first break and the held pages, alternates between two folders. A batch that is replayed
-    therefore finds its input untouched and overwrites its own output.
+    A batch adds one partition to each of three tables: the ``pages`` that it commits, those of its
+    own pages that are ``held``, and the new ``breaks`` of the open attempts that it brings pages
+    for. It reads only what earlier batches wrote, so a replay overwrites just its own output.
     """
 
     def __init__(self, runs: DataFrame, folder: str):
-        self.spark, self.folder = runs.sparkSession, folder
+        self.spark = runs.sparkSession
         self.ranges = with_paging_defaults(runs).select("run_id", "first_page", "last_page")
-        self.pages = Table(self.spark, f"{folder}/pages", f"{_PAGE}, batch bigint", ["batch"])
-        self.pages.prepare()
+        self.pages, self.held, self.breaks = (
+            Table(self.spark, f"{folder}/{name}", schema, ["batch"]).prepare()
+            for name, schema in {"pages": _PAGE, "held": _PAGE, "breaks": _BREAK}.items()
+        )
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         judged = responses.withColumn("n_records", delivered_records())
@@ -43,42 +45,47 @@ class PageCommitter:
         return pages.writeStream.foreachBatch(self.commit)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        old_breaks, old_held = (table.prepare().read() for table in self._handover(batch_id - 1))
-        breaks, held = self._handover(batch_id)
-        with materialized(batch, self.spark) as arrived:
-            known = arrived.union(old_held)
-            starts = self._starts(arrived, old_breaks)
+        def put(table: Table, rows: DataFrame) -> Table:
+            numbered = rows.withColumn("batch", F.lit(batch_id))
+            return table.put_partitions(numbered, batch_id, as_shuffled)
+
+        with (
+            materialized(batch, self.spark) as arrived,
+            materialized(self._starts(arrived, batch_id)) as starts,
+        ):
+            held = self.held.read().where(F.col("batch") < batch_id)
+            waiting = self.held.partitions_of(lookup(held, starts, ATTEMPT).where(is_in_range()))
+            known = arrived.union(held.where(self.held.in_partitions(waiting)).drop("batch"))
             sizes = lookup(known, starts, ATTEMPT).where(is_in_range())
-            breaks.replace(starts.join(first_breaks(starts, sizes, ATTEMPT), ATTEMPT))
+            breaks = put(self.breaks, starts.join(first_breaks(starts, sizes, ATTEMPT), ATTEMPT))
+            breaks = breaks.read().where(F.col("batch") == batch_id)
 
-            waiting = lookup(known, breaks.read(), ATTEMPT).where(is_in_range())
             page, stop = F.col("page"), F.col("stop_page")
-            # An empty or failed page is held for good, so that the pages behind it need not be.
-            is_held = (page == stop) | ((page > stop) & (F.col("stop_reason") == "missing"))
-            held.replace(waiting.where(is_held).dropDuplicates(RESPONSE_KEY))
-            due = waiting.where(page < stop).dropDuplicates(RESPONSE_KEY)
-            self.pages.put_partitions(
-                due.withColumn("batch", F.lit(batch_id)), batch_id, as_shuffled
-            )
+            is_early = (page > stop) & (F.col("stop_reason") == "missing")
+            early = lookup(arrived, breaks, ATTEMPT).where(is_in_range() & is_early)
+            due = lookup(known, breaks, ATTEMPT).where(is_in_range() & (page < stop))
+            put(self.held, early.dropDuplicates(RESPONSE_KEY))
+            put(self.pages, due.dropDuplicates(RESPONSE_KEY))
 
     def progress(self) -> DataFrame:
         """Per attempt seen so far, its last committed page and the records committed."""
-        breaks, _ = self._handover(-1 if self.pages.mark is None else self.pages.mark)
         totals = self.pages.read().groupBy(ATTEMPT).agg(
             F.max("page").alias("committed_through"), F.sum("n_records").alias("n_records")
         )
-        attempts = breaks.prepare().read().select(ATTEMPT)
+        attempts = self.breaks.read().select(ATTEMPT).distinct()
         return attempts.join(totals, ATTEMPT, "left").fillna(0, "n_records")
 
-    def _starts(self, arrived: DataFrame, old_breaks: DataFrame) -> DataFrame:
-        """The page range that is still open for each attempt of a known run."""
-        fresh = arrived.select(ATTEMPT).distinct().join(self.ranges, "run_id")
-        ranges = fresh.union(old_breaks.select(*ATTEMPT, "stop_page", "last_page"))
-        return ranges.groupBy(*ATTEMPT, "last_page").agg(F.max("first_page").alias("first_page"))
-
-    def _handover(self, batch_id: int) -> tuple[Table, Table]:
-        side = f"{self.folder}/handover/{batch_id % 2}"
-        return Table(self.spark, f"{side}/breaks", _BREAK), Table(self.spark, f"{side}/held", _PAGE)
+    def _starts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The pages still to come for each attempt in the batch that no page has ended."""
+        touched = arrived.select(ATTEMPT).distinct().join(self.ranges, "run_id")
+        earlier = self.breaks.read().where(F.col("batch") < batch_id)
+        stops = earlier.join(touched, ATTEMPT, "semi").groupBy(ATTEMPT).agg(
+            F.max("stop_page").alias("stop_page"),
+            F.bool_or(F.col("stop_reason") != "missing").alias("ended"),
+        )
+        unended = touched.join(stops, ATTEMPT, "left").where("ended IS NOT TRUE")
+        first_page = F.coalesce("stop_page", "first_page").alias("first_page")
+        return unended.select(*ATTEMPT, first_page, "last_page")
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

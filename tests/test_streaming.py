@@ -68,6 +68,18 @@ def test_a_page_waits_for_those_before_it(spark, folder, deliver):
     assert bag(committer.progress()) == {(1, 1, 3, 3): 1}
 
 
+def test_a_batch_writes_nothing_about_other_attempts(spark, folder, deliver):
+    runs = frame(spark, "fetch_runs", [(run_id, 1, at(1)) for run_id in range(5)])
+    committer = PageCommitter(runs, folder("pages"))
+    deliver(committer.writer, "api_responses", [(n, 1, 2, 200, 5, "[{}]") for n in range(5)])
+    before = data_files(folder("pages"))
+    deliver(committer.writer, "api_responses", [(3, 1, 1, 200, 5, "[{}]")])
+    assert data_files(folder("pages")).items() > before.items()
+    tables = committer.pages, committer.held, committer.breaks
+    written = [bag(table.read().where("batch = 1"), "run_id") for table in tables]
+    assert written == [{(3,): 2}, {}, {(3,): 1}]
+
+
 def test_files_that_land_in_a_bronze_folder_reach_silver_once(spark, folder):
     pages = [bronze_file(1, [{"id": "a", "country": "X."}]), bronze_file(2, "[", feed_id=2)]
     for landed in (pages[:1], pages, []):
