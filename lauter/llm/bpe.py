@@ -6,22 +6,18 @@ a window around the cut is encoded again and doubled until it agrees with the to
 The ids are those that the library gives for the whole text.
 """
 
-import os
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import cached_property
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from lauter.llm.codec import Codec
 from lauter.llm.corpus import parts_up_to
-from lauter.llm.words import Characters, bytes_of, lists, offsets_of, per_text, slices
+from lauter.llm.words import lists, offsets_of, per_text, slices, structs
 
 LEAF_CHARS = 32_768
 
@@ -30,107 +26,38 @@ LEAF_CHARS = 32_768
 FIRST_WINDOW = 64
 AGREEING_TOKENS = 4
 
-_MEMO_BYTES = 96 * 2**20
-_MEMO_ENTRY_BYTES = 130
-
 
 class Piece(NamedTuple):
     text: str
     ids: np.ndarray
 
 
-class Codec:
-    """A tokenizer that travels to the tasks as text, so that executors need no copy of its file.
-
-    It must start afresh at a space that follows a visible character, as word-level and byte-level
-    vocabularies do. A task can then encode each distinct word once and remember it.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        words = ["It's", " one", " of", " the", "  12,", " or", " so."]
-        whole, *parts = tokenizer.encode_batch(["".join(words), *words], add_special_tokens=False)
-        if whole.ids != [token for part in parts for token in part.ids]:
-            raise ValueError("This tokenizer does not start afresh at the space before a word")
-        return tokenizer
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        return pa.array(map(self._tokenizer.id_to_token, range(n_ids)), pa.string())
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        characters = Characters(texts)
-        kept = np.ones(len(characters.points), bool)
-        kept[characters.offsets[1:] - 1] = False
-        begins = (characters.points == ord(" ")) & np.roll(characters.within(r"^\p{Z}\p{C}"), 1)
-        begins[characters.offsets[:-1]] = True
-        words = characters.cut(kept, begins & kept)
-
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(words.codes)
-        word_offsets = offsets_of(pc.binary_length(packed).to_numpy()) // 4
-        return lists(word_offsets[words.offsets], bytes_of(packed).view(np.int32))
-
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        ids = ids.fill_null([])
-        flat = ids.flatten()
-        if self._tokenizer.decoder is None and (pc.max(flat).as_py() or 0) < len(self._spellings):
-            # Without a decoder the library puts a space between tokens, which Arrow does faster.
-            offsets = offsets_of(ids.value_lengths().to_numpy())
-            return pc.binary_join(lists(offsets, self._spellings.take(flat)), " ")
-        texts = self._tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
-        return pa.array(texts, pa.string())
-
-    def concatenate(self, leaves: Sequence[Piece]) -> Piece:
-        """The encoding of consecutive pieces of a text, from their separate encodings."""
-        if len(leaves) == 1:
-            return leaves[0]
-        middle = len(leaves) // 2
-        left, right = self.concatenate(leaves[:middle]), self.concatenate(leaves[middle:])
-        window = FIRST_WINDOW
-        while (ids := self._joined(left, right, window)) is None:
-            window *= 2
-        return Piece(left.text + right.text, ids)
-
-    def _joined(self, left: Piece, right: Piece, window: int) -> np.ndarray | None:
-        """The ids of both pieces as one text, or None if ``window`` is too narrow to tell."""
-        tail, head = left.text[-window:], right.text[:window]
-        before, after, across = self._ids([tail, head, tail + head])
-        same_before = _common_prefix(before, across)
-        same_after = _common_prefix(after[::-1], across[same_before:][::-1])
-        lost_left, lost_right = len(before) - same_before, len(after) - same_after
-        if tail != left.text and not _agrees(tail, before[::-1], left.ids[::-1], lost_left):
-            return None
-        if head != right.text and not _agrees(head, after, right.ids, lost_right):
-            return None
-        seam = across[same_before : len(across) - same_after]
-        return np.concatenate([left.ids[: len(left.ids) - lost_left], seam, right.ids[lost_right:]])
-
-    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for start in range(0, len(texts), 1024):
-            some = texts[start : start + 1024]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, np.int32)
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = [word for word in words if word not in self._memo]
-        for word, ids in zip(unknown, self._ids(unknown)):
-            self._memo[word] = ids.tobytes()
-            self._memo_bytes += len(word) + ids.nbytes + _MEMO_ENTRY_BYTES
-        return list(map(self._memo.get, words))
+def concatenate(codec: Codec, leaves: Sequence[Piece]) -> Piece:
+    """The encoding of consecutive pieces of a text, from their separate encodings."""
+    if len(leaves) == 1:
+        return leaves[0]
+    middle = len(leaves) // 2
+    left, right = concatenate(codec, leaves[:middle]), concatenate(codec, leaves[middle:])
+    window = FIRST_WINDOW
+    while (ids := _joined(codec, left, right, window)) is None:
+        window *= 2
+    return Piece(left.text + right.text, ids)
+
+
+def _joined(codec: Codec, left: Piece, right: Piece, window: int) -> np.ndarray | None:
+    """The ids of both pieces as one text, or None if ``window`` is too narrow to tell."""
+    tail, head = left.text[-window:], right.text[:window]
+    encoded = codec.encode_whole([tail, head, tail + head])
+    before, after, across = encoded.to_numpy(zero_copy_only=False)
+    same_before = _common_prefix(before, across)
+    same_after = _common_prefix(after[::-1], across[same_before:][::-1])
+    lost_left, lost_right = len(before) - same_before, len(after) - same_after
+    if tail != left.text and not _agrees(tail, before[::-1], left.ids[::-1], lost_left):
+        return None
+    if head != right.text and not _agrees(head, after, right.ids, lost_right):
+        return None
+    seam = across[same_before : len(across) - same_after]
+    return np.concatenate([left.ids[: len(left.ids) - lost_left], seam, right.ids[lost_right:]])
 
 
 def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
@@ -141,31 +68,40 @@ def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
 def _agrees(window: str, window_ids: np.ndarray, side_ids: np.ndarray, n_changed: int) -> bool:
     """Whether a window has its side's own tokens, from the join to well beyond the changed ones.
 
-    Accents combine and change places over any distance, so a window of accents alone proves nothing.
+    Accents combine and change places over any distance, so accents alone prove nothing.
     """
     has_base = any(not unicodedata.category(character).startswith("M") for character in window)
     return has_base and _common_prefix(window_ids, side_ids) >= n_changed + AGREEING_TOKENS
 
 
-def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, decoded: bool = False, leaf_chars: int = LEAF_CHARS
+) -> DataFrame:
     """A row of (doc_id, token_ids) for each row of ``docs``, without added special tokens.
 
+    With ``decoded``, the column of ``decode`` follows, which saves a second Python worker per task.
+
     Nothing is truncated or padded, and a null or empty text has no ids. Null ids and repeated rows
     are encoded like any others, and further columns are ignored. Only texts of more than
     ``leaf_chars`` bytes are shuffled.
     """
-    codec = Codec(tokenizer_file)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    is_long = F.octet_length("text") > leaf_chars
-    token_ids = per_text(codec.encode, "text", "array<int>").alias("token_ids")
-    short = texts.where(~is_long).select("doc_id", token_ids)
+    codec = Codec.from_file(tokenizer_file)
+    result_type = "token_ids array<int>, decoded string" if decoded else "token_ids array<int>"
+
+    def result(ids: pa.ListArray) -> pa.StructArray:
+        return structs(token_ids=ids, **({"decoded": codec.decode(ids)} if decoded else {}))
 
     def join_leaves(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("leaf")
-        pieces = zip(leaves["text"].to_pylist(), leaves["token_ids"].to_numpy())
-        ids = codec.concatenate([Piece(*piece) for piece in pieces]).ids
+        pieces = map(Piece, leaves["text"].to_pylist(), leaves["ids"].to_numpy())
+        ids = concatenate(codec, list(pieces)).ids
         document = leaves.select(["doc_id", "count"]).slice(0, 1)
-        return document.append_column("token_ids", lists(offsets_of([len(ids)]), ids))
+        return document.append_column("result", result(lists(offsets_of([len(ids)]), ids)))
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    is_long = F.octet_length("text") > leaf_chars
+    at_once = per_text(lambda some: result(codec.encode(some)), "text", result_type)
+    short = texts.where(~is_long).select("doc_id", at_once.alias("result"))
 
     cuts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}+"), 0)
     leaves = (
@@ -174,12 +110,12 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -
         .select("doc_id", "version", F.posexplode(cuts).alias("leaf", "text"))
         .groupBy("doc_id", "version", "leaf", "text")
         .count()
-        .select("*", token_ids)
-    )
-    joined = leaves.groupBy("doc_id", "version").applyInArrow(
-        join_leaves, leaves.select("doc_id", "count", "token_ids").schema
+        .withColumn("ids", per_text(codec.encode, "text", "array<int>"))
     )
-    return short.union(joined.withColumn("copy", parts_up_to("count")).select(short.columns))
+    schema = f"{short.schema.toDDL()}, count bigint"
+    joined = leaves.groupBy("doc_id", "version").applyInArrow(join_leaves, schema)
+    long = joined.withColumn("copy", parts_up_to("count")).select(short.columns)
+    return short.union(long).select("doc_id", "result.*")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -187,7 +123,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null or no ids give the empty text. A column that is already called ``decoded`` is replaced.
     """
-    codec = Codec(tokenizer_file)
+    codec = Codec.from_file(tokenizer_file)
 
     @F.arrow_udf("string")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

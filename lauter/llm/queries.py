@@ -56,9 +56,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), word_vocabulary())
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), word_vocabulary(), decoded=True)
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, word_vocabulary()).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),
@@ -73,7 +73,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines that came before, and how many lines it lost."""
+    """Each document without the runs of three lines that came before, and the lines lost."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
