@@ -1,6 +1,6 @@
 """From raw documents to training tokens, in five stages of ``lauter.llm``.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
 on all that the stage before it kept. All but the last return the columns they were given, whatever
 those are called, and an empty table gives an empty one.
 """
@@ -59,10 +59,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row of (doc_id, token_ids, n_tokens, decoded) for each row. A null text has no tokens."""
-    encoded = bpe.encode(docs, word_vocabulary())
-    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
-    return bpe.decode(counted, word_vocabulary())
+    """A row of (doc_id, token_ids, decoded, n_tokens) for each row. A null text has no tokens."""
+    encoded = bpe.encode(docs, word_vocabulary(), decoded=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 def _matching(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
