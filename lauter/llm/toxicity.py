@@ -7,6 +7,7 @@ Labels add word stems to the lexicon and adjust all weights; without labels the
 """
 
 import re
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -183,15 +184,20 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
 
 
 def _entries(texts: pa.Array) -> pa.Array:
-    """The lexicon entries that could fit each text: its distinct words and their starts."""
+    """The entries that each text speaks for: its words, and the stems that several of them share.
+
+    One word with a stem is often an innocent coincidence.
+    """
     words = lexical_words(texts)
-    own = [
-        (word + _WHOLE, *(word[:length] for length in _STEM_LENGTHS if length <= len(word)))
-        for word in words.vocabulary.to_pylist()
-    ]
-    each = (set(codes.tolist()) for codes in np.split(words.codes, words.offsets[1:-1]))
-    distinct = [list({entry for code in codes for entry in own[code]}) for codes in each]
-    return pa.array(distinct, pa.list_(pa.string()))
+    spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+
+    def entries(codes: np.ndarray) -> list[str]:
+        distinct = spellings[list(set(codes.tolist()))]
+        stems = Counter(word[:n] for word in distinct for n in _STEM_LENGTHS if n <= len(word))
+        return [word + _WHOLE for word in distinct] + [stem for stem, n in stems.items() if n > 1]
+
+    each = map(entries, np.split(words.codes, words.offsets[1:-1]))
+    return pa.array(list(each), pa.list_(pa.string()))
 
 
 def _learn_lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, tuple[int, float]]:
