@@ -120,10 +120,10 @@ def _repeated_signatures(texts: DataFrame, resemblance: Resemblance) -> DataFram
     """Rows of (doc_id, signature) for the signatures that occur more than once, in one shuffle.
 
     An echo is known to repeat and may go anywhere, so however common a signature is, only one row
-    per batch meets the others.
+    per batch meets the others. Sorting gives a repeated task the same batches as the lost one.
     """
     schema = "doc_id bigint, signature bigint, echo boolean"
-    rows = texts.mapInArrow(resemblance.signature_rows, schema)
+    rows = texts.sortWithinPartitions("doc_id").mapInArrow(resemblance.signature_rows, schema)
     meeting = Window.partitionBy("signature", F.when(F.col("echo"), F.col("doc_id")))
     counted = rows.withColumn("n", F.count("*").over(meeting))
     return counted.where("n > 1 OR echo IS NOT NULL").select("doc_id", "signature")
