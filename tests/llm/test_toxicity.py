@@ -21,7 +21,7 @@ HARMLESS = [
     "You aren't stupid.",
     "I would never hurt you.",
     "Kill the process and restart it.",
-    "The witness said the driver was an idiot.",
+    "The witness said the cyclist was an idiot.",
     'The word "moron" is old.',
     "",
     None,
