@@ -1,19 +1,17 @@
-"""Frequent values in one pass and bounded memory, by mergeable Misra-Gries summaries.
+"""Frequent values in bounded memory, however many distinct values there are.
 
-After Agarwal and others, "Mergeable summaries" (PODS 2012). Each task keeps a fixed number of
-counters per column, and only those are shuffled, however many distinct values there are.
+A first pass finds the candidates with Spark's frequent-items sketch, of which each task sends a
+fixed number of counters per column. A second pass counts just those values.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COUNTERS = "value string, n bigint, column_name string"
+# The sketch errs by less than this many times the rows per tracked value.
+_SKETCH_ERROR = 4
 
 
 def frequent_values(
@@ -21,33 +19,19 @@ def frequent_values(
 ) -> DataFrame:
     """Rows of (column_name, value, estimated_rows) for the common non-null values of text columns.
 
-    ``support`` and ``error`` are shares of all rows. Every value with that support is reported.
-    An estimate is never too high, and too low by at most ``error``, which also limits how far below
-    the support a reported value can be.
+    ``support`` and ``error`` are shares of all rows. Every value with that support is reported,
+    with its true count. ``error`` sizes the sketch, and limits how far below the support a reported
+    value can be.
     """
-    summarize = partial(_summarize, capacity=math.ceil(1 / error))
-    counters = rows.select(*columns).mapInArrow(summarize, _COUNTERS)
-    estimates = counters.groupBy("column_name", "value").agg(F.sum("n").alias("estimated_rows"))
+    n_candidates = math.ceil(1 / (support - error)) + 1
+    n_tracked = max(math.ceil(_SKETCH_ERROR / error), n_candidates)
+    leading = (
+        F.expr(f"approx_top_k(`{name}`, {n_candidates}, {n_tracked}).item").alias(name)
+        for name in columns
+    )
+    by_column = rows.agg(*leading).unpivot([], list(columns), "column_name", "values")
+    candidates = by_column.select("column_name", F.explode("values").alias("value"))
+    cells = rows.unpivot([], list(columns), *candidates.columns)
+    counted = cells.join(F.broadcast(candidates), candidates.columns).groupBy(candidates.columns)
+    estimates = counted.agg(F.count("*").alias("estimated_rows"))
     return estimates.where(F.col("estimated_rows") >= (support - error) * rows.count())
-
-
-def _summarize(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    summaries = {}
-    for batch in batches:
-        for name in batch.column_names:
-            values = batch[name].drop_null()
-            counters = pa.table({"value": values, "n": np.ones(len(values), np.int64)})
-            if name in summaries:
-                counters = pa.concat_tables([summaries[name], counters])
-            summaries[name] = _shrink(counters, capacity)
-    for name, summary in summaries.items():
-        yield from summary.append_column("column_name", pa.repeat(name, len(summary))).to_batches()
-
-
-def _shrink(counters: pa.Table, capacity: int) -> pa.Table:
-    """Add up equal values, then lower all counts until at most ``capacity`` stay positive."""
-    totals = counters.group_by("value", use_threads=False).aggregate([("n", "sum")])
-    counts = totals["n_sum"].to_numpy()
-    if len(counts) > capacity:
-        counts = counts - np.partition(counts, -capacity - 1)[-capacity - 1]
-    return pa.table({"value": totals["value"], "n": counts}).filter(counts > 0)
