@@ -45,13 +45,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     folder = OwnFolder(spark, shared_root(spark), label)
     folder.discard_at_exit()
-    return folder.path
+    # One level down, so that the notes which a table keeps beside itself go as well.
+    inner = Folder(spark, f"{folder.path}/{label}")
+    inner.create()
+    return inner.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a table that lasts until the application ends."""
     spark = rows.sparkSession
-    return _through_parquet(rows, spark, work_folder(spark, "rows"))
+    folder = OwnFolder(spark, shared_root(spark), "rows")
+    folder.discard_at_exit()
+    return _through_parquet(rows, spark, folder.path)
 
 
 @contextmanager
