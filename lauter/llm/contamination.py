@@ -31,9 +31,10 @@ MIN_SEEDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A passage is a copy if it earns this share of the points of its whole item, which allows for a
-# third of the words to be replaced, or the points of this many words.
+# third of the words to be replaced, or the points of this many words, the overlap that is
+# commonly taken as proof of a leak.
 MIN_SCORE = 0.5
-ENOUGH_WORDS = 32
+ENOUGH_WORDS = 13
 
 _TEXT = "id bigint, words array<int>, grams array<struct<gram: bigint, place: bigint>>"
 _MATCH = "doc_id bigint, item_id bigint, score double, start bigint, end bigint"

@@ -34,6 +34,7 @@ def test_verbatim_and_edited_copies_are_found_with_their_place(spark):
         5: ITEM[:8],
         6: ITEM[::-1],
         7: edited(ITEM, 30, seed=0),
+        9: ITEM[20:33],
     }
     texts = {i: " ".join(words(10 + i, 50) + p + words(20 + i, 50)) for i, p in passages.items()}
     texts[8] = " ".join(words(30, 80_000) + ITEM)
@@ -43,6 +44,7 @@ def test_verbatim_and_edited_copies_are_found_with_their_place(spark):
         (3, 7, (2 * 32 - 8) / 80, 50, 90),
         (4, 7, (2 * 37 - 5) / 80, 50, 89),
         (8, 7, 1.0, 80_000, 80_040),
+        (9, 7, 13 / 40, 50, 63),
     }
 
 
