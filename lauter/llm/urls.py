@@ -67,7 +67,8 @@ def judge_urls(
     entries = rules.select(F.concat("host", "path").alias("key"), "verdict")
     if listed is not None:
         entries = entries.union(listed.select(canonical_url("url"), F.lit(None)))
-    entries = materialize(entries.dropna(subset="key").distinct())
+    by_key = entries.dropna(subset="key").groupBy("key")
+    entries = materialize(by_key.agg(F.max("verdict").alias("verdict")))
     bloom = BloomFilter.of(entries.select(F.xxhash64("key")), filter_bytes)
 
     page = ["page_id", "host", "path"]

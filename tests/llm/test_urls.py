@@ -46,8 +46,8 @@ def test_verdicts_do_not_depend_on_false_positives(spark, filter_bytes):
 
 
 def test_block_wins_a_tie(spark):
-    rules = frame(spark, RULES, [("a.test", "/", "allow"), ("test", "/b/", "block")])
-    found = judge_urls(frame(spark, PAGES, [(1, "http://a.test/b/")]), rules)
+    rules = [("a.test", "/", "allow"), ("test", "/b/", "block"), ("test", "/b/", "allow")]
+    found = judge_urls(frame(spark, PAGES, [(1, "http://a.test/b/")]), frame(spark, RULES, rules))
     assert bag(found, "rule", "verdict") == {("test/b/", "block"): 1}
 
 
