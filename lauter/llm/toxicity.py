@@ -8,13 +8,13 @@ Labels add word stems to the lexicon and adjust all weights; without labels the
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lauter.llm.abuse_words import SIGNS, WORDS
@@ -24,10 +24,8 @@ from lauter.llm.words import lexical_words, lists, ngram_hashes, per_text, struc
 from lauter.operators.ranking import first_row
 from lauter.sources.scratch import materialized
 
-# Training sees at most this many labelled rows, and weighs at most this many stems against each
-# other.
+# Training sees at most this many labelled rows.
 TRAINING_ROWS = 8000
-CANDIDATE_STEMS = 2000
 
 # A stem must be this many times as common in toxic texts, and gain this much log-likelihood.
 MIN_LIFT = 8
@@ -204,54 +202,45 @@ def _learn_lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, t
     """Add the stems that explain the toxic texts, and weigh each attack word by its precision."""
     lexicon = _default_lexicon()
     seeds = [entry for entry, (kind, _) in lexicon.items() if kind in (Kind.INSULT, Kind.THREAT)]
-    fitting = sample.withColumn("entries", per_text(_entries, "text", "array<string>"))
-    fits = fitting.select("doc_id", "label", F.explode_outer("entries").alias("entry"))
-    toxic, clean, is_seed = F.col("toxic"), F.col("clean"), F.col("entry").isin(seeds)
-    counts = fits.groupBy("entry").agg(
-        F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean")
+    spoken = sample.withColumn("entries", per_text(_entries, "text", "array<string>"))
+    entries = spoken.select("doc_id", "label", F.explode_outer("entries").alias("entry"))
+    counts = entries.groupBy("entry").agg(
+        F.collect_list(F.when(F.col("label") == 1, F.col("doc_id"))).alias("holders"),
+        F.count_if(F.col("label") == 0).alias("clean"),
     )
-    telling = F.isnotnull("entry") & (toxic > 1) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic)
-    ranked = counts.where(is_seed | telling).orderBy(F.desc(is_seed), F.desc(toxic), "entry")
-    with materialized(ranked.limit(CANDIDATE_STEMS)) as candidates:
-        counted = {row.entry: row for row in candidates.orderBy("entry").collect()}
-        hits = fits.where("label = 1").join(F.broadcast(candidates), "entry")
-        holders = dict(hits.groupBy("entry").agg(F.collect_list("doc_id")).collect())
-
-    in_clean = {entry: row.clean for entry, row in counted.items()}
-    stems = _explaining(holders, in_clean, n_toxic, n_clean)
-    for entry in {*stems, *seeds} & counted.keys():
+    toxic, clean = F.size("holders").cast("bigint"), F.col("clean")
+    telling = F.isnotnull("entry") & (toxic > 2) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic)
+    # Among stems that fit the same texts, the longest is the safest, and the first is chosen.
+    candidates = counts.where(telling | F.col("entry").isin(seeds)).collect()
+    candidates.sort(key=lambda row: (-len(row.entry), row.entry))
+
+    chosen = {*seeds, *_explaining(candidates, n_toxic, n_clean)}
+    for entry, holders, in_clean in candidates:
         kind, _ = lexicon.get(entry, (Kind.INSULT, 1.0))
-        row = counted[entry]
-        if kind in (Kind.INSULT, Kind.THREAT):
-            lexicon[entry] = int(kind), (row.toxic + 1) / (row.toxic + row.clean + 1)
+        if entry in chosen and kind in (Kind.INSULT, Kind.THREAT):
+            lexicon[entry] = int(kind), (len(holders) + 1) / (len(holders) + in_clean + 1)
     return lexicon
 
 
-def _explaining(
-    holders: Mapping[str, list[int]], in_clean: Mapping[str, int], n_toxic: int, n_clean: int
-) -> list[str]:
-    """Choose, one by one, the stem that best separates the still unexplained toxic texts."""
+def _explaining(candidates: list[Row], n_toxic: int, n_clean: int) -> Iterator[str]:
+    """Choose, one by one, the entry that best separates the still unexplained toxic texts."""
 
     def likelihood(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         return sum(n * np.log((n + 1e-9) / (toxic + clean + 2e-9)) for n in (toxic, clean))
 
-    # Among stems that fit the same texts, the longest is the safest.
-    stems = sorted(holders, key=lambda stem: (-len(stem), stem))
-    ids = sorted({doc_id for some in holders.values() for doc_id in some})
-    fits = np.zeros((len(stems), n_toxic), np.float32)
-    for row, stem in zip(fits, stems):
-        row[np.searchsorted(ids, holders[stem])] = 1
-    clean = np.array([in_clean[stem] for stem in stems])
-    unexplained, open_ = np.ones(n_toxic, np.float32), np.ones(len(stems), bool)
-    chosen = []
+    entries = np.array([row.entry for row in candidates], np.dtypes.StringDType)
+    clean = np.array([row.clean for row in candidates])
+    uses = np.array([n for n, row in enumerate(candidates) for _ in row.holders], int)
+    _, users = np.unique([i for row in candidates for i in row.holders], return_inverse=True)
+    unexplained, open_ = np.ones(n_toxic), np.ones(len(entries), bool)
     while open_.any():
-        toxic, total = (fits @ unexplained).astype(float), float(unexplained.sum())
+        toxic, total = np.bincount(uses, unexplained[users], len(entries)), unexplained.sum()
         split = likelihood(toxic, clean) + likelihood(np.maximum(total - toxic, 0), n_clean - clean)
         eligible = open_ & (toxic * n_clean > clean * total)
         gain = np.where(eligible, split - likelihood(total, n_clean), 0)
         if gain[best := gain.round(3).argmax()] < MIN_GAIN:
-            break
-        chosen.append(stems[best])
-        unexplained[fits[best] > 0] *= _UNEXPLAINED
-        open_ &= [not (s.startswith(stems[best]) or stems[best].startswith(s)) for s in stems]
-    return chosen
+            return
+        yield entries[best]
+        unexplained[users[uses == best]] *= _UNEXPLAINED
+        open_ &= ~np.strings.startswith(entries, entries[best])
+        open_ &= ~np.strings.startswith(entries[best], entries)
