@@ -90,7 +90,7 @@ def read_pieces(
     files, n_bytes = _list_files(spark, [_start_of(spark, str(source)) for source in sources])
     named = files.withColumn("uri", F.concat("root", "path"))
     if choose:
-        named = choose(named.select("*", *_file_key("uri"))).drop(*FILE_KEY)
+        named = choose(named.select("*", *_file_key("path"))).drop(*FILE_KEY)
     dealt = named.repartition(tasks_for(spark, n_bytes, _BYTES_PER_TASK), "uri")
     pieces = dealt.dropDuplicates(["uri"]).mapInArrow(
         _load, "path string, modified_at timestamp, piece bigint, is_lines boolean, content string"
