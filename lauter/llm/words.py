@@ -1,5 +1,7 @@
 """Cut batches of texts into words inside a task, with array operations instead of a loop."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -26,7 +28,7 @@ def per_text(work: Callable[[pa.Array], pa.Array], text: Column | str, result_ty
     """The column that ``work`` computes from slices of ``text``, one value for each."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _tidily(batches):
             yield from (work(texts[rows]) for rows in slices(pc.binary_length(texts)))
 
     return F.arrow_udf(run, result_type)(text)
@@ -38,12 +40,26 @@ def map_texts(
     """The rows that ``work`` makes of slices of ``docs``, any number for each."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _tidily(batches):
             yield from (work(batch[rows]) for rows in slices(pc.binary_length(batch["text"])))
 
     return docs.mapInArrow(run, schema)
 
 
+def _tidily(batches: Iterable) -> Iterator:
+    """Give freed memory back before and after a task, as the worker lives on for other tasks."""
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # The GNU C library keeps what NumPy and the tokenizer have freed until it is asked.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(sizes: pa.Array) -> list[slice]:
     """Ranges of whole rows whose ``sizes`` add up to about ``SLICE_BYTES``."""
     filled = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // SLICE_BYTES
