@@ -66,20 +66,25 @@ def _answers(tokens: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFr
     def log(value: Column) -> Column:
         return F.round(_PARTS * F.log(value)).cast("bigint")
 
-    counts = materialize(lookup(tokens, training, ["id"]).groupBy("token", "label").count())
-    vocabulary = counts.select("token").distinct()
-    unseen = SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary.count())
+    # Every known token costs a label what an unseen one would, less a bonus if it was seen with it.
+    # One row of each token ``leads``, so that tokens can be counted wherever these rows are joined.
+    weights = {
+        "bonus": log(1 + F.col("count") / SMOOTHING),
+        "leads": F.row_number().over(Window.partitionBy("token").orderBy("label")) == 1,
+    }
+    counts = lookup(tokens, training, ["id"]).groupBy("token", "label").count()
+    counts = materialize(counts.withColumns(weights))
+    unseen = SMOOTHING / (F.sum("count") + SMOOTHING * counts.where("leads").count())
     labels = counts.groupBy("label").agg(log(unseen).alias("unseen")).join(sizes, "label")
     labels = materialize(labels.select("label", "unseen", log(F.col("count")).alias("prior")))
 
-    # Every known token costs a label what an unseen one would, less a bonus if it was seen with it.
-    n_known = lookup(tokens, vocabulary, ["token"], "semi").groupBy("id").count()
-    bonus = F.sum(log(1 + F.col("count") / SMOOTHING)).alias("bonus")
-    bonuses = lookup(tokens, counts, ["token"]).groupBy("id", "label").agg(bonus)
-    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("bonus")
-    behind = (score - F.max(score).over(Window.partitionBy("id"))) / _PARTS
-    odds = lookup(bonuses, labels, ["label"]).join(n_known, "id")
-    odds = odds.withColumn("odds", F.round(1e9 * F.exp(behind)).cast("bigint"))
+    seen = lookup(tokens, counts, ["token"]).groupBy("id", "label")
+    bonuses = seen.agg(F.sum("bonus").alias("bonus"), F.count_if("leads").alias("n_tokens"))
+    listing = Window.partitionBy("id")
+    score = F.col("prior") + F.sum("n_tokens").over(listing) * F.col("unseen") + F.col("bonus")
+    scores = lookup(bonuses, labels, ["label"]).select("id", "label", score.alias("score"))
+    behind = (F.col("score") - F.max("score").over(listing)) / _PARTS
+    odds = scores.withColumn("odds", F.rint(1e9 * F.exp(behind)).cast("bigint"))
     answer = _answer(commonest("label", "odds"), F.max("odds") / F.sum("odds"))
     return odds.where("odds > 0").groupBy("id").agg(answer.alias("answer"))
 
