@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with ExitStack() as step_tables, ExitStack() as edge_table:
         edges = edge_table.enter_context(materialized(_simple(edges)))
         steps = []
-        while not steps or not edges.isEmpty():
+        while not edges.isEmpty():
             steps.append(step_tables.enter_context(materialized(_leaders(edges, len(steps)))))
             for end in ("a", "b"):
                 edges = lookup(edges, steps[-1].toDF(end, f"new_{end}"), [end])
@@ -31,6 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             # The spent edges are discarded as soon as the next ones are stored.
             with edge_table.pop_all():
                 edges = edge_table.enter_context(materialized(contracted))
+        if not steps:
+            return edges.limit(0).selectExpr("a AS node", "a AS component", "0L AS size")
 
         labels = steps.pop()
         for leaders in reversed(steps):

@@ -18,7 +18,6 @@ from lauter.operators.ranking import top_rows
 from lauter.operators.running import OrderedGroups, Running
 from lauter.session import settings
 from lauter.sources.folders import Folder
-from lauter.sources.scratch import shared_root
 from tests.support import bag, final_plan, frame
 
 # Makes a few thousand rows look like a large skewed join.
@@ -97,7 +96,14 @@ def test_exact_quantiles(spark, hot_rows):
     assert bag(found) == Counter(expected)
 
 
-def test_connected_components(spark):
+@pytest.fixture
+def scratch(spark, tmp_path, monkeypatch):
+    """A checkpoint folder that no other application writes to."""
+    monkeypatch.setattr("lauter.sources.scratch.shared_root", lambda _: str(tmp_path))
+    return Folder(spark, str(tmp_path))
+
+
+def test_connected_components(spark, scratch):
     dice = random.Random(0)
     nodes = [f"n{number}" for number in dice.sample(range(10_000), 700)]
     chain, star, tangle = nodes[:300], nodes[300:500], nodes[500:]
@@ -112,10 +118,14 @@ def test_connected_components(spark):
         (node, min(all_), len(all_)) for node, all_ in members.items() if len(all_) > 1
     )
     graph = frame(spark, "one string, other string", edges + edges[:5])
-    scratch = Folder(spark, shared_root(spark))
-    before = len(scratch.names())
     assert bag(connected_components(graph)) == expected
-    assert len(scratch.names()) == before + 1
+    assert len(scratch.names()) == 1
+
+
+def test_a_graph_without_links_stores_nothing(spark, scratch):
+    found = connected_components(frame(spark, "one string, other string", [("a", "a")]))
+    assert found.dtypes == [("node", "string"), ("component", "string"), ("size", "bigint")]
+    assert (found.collect(), scratch.names()) == ([], [])
 
 
 def edit_distance(one, other):
