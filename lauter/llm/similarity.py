@@ -56,7 +56,7 @@ def duplicate_groups(
     forest = "doc_id bigint, leader bigint"
     members = originals(docs, resemblance)
     with _neighbourhoods(docs, members, resemblance, tile_sets) as sets:
-        inner = materialize(_own_tiles(sets).applyInArrow(connect, forest))
+        inner = broadcast_if_small(materialize(_own_tiles(sets).applyInArrow(connect, forest)))
         split = _follow(sets.where("n_parts > 1"), inner)
         loose = F.col("leader") != F.col("neighbourhood")
         outer = _crossing_tiles(split, loose, tile_sets).applyInArrow(connect, forest)
@@ -112,8 +112,13 @@ def _neighbourhoods(
         shingles = per_text(resemblance.packed_sets, "text", "binary")
         weight = F.greatest(F.length("shingles") / (8 * _SHINGLES_PER_SET), F.lit(1))
         sets = chosen.withColumn("shingles", shingles).withColumn("weight", F.floor(weight))
-        with materialized(sets.drop("text")) as sets:
-            yield _in_parts(sets, tile_sets, "n_parts").withColumn("leader", F.col("doc_id"))
+        with (
+            materialized(sets.drop("text")) as sets,
+            materialized(_part_counts(sets, tile_sets, "n_parts").where("n_parts > 1")) as large,
+        ):
+            # Few neighbourhoods are large, so the shingles are shuffled only once, to their tiles.
+            sets = lookup(sets, broadcast_if_small(large), ["neighbourhood"], "left")
+            yield sets.fillna(1, ["n_parts"]).withColumn("leader", F.col("doc_id"))
 
 
 def _repeated_signatures(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -145,13 +150,9 @@ def _stars(signatures: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") > spare_signatures(signature)).select("doc_id", "first")
 
 
-def _in_parts(
-    sets: DataFrame, tile_sets: int, name: str, counted: Column | None = None
-) -> DataFrame:
-    """Add into how many parts the ``counted`` sets of each neighbourhood must be cut, if any."""
-    some = sets if counted is None else sets.where(counted)
-    sizes = some.groupBy("neighbourhood").agg(F.ceil(F.sum("weight") / tile_sets).alias(name))
-    return lookup(sets, sizes, ["neighbourhood"])
+def _part_counts(sets: DataFrame, tile_sets: int, name: str) -> DataFrame:
+    """Into how many parts the ``sets`` of each neighbourhood must be cut."""
+    return sets.groupBy("neighbourhood").agg(F.ceil(F.sum("weight") / tile_sets).alias(name))
 
 
 def _part_among(n_parts: str) -> Column:
@@ -175,7 +176,8 @@ def _own_tiles(sets: DataFrame) -> GroupedData:
 
 def _crossing_tiles(sets: DataFrame, loose: Column, tile_sets: int) -> GroupedData:
     """Each part of the ``loose`` sets against each part of their whole neighbourhood."""
-    sets = _in_parts(sets.withColumn("loose", loose), tile_sets, "n_loose_parts", F.col("loose"))
+    unsettled = materialize(_part_counts(sets.where(loose), tile_sets, "n_loose_parts"))
+    sets = lookup(sets.withColumn("loose", loose), broadcast_if_small(unsettled), ["neighbourhood"])
     own_row = _part_among("n_loose_parts").alias("row"), parts_up_to("n_parts").alias("column")
     own_column = parts_up_to("n_loose_parts").alias("row"), _part_among("n_parts").alias("column")
     asking = _tile_rows(sets.where("loose"), True, False, *own_row)

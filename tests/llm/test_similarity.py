@@ -4,9 +4,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lauter.llm import corpus
 from lauter.llm.rtree import RTree, count_vectors
 from lauter.llm.shingles import Resemblance
 from lauter.llm.similarity import duplicate_groups, similar_pairs
+from lauter.session import settings
 from tests.llm import by_hand
 from tests.llm.texts import documents, edited, words
 from tests.support import bag
@@ -30,6 +32,14 @@ def test_groups_match_brute_force(spark, length, percent, tile_sets):
     assert bag(found) == Counter(by_hand.groups(texts, length, percent))
 
 
+def test_groups_are_the_same_when_nothing_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_VALUES", 0)
+    texts = tangled_texts()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = bag(duplicate_groups(documents(spark, texts), Resemblance(3, 90), tile_sets=8))
+    assert found == Counter(by_hand.groups(texts, 3, 90))
+
+
 def test_every_link_between_different_sets_is_listed_once(spark):
     texts = tangled_texts()
     links, members = similar_pairs(documents(spark, texts), Resemblance(2, 70), tile_sets=16)
