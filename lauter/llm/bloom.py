@@ -23,12 +23,13 @@ class BloomFilter:
 
     @classmethod
     def of(cls, hashes: DataFrame, max_bytes: int = MAX_BYTES) -> "BloomFilter":
-        """The filter of a single column of 64-bit hashes.
+        """The filter of a single column of 64-bit hashes, which may repeat.
 
         It never outgrows ``max_bytes``. Further keys only let more false positives through.
         """
         keys = hashes.toDF("key").dropna()
-        n_bytes = min(keys.count() * BITS_PER_KEY // 8, max_bytes)
+        (n_keys,) = keys.agg(F.approx_count_distinct("key")).first()
+        n_bytes = min(n_keys * BITS_PER_KEY // 8, max_bytes)
         # With an odd number of blocks, all bits of a hash take part in choosing one.
         n_blocks = max(n_bytes // _BLOCK_BYTES - 1, 0) | 1
         words = [

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.llm.bloom import BloomFilter
+from lauter.llm.corpus import broadcast_if_small
 from lauter.llm.words import Words, lexical_words, lists, map_texts, ngram_hashes, structs
 from lauter.operators.joins import lookup, spread
 from lauter.operators.ranking import first_row
@@ -126,7 +127,7 @@ def _hashed(texts: DataFrame, sought: BloomFilter | None = None) -> DataFrame:
 def _word_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Rows of (word, count) for at least the ``vocabulary``, and a null word with the total."""
     # The filter wants all 64 bits of a key to vary, so a word's 32 stand there twice.
-    sought = BloomFilter.of(vocabulary.selectExpr("shiftleft(bigint(word), 32) ^ word").distinct())
+    sought = BloomFilter.of(vocabulary.selectExpr("shiftleft(bigint(word), 32) ^ word"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = lexical_words(batch["text"])
@@ -142,17 +143,20 @@ def _word_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _seeds(items: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows of (gram, item_id, first, last, length): a seed's places in an item of that length."""
-    grams = items.selectExpr("id AS item_id", "size(words) AS length", "inline(grams)")
-    words = items.selectExpr("id AS item_id", "posexplode(words) AS (place, word)")
+    versions = items.selectExpr("*", "xxhash64(words) AS version", "size(words) AS length")
+    # An item has all its grams, so each stands beside the word that it starts with.
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.col("grams.gram").alias("gram"))
+    words = versions.select(
+        F.col("id").alias("item_id"), "version", "length", F.posexplode(pairs).alias("place", "at")
+    ).select("item_id", "version", "length", "place", "at.*")
     counts = materialize(_word_counts(texts, words))
     n_words = counts.where("word IS NULL").agg(F.sum("count")).first()[0] or 0
     frequency = (F.coalesce("count", F.lit(0)) + 1) / (n_words + 1)
-    gram_words = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, SEED_WORDS - 1)
-    chances = words.join(counts, "word", "left").select(
-        "item_id", "place", F.product(frequency).over(gram_words).alias("chance")
-    )
+    reading = Window.partitionBy("item_id").orderBy("version", "place")
     distinct = (
-        grams.join(chances, ["item_id", "place"])
+        words.join(broadcast_if_small(counts), "word", "left")
+        .withColumn("chance", F.product(frequency).over(reading.rowsBetween(0, SEED_WORDS - 1)))
+        .where(F.col("gram").isNotNull())
         .groupBy("gram", "item_id", "length")
         .agg(
             F.min("place").alias("first"),
@@ -172,15 +176,17 @@ def _passages(suspects: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFr
 
     A copy can have half again as many words before and after a seed as its item has.
     """
-    hits = suspects.select(F.col("id").alias("doc_id"), F.inline("grams")).join(seeds, "gram")
+    grams = suspects.select(F.col("id").alias("doc_id"), F.inline("grams"))
+    hits = grams.join(broadcast_if_small(seeds), "gram")
     stretches = hits.groupBy("doc_id", "item_id", F.expr("place DIV (2 * length)")).agg(
         F.expr("greatest(min(place - last - length DIV 2), 0) AS start"),
         F.expr("max(place - first + length + length DIV 2) AS end"),
     )
     passage = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")).alias("passage")
     cut = stretches.join(suspects.selectExpr("id AS doc_id", "words"), "doc_id")
+    wordings = items.selectExpr("id AS item_id", "words AS item")
     return cut.select("doc_id", "item_id", "start", passage).join(
-        items.selectExpr("id AS item_id", "words AS item"), "item_id"
+        broadcast_if_small(wordings, 1 + F.size("item")), "item_id"
     )
 
 

@@ -1,8 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from lauter.llm import corpus
 from lauter.llm.contamination import benchmark_matches, flag_contaminated, local_alignment
+from lauter.session import settings
 from tests.llm.by_hand import alignment_points
 from tests.llm.texts import documents, edited, words
 from tests.support import bag, frame
@@ -57,6 +60,17 @@ def test_odd_rows_and_an_item_that_leaked_everywhere(spark):
     assert bag(flag_contaminated(documents(spark, rows), benchmark(spark))) == Counter(expected)
 
 
+@pytest.mark.parametrize("broadcast_values", [0, corpus.BROADCAST_VALUES])
+def test_both_wordings_of_an_item_are_found_by_either_join(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(corpus, "BROADCAST_VALUES", broadcast_values)
+    items = frame(spark, ITEMS, [(7, " ".join(ITEM)), (7, " ".join(OTHER_ITEM))])
+    texts = {1: words(3, 5) + ITEM, 2: OTHER_ITEM + words(4, 9), 3: words(5, 50)}
+    docs = documents(spark, {doc_id: " ".join(text) for doc_id, text in texts.items()})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = bag(benchmark_matches(docs, items))
+    assert found == {(1, 7, 1.0, 5, 45): 1, (2, 7, 1.0, 0, 30): 1}
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).collect() == []
     flagged = flag_contaminated(documents(spark, {1: "ka lo mi"}), frame(spark, ITEMS, []))
