@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts are handled about this many bytes at a time, which bounds a task's working arrays.
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
 
 # Scripts that put no spaces between words. Each of their characters counts as a word.
 UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
