@@ -2,8 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
 on all that the stage before it kept. All but the last return the columns they were given, whatever
-those are called, and an empty table gives an empty one. Stages that run Python lower the session's
-Arrow batch size, unless one was chosen.
+those are called, and an empty table gives an empty one. Every stage gives the session the
+``SMALL_BUFFERS``, except for those settings that the caller has chosen.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,14 @@ from lauter.llm.queries import read_table, word_vocabulary
 from lauter.llm.similarity import duplicate_groups
 from lauter.sources.scratch import materialize
 
-# Spark hands Python up to 64 MB of text at a time and holds several copies of it outside the heap.
-# The operators work on a megabyte at a time, so smaller batches cost nothing.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+# Long texts make buffers outside the heap grow, and an executor does not give that memory back.
+SMALL_BUFFERS = {
+    # Otherwise Python gets up to 64 MB at a time, far more than the operators work on at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20,
+    # Otherwise every reading thread keeps a native buffer as large as a row group's texts.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "parquet.read.allocation.size": 2**18,
+}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without a letter go too. A row without ``lang`` or id is judged like any
     other, and so is a repeated one.
     """
-    _prefer_small_batches(spark)
+    _prefer_small_buffers(spark)
     return docs.where(fit_languages(docs).accepts("text"))
 
 
@@ -38,6 +43,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document goes if the cuts leave it blank. Null, empty and repeated rows stay as they are.
     """
+    _prefer_small_buffers(spark)
     cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     was_cut = F.col("n_removed") > 0
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -52,7 +58,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words and rows without an id stay, and one of the rows of a repeated id.
     """
-    _prefer_small_batches(spark)
+    _prefer_small_buffers(spark)
     groups = duplicate_groups(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
     surplus = materialize(groups.agg(stays, F.count("*").alias("n")).where("NOT stays OR n > 1"))
@@ -62,20 +68,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of a document that holds a benchmark item. Null texts and ids stay."""
-    _prefer_small_batches(spark)
+    _prefer_small_buffers(spark)
     return _matching(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")), "anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row of (doc_id, token_ids, decoded, n_tokens) for each row. A null text has no tokens."""
-    _prefer_small_batches(spark)
+    _prefer_small_buffers(spark)
     encoded = bpe.encode(docs, word_vocabulary(), decoded=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+def _prefer_small_buffers(spark: SparkSession) -> None:
+    for key, value in SMALL_BUFFERS.items():
+        if all(spark.conf.get(name, None) is None for name in (key, f"spark.hadoop.{key}")):
+            spark.conf.set(key, value)
 
 
 def _matching(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
