@@ -1,8 +1,9 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from lauter.session import settings
 from lauter.sources.scratch import materialize
-from tests.llm.texts import CLASHING, edited, prose, words
+from tests.llm.texts import CLASHING, documents, edited, prose, words
 from tests.support import arrow_table, bag
 
 SCHEMA = "lang string, doc_id bigint, text string, n_chars bigint, `odd.name` int, spans int, "
@@ -37,5 +38,12 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert bag(tokens, "doc_id") == bag(docs, "doc_id")
 
 
+def test_a_stage_keeps_the_buffer_sizes_that_the_caller_chose(spark):
+    with settings(spark, {"parquet.read.allocation.size": 4096}):
+        corpus_pipeline.cut_repeated_lines(spark, documents(spark, []), "")
+        assert spark.conf.get("parquet.read.allocation.size") == "4096"
+        assert spark.conf.get("parquet.hadoop.vectored.io.enabled") == "false"
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []
