@@ -4,17 +4,21 @@ An item's rare word n-grams are its seeds. How rare one is follows from the corp
 its words, not from its own count, so an item that leaked into a million pages keeps its seeds. A
 Bloom filter clears most documents where they are read. The others are joined to items by their
 seeds, and each passage that seeds point at is aligned with its item by Smith-Waterman.
+
+Items with the same words are sought once, as one wording. A seed leads to every wording that has
+it, however many those are. Seeds also cover the whole item, so that a verbatim excerpt which is
+long enough to count holds one, even if all its words are common.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.llm.bloom import BloomFilter
-from lauter.llm.corpus import broadcast_if_small
+from lauter.llm.corpus import broadcast_if_small, parts_up_to
 from lauter.llm.words import Words, lexical_words, lists, map_texts, ngram_hashes, structs
 from lauter.operators.joins import lookup, spread
 from lauter.operators.ranking import first_row
@@ -22,10 +26,9 @@ from lauter.sources.scratch import materialize, materialized
 
 SEED_WORDS = 3
 
-# An n-gram is rare if its words would meet by chance less often than this per word of the corpus,
-# and no more than this many items have it. Every item also keeps this many of its rarest.
+# An n-gram is rare if its words would meet by chance less often than this per word of the corpus.
+# Every item also keeps this many of its rarest, and as many of those that the fewest items share.
 SEED_CHANCE = 1e-7
-SEED_ITEMS = 8
 MIN_SEEDS = 8
 
 # Alignment points for an equal word, a replaced word, and an added or missing word.
@@ -37,8 +40,11 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.5
 ENOUGH_WORDS = 13
 
+# The wordings that share a seed are dealt out to join keys of about this many each.
+_WORDINGS_PER_PART = 64
+
 _TEXT = "id bigint, words array<int>, grams array<struct<gram: bigint, place: bigint>>"
-_MATCH = "doc_id bigint, item_id bigint, score double, start bigint, end bigint"
+_MATCH = "doc_id bigint, wording bigint, score double, start bigint, end bigint"
 
 
 def benchmark_matches(
@@ -60,11 +66,18 @@ def benchmark_matches(
         return (_copies(batch, min_score) for batch in passages)
 
     with (
-        materialized(_hashed(items)) as items,
-        materialized(_seeds(items, texts)) as seeds,
+        materialized(_hashed(items).withColumn("wording", F.xxhash64("words"))) as items,
+        materialized(items.drop("id").dropDuplicates(["wording"])) as wordings,
+        materialized(_seeds(wordings, texts, min_score)) as seeds,
         materialized(_hashed(texts, BloomFilter.of(seeds.select("gram")))) as suspects,
     ):
-        copies = spread(_passages(suspects, items, seeds)).mapInArrow(align, _MATCH)
+        members = broadcast_if_small(items.selectExpr("wording", "id AS item_id"))
+        copies = (
+            spread(_passages(suspects, wordings, seeds))
+            .mapInArrow(align, _MATCH)
+            .join(members, "wording")
+            .select("doc_id", "item_id", "score", "start", "end")
+        )
         order = [F.desc("score"), "start", "end"]
         return materialize(first_row(copies, ["doc_id", "item_id"], order))
 
@@ -141,52 +154,80 @@ def _word_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _seeds(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows of (gram, item_id, first, last, length): a seed's places in an item of that length."""
-    versions = items.selectExpr("*", "xxhash64(words) AS version", "size(words) AS length")
+def _seeds(wordings: DataFrame, texts: DataFrame, min_score: float) -> DataFrame:
+    """Rows of (gram, wording, first, last, length): a seed's places in a wording of that length.
+
+    The wordings of a gram are dealt out to ``n_parts``, and each row names its ``part``.
+    """
     # An item has all its grams, so each stands beside the word that it starts with.
     pairs = F.arrays_zip(F.col("words").alias("word"), F.col("grams.gram").alias("gram"))
-    words = versions.select(
-        F.col("id").alias("item_id"), "version", "length", F.posexplode(pairs).alias("place", "at")
-    ).select("item_id", "version", "length", "place", "at.*")
+    words = wordings.select(
+        "wording", F.size("words").alias("length"), F.posexplode(pairs).alias("place", "at")
+    ).select("wording", "length", "place", "at.*")
     counts = materialize(_word_counts(texts, words))
     n_words = counts.where("word IS NULL").agg(F.sum("count")).first()[0] or 0
     frequency = (F.coalesce("count", F.lit(0)) + 1) / (n_words + 1)
-    reading = Window.partitionBy("item_id").orderBy("version", "place")
+    reading = Window.partitionBy("wording").orderBy("place")
     distinct = (
         words.join(broadcast_if_small(counts), "word", "left")
         .withColumn("chance", F.product(frequency).over(reading.rowsBetween(0, SEED_WORDS - 1)))
         .where(F.col("gram").isNotNull())
-        .groupBy("gram", "item_id", "length")
+        .withColumn("covers", _rarest_of_its_block(min_score))
+        .groupBy("gram", "wording", "length")
         .agg(
             F.min("place").alias("first"),
             F.max("place").alias("last"),
             F.min("chance").alias("chance"),
+            F.bool_or("covers").alias("covers"),
         )
     )
     shared = lookup(distinct, distinct.groupBy("gram").agg(F.count("*").alias("n_items")), ["gram"])
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("n_items", "chance", "gram"))
-    rare = (F.col("chance") <= SEED_CHANCE) & (F.col("n_items") <= SEED_ITEMS)
-    seeds = shared.withColumn("rank", rank).where(rare | (F.col("rank") <= MIN_SEEDS))
-    return seeds.select("gram", "item_id", "first", "last", "length")
+    own = Window.partitionBy("wording")
+    rank = F.least(
+        F.row_number().over(own.orderBy("chance", "gram")),
+        F.row_number().over(own.orderBy("n_items", "chance", "gram")),
+    )
+    return (
+        shared.withColumn("rank", rank)
+        .where((F.col("chance") <= SEED_CHANCE) | (F.col("rank") <= MIN_SEEDS) | F.col("covers"))
+        .withColumn("n_parts", F.ceil(F.col("n_items") / _WORDINGS_PER_PART))
+        .withColumn("part", F.pmod("wording", "n_parts"))
+        .select("gram", "wording", "first", "last", "length", "n_parts", "part")
+    )
+
 
+def _rarest_of_its_block(min_score: float) -> Column:
+    """Marks a gram in each block of a wording. The shortest excerpt that counts spans a block."""
+    shortest = F.ceil(F.least(min_score * F.col("length"), F.lit(ENOUGH_WORDS)))
+    size = F.greatest(F.ceil((shortest - SEED_WORDS + 1) / 2), F.lit(1))
+    block = F.floor(F.col("place") / size)
+    is_whole = (block + 1) * size <= F.col("length") - SEED_WORDS + 1
+    rank = F.row_number().over(Window.partitionBy("wording", block).orderBy("chance", "gram"))
+    return is_whole & (rank == 1)
 
-def _passages(suspects: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Rows of (doc_id, item_id, start, passage, item), one for each stretch that seeds point at.
+
+def _passages(suspects: DataFrame, wordings: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Rows of (doc_id, wording, start, passage, item), one for each stretch that seeds point at.
 
     A copy can have half again as many words before and after a seed as its item has.
     """
-    grams = suspects.select(F.col("id").alias("doc_id"), F.inline("grams"))
-    hits = grams.join(broadcast_if_small(seeds), "gram")
-    stretches = hits.groupBy("doc_id", "item_id", F.expr("place DIV (2 * length)")).agg(
+    crowded = seeds.where("n_parts > 1").select("gram", "n_parts").distinct()
+    part = parts_up_to(F.coalesce("n_parts", F.lit(1))).alias("part")
+    grams = (
+        suspects.select(F.col("id").alias("doc_id"), F.inline("grams"))
+        .join(broadcast_if_small(crowded), "gram", "left")
+        .select("doc_id", "gram", "place", part)
+    )
+    hits = grams.join(broadcast_if_small(seeds.drop("n_parts")), ["gram", "part"])
+    stretches = hits.groupBy("doc_id", "wording", F.expr("place DIV (2 * length)")).agg(
         F.expr("greatest(min(place - last - length DIV 2), 0) AS start"),
         F.expr("max(place - first + length + length DIV 2) AS end"),
     )
     passage = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")).alias("passage")
     cut = stretches.join(suspects.selectExpr("id AS doc_id", "words"), "doc_id")
-    wordings = items.selectExpr("id AS item_id", "words AS item")
-    return cut.select("doc_id", "item_id", "start", passage).join(
-        broadcast_if_small(wordings, 1 + F.size("item")), "item_id"
+    items = wordings.selectExpr("wording", "words AS item")
+    return cut.select("doc_id", "wording", "start", passage).join(
+        broadcast_if_small(items, 1 + F.size("item")), "wording"
     )
 
 
@@ -201,5 +242,5 @@ def _copies(passages: pa.RecordBatch, min_score: float) -> pa.RecordBatch:
             if points >= needed:
                 scores[row], spans[:, row] = points / (MATCH * len(item)), span
     start, end = spans + passages["start"].to_numpy()
-    ids = {name: passages[name] for name in ("doc_id", "item_id")}
+    ids = {name: passages[name] for name in ("doc_id", "wording")}
     return pa.record_batch({**ids, "score": scores, "start": start, "end": end}).filter(scores > 0)

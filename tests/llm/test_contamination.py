@@ -71,6 +71,29 @@ def test_both_wordings_of_an_item_are_found_by_either_join(spark, monkeypatch, b
     assert found == {(1, 7, 1.0, 5, 45): 1, (2, 7, 1.0, 0, 30): 1}
 
 
+@pytest.mark.parametrize(("n_items", "broadcast_values"), [(9, corpus.BROADCAST_VALUES), (150, 0)])
+def test_a_passage_is_found_however_many_items_share_it(
+    spark, monkeypatch, n_items, broadcast_values
+):
+    monkeypatch.setattr(corpus, "BROADCAST_VALUES", broadcast_values)
+    passage = words(6, 50)
+    rows = [(i, " ".join(passage + [f"q{i}w{j}" for j in range(10)])) for i in range(n_items)]
+    docs = documents(spark, {1: " ".join(words(7, 5) + passage), 2: " ".join(words(8, 50))})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = bag(benchmark_matches(docs, frame(spark, ITEMS, rows)))
+    assert found == {(1, i, 50 / 60, 5, 55): 1 for i in range(n_items)}
+
+
+@pytest.mark.parametrize("ending", ["", " question{}"])
+def test_every_excerpt_of_a_much_repeated_item_is_found(spark, ending):
+    item = [f"word{i}" for i in range(65)]
+    items = frame(spark, ITEMS, [(i, " ".join(item) + ending.format(i)) for i in range(12)])
+    texts = {start: " ".join(item[start : start + 13]) for start in range(53)}
+    docs = documents(spark, texts | {99: " ".join(words(9, 5000))})
+    expected = [(start, 12, 0) for start in texts] + [(99, 0, None)]
+    assert bag(flag_contaminated(docs, items), "doc_id", "n_items", "item_id") == Counter(expected)
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).collect() == []
     flagged = flag_contaminated(documents(spark, {1: "ka lo mi"}), frame(spark, ITEMS, []))
