@@ -3,6 +3,9 @@
 A word's features are its affixes, its character n-grams and its entry in a hashed lexicon. Learned
 transitions let short and shared words follow their neighbours. Documents carry only one label, so
 the field is trained on passages of different documents spliced into code-switched sequences.
+
+The field only weighs the learned languages against each other. Whether a word belongs to any of
+them is told by how many of its character trigrams were seen in training.
 """
 
 from collections.abc import Iterator
@@ -39,6 +42,9 @@ PASSAGE_WORDS = 24
 # A text is rejected if no language holds this share of its words. One in two languages passes.
 MIN_SCORE = 0.4
 
+# A word is familiar if training saw this share of its character trigrams.
+MIN_SEEN = 0.5
+
 _LETTERS = r"\p{L}\p{M}"
 _FEATURE_BITS = 18
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
@@ -50,11 +56,17 @@ _RESULT = "lang string, score double, spans array<struct<lang: string, start: bi
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` are by language and hashed feature, ``transitions`` by language and next one."""
+    """``weights`` are by language and hashed feature, ``transitions`` by language and next one.
+
+    ``trigrams`` are the hashes of those seen in training. ``coverage`` is by language: the share
+    of familiar words to expect in a new text, which is low if there was little to learn from.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    trigrams: np.ndarray
+    coverage: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang``, ``score`` and ``spans`` for a whole text.
@@ -67,8 +79,15 @@ class LanguageModel:
         return per_text(self.label_texts, F.when(_has_letter(text), F.concat(text)), _RESULT)
 
     def accepts(self, text: Column | str, min_score: float = MIN_SCORE) -> Column:
-        """Whether a text is in a learned language; if none was learned, whether it has a letter."""
-        return self.identify(text)["score"] >= min_score if self.languages else _has_letter(text)
+        """Whether a text is in a learned language; if none was learned, whether it has a letter.
+
+        One language must hold ``min_score`` of the words, also if only familiar words count and
+        their share is measured against its ``coverage``.
+        """
+        if not self.languages:
+            return _has_letter(text)
+        readable = F.when(_has_letter(text), F.concat(text))
+        return per_text(self._known_shares, readable, "double") >= min_score
 
     def label_texts(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.languages, UNDETERMINED], pa.string())
@@ -90,6 +109,18 @@ class LanguageModel:
         by_text = lists(np.searchsorted(starts, words.offsets), spans)
         return structs(lang=names.take(best), score=shares.max(axis=0), spans=by_text)
 
+    def _known_shares(self, texts: pa.Array) -> pa.Array:
+        words, best = lexical_words(texts, _LETTERS), np.zeros(len(texts))
+        owners = words.owners()
+        if len(owners):
+            familiar = _familiar(words, self.trigrams)
+            marginals = self._chains(words, list(_features(words))).marginals()
+            for chances, coverage in zip(marginals, self.coverage):
+                held = np.bincount(owners, chances, len(texts))
+                known = np.bincount(owners, chances * familiar, len(texts)) / coverage
+                best = np.maximum(best, np.minimum(held, known))
+        return pa.array((best / np.maximum(words.counts(), 1)).round(6))
+
     def _chains(self, words: Words, features: list[tuple[np.ndarray, np.ndarray]]) -> Chains:
         scores = np.zeros((len(self.languages), len(words.vocabulary)))
         for entries, slots in features:
@@ -126,9 +157,8 @@ def fit_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageMod
     languages, labels = np.unique(names, return_inverse=True)
 
     n = len(languages)
-    model = LanguageModel(
-        tuple(languages), np.zeros((n, 1 << _FEATURE_BITS), np.float32), np.zeros((n, n))
-    )
+    weights = np.zeros((n, 1 << _FEATURE_BITS), np.float32)
+    model = LanguageModel(tuple(languages), weights, np.zeros((n, n)), *_seen(passages, labels))
     parameters = model.weights, model.transitions
     # AdaGrad: a parameter's steps shrink with the squares of the gradients that it has seen.
     seen = [np.full_like(values, 0.1) for values in parameters]
@@ -144,6 +174,38 @@ def _has_letter(text: Column | str) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
 
 
+def _trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each letter of the vocabulary, its entry and the hash of it with both its neighbours."""
+    characters = Characters(words.vocabulary)
+    points = np.pad(characters.points, 1, constant_values=ord("\n"))
+    entries = np.repeat(np.arange(len(words.vocabulary)), np.diff(characters.offsets))
+    letters = characters.points != ord("\n")
+    return entries[letters], ngram_hashes(points.view(np.uint64), 3)[letters]
+
+
+def _familiar(words: Words, seen: np.ndarray) -> np.ndarray:
+    """Whether each word has ``MIN_SEEN`` of its trigrams among the ``seen`` ones."""
+    entries, grams = _trigrams(words)
+    hits = pc.is_in(pa.array(grams), pa.array(seen)).to_numpy(zero_copy_only=False)
+    return (np.bincount(entries, hits) >= MIN_SEEN * np.bincount(entries))[words.codes]
+
+
+def _seen(passages: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams of the passages, and each language's coverage by them.
+
+    A trigram seen only once stands for those that a new text will add, after Good and Turing.
+    """
+    if not len(passages):
+        return np.zeros(0, np.uint64), np.zeros(0)
+    words = Words.of(passages.flatten(), offsets_of(passages.value_lengths().to_numpy()))
+    entries, grams = _trigrams(words)
+    trigrams, codes = np.unique(grams, return_inverse=True)
+    repeated = trigrams[np.bincount(codes, np.bincount(words.codes)[entries]) > 1]
+    spoken = labels[words.owners()]
+    n_familiar = np.bincount(spoken, _familiar(words, repeated))
+    return trigrams, (n_familiar + 1) / (np.bincount(spoken) + 1)
+
+
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the vocabulary entries that have one and its weight's slot."""
 

@@ -63,6 +63,27 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert identified(spark, model, [None, "", "12 !", "\u0301"]) == [("und", 0, [])] * 4
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["aa", "bb"], ["bb", "cc"]])
+def test_only_texts_in_a_learned_language_are_accepted(spark, learned):
+    rows = [(i, prose(i, 40, lang), lang) for i, lang in enumerate(learned * 20)]
+    model = fit_languages(frame(spark, SCHEMA, rows))
+    known = [prose(100, n, lang) for lang in learned for n in (3, 60)]
+    foreign = [prose(101, 60, lang) for lang in SYLLABLES if lang not in learned]
+    known += [f"{known[1]} {known[-1]}", f"{known[1]} {foreign[0]}"]
+    # Gibberish made up for the test.
+    foreign += ["xqjd wyyfg bdqx jjkq gfxd", f"{known[0]} {foreign[0]}"]
+    kept = documents(spark, enumerate(known + foreign)).where(model.accepts("text"))
+    assert sorted(row.text for row in kept.collect()) == sorted(known)
+
+
+def test_a_language_with_many_letters_and_one_example_is_accepted(spark):
+    letters = np.random.default_rng(0).integers(0x4E00, 0x4E00 + 1000, size=(2, 500))
+    example, new = ("".join(map(chr, text)) for text in letters)
+    model = fit_languages(frame(spark, SCHEMA, [(1, example, "dd")]))
+    kept = documents(spark, {1: example, 2: new, 3: prose(1)}).where(model.accepts("text"))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_languages(frame(spark, SCHEMA, []))
     assert identified(spark, model, ["kalo"]) == [("und", 0, [])]
