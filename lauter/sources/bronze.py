@@ -5,7 +5,8 @@ A single feed can do without an id. Its files then lie directly in the bronze fo
 Pages are small, so a large bronze layer is a very large number of files. Spark's file sources keep
 the list of all files in one process, skip empty files and choose the names of the files they write.
 So here tasks list, read and write whole files through Arrow's file systems. Python only moves the
-bytes: all parsing is done by Spark.
+bytes: all parsing is done by Spark. A JSON Lines file that is too large for one task is left to
+Spark's text source, which splits it.
 """
 
 import io
@@ -85,16 +86,23 @@ def read_pieces(
 
     The listing is stored, so a retried task sees the same files. They are dealt out by name to as
     many tasks as their bytes call for, so a feed with most of the files is shared by all tasks.
+    Plain JSON Lines of more than one task's bytes are split over tasks, with a piece for each line.
     """
     sources = sources if isinstance(sources, list | tuple) else [sources]
-    files, n_bytes = _list_files(spark, [_start_of(spark, str(source)) for source in sources])
+    starts = [_start_of(spark, str(source)) for source in sources]
+    files, n_bytes, largest = _list_files(spark, starts)
     named = files.withColumn("uri", F.concat("root", "path"))
     if choose:
         named = choose(named.select("*", *_file_key("path"))).drop(*FILE_KEY)
-    dealt = named.repartition(tasks_for(spark, n_bytes, _BYTES_PER_TASK), "uri")
+    n_tasks = tasks_for(spark, n_bytes, _BYTES_PER_TASK)
+    share = max(n_bytes // n_tasks, PIECE_BYTES)
+    split = _splittable(named.where(F.col("size") > share)) if largest > share else []
+    dealt = named.where(~F.col("uri").isin(split)).repartition(n_tasks, "uri")
     pieces = dealt.dropDuplicates(["uri"]).mapInArrow(
         _load, "path string, modified_at timestamp, piece bigint, is_lines boolean, content string"
     )
+    if split:
+        pieces = pieces.unionByName(_split_lines(named, split))
     return pieces.select(*_file_key("path"), "*")
 
 
@@ -108,7 +116,7 @@ def read_named(keys: DataFrame, bronze_dir: str) -> DataFrame:
 def stream_files(spark: SparkSession, bronze_dir: str, **options: object) -> DataFrame:
     """Rows like those of ``read_files``, as a stream of the files that appear under a new name."""
     reader = spark.readStream.options(recursiveFileLookup=True, wholetext=True, **options)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = _source_path()
     modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
     texts = reader.format("text").load(str(bronze_dir))
     return texts.select(*_file_key(path), modified_at, F.col("value").alias("content"))
@@ -160,19 +168,57 @@ def _start_of(spark: SparkSession, source: str) -> dict:
     return {"root": root.uri, "path": "", "globs": parts[n_fixed:], "is_folder": True}
 
 
-def _list_files(spark: SparkSession, starts: list[dict]) -> tuple[DataFrame, int]:
-    """The stored entries of all files, and their bytes. Each level's folders are shared out."""
+def _list_files(spark: SparkSession, starts: list[dict]) -> tuple[DataFrame, int, int]:
+    """The stored entries of all files, their bytes, and those of the largest.
+
+    Each level's folders are shared out.
+    """
     folders = spark.createDataFrame(pa.Table.from_pylist(starts, _ENTRY))
-    files, n_bytes, n_folders = [], 0, len(starts)
+    files, n_bytes, largest, n_folders = [], 0, 0, len(starts)
     while n_folders:
         # Two levels at a time, which is all that a folder of feeds has.
         children = folders.mapInArrow(_descend, folders.schema)
         dealt = children.repartition(spark.sparkContext.defaultParallelism, "path")
         found = materialize(dealt.mapInArrow(_descend, folders.schema))
-        n_folders, size = found.agg(F.count_if("is_folder"), F.sum("size")).first()
+        totals = found.agg(F.count_if("is_folder"), F.sum("size"), F.max("size"))
+        n_folders, size, most = totals.first()
         files.append(found.where("NOT is_folder"))
         folders, n_bytes = found.where("is_folder"), n_bytes + (size or 0)
-    return reduce(DataFrame.union, files), n_bytes
+        largest = max(largest, most or 0)
+    return reduce(DataFrame.union, files), n_bytes, largest
+
+
+def _splittable(files: DataFrame) -> list[str]:
+    """The URIs of the plain JSON Lines among ``files``. Hadoop cannot open a name with a colon."""
+
+    def sniff(entries: Batches) -> Batches:
+        for storage, root, same_root in _by_storage(entries):
+            for file in same_root:
+                with _open(storage, root + file["path"]) as stream:
+                    if _is_lines(stream.read(PIECE_BYTES)) and ":" not in root + file["path"]:
+                        yield pa.record_batch({"uri": [file["uri"]]})
+
+    plain = files.where(~F.col("path").endswith(".gz"))
+    return sorted({row.uri for row in plain.mapInArrow(sniff, "uri string").collect()})
+
+
+def _split_lines(files: DataFrame, uris: list[str]) -> DataFrame:
+    """A piece for each line of the files at ``uris``, and an empty piece 0 for each file."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri) for uri in uris]
+    reader = files.sparkSession.read.options(lineSep="\n", recursiveFileLookup=True)
+    lines = reader.text(literal).select(
+        _source_path().alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        (F.monotonically_increasing_id() + 1).alias("piece"),
+        F.make_valid_utf8("value").alias("content"),
+    )
+    once = files.where(F.col("uri").isin(uris)).dropDuplicates(["uri"])
+    firsts = once.select("uri", "modified_at", F.lit(0), F.lit(""))
+    return lines.union(firsts).withColumn("is_lines", F.lit(True))
+
+
+def _source_path() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
 def _fits(name: str, glob: str) -> bool:
@@ -275,10 +321,14 @@ def _open(storage: fs.FileSystem, path: str) -> pa.NativeFile:
     return storage.open_input_stream(path, compression="gzip" if path.endswith(".gz") else None)
 
 
+def _is_lines(start: bytes) -> bool:
+    return start.lstrip().startswith(b"{")
+
+
 def _pieces(storage: fs.FileSystem, root: str, file: dict) -> Iterator[dict]:
     with io.BufferedReader(_open(storage, root + file["path"])) as stream:
         text, piece = stream.read(PIECE_BYTES), 0
-        is_lines = text.lstrip().startswith(b"{")
+        is_lines = _is_lines(text)
         about = {"path": file["uri"], "modified_at": file["modified_at"]}
         while text or not piece:
             text += stream.readline() if is_lines else stream.read()

@@ -11,6 +11,7 @@ from lauter.plans.bronze.salvage import bronze_salvage, salvage
 from lauter.plans.bronze.upkeep import page_gaps, purge_stale_pages
 from lauter.plans.bronze.validation import quarantine_files
 from lauter.schema import RAW_COLUMNS
+from lauter.session import settings
 from lauter.sources import bronze
 from lauter.sources.bronze import (
     read_files,
@@ -88,6 +89,21 @@ def test_json_lines_and_compressed_files_read_as_in_spark(spark, folder, monkeyp
     assert bag(records_of_pieces(pieces).drop("path")) == bag(read_json(spark, folder("bronze")))
 
 
+def test_a_large_json_lines_file_is_split_over_tasks(spark, folder):
+    records = [{"id": str(i), "name": "é" * 100} for i in range(3000)]
+    path = folder("bronze/day=1/all [1]+{a,b}%20.jsonl")
+    put(path, "\n".join(map(json.dumps, records)))
+    put(folder("bronze/page.json"), json.dumps(records, indent=1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2**18}):
+        pieces = read_pieces(spark, [folder("bronze"), folder("bronze/day=1")])
+        found = records_of_pieces(pieces).selectExpr("path", "id", "spark_partition_id() AS task")
+        rows = found.collect()
+    lines = [row for row in rows if row.path == f"file:{path}"]
+    assert sorted(int(row.id) for row in lines) == list(range(3000))
+    assert (len(rows), pieces.where("piece = 0").count()) == (6000, 2)
+    assert len({row.task for row in lines}) > 4
+
+
 def test_an_archive_holds_each_record_of_a_date_letter_for_letter(spark, folder):
     records = ['{"phone" : 1.50, "x": {"y": ["}"]}}', '{"id":"\\u00e9"}']
     rows = [bronze_file(page, f"[{record}]") for page, record in enumerate(records)]
