@@ -14,11 +14,17 @@ from lauter.operators.joins import lookup
 from lauter.operators.ranking import commonest
 from lauter.plans.daily import identified
 from lauter.plans.models.holdout import is_held_out
+from lauter.session import ROWS_PER_TASK, small_tasks, tasks_for
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize
 
 SMOOTHING = 0.1
 
+# At most this many rows of the model go to every task. The others are joined by a shuffle.
+BROADCAST_WEIGHTS = 100_000
+
+_USUAL_TOKENS_PER_RECORD = 5
+
 # Logarithms are kept as whole numbers of this many parts, so that sums do not depend on row order.
 _PARTS = 10_000
 
@@ -45,23 +51,26 @@ def predict_types(raw: DataFrame) -> DataFrame:
     label = empty_to_null(F.trim(F.lower("brewery_type")))
     records = identified(raw).select("id", label.alias("label"), listing_tokens().alias("tokens"))
     labels = records.groupBy("id").agg(F.min("label").alias("label"))
-    listings = materialize(labels.withColumn("held_out", is_held_out("id")))
-    tokens = materialize(records.select("id", F.explode_outer("tokens").alias("token")).distinct())
-    training = listings.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    with small_tasks(raw.sparkSession, raw.count() * _USUAL_TOKENS_PER_RECORD):
+        listings = materialize(labels.withColumn("held_out", is_held_out("id")))
+        tokens = records.select("id", F.explode_outer("tokens").alias("token"))
+        tokens = materialize(tokens.distinct())
+        training = listings.where(F.col("label").isNotNull() & ~F.col("held_out"))
 
-    sizes = training.groupBy("label").count()
-    usual = sizes.agg(_answer(commonest("label"), F.max("count") / F.sum("count"))).scalar()
-    answered = listings.join(_answers(tokens, training, sizes), "id", "left")
-    answered = answered.withColumn("answer", F.coalesce("answer", usual))
-    return answered.select("id", "label", "held_out", "answer.*")
+        sizes = training.groupBy("label").count()
+        usual = sizes.agg(_answer(commonest("label"), F.max("count") / F.sum("count"))).scalar()
+        evidence = _evidence(tokens, _weights(tokens, training, sizes), sizes.count())
+        answered = listings.join(_answers(evidence), "id", "left")
+        answered = answered.withColumn("answer", F.coalesce("answer", usual))
+        return materialize(answered.select("id", "label", "held_out", "answer.*"))
 
 
 def _answer(predicted_type: Column, confidence: Column) -> Column:
     return F.struct(predicted_type.alias("predicted_type"), confidence.alias("confidence"))
 
 
-def _answers(tokens: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The ``answer`` for each id, among the labels that training saw with any of its tokens."""
+def _weights(tokens: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The model: a row for each token and label that training saw together."""
 
     def log(value: Column) -> Column:
         return F.round(_PARTS * F.log(value)).cast("bigint")
@@ -76,13 +85,41 @@ def _answers(tokens: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFr
     counts = materialize(counts.withColumns(weights))
     unseen = SMOOTHING / (F.sum("count") + SMOOTHING * counts.where("leads").count())
     labels = counts.groupBy("label").agg(log(unseen).alias("unseen")).join(sizes, "label")
-    labels = materialize(labels.select("label", "unseen", log(F.col("count")).alias("prior")))
-
-    seen = lookup(tokens, counts, ["token"]).groupBy("id", "label")
+    labels = labels.select("label", "unseen", log(F.col("count")).alias("prior"))
+    return materialize(lookup(counts, materialize(labels), ["label"]))
+
+
+def _evidence(tokens: DataFrame, weights: DataFrame, n_labels: int) -> DataFrame:
+    """The weights of each id's tokens, dealt out by id to as many tasks as their number calls for.
+
+    A common token occurs with nearly every label, so its weights are attached after the shuffle.
+    """
+    uses = weights.groupBy("token").agg(F.sum("count").alias("uses"))
+    most_used = uses.orderBy(F.desc("uses"), "token").limit(BROADCAST_WEIGHTS // max(n_labels, 1))
+    common = F.broadcast(materialize(most_used.select("token")))
+    weight = F.struct("label", "prior", "unseen", "bonus", "leads")
+    weights = weights.select("token", weight.alias("weight"))
+    common_weights = lookup(weights, common, ["token"], "semi").toDF("token", "common_weight")
+
+    waiting = lookup(tokens, common, ["token"], "semi")
+    weighed = lookup(lookup(tokens, common, ["token"], "anti"), weights, ["token"]).drop("token")
+    n_weights = F.broadcast(common_weights.groupBy("token").count())
+    per_token = F.coalesce("count", F.lit(1))
+    (n_rows,) = lookup(tokens, n_weights, ["token"], "left").agg(F.sum(per_token)).first()
+    n_tasks = tasks_for(tokens.sparkSession, n_rows or 0, ROWS_PER_TASK)
+    dealt = waiting.unionByName(weighed, allowMissingColumns=True).repartition(n_tasks, "id")
+    dealt = lookup(dealt, F.broadcast(common_weights), ["token"], "left")
+    either = F.coalesce("weight", "common_weight")
+    return dealt.withColumn("weight", either).select("id", "weight.*")
+
+
+def _answers(evidence: DataFrame) -> DataFrame:
+    """The ``answer`` for each id, among the labels that training saw with any of its tokens."""
+    seen = evidence.groupBy("id", "label", "prior", "unseen")
     bonuses = seen.agg(F.sum("bonus").alias("bonus"), F.count_if("leads").alias("n_tokens"))
     listing = Window.partitionBy("id")
     score = F.col("prior") + F.sum("n_tokens").over(listing) * F.col("unseen") + F.col("bonus")
-    scores = lookup(bonuses, labels, ["label"]).select("id", "label", score.alias("score"))
+    scores = bonuses.select("id", "label", score.alias("score"))
     behind = (F.col("score") - F.max("score").over(listing)) / _PARTS
     odds = scores.withColumn("odds", F.rint(1e9 * F.exp(behind)).cast("bigint"))
     answer = _answer(commonest("label", "odds"), F.max("odds") / F.sum("odds"))

@@ -110,6 +110,31 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def spy_on_stored(monkeypatch, module):
+    """A list that gains every DataFrame which the module materializes."""
+    seen, materialize = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda rows: seen.append(rows) or materialize(rows))
+    return seen
+
+
+def metric_total(rows, name):
+    """The sum of a metric over all steps that it takes to compute a DataFrame."""
+
+    def total(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return total(step.executedPlan())
+        if step.nodeName() == "ReusedExchange":
+            return 0
+        if step.nodeName().endswith("QueryStage"):
+            return total(step.plan())
+        metric, children = step.metrics().get(name), step.children()
+        below = sum(total(children.apply(i)) for i in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def unit_vectors(latitudes, longitudes):
     north, east = np.radians(latitudes), np.radians(longitudes)
     return np.column_stack(

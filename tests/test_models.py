@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.functions.cleaning import clean
+from lauter.plans.models import listing_type
 from lauter.plans.models.anomalies import anomaly_scores, listing_anomaly_scores
 from lauter.plans.models.duplicate_pairs import predict_duplicate_pairs, score_pairs
 from lauter.plans.models.holdout import is_held_out
 from lauter.plans.models.listing_type import predict_brewery_type, predict_types
 from lauter.plans.models.missing_location import predict_locations, predict_missing_state
 from lauter.sources.inputs import read_input
-from tests.support import bag, frame, input_rows
+from tests.support import bag, frame, input_rows, metric_total, spy_on_stored
 
 
 def share(outcomes):
@@ -64,6 +65,25 @@ def test_any_number_of_labels_and_rare_words_are_learned(spark):
     assert all(row.predicted_type == row.label for row in found if row.label in trained)
 
 
+def test_listings_are_not_shuffled_once_per_label(spark, monkeypatch):
+    n_listings, n_labels = 2000, 50
+    rows = [
+        {"id": str(n), "name": "Old Mill", "brewery_type": f"type{n % n_labels}"}
+        for n in range(n_listings)
+    ]
+    stored = spy_on_stored(monkeypatch, listing_type)
+    predicted = predict_types(frame(spark, "raw_listings", rows))
+    n_shuffled = sum(metric_total(step, "shuffleRecordsWritten") for step in [*stored, predicted])
+    assert 0 < n_shuffled < n_listings * n_labels / 2
+
+
+def test_types_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, awkward_dir, monkeypatch):
+    raw = read_input(spark, awkward_dir, "raw_listings")
+    expected = bag(predict_types(raw))
+    monkeypatch.setattr(listing_type, "BROADCAST_WEIGHTS", 20)
+    assert bag(predict_types(raw)) == expected
+
+
 @pytest.mark.parametrize(("kind", "expected"), [(" ", (None, None)), (" BAR", ("bar", 1.0))])
 def test_types_with_next_to_nothing_to_learn_from(spark, kind, expected):
     raw = frame(spark, "raw_listings", [{"id": "a", "brewery_type": kind}, {"id": "b"}])
