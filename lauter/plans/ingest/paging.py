@@ -5,20 +5,23 @@ That rule is sequential, but here it is a minimum over page numbers, so all page
 judged at once. Only numbers are shuffled; bodies are joined in last, for the pages that are kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.functions.dates import utc_date
 from lauter.functions.pages import one_line, page_file_name
 from lauter.operators.joins import lookup
 from lauter.operators.ranking import latest
 from lauter.sources.api import PageSource, RecordedSource, delivered_records, with_paging_defaults
 from lauter.sources.bronze import FILE_KEY
 from lauter.sources.inputs import read_input
-from lauter.sources.scratch import materialize
+from lauter.sources.scratch import materialize, work_folder
+from lauter.sources.tables import store_unsorted
 
 RESPONSE_KEY = ["run_id", "attempt", "page"]
 
@@ -143,6 +146,17 @@ def recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Record
     return read_input(spark, data_dir, "fetch_runs"), source
 
 
+def daily_sources(runs: DataFrame, source: RecordedSource) -> Callable[[date], RecordedSource]:
+    """For each UTC date, a source with all answers to the runs that start on it, and no others.
+
+    The log is stored by date once, so that replaying a date does not read and parse all of it.
+    """
+    dates = runs.select("run_id", utc_date("started_at").alias("run_date")).distinct()
+    folder = work_folder(runs.sparkSession, "answers")
+    answers = store_unsorted(lookup(source.recorded, dates, ["run_id"]), folder, ["run_date"])
+    return lambda day: RecordedSource(answers.where(F.col("run_date").eqNullSafe(day)))
+
+
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each run reads at its first attempt."""
     pages = fetch(*recorded_runs(spark, data_dir)).pages

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from lauter.operators.joins import lookup
 from lauter.operators.ranking import first_row
 from lauter.plans.ingest.paging import Fetched, last_versions, with_content
-from lauter.sources.bronze import FILE_KEY, read_named, read_pieces, write_files
+from lauter.sources.bronze import (
+    FILE_KEY,
+    Listing,
+    list_files,
+    read_listed,
+    read_named,
+    write_files,
+)
 from lauter.sources.folders import Folder
 from lauter.sources.tables import Table
 
@@ -78,14 +85,21 @@ class Publication:
             write_files(pages.where("NOT published"), self.bronze_dir)
             self.folder.write_note(_LANDED, self._note())
 
-    def pieces(self) -> DataFrame:
-        """The published files, as rows like those of ``read_pieces``."""
+    def listing(self) -> Listing:
+        """The files that are published as they stand in the folder."""
         held = self._current("held")
 
         def published(files: DataFrame) -> DataFrame:
             return lookup(lookup(files, self.feeds(), ["feed_id"], "semi"), held, FILE_KEY, "anti")
 
-        standing = read_pieces(self.spark, self.bronze_dir, published)
+        return list_files(self.spark, self.bronze_dir).narrowed(published)
+
+    def pieces(self, listing: Listing | None = None) -> DataFrame:
+        """The published files, as rows like those of ``read_pieces``.
+
+        A ``listing`` says which files of the folder to read. Held pages always come along.
+        """
+        standing, held = read_listed(listing or self.listing()), self._current("held")
         as_pages = {"piece": F.lit(0), "is_lines": F.lit(False)}
         restored = held.where(F.col("content").isNotNull()).withColumns(as_pages)
         return standing.unionByName(restored, allowMissingColumns=True)

@@ -11,13 +11,13 @@ from lauter.plans.bronze.scan import restore_bronze
 from lauter.plans.daily import utc_dates
 from lauter.plans.gold.views import VIEWS, prepare_views, publish_gold, read_views, view_at
 from lauter.plans.ingest.landing import ingest
-from lauter.plans.ingest.paging import recorded_runs
+from lauter.plans.ingest.paging import daily_sources, recorded_runs
 from lauter.plans.ingest.publication import Publication
-from lauter.plans.silver.build import build_silver, replace_silver
+from lauter.plans.refresh.cleaned import cleaned_records
+from lauter.plans.silver.build import already_clean, build_silver, replace_silver
 from lauter.plans.stages import StageFailed, run_stage
 from lauter.schema import TYPE_AND_LOCATION, schema_of
 from lauter.sources.api import PageSource
-from lauter.sources.bronze import records_of_pieces
 from lauter.sources.scratch import work_folder
 from lauter.sources.tables import Table, silver_at
 
@@ -53,8 +53,8 @@ def _publish_silver(publication: Publication, silver_dir: str, attempts: int = 1
         raise NothingFetched("The bronze stage failed: no run succeeded")
 
     def build() -> Table:
-        raw = records_of_pieces(publication.pieces())
-        return replace_silver(raw, silver_dir, publication.version)
+        records = cleaned_records(publication)
+        return replace_silver(records, silver_dir, publication.version, already_clean)
 
     run_stage("silver", build, attempts)
 
@@ -121,14 +121,14 @@ def medallion_daily_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Table(spark, work_folder(spark, "history"), schema, ["run_date"]).prepare()
 
     runs, source = recorded_runs(spark, data_dir)
-    dates = utc_dates(runs, "started_at")
+    dates, source_on = utc_dates(runs, "started_at"), daily_sources(runs, source)
     for day in dates:
         due = runs.where(within_dates("started_at", day, day))
         with suppress(NothingFetched):
             if day == dates[len(dates) // 2]:
-                ingest(due, source, bronze_dir)
+                ingest(due, source_on(day), bronze_dir)
                 resume(spark, *layers)
             else:
-                refresh(due, source, *layers)
+                refresh(due, source_on(day), *layers)
         history.put_partitions(read_views(spark, gold_dir).withColumn("run_date", F.lit(day)))
     return history.read().select("run_date", *columns, "count")

@@ -16,7 +16,7 @@ from lauter.schema import LOCATION, RAW_COLUMNS, SILVER_COLUMNS
 from lauter.sources.bronze import FILE_KEY, Sources, read_pieces, records_of, records_of_pieces
 from lauter.sources.inputs import read_input
 from lauter.sources.scratch import materialize, work_folder
-from lauter.sources.tables import Mark, Table, silver_at
+from lauter.sources.tables import Mark, Table, Transform, silver_at
 
 LocationRequest = Mapping[str, str | None]
 
@@ -45,9 +45,16 @@ def build_silver(
     return run_stage("silver", build, attempts)
 
 
-def replace_silver(raw: DataFrame, silver_dir: str, mark: Mark = None) -> Table:
-    """Make the cleaned ``raw`` records the whole silver table."""
-    return silver_at(raw.sparkSession, silver_dir).replace(clean(raw), mark)
+def replace_silver(
+    raw: DataFrame, silver_dir: str, mark: Mark = None, cleaning: Transform = clean
+) -> Table:
+    """Make the ``raw`` records, after ``cleaning``, the whole silver table."""
+    return silver_at(raw.sparkSession, silver_dir).replace(cleaning(raw), mark)
+
+
+def already_clean(records: DataFrame) -> DataFrame:
+    """The cleaning for records that have been through the silver rules."""
+    return records
 
 
 def replace_with_latest(files: DataFrame, silver_dir: str) -> Table:

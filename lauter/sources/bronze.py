@@ -14,10 +14,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -56,6 +58,20 @@ Batches = Iterable[pa.RecordBatch]
 Sources = str | Sequence[str]
 
 
+@dataclass(frozen=True)
+class Listing:
+    """Entries of files by ``uri``, and the bytes of all that were found and of the largest."""
+
+    files: DataFrame
+    n_bytes: int
+    largest: int
+
+    def narrowed(self, choose: Transform) -> Self:
+        """Only the files that ``choose`` keeps. It also sees ``feed_id`` and ``file_name``."""
+        keyed = self.files.select("*", *_file_key("path"))
+        return replace(self, files=choose(keyed).drop(*FILE_KEY))
+
+
 def write_files(files: DataFrame, bronze_dir: str) -> int:
     """Store rows of (feed_id, file_name, content) as files, and return how many there were.
 
@@ -81,25 +97,35 @@ def read_pieces(
 
     A page is one row. JSON Lines, which start with a brace, have ``is_lines`` and come in numbered
     ``piece``s of whole lines. Either may be compressed as ``.gz``. The other columns are the file's
-    ``path`` and those of ``read_files``. Names that start with a dot or underscore are skipped.
-    ``choose`` can narrow the files by ``feed_id`` and ``file_name`` before any is opened.
+    ``path``, ``size`` and those of ``read_files``. Names that start with a dot or underscore are
+    skipped. ``choose`` can narrow the files by ``feed_id`` and ``file_name`` before any is opened.
 
     The listing is stored, so a retried task sees the same files. They are dealt out by name to as
     many tasks as their bytes call for, so a feed with most of the files is shared by all tasks.
     Plain JSON Lines of more than one task's bytes are split over tasks, with a piece for each line.
     """
+    listing = list_files(spark, sources)
+    return read_listed(listing.narrowed(choose) if choose else listing)
+
+
+def list_files(spark: SparkSession, sources: Sources) -> Listing:
+    """The files that ``read_pieces`` would read."""
     sources = sources if isinstance(sources, list | tuple) else [sources]
     starts = [_start_of(spark, str(source)) for source in sources]
     files, n_bytes, largest = _list_files(spark, starts)
-    named = files.withColumn("uri", F.concat("root", "path"))
-    if choose:
-        named = choose(named.select("*", *_file_key("path"))).drop(*FILE_KEY)
-    n_tasks = tasks_for(spark, n_bytes, _BYTES_PER_TASK)
-    share = max(n_bytes // n_tasks, PIECE_BYTES)
-    split = _splittable(named.where(F.col("size") > share)) if largest > share else []
+    return Listing(files.withColumn("uri", F.concat("root", "path")), n_bytes, largest)
+
+
+def read_listed(listing: Listing) -> DataFrame:
+    """The rows of ``read_pieces`` for the files of a listing."""
+    named = listing.files
+    n_tasks = tasks_for(named.sparkSession, listing.n_bytes, _BYTES_PER_TASK)
+    share = max(listing.n_bytes // n_tasks, PIECE_BYTES)
+    split = _splittable(named.where(F.col("size") > share)) if listing.largest > share else []
     dealt = named.where(~F.col("uri").isin(split)).repartition(n_tasks, "uri")
+    about = "path string, modified_at timestamp, size bigint"
     pieces = dealt.dropDuplicates(["uri"]).mapInArrow(
-        _load, "path string, modified_at timestamp, piece bigint, is_lines boolean, content string"
+        _load, f"{about}, piece bigint, is_lines boolean, content string"
     )
     if split:
         pieces = pieces.unionByName(_split_lines(named, split))
@@ -133,10 +159,10 @@ def records_of(files: DataFrame) -> DataFrame:
     return files.select(*others, records).select(*others, "position", "record.*")
 
 
-def records_of_pieces(pieces: DataFrame) -> DataFrame:
-    """The raw records in rows of ``read_pieces``, with the ``path`` of their file."""
+def records_of_pieces(pieces: DataFrame, origin: str = "path") -> DataFrame:
+    """The raw records in rows of ``read_pieces``, with the column ``origin`` of their file."""
     records = F.when(F.col("is_lines"), line_records("content")).otherwise(page_records("content"))
-    return pieces.select("path", F.explode(records).alias("record")).select("path", "record.*")
+    return pieces.select(origin, F.explode(records).alias("record")).select(origin, "record.*")
 
 
 def read_json(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -209,11 +235,12 @@ def _split_lines(files: DataFrame, uris: list[str]) -> DataFrame:
     lines = reader.text(literal).select(
         _source_path().alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size"),
         (F.monotonically_increasing_id() + 1).alias("piece"),
         F.make_valid_utf8("value").alias("content"),
     )
     once = files.where(F.col("uri").isin(uris)).dropDuplicates(["uri"])
-    firsts = once.select("uri", "modified_at", F.lit(0), F.lit(""))
+    firsts = once.select("uri", "modified_at", "size", F.lit(0), F.lit(""))
     return lines.union(firsts).withColumn("is_lines", F.lit(True))
 
 
@@ -329,7 +356,7 @@ def _pieces(storage: fs.FileSystem, root: str, file: dict) -> Iterator[dict]:
     with io.BufferedReader(_open(storage, root + file["path"])) as stream:
         text, piece = stream.read(PIECE_BYTES), 0
         is_lines = _is_lines(text)
-        about = {"path": file["uri"], "modified_at": file["modified_at"]}
+        about = {"path": file["uri"], "modified_at": file["modified_at"], "size": file["size"]}
         while text or not piece:
             text += stream.readline() if is_lines else stream.read()
             content = text.decode(errors="replace")

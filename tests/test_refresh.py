@@ -5,7 +5,7 @@ import pytest
 from lauter.plans.gold.views import VIEWS, publish_gold, read_views
 from lauter.plans.ingest import publication
 from lauter.plans.ingest.landing import ingest, single_run
-from lauter.plans.refresh import medallion
+from lauter.plans.refresh import cleaned, medallion
 from lauter.plans.refresh.medallion import NothingFetched, refresh, resume
 from lauter.plans.refresh.reconciliation import reconcile
 from lauter.plans.silver.build import build_silver
@@ -13,7 +13,7 @@ from lauter.plans.stages import StageFailed
 from lauter.sources.api import RecordedSource
 from lauter.sources.bronze import read_json, write_files
 from tests.endpoints import endpoint
-from tests.support import at, bag, bronze_file, data_files, frame
+from tests.support import at, bag, bronze_file, data_files, frame, write_tables
 
 
 @pytest.fixture
@@ -162,3 +162,45 @@ def test_resuming_never_publishes_a_failed_run(spark, layers, monkeypatch, modul
     if step == "publish_gold":
         refresh(*both, *layers, attempts=1)
         assert by_type(spark, layers[2]) == {"good": 1}
+
+
+def test_each_scheduled_date_is_given_only_the_answers_to_its_runs(spark, tmp_path, monkeypatch):
+    offered, responses = [], RecordedSource.responses
+
+    def watched(source, runs, attempt):
+        answers = responses(source, runs, attempt)
+        offered.append(bag(answers, "run_id"))
+        return answers
+
+    monkeypatch.setattr(RecordedSource, "responses", watched)
+    data_dir = write_tables(
+        tmp_path,
+        fetch_runs=[(1, 1, at(1, 23.9), 1, 2, 1), (2, 2, at(2), 1, 2, 1)],
+        api_responses=[(run, 1, 1, 200, 1, '[{"brewery_type": "bar"}]') for run in (1, 2)],
+    )
+    views = medallion.medallion_daily_schedule(spark, data_dir).where("view_name = 'by_type'")
+    assert bag(views, "run_date", "count") == {(at(1).date(), 1): 1, (at(2).date(), 2): 1}
+    assert offered == [{(1,): 1}, {(2,): 1}]
+
+
+def test_only_changed_pages_are_parsed_again(spark, layers, monkeypatch):
+    opened, read_listed = [], publication.read_listed
+
+    def watched(listing):
+        opened.append(listing.files.count())
+        return read_listed(listing)
+
+    def types():
+        records = cleaned.cleaned_records(publication.Publication(spark, layers[0]))
+        return sorted(row.brewery_type for row in records.collect())
+
+    monkeypatch.setattr(publication, "read_listed", watched)
+    ingest(*day_of(spark, 1, a=["kept", "old", "lost", None]), layers[0], attempts=1)
+    assert types() == ["kept", "lost", "old"]
+    _, changed, lost = sorted(Path(layers[0]).glob("feed_id=*/*.json"))
+    changed.write_text(changed.read_text().replace("old", "NEW"))
+    lost.unlink()
+    assert types() == types() == ["kept", "new"]
+    monkeypatch.setattr(cleaned, "RULES_VERSION", cleaned.RULES_VERSION + 1)
+    assert types() == ["kept", "new"]
+    assert opened == [3, 1, 0, 2]
