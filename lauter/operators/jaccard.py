@@ -5,17 +5,21 @@ filters that lose no pair deal with that. A crowded bucket is split by prefix fi
 are similar enough share one of their rarest few trigrams (Chaudhuri, Ganti and Kaushik, ICDE 2006).
 And before any text is fetched, a 128-bit summary of each set rules out most candidates (Sandes,
 Teodoro and Melo, "Bitmap filter", 2020).
+
+A text is in dozens of buckets and alone in most. So its band keys are shuffled once, with nothing
+but its number, and only the memberships of shared buckets are stored and given their summaries.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.text import jaccard, trigrams
 from lauter.operators.joins import lookup, spread
+from lauter.session import small_tasks
 from lauter.sources.scratch import materialize
 
 HASHES_PER_BAND = 8
@@ -36,35 +40,46 @@ def similar_texts(
     """
     agreement = threshold**HASHES_PER_BAND
     n_bands = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    # Storing the entries is what fixes their numbers.
-    entries = materialize(
-        spread(texts.select("text").distinct())
-        .withColumn("signature", _signature("text", n_bands))
-        .select(F.monotonically_increasing_id().alias("entry"), "text", "signature.*")
-    )
-    members = _bucket_members(entries, threshold, crowded_bucket)
-    left, right = members.toDF("a", "of_a", "bucket"), members.toDF("b", "of_b", "bucket")
-    plausible = (F.col("a") < F.col("b")) & _may_be_similar(F.col("of_a"), F.col("of_b"), threshold)
-    pairs = lookup(left, right, ["bucket"]).where(plausible).select("a", "b").distinct()
-
-    for end in ("a", "b"):
-        pairs = lookup(pairs, entries.select("entry", "text").toDF(end, f"text_{end}"), [end])
-    similarity = jaccard(trigrams("text_a"), trigrams("text_b"))
-    # Filtering after storing keeps Spark from computing the trigrams again as a join condition.
-    scored = materialize(pairs.select("text_a", "text_b", similarity.alias("similarity")))
+    with small_tasks(texts.sparkSession, texts.count() * n_bands):
+        # Storing the entries is what fixes their numbers.
+        entries = materialize(
+            spread(texts.select("text").distinct())
+            .withColumn("bitmap", _bitmap("text"))
+            .withColumn("entry", F.monotonically_increasing_id())
+        )
+        members = _bucket_members(entries, n_bands, threshold, crowded_bucket)
+        pairs = _plausible_pairs(members, threshold)
+        for end in ("a", "b"):
+            pairs = lookup(pairs, entries.select("entry", "text").toDF(end, f"text_{end}"), [end])
+        similarity = jaccard(trigrams("text_a"), trigrams("text_b"))
+        # Filtering after storing keeps Spark from computing the trigrams again as a join condition.
+        scored = materialize(pairs.select("text_a", "text_b", similarity.alias("similarity")))
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _bucket_members(entries: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
-    """Rows of (entry, bitmap, bucket) for the buckets that hold several entries."""
-    members = entries.select("entry", "bitmap", F.explode("bands").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
-    shared = materialize(lookup(members, sizes, ["bucket"]))
+def _bucket_members(
+    entries: DataFrame, n_bands: int, threshold: float, crowded_bucket: int
+) -> DataFrame:
+    """Rows of (entry, bucket, bitmap) for the buckets that hold several entries."""
+    shared = _shared(entries.select("entry", F.explode(_bands("text", n_bands)).alias("bucket")))
     is_crowded = F.col("count") > crowded_bucket
-    quiet = shared.where(~is_crowded).drop("count")
-    if sizes.where(is_crowded).isEmpty():
-        return quiet
-    return quiet.union(materialize(_split_by_prefix(shared.where(is_crowded), entries, threshold)))
+    members, crowded = shared.where(~is_crowded), shared.where(is_crowded)
+    if not crowded.isEmpty():
+        members = members.union(_shared(_split_by_prefix(crowded, entries, threshold)))
+    return lookup(members.drop("count"), entries.select("entry", "bitmap"), ["entry"])
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows of (entry, bucket) that are not alone in their bucket, with its ``count``."""
+    counted = members.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    return materialize(counted.where(F.col("count") > 1))
+
+
+def _plausible_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """The entries (a, b) that share a bucket and that their bitmaps do not rule out."""
+    left, right = members.toDF("a", "bucket", "of_a"), members.toDF("b", "bucket", "of_b")
+    plausible = (F.col("a") < F.col("b")) & _may_be_similar(F.col("of_a"), F.col("of_b"), threshold)
+    return lookup(left, right, ["bucket"]).where(plausible).select("a", "b").distinct()
 
 
 def _may_be_similar(one: Column, other: Column, threshold: float) -> Column:
@@ -83,25 +98,30 @@ def _split_by_prefix(members: DataFrame, entries: DataFrame, threshold: float) -
     length = (F.count("*") - F.ceil(F.count("*") * threshold - 1e-9) + 1).cast("int")
     prefixes = counted.groupBy("entry").agg(F.slice(rarest_first, 1, length).alias("prefix"))
     split = members.join(prefixes, "entry").withColumn("gram", F.explode("prefix"))
-    return split.select("entry", "bitmap", F.xxhash64("bucket", "gram").alias("bucket"))
+    return split.select("entry", F.xxhash64("bucket", "gram").alias("bucket"))
 
 
-def _signature(text: str, n_bands: int) -> Column:
-    """A key per band, and the bitmap with the number of trigrams, repeats included.
+def _bands(text: str, n_bands: int) -> Column:
+    """A key per band. NumPy hashes a whole batch at once, where Spark would interpret each hash."""
 
-    NumPy hashes a whole batch at once, where Spark would interpret every single hash.
-    """
+    @F.arrow_udf("array<bigint>")
+    def bands(texts: pa.Array) -> pa.Array:
+        grams, sizes = _hashed_trigrams(texts.to_pylist())
+        return _band_keys(grams, sizes.cumsum() - sizes, n_bands)
+
+    return bands(text)
+
+
+def _bitmap(text: str) -> Column:
+    """The two halves of the bitmap, and the number of trigrams, repeats included."""
 
-    @F.arrow_udf("bands array<bigint>, bitmap struct<low bigint, high bigint, size bigint>")
-    def signature(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("low bigint, high bigint, size bigint")
+    def bitmap(texts: pa.Array) -> pa.Array:
         grams, sizes = _hashed_trigrams(texts.to_pylist())
-        starts = sizes.cumsum() - sizes
-        halves = _bitmap_halves(grams, starts)
-        bitmap = pa.StructArray.from_arrays([*halves, sizes], ["low", "high", "size"])
-        bands = _band_keys(grams, starts, n_bands)
-        return pa.StructArray.from_arrays([bands, bitmap], ["bands", "bitmap"])
+        halves = _bitmap_halves(grams, sizes.cumsum() - sizes)
+        return pa.StructArray.from_arrays([*halves, sizes], ["low", "high", "size"])
 
-    return signature(text)
+    return bitmap(text)
 
 
 def _band_keys(grams: np.ndarray, starts: np.ndarray, n_bands: int) -> pa.Array:

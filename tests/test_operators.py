@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from lauter.operators import jaccard
 from lauter.operators.components import connected_components
 from lauter.operators.edit_distance import close_texts
 from lauter.operators.frequent import frequent_values
@@ -18,7 +19,7 @@ from lauter.operators.ranking import top_rows
 from lauter.operators.running import OrderedGroups, Running
 from lauter.session import settings
 from lauter.sources.folders import Folder
-from tests.support import bag, final_plan, frame
+from tests.support import bag, final_plan, frame, metric_total, spy_on_stored
 
 # Makes a few thousand rows look like a large skewed join.
 EAGER_SKEW_HANDLING = {
@@ -185,6 +186,17 @@ def test_similar_texts_are_exact_and_nearly_complete(spark, crowded_bucket):
     assert len(pairs) == len(found) >= 0.99 * len(expected) > 200
 
 
+def test_band_keys_are_shuffled_once_even_without_broadcasts(spark, monkeypatch):
+    dice, n_bands = random.Random(0), 29
+    texts = [dice.randbytes(20).hex() for _ in range(2000)]
+    rows = frame(spark, "text string", zip([*texts, texts[0] + "x"]))
+    stored = spy_on_stored(monkeypatch, jaccard)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert similar_texts(rows, 0.8).count() == 1
+        n_shuffled = sum(metric_total(step, "shuffleRecordsWritten") for step in stored)
+    assert n_bands <= n_shuffled / len(texts) < 1.5 * n_bands
+
+
 @pytest.mark.parametrize("ids_per_salt", [100, 3])
 def test_owner_pairs_come_once_whether_salted_or_not(spark, ids_per_salt):
     texts = dict(enumerate(["popular"] * 20 + ["close"] * 5 + ["far"]))
