@@ -173,6 +173,15 @@ def test_quarantine_splits_the_files_without_changing_them(spark, folder):
     assert accepted + quarantined == bag(files, "content")
 
 
+def test_files_with_one_verdict_are_not_gathered_in_one_task(spark, folder):
+    # Made-up pages, all deliberately cut off.
+    files = files_of(spark, *['[{"id": "a"'] * 40).repartition(4)
+    with settings(spark, {"spark.sql.files.minPartitionNum": 4}):
+        quarantine_files(files, folder("accepted"), folder("quarantine"))
+    assert len(list(Path(folder("quarantine/verdict=malformed")).glob("*.parquet"))) == 4
+    assert bag(spark.read.parquet(folder("quarantine")), *files.columns) == bag(files)
+
+
 def test_purge_keeps_every_id(spark, folder):
     rows = [
         bronze_file(1, [{"id": "a"}, {"id": "b"}], modified_at=at(2, 1)),
